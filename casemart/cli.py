@@ -15,10 +15,13 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from casemart.catalog import find_jobs
+from casemart.plans.daily import load_day
 from casemart.replies.generation import PromptTemplate
 from casemart.replies.models import TextModel
 from casemart.session import get_session
 from casemart.sources.database import Database, extract_database
+from casemart.staging.csv_files import StagingArea
+from casemart.warehouse.star import Warehouse
 from casemart.warehouse.validation import LoadRefused
 
 # How an option's text becomes an argument. Models and templates are named as `module:attribute`.
@@ -47,10 +50,16 @@ def extract(
     extract_database(spark, Database(options.pop("url"), options, connections), landing_dir)
 
 
+def load_staged(spark: SparkSession, staging_dir: str, warehouse_dir: str, day: date) -> None:
+    """Load the CSV files that already lie in a day's staging folder."""
+    load_day(StagingArea(spark, staging_dir), Warehouse(spark, warehouse_dir), day)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="casemart")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     _add_command(commands, extract)
+    _add_command(commands, load_staged)
     for function in find_jobs().values():
         command = _add_command(commands, function)
         command.add_argument("--save", help="write the result to this new Parquet folder")

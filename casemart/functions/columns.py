@@ -1,4 +1,4 @@
-"""Lets functions take a column or its name, as Spark's own do."""
+"""Helpers for writing column expressions."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,4 +7,10 @@ ColumnOrName = Column | str
 
 
 def as_column(value: ColumnOrName) -> Column:
+    """Lets a function take a column or its name, as Spark's own do."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def once(value: Column) -> Column:
+    """Evaluate a costly column once per row. Spark would copy it into each filter that reads it."""
+    return F.explode(F.array(value))

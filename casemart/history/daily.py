@@ -41,6 +41,10 @@ def last_of_each_day(versions: DataFrame) -> DataFrame:
     return latest_per_key(versions, ["source_id", UPDATED_DATE], VERSION_ORDER)
 
 
+def _days_of(versions: DataFrame) -> list[date]:
+    return versions.agg(F.collect_set(F.to_date("updated_at"))).first()[0]
+
+
 class ComplaintHistory:
     """The stored history, partitioned by day."""
 
@@ -58,26 +62,31 @@ class ComplaintHistory:
         """Bring in changes, rewriting only their own days. Merging them again changes no row."""
         versions = history_rows(changes)
         check_rows(versions, HISTORY_SCHEMA)
-        touched = versions.agg(F.collect_set(UPDATED_DATE)).first()[0]
-        self.table.replace_days(last_of_each_day(self.table.read_days(touched).union(versions)))
+        stored = self.table.read_days(_days_of(versions))
+        self.table.replace_days(last_of_each_day(stored.union(versions)))
 
     def effect_of(self, changes: DataFrame) -> DataFrame:
         """For each day, how many rows a merge of `changes` would add and replace."""
-        version = F.struct(*VERSION_ORDER)
-        keys = ("source_id", UPDATED_DATE)
-        stored = self.table.read_days(self.table.days()).select(*keys, version.alias("stored"))
-        offered = history_rows(changes).select(*keys, version.alias("offered"))
-        complaints = (
-            stored.unionByName(offered, allowMissingColumns=True)
-            .groupBy(*keys)
-            .agg(F.max("stored").alias("stored"), F.max("offered").alias("offered"))
+        keys, version = ("source_id", UPDATED_DATE), F.struct(*VERSION_ORDER)
+        offered = history_rows(changes).groupBy(*keys).agg(F.max(version).alias("offered"))
+        stored = self.table.read_days(_days_of(changes)).select(*keys, version.alias("stored"))
+        effects = offered.join(stored, list(keys), "left").select(
+            UPDATED_DATE,
+            F.isnull("stored").alias("adds"),
+            (F.col("offered") > F.col("stored")).alias("replaces"),
         )
-        return complaints.groupBy(UPDATED_DATE).agg(
-            F.count("stored").alias("rows_before"),
-            F.count_if(F.isnull("stored")).alias("rows_added"),
-            F.count_if(F.col("offered") > F.col("stored")).alias("rows_replaced"),
-            F.count("*").alias("rows_after"),
-            F.bool_or(F.isnotnull("offered")).alias("touched"),
+        present = self.table.read_days(self.table.days()).select(UPDATED_DATE)
+        rows_before, rows_added = F.count_if(F.isnull("adds")), F.count_if("adds")
+        return (
+            effects.unionByName(present, allowMissingColumns=True)
+            .groupBy(UPDATED_DATE)
+            .agg(
+                rows_before.alias("rows_before"),
+                rows_added.alias("rows_added"),
+                F.count_if("replaces").alias("rows_replaced"),
+                (rows_before + rows_added).alias("rows_after"),
+                (F.count("adds") > 0).alias("touched"),
+            )
         )
 
     def read(self, first_day: date) -> DataFrame:

@@ -14,7 +14,7 @@ from casemart.functions.columns import ColumnOrName
 from casemart.functions.times import timestamp
 from casemart.functions.vocabulary import is_deleted
 from casemart.operators.groups import latest_per_key
-from casemart.operators.ordered import OrderedGroups
+from casemart.operators.ordered import OrderedGroups, next_row, previous_row, running_count
 from casemart.operators.skew import find_hot_keys
 from casemart.sources.tables import read_table
 from casemart.warehouse.stores import publish
@@ -47,11 +47,11 @@ def validity_periods(changes: DataFrame) -> DataFrame:
         is_deleted().alias("is_deleted"),
     )
     versions = changes.select("id", *VERSION_ORDER, state.alias("state")).distinct()
+    starts_period = ~F.col("state").eqNullSafe(F.col("previous.state"))
     numbered = (
         OrderedGroups.of(versions, ["id"], VERSION_ORDER, find_hot_keys(changes, "id"))
-        .with_previous("previous", "state")
-        .with_running_count("period_no", ~F.col("state").eqNullSafe(F.col("previous.state")))
-        .with_next("next", "updated_at")
+        .with_columns(previous=previous_row("state"), next=next_row("updated_at"))
+        .with_columns(period_no=running_count(starts_period))
         .rows
     )
     is_current = F.bool_or(F.isnull("next"))

@@ -28,7 +28,9 @@ def classify_by_news_category(
 
     The model learns from the titles of the news created before `training_end`.
     """
-    news, categories, complaints = read_tables(spark, source_dir, "news", "categories", "complaints")
+    news, categories, complaints = read_tables(
+        spark, source_dir, "news", "categories", "complaints"
+    )
     news = with_category(news, categories, "left").withColumn("known_category", F.lower("category"))
     complaints = complaints.withColumn("known_category", F.lit(None).cast("string"))
     is_new = within_days("created_at", training_end)

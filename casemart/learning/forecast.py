@@ -23,7 +23,7 @@ def forecast_complaint_volume(
     """Forecast each area's daily complaints from `first_day` on, from earlier complaints alone.
 
     Most areas are too small to show a trend or a weekly rhythm of their own. So the whole service
-    is forecast, and each area gets its recent share. `actual` is there to judge the forecast by.
+    is forecast, and each area gets its recent share. `actual` shows how good the forecast was.
     """
     complaints = read_table(spark, source_dir, "complaints")
     offset = F.datediff("created_at", F.lit(first_day)).alias("offset")

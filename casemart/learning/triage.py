@@ -1,10 +1,10 @@
 """Predicting how a new complaint will end, from earlier complaints alone."""
 
+import json
 from datetime import date
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ def predict_rejection(
 ) -> DataFrame:
     """Score how likely each new complaint is to be rejected, by logistic regression on its terms.
 
-    `rejected` is the true outcome where it is already known, to judge the scores by.
+    `rejected` is the true outcome where it is already known, which shows how good the scores are.
     """
     complaints = keyed(
         read_table(spark, source_dir, "complaints"),
@@ -49,8 +49,7 @@ def predict_rejection(
             learner = LogisticRegression(
                 regParam=REJECTION_PRIOR / size, standardization=False, maxIter=MAX_ITERATIONS
             )
-            model = Pipeline(stages=[vectorizer(MIN_TERM_SHARE), learner]).fit(past)
-            scored, chance = model.transform(complaints), vector_to_array(F.col("probability"))[1]
+            scored, chance = _score(complaints, past, learner), 1 / (1 + F.exp(-F.col("score")))
         else:
             scored, chance = complaints, F.lit((rejections + 1) / (size + 2))
     return scored.where(is_new).select("complaint_id", chance.alias("p_rejected"), "rejected")
@@ -78,8 +77,20 @@ def predict_process_time(
             learner = LinearRegression(
                 regParam=DURATION_PRIOR / size, standardization=False, maxIter=MAX_ITERATIONS
             )
-            model = Pipeline(stages=[vectorizer(MIN_TERM_SHARE), learner]).fit(past)
-            scored, days = model.transform(timed), F.greatest(F.expm1("prediction"), F.lit(0.0))
+            scored, days = _score(timed, past, learner), F.greatest(F.expm1("score"), F.lit(0.0))
         else:
             scored, days = timed, F.lit(0.0)
     return scored.where(is_new).select("complaint_id", days.alias("predicted_days"), "actual_days")
+
+
+def _score(rows: DataFrame, past: DataFrame, learner: Estimator) -> DataFrame:
+    """Fit a linear model to `past`, and add up its weights for each row's terms as `score`.
+
+    The model's own `transform` ships its training summary, and with it the session, to every task,
+    which fails in a session that has ever used an `Observation`.
+    """
+    vocabulary, model = Pipeline(stages=[vectorizer(MIN_TERM_SHARE), learner]).fit(past).stages
+    weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
+    present = F.unwrap_udt("features")["indices"]
+    score = F.aggregate(present, F.lit(model.intercept), lambda total, term: total + weights[term])
+    return vocabulary.transform(rows).withColumn("score", score)

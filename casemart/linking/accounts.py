@@ -23,8 +23,10 @@ def group_accounts(users: DataFrame) -> DataFrame:
         "user_id", F.concat_ws(":", "kind", "value").alias("contact")
     )
     # Linking everyone to a contact's first holder connects them as well as all pairs would.
-    holders = contacts.groupBy("contact").agg(F.min("user_id").alias("first"), F.count("*").alias("n"))
-    links = lookup_join(contacts, holders.where("n > 1"), "contact", spread_by="user_id")
+    holders = contacts.groupBy("contact").agg(
+        F.min("user_id").alias("first"), F.count("*").alias("holders")
+    )
+    links = lookup_join(contacts, holders.where("holders > 1"), "contact", spread_by="user_id")
     return with_component_totals(
         keyed(users, "user_id"),
         "user_id",

@@ -8,7 +8,7 @@ from casemart.functions.text import folded
 from casemart.functions.times import seconds_between
 from casemart.functions.vocabulary import is_deleted
 from casemart.operators.components import with_component_totals
-from casemart.operators.ordered import OrderedGroups
+from casemart.operators.ordered import OrderedGroups, last_known, previous_row
 from casemart.sources.tables import keyed, read_table
 
 # Shorter values, such as '-' or 'NA', say too little to link two complaints.
@@ -28,8 +28,8 @@ def group_incidents(complaints: DataFrame, within_hours: int) -> DataFrame:
     follows = seconds_between("previous.created_at", "created_at") <= within_hours * 3600
     runs = (
         OrderedGroups.of(clues, ["value", "kind"], ["created_at", "id"])
-        .with_previous("previous", "created_at")
-        .with_last_known("run_start", F.when(follows, None).otherwise(F.col("id")))
+        .with_columns(previous=previous_row("created_at"))
+        .with_columns(run_start=last_known(F.when(follows, None).otherwise(F.col("id"))))
         .rows
     )
     first = F.min(F.struct("created_at", "complaint_id"))

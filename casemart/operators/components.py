@@ -41,7 +41,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
-def with_component_totals(rows: DataFrame, node: str, links: DataFrame, *totals: Column) -> DataFrame:
+def with_component_totals(
+    rows: DataFrame, node: str, links: DataFrame, *totals: Column
+) -> DataFrame:
     """Add aggregates over each row's component. An unlinked row is a component of its own."""
     components = connected_components(links).withColumnRenamed("node", node)
     labelled = materialize(

@@ -7,23 +7,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The last row of each key by `order`. Rows that tie in `order` should be copies."""
-    others = [name for name in rows.columns if name not in keys and name not in order]
-    latest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_latest"))
-    return latest.select(*keys, "_latest.*").select(*rows.columns)
-
-
-def top_per_key(rows: DataFrame, key: str, order: Sequence[Column], count: int) -> DataFrame:
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int
+) -> DataFrame:
     """The first `count` rows of each key, numbered from 1 in `place`.
 
-    The filter sits directly on the row number, which lets Spark keep only `count` rows per key
-    in each input partition, for counts up to `spark.sql.optimizer.windowGroupLimitThreshold`.
+    The filter sits directly on the row number, so Spark plans a partial `WindowGroupLimit`: each
+    input partition sends at most `count` rows of a key to the shuffle, however hot the key is.
+    That holds for counts up to `spark.sql.optimizer.windowGroupLimitThreshold`.
     """
-    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     top = rows.withColumn("place", place).where(F.col("place") <= count)
     return top.withColumn("place", F.col("place").cast("long"))
 
 
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The last row of each key by `order`. Rows that tie in `order` should be copies."""
+    return top_per_key(rows, keys, [F.desc(name) for name in order], 1).drop("place")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)

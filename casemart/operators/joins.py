@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemart.operators.groups import latest_per_key
-from casemart.operators.ordered import OrderedGroups
+from casemart.operators.ordered import OrderedGroups, last_known
 from casemart.operators.skew import HotKeys, find_hot_keys
 
 BROADCAST_LIMIT_SETTING = "spark.casemart.broadcast.maxBytes"
@@ -86,14 +86,13 @@ def as_of_join(
     row_time, row_number = row_order
     version_time, version_number = version_order
     values = F.struct(*(column for column in versions.columns if column != key))
+    decisive = latest_per_key(versions.dropna(subset=key), [key, version_time], [version_number])
     # A version has no `_row`, and null sorts first, so it precedes the rows of its own instant.
-    changes = latest_per_key(versions, [key, version_time], [version_number]).select(
-        key, F.col(version_time).alias("_at"), values.alias("_version")
-    )
+    changes = decisive.select(key, F.col(version_time).alias("_at"), values.alias("_version"))
     probes = rows.withColumns({"_at": F.col(row_time), "_row": F.struct(row_number)})
     hot = find_hot_keys(rows.select(key).union(versions.select(key)), key) if hot is None else hot
     timeline = OrderedGroups.of(
         probes.unionByName(changes, allowMissingColumns=True), [key], ["_at", "_row"], hot
     )
-    matched = timeline.with_last_known(name, F.col("_version")).rows
+    matched = timeline.with_columns(**{name: last_known(F.col("_version"))}).rows
     return matched.where(F.isnotnull("_row")).select(*rows.columns, name)

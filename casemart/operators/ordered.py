@@ -3,6 +3,9 @@
 A plain window sends each group to a single task. Here a hot group is cut into consecutive pieces
 at sampled points of its order, the window runs within each piece, and a one-row summary per piece
 carries values over the cuts. Without hot groups the plan is just the plain window.
+
+    groups = OrderedGroups.of(steps, ["complaint_id"], ["created_at", "id"])
+    groups.with_columns(previous=previous_row("status"), step_no=running_count()).rows
 """
 
 from collections.abc import Callable, Sequence
@@ -19,6 +22,77 @@ SAMPLED_ROWS_PER_PIECE = 16
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+@dataclass(frozen=True)
+class OrderedFunction:
+    """A window function that can be computed piece by piece.
+
+    `within` gives a row's value from its own piece. `summary` reduces a piece to one value, and
+    `carry` turns the other pieces' summaries into what a piece must `combine` with its values.
+    """
+
+    within: Callable[[WindowSpec], Column]
+    summary: Column
+    carry: Callable[[str, WindowSpec], Column]
+    combine: Callable[[Column, Column], Column] = F.coalesce
+    direction: Callable[[str], Column] = F.asc
+
+
+def previous_row(*columns: str) -> OrderedFunction:
+    """A struct of the row before; null on a group's first row."""
+    return _neighbour(F.struct(*columns), F.lag, F.max_by)
+
+
+def next_row(*columns: str) -> OrderedFunction:
+    """A struct of the row after; null on a group's last row."""
+    return _neighbour(F.struct(*columns), F.lead, F.min_by)
+
+
+def last_known(value: Column) -> OrderedFunction:
+    """The nearest non-null `value` at or before each row."""
+    return _nearest(value, F.asc, F.max_by)
+
+
+def next_known(value: Column) -> OrderedFunction:
+    """The nearest non-null `value` at or after each row."""
+    return _nearest(value, F.desc, F.min_by)
+
+
+def running_count(condition: Column | None = None) -> OrderedFunction:
+    """How many rows up to and including each meet `condition`; by default all do."""
+    count = F.count_if(F.lit(True) if condition is None else condition)
+    return OrderedFunction(
+        within=lambda rows: count.over(_so_far(rows)),
+        summary=count,
+        carry=lambda counts, pieces: F.sum(counts).over(_before(pieces)),
+        combine=lambda own, carried: own + F.zeroifnull(carried),
+    )
+
+
+def _neighbour(row: Column, shift: Callable, outermost: Callable) -> OrderedFunction:
+    return OrderedFunction(
+        within=lambda rows: shift(row).over(rows),
+        summary=outermost(row, "_order"),
+        carry=lambda edges, pieces: shift(edges).over(pieces),
+    )
+
+
+def _nearest(value: Column, direction: Callable, outermost: Callable) -> OrderedFunction:
+    return OrderedFunction(
+        within=lambda rows: F.last(value, ignorenulls=True).over(_so_far(rows)),
+        summary=outermost(value, F.when(value.isNotNull(), F.col("_order"))),
+        carry=lambda edges, pieces: F.last(edges, ignorenulls=True).over(_before(pieces)),
+        direction=direction,
+    )
+
+
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by `keys` and sorted by `order`, which must be unique within a group.
@@ -37,128 +111,65 @@ class OrderedGroups:
     ) -> "OrderedGroups":
         """Pass `hot` if the keys are known, or cheaper to sample from another frame."""
         hot = find_hot_keys(rows, *keys) if hot is None else hot
-        piece = _piece_number(rows, keys, order, hot) if hot else F.lit(0)
-        return cls(rows.withColumn(PIECE, piece), tuple(keys), tuple(order), hot)
+        pieces = _cut(rows, keys, order, hot) if hot else rows.withColumn(PIECE, F.lit(0))
+        return cls(pieces, tuple(keys), tuple(order), hot)
 
     @property
     def rows(self) -> DataFrame:
         return self.pieces.drop(PIECE)
 
-    def with_previous(self, name: str, *columns: str) -> "OrderedGroups":
-        """Add a struct of the row before, null on a group's first row."""
-        row = F.struct(*columns)
-        return self._with_column(
-            name,
-            within_piece=F.lag(row).over(self._within()),
-            summary=F.max_by(row, F.struct(*self.order)),
-            carry=lambda summary: F.lag(summary).over(self._across()),
-        )
-
-    def with_next(self, name: str, *columns: str) -> "OrderedGroups":
-        """Add a struct of the row after, null on a group's last row."""
-        row = F.struct(*columns)
-        return self._with_column(
-            name,
-            within_piece=F.lead(row).over(self._within()),
-            summary=F.min_by(row, F.struct(*self.order)),
-            carry=lambda summary: F.lead(summary).over(self._across()),
-        )
-
-    def with_last_known(self, name: str, value: Column) -> "OrderedGroups":
-        """Add the nearest non-null `value` at or before each row."""
-        return self._with_nearest(name, value, F.asc, F.max_by)
-
-    def with_next_known(self, name: str, value: Column) -> "OrderedGroups":
-        """Add the nearest non-null `value` at or after each row."""
-        return self._with_nearest(name, value, F.desc, F.min_by)
-
-    def with_running_count(self, name: str, condition: Column | None = None) -> "OrderedGroups":
-        """Add how many rows up to and including each meet `condition`; by default all do."""
-        count = F.count_if(F.lit(True) if condition is None else condition)
-        return self._with_column(
-            name,
-            within_piece=count.over(_so_far(self._within())),
-            summary=count,
-            carry=lambda summary: F.sum(summary).over(_before(self._across())),
-            combine=lambda own, carried: own + F.zeroifnull(carried),
+    def with_columns(self, **functions: OrderedFunction) -> "OrderedGroups":
+        """Add columns. Further calls can use them, and need no further shuffle of the rows."""
+        piece = Window.partitionBy(*self.keys, *([PIECE] if self.hot else []))
+        own = {
+            name: function.within(piece.orderBy(*map(function.direction, self.order)))
+            for name, function in functions.items()
+        }
+        pieces = self.pieces.withColumns(own)
+        return replace(self, pieces=self._stitch(pieces, functions) if self.hot else pieces)
+
+    def _stitch(self, pieces: DataFrame, functions: dict[str, OrderedFunction]) -> DataFrame:
+        summaries = (
+            self.pieces.where(self.hot.contains(*self.keys))
+            .withColumn("_order", F.struct(*self.order))
+            .groupBy(PIECE, *self.keys)
+            .agg(*(function.summary.alias(name) for name, function in functions.items()))
         )
-
-    def _with_nearest(
-        self, name: str, value: Column, direction: Callable, outermost: Callable
-    ) -> "OrderedGroups":
-        within, across = _so_far(self._within(direction)), _before(self._across(direction))
-        return self._with_column(
-            name,
-            within_piece=F.last(value, ignorenulls=True).over(within),
-            summary=outermost(value, F.when(value.isNotNull(), F.struct(*self.order))),
-            carry=lambda summary: F.last(summary, ignorenulls=True).over(across),
+        group = Window.partitionBy(*self.keys)
+        carries = (
+            function.carry(name, group.orderBy(function.direction(PIECE))).alias(name)
+            for name, function in functions.items()
         )
-
-    def _within(self, direction: Callable = F.asc) -> WindowSpec:
-        group = (*self.keys, PIECE) if self.hot else self.keys
-        return Window.partitionBy(*group).orderBy(*map(direction, self.order))
-
-    def _across(self, direction: Callable = F.asc) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(direction(PIECE))
-
-    def _with_column(
-        self,
-        name: str,
-        within_piece: Column,
-        summary: Column,
-        carry: Callable[[Column], Column],
-        combine: Callable[[Column, Column], Column] = F.coalesce,
-    ) -> "OrderedGroups":
-        pieces = self.pieces.withColumn(name, within_piece)
-        if not self.hot:
-            return replace(self, pieces=pieces)
         # Structs are equal even where their fields are null, so a null key is a group too.
         piece = F.struct(*self.keys, PIECE)
-        carried = (
-            self.pieces.where(self.hot.contains(*self.keys))
-            .groupBy(*self.keys, PIECE)
-            .agg(summary.alias("_summary"))
-            .select(piece.alias("_into"), carry(F.col("_summary")).alias("_carried"))
-        )
-        # One row per hot key and cut, and there are about MAX_PIECES of each at most.
-        stitched = (
-            pieces.join(F.broadcast(carried), piece == F.col("_into"), "left")
-            .withColumn(name, combine(F.col(name), F.col("_carried")))
-            .drop("_into", "_carried")
-        )
-        return replace(self, pieces=stitched)
-
-
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        carried = summaries.select(piece.alias("_into"), F.struct(*carries).alias("_carried"))
+        combined = {
+            name: function.combine(F.col(name), F.col("_carried")[name])
+            for name, function in functions.items()
+        }
+        # `carried` has a row per hot key and per cut, and `MAX_PIECES` bounds both.
+        joined = pieces.join(F.broadcast(carried), piece == F.col("_into"), "left")
+        return joined.withColumns(combined).drop("_into", "_carried")
 
 
-def _before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _piece_number(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys
-) -> Column:
-    """For a hot group's row, the number of cuts at or before it; 0 for other rows.
+def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys) -> DataFrame:
+    """Add `PIECE`: for a hot group's row the number of cuts at or before it, and otherwise 0.
 
     The cuts are sampled once and enter the plan as a literal, so every branch of the plan and
     every retried task divides the rows in the same way.
     """
     position = F.struct(F.xxhash64(*keys).alias("_key_hash"), *order)
-    sample = (
-        rows.where(hot.contains(*keys))
-        .sample(min(1.0, SAMPLED_ROWS_PER_PIECE / hot.piece_rows), SAMPLE_SEED)
-        .select(position.alias("position"))
-    )
+    hot_positions = rows.where(hot.contains(*keys)).select(position.alias("at"))
+    sample = hot_positions.sample(min(1.0, SAMPLED_ROWS_PER_PIECE / hot.piece_rows), SAMPLE_SEED)
     spacing = min(SAMPLED_ROWS_PER_PIECE, hot.piece_rows)
-    chosen = F.filter(F.sort_array(F.collect_list("position")), lambda _, i: i % spacing == 0)
+    chosen = F.filter(F.sort_array(F.collect_list("at")), lambda _, index: index % spacing == 0)
     encoded, count = sample.agg(F.to_json(chosen, _EXACT_TIMES), F.size(chosen)).first()
-    cuts = F.from_json(F.lit(encoded), ArrayType(sample.schema[0].dataType), _EXACT_TIMES)
-
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = F.get(cuts, passed + stride - 1) <= position
-        return F.when(reached, passed + stride).otherwise(passed)
-
-    strides = F.lit([2**power for power in reversed(range(count.bit_length() + 1))])
-    return F.when(hot.contains(*keys), F.aggregate(strides, F.lit(0), advance)).otherwise(0)
+    cuts = F.from_json(F.lit(encoded), ArrayType(sample.schema["at"].dataType), _EXACT_TIMES)
+
+    # A binary search with one projection per bit, which unlike a lambda stays in generated code.
+    rows = rows.withColumns({"_position": F.when(hot.contains(*keys), position), PIECE: F.lit(0)})
+    for bit in reversed(range(count.bit_length())):
+        further = F.col(PIECE) + 2**bit
+        is_reached = F.get(cuts, further - 1) <= F.col("_position")
+        rows = rows.withColumn(PIECE, F.when(is_reached, further).otherwise(F.col(PIECE)))
+    return rows.drop("_position")

@@ -13,8 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casemart.functions.columns import once
 from casemart.operators.groups import top_per_key
-from casemart.operators.ordered import OrderedGroups
+from casemart.operators.joins import lookup_join
+from casemart.operators.ordered import OrderedGroups, last_known, next_known
 from casemart.runtime import materialize
 
 # A sort key is one 64-bit integer: the order's number, then five bits of each of twelve min-hashes.
@@ -29,23 +31,37 @@ def most_similar(
     """Up to `keep` rows of `probe_id`, `target_id` and exact `similarity` per probe.
 
     `sets` has `set_id`, `is_probe` and `tokens`, a non-empty sorted array of distinct hashes. It
-    is read once per pass. The search is approximate: it ends with the first pass in which the
+    is read in every pass. The search is approximate: it ends with the first pass in which the
     share `settled` of the matched probes gains no more than `tolerance`.
     """
+    probes = sets.where("is_probe").selectExpr("set_id AS probe_id", "tokens AS probe")
+    targets = sets.where("NOT is_probe").selectExpr("set_id AS target_id", "tokens AS target")
+    shared = F.array_size(F.array_intersect("probe", "target"))
+    similarity = shared / (F.array_size("probe") + F.array_size("target") - shared)
+
     matches = None
     for number in count():
-        found = _neighbours(sets, seed=number).where(F.col("similarity") >= threshold)
-        found = found.withColumn("found_in", F.lit(number))
-        pairs = (found if matches is None else matches.union(found)).groupBy(
-            "probe_id", "target_id", "similarity"
+        candidates = materialize(_candidates(sets, threshold, seed=number))
+        found = (
+            lookup_join(candidates, targets, "target_id", spread_by="probe_id")
+            .join(probes, "probe_id")
+            .select("probe_id", "target_id", once(similarity).alias("similarity"))
+            .where(F.col("similarity") >= threshold)
+            .withColumn("found_in", F.lit(number))
         )
-        distinct = pairs.agg(F.min("found_in").alias("found_in"))
-        ranking = [F.desc("similarity"), F.asc("found_in"), F.asc("target_id")]
-        matches = materialize(top_per_key(distinct, "probe_id", ranking, keep).drop("place"))
+        matches = materialize(_best(found if matches is None else matches.union(found), keep))
         if _settled_share(matches, number, tolerance) >= settled:
             return matches.drop("found_in")
 
 
+def _best(found: DataFrame, keep: int) -> DataFrame:
+    distinct = found.groupBy("probe_id", "target_id", "similarity").agg(
+        F.min("found_in").alias("found_in")
+    )
+    ranking = [F.desc("similarity"), F.asc("found_in"), F.asc("target_id")]
+    return top_per_key(distinct, ["probe_id"], ranking, keep).drop("place")
+
+
 def _settled_share(matches: DataFrame, last_pass: int, tolerance: float) -> float:
     earlier = F.max(F.when(F.col("found_in") < last_pass, F.col("similarity")))
     gains = matches.groupBy("probe_id").agg((F.max("similarity") - earlier).alias("gain"))
@@ -53,32 +69,32 @@ def _settled_share(matches: DataFrame, last_pass: int, tolerance: float) -> floa
     return settled / matched if matched else 1.0
 
 
-def _neighbours(sets: DataFrame, seed: int) -> DataFrame:
-    """Compare each probe with the targets on either side of it in every order of one pass."""
-    with_keys = materialize(sets.withColumn("sort_keys", _sort_keys(seed)))
-    entries = with_keys.select(*sets.columns, F.explode("sort_keys").alias("sort_key")).withColumns(
-        {
-            # Sets that differ within their first two min-hashes are not worth comparing.
-            "branch": F.shiftrightunsigned("sort_key", (HASHES_PER_KEY - 2) * BITS_PER_HASH),
-            # Among equal keys, this keeps identical sets next to each other.
-            "content": F.xxhash64("tokens"),
-        }
-    )
-    target = F.when(~F.col("is_probe"), F.struct("set_id", "tokens"))
-    flanked = (
-        OrderedGroups.of(entries, ["branch"], ["sort_key", "content", "set_id"])
-        .with_last_known("before", target)
-        .with_next_known("after", target)
-        .rows
+def _candidates(sets: DataFrame, threshold: float, seed: int) -> DataFrame:
+    """Pair each probe with the targets on either side of it in every order of one pass.
+
+    In place of its tokens a set carries 64 bits, of which each token flips one. Two sets differ in
+    at least as many tokens as bits, which rules out most pairs and never one that would qualify.
+    """
+    parity = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, int(token & 63)))"
+    outlines = materialize(
+        sets.select(
+            "set_id",
+            "is_probe",
+            F.array_size("tokens").alias("size"),
+            F.expr(parity).alias("bits"),
+            _sort_keys(seed).alias("sort_key"),
+        )
     )
+    # Sets that differ within their first two min-hashes are not worth comparing.
+    branch = F.shiftrightunsigned("sort_key", (HASHES_PER_KEY - 2) * BITS_PER_HASH)
+    entries = outlines.withColumn("sort_key", F.explode("sort_key")).withColumn("branch", branch)
+    target = F.when(~F.col("is_probe"), F.struct("set_id", "size", "bits"))
+    orders = OrderedGroups.of(entries, ["branch"], ["sort_key", "bits", "set_id"])
+    flanked = orders.with_columns(before=last_known(target), after=next_known(target)).rows
     pairs = flanked.where("is_probe").withColumn("target", F.explode(F.array("before", "after")))
-    shared = F.array_size(F.array_intersect("tokens", "target.tokens"))
-    either = F.array_size("tokens") + F.array_size("target.tokens") - shared
-    return pairs.select(
-        F.col("set_id").alias("probe_id"),
-        F.col("target.set_id").alias("target_id"),
-        (shared / either).alias("similarity"),
-    )
+    sizes, apart = F.expr("size + target.size"), F.expr("bit_count(bits ^ target.bits)")
+    possible = pairs.where((sizes - apart) / (sizes + apart) >= threshold)
+    return possible.selectExpr("set_id AS probe_id", "target.set_id AS target_id").distinct()
 
 
 def _sort_keys(seed: int) -> Column:

@@ -53,6 +53,7 @@ def find_hot_keys(rows: DataFrame, *keys: ColumnOrName) -> HotKeys:
         .sample(fraction, SAMPLE_SEED)
         .rollup("key_hash")
         .count()
+        .where(F.col("count") > min_rows * fraction)
         .orderBy(F.desc("count"))
         .take(pieces + 1)
     )

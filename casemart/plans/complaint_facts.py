@@ -61,7 +61,8 @@ def status_counters(steps: DataFrame) -> DataFrame:
 
 def with_counters(rows: DataFrame, complaints: DataFrame, steps: DataFrame) -> DataFrame:
     """Repeat the eight service-wide counters on every row."""
-    return attach_totals(attach_totals(rows, complaint_counters(complaints)), status_counters(steps))
+    rows = attach_totals(rows, complaint_counters(complaints))
+    return attach_totals(rows, status_counters(steps))
 
 
 def _count(rows: DataFrame, conditions: dict[str, Column]) -> DataFrame:

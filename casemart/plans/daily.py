@@ -24,7 +24,7 @@ from casemart.staging.csv_files import StagingArea
 from casemart.staging.names import staged_path
 from casemart.warehouse.layouts import COMPLAINT_FACTS, LAYOUTS, NEWS_FACTS, Layout
 from casemart.warehouse.star import Warehouse
-from casemart.warehouse.validation import check_rows, conform
+from casemart.warehouse.validation import LoadRefused, check_rows, conform
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +32,24 @@ log = logging.getLogger(__name__)
 STAGED_ORDER = {COMPLAINT_FACTS: ("user_id", "complaint_process_id"), NEWS_FACTS: ("news_id",)}
 
 
+def load_day(
+    staging: StagingArea, warehouse: Warehouse, day: date, layouts: Sequence[Layout] = LAYOUTS
+) -> None:
+    """Load the files in a day's staging folder. One faulty file keeps all of them out."""
+    staged = [file for file in staging.files_of(day) if file.layout in layouts]
+    if not staged:
+        raise LoadRefused(f"Nothing is staged for {day} in {staging.root}")
+    sizes = run_together(staging.spark, staging.check, staged)
+
+    def load_table(layout: Layout) -> None:
+        for file in staged:
+            if file.layout == layout:
+                warehouse.load(layout, file.day, staging.read(layout, file))
+                log.info("Loaded %d rows of %s into %s", sizes[file], file.path, layout.destination)
+
+    run_together(staging.spark, load_table, layouts)
+
+
 @dataclass(frozen=True)
 class DailyJob:
     """The three places that the job works between. Every step can be repeated safely."""
@@ -74,21 +92,9 @@ class DailyJob:
 
         run_together(self.spark, stage_table, layouts)
 
-    def load(self, day: date, layouts: Sequence[Layout] = LAYOUTS) -> None:
-        """Load the files in the day's staging folder. One faulty file keeps all of them out."""
-        staged = [file for file in self.staging.files_of(day) if file.layout in layouts]
-        run_together(self.spark, self.staging.check, staged)
-
-        def load_table(layout: Layout) -> None:
-            for file in (file for file in staged if file.layout == layout):
-                count = self.warehouse.load(layout, file.day, self.staging.read(layout, file))
-                log.info("Loaded %d rows of %s into %s", count, file.path, layout.destination)
-
-        run_together(self.spark, load_table, layouts)
-
     def run(self, day: date, layouts: Sequence[Layout] = LAYOUTS) -> None:
         self.stage(day, layouts)
-        self.load(day, layouts)
+        load_day(self.staging, self.warehouse, day, layouts)
 
     def run_table(self, day: date, layout: Layout) -> DataFrame:
         """Run for one table, and return what it then stores for `day`."""
@@ -103,7 +109,7 @@ class DailyJob:
             check_rows(rows, layout.staged_schema, None if layout.is_fact else day)
             return conform(rows, layout.staged_schema)
 
-        built = dict(zip(layouts, run_together(self.spark, checked, layouts)))
+        built = run_together(self.spark, checked, layouts)
         run_together(self.spark, lambda t: self.warehouse.load(t, day, built[t]), layouts)
 
     def catch_up(self, first_day: date, last_day: date) -> None:
@@ -172,7 +178,7 @@ def daily_load_resume(
     daily = DailyJob.at(spark, source_dir)
     daily.run(first_day)
     daily.stage(second_day)
-    daily.load(second_day, LAYOUTS[:stop_after])
+    load_day(daily.staging, daily.warehouse, second_day, LAYOUTS[:stop_after])
     return daily_catch_up(
         spark, source_dir, first_day, last_day, daily.staging.root, daily.warehouse.root
     )

@@ -18,7 +18,8 @@ def with_category(news: DataFrame, categories: DataFrame, how: str = "inner") ->
 
 
 def by_known_admin(news: DataFrame, admins: DataFrame) -> DataFrame:
-    return small_lookup_join(news, keyed(admins, "admin_id"), "admin_id", "left_semi", spread_by="id")
+    known = keyed(admins, "admin_id")
+    return small_lookup_join(news, known, "admin_id", "left_semi", spread_by="id")
 
 
 def likes_per_category(news: DataFrame, categories: DataFrame) -> DataFrame:

@@ -63,7 +63,8 @@ def latest_steps(steps: DataFrame, *columns: str) -> DataFrame:
 
 def milestones(steps: DataFrame) -> DataFrame:
     """`verified_at` and `closed_at` of the complaints that have at least one of them."""
-    return per_complaint(steps.where(has_status(VERIFICATION, *CLOSING)), verified_at(), closed_at())
+    decisions = steps.where(has_status(VERIFICATION, *CLOSING))
+    return per_complaint(decisions, verified_at(), closed_at())
 
 
 def in_step_order(steps: DataFrame) -> OrderedGroups:

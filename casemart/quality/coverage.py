@@ -76,7 +76,7 @@ def _dropped(rows: DataFrame, table: str, key: str, reason: Column) -> DataFrame
 
 @job
 def fact_dimension_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find the accounts that complaint facts point to but the phone rule keeps out of a dimension."""
+    """Find the accounts that the facts point to but the phone rule keeps out of a dimension."""
     complaints, steps, users, admins = read_tables(
         spark, source_dir, "complaints", "complaint_processes", "users", "admins"
     )

@@ -7,7 +7,7 @@ from casemart.catalog import job
 from casemart.functions.text import folded
 from casemart.functions.times import seconds_between
 from casemart.functions.vocabulary import ID_PREFIX, warehouse_id
-from casemart.operators.ordered import OrderedGroups
+from casemart.operators.ordered import OrderedGroups, previous_row
 from casemart.sources.tables import keyed, read_table, read_tables
 
 
@@ -18,7 +18,7 @@ def repeat_submissions(spark: SparkSession, source_dir: str, within_hours: int =
     worded = complaints.select("id", "user_id", "created_at", folded("description").alias("text"))
     comparable = worded.where(F.isnotnull("user_id") & (F.col("text") != ""))
     sequences = OrderedGroups.of(comparable, ["user_id", "text"], ["created_at", "id"])
-    pairs = sequences.with_previous("previous", "id", "created_at").rows.select(
+    pairs = sequences.with_columns(previous=previous_row("id", "created_at")).rows.select(
         F.col("id").alias("complaint_id"),
         F.col("previous.id").alias("previous_id"),
         "user_id",
@@ -37,7 +37,8 @@ def id_prefix_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("id").alias("bare_id"),
         F.col("user_id").alias("bare_user_id"),
     )
-    pairs = bare.join(keyed(complaints.where(has_prefix), "warehouse_id", "user_id"), "warehouse_id")
+    prefixed = keyed(complaints.where(has_prefix), "warehouse_id", "user_id")
+    pairs = bare.join(prefixed, "warehouse_id")
 
     names_prefixed = F.col("complaint_id").startswith(ID_PREFIX)
     step_counts = steps.groupBy(warehouse_id("complaint_id").alias("warehouse_id")).agg(

@@ -57,7 +57,8 @@ FROM ({OPEN_PROMPTS})
 
 DRAFT_OPEN_REPLIES_RESUME = f"""
 SELECT complaint_id, if(size > 300, NULL, sha256(prompt)) AS reply, size > 300 AS failed,
-       if(failed, format('ValueError: The prompt has {{}} characters, over 300', size), NULL) AS error
+       if(failed, format('ValueError: The prompt has {{}} characters, over 300', size), NULL)
+           AS error
 FROM (SELECT *, length(prompt) AS size FROM ({OPEN_PROMPTS}))
 """
 

@@ -32,7 +32,7 @@ def corpus_from_feed(changes: DataFrame, first_day: date) -> DataFrame:
 def corpus_from_warehouse(warehouse: Warehouse, first_day: date) -> DataFrame:
     """As `corpus_from_feed`, from the dimension that the daily job loads."""
     recent = warehouse.read(DIM_COMPLAINTS, first_day).select("id", "updated_at", "description")
-    return _with_text(latest_per_key(recent, ["id"], ["updated_at"]))
+    return _with_text(latest_per_key(recent, ["id"], ["updated_at", "description"]))
 
 
 def _with_text(newest: DataFrame) -> DataFrame:
@@ -63,9 +63,7 @@ def reply_corpus_preview(
 ) -> DataFrame:
     """Cut a repeatable extract of the corpus, its first `size` texts by id, for trying prompts."""
     changes = read_table(spark, source_dir, "complaint_changes")
-    versions = history_rows(changes.where(within_days("updated_at", first_day))).select(
-        "source_id", "updated_date", "id", *VERSION_ORDER, "description"
-    )
+    versions = history_rows(changes.where(within_days("updated_at", first_day)))
     order = ("id", *VERSION_ORDER)
     first = last_of_each_day(versions).orderBy(*order).limit(size)
     listed = first.agg(F.sort_array(F.collect_list(F.struct(*order, "description"))).alias("rows"))

@@ -35,7 +35,8 @@ def draft_requested(
 ) -> DataFrame:
     """One model call per complaint of the corpus that is asked about, however often it is."""
     asked = corpus.join(requests.select("id_complaint").distinct(), "id_complaint")
-    return with_replies(asked.withColumn("prompt", template.fill("complaint")), model, "id_complaint")
+    prompts = asked.withColumn("prompt", template.fill("complaint"))
+    return with_replies(prompts, model, "id_complaint")
 
 
 def with_drafts(requests: DataFrame, drafts: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def with_drafts(requests: DataFrame, drafts: DataFrame) -> DataFrame:
 def answer_requests(
     requests: DataFrame, corpus: DataFrame, model: TextModel, template: PromptTemplate
 ) -> DataFrame:
-    """Each distinct request with `complaint`, `prompt`, `reply` and the `error` of a failed call."""
+    """Each distinct request with `complaint`, `prompt`, `reply` and a failed call's `error`."""
     return with_drafts(requests, materialize(draft_requested(requests, corpus, model, template)))
 
 

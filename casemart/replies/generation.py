@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from casemart.functions.columns import ColumnOrName
 from casemart.replies.models import TextModel
 
+TASKS_SETTING = "spark.casemart.model.tasks"
+"""Session setting: how many tasks call the model. By default there is one per core."""
+
 CALLS_PER_TASK_SETTING = "spark.casemart.model.callsPerTask"
 """Session setting: how many calls each task has under way at once. Raise it for a remote model."""
 
@@ -41,6 +44,7 @@ def with_replies(prompts: DataFrame, model: TextModel, spread_by: str) -> DataFr
     Every action on the result calls the model again, so store it before using it.
     """
     spark = prompts.sparkSession
+    tasks = int(spark.conf.get(TASKS_SETTING, str(spark.sparkContext.defaultParallelism)))
     calls_per_task = int(spark.conf.get(CALLS_PER_TASK_SETTING, "1"))
 
     def attempt(prompt: str) -> tuple[str | None, str | None]:
@@ -57,11 +61,7 @@ def with_replies(prompts: DataFrame, model: TextModel, spread_by: str) -> DataFr
             for batch in batches:
                 yield pd.DataFrame(list(call_each(attempt, batch)), columns=["reply", "error"])
 
-    # A call costs far more than its few bytes suggest, so every core gets a share of the prompts.
-    tasks = max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
-    answered = prompts.repartition(tasks, spread_by).withColumn(
-        "_answer", call.asNondeterministic()("prompt")
-    )
+    # A call costs far more than its few bytes suggest, so Spark must not size these tasks.
+    spread = prompts.repartition(tasks, spread_by)
+    answered = spread.withColumn("_answer", call.asNondeterministic()("prompt"))
     return answered.select(*prompts.columns, "_answer.*")

@@ -28,7 +28,9 @@ def stale_reply_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     # Texts are only compared, so their digests travel in their place.
     feed = under_warehouse_ids(changes).withColumn("digest", F.unhex(F.sha2("description", 256)))
     versions = keyed(feed, key, *VERSION_ORDER, "digest")
-    newest = keyed(newest_versions(feed, "digest"), key, F.struct("change_id", "digest").alias("newest"))
+    newest = keyed(
+        newest_versions(feed, "digest"), key, F.struct("change_id", "digest").alias("newest")
+    )
 
     hot = find_hot_keys(requests.select(key).union(versions.select(key)), key)
     matched = as_of_join(

@@ -87,5 +87,5 @@ def top_liked_open_complaints(spark: SparkSession, source_dir: str, places: int
         "created_at",
     )
     order = [F.desc("likes"), F.asc("created_at"), F.asc("complaint_id")]
-    top = top_per_key(candidates, "postcode", order, places)
+    top = top_per_key(candidates, ["postcode"], order, places)
     return top.select("postcode", "place", "complaint_id", "likes", "created_at")

@@ -168,7 +168,8 @@ COMPLAINT_TREND_DAILY = f"""
 WITH labelled AS (SELECT created_at::DATE AS day, {VISIBILITY} AS label FROM complaints),
 series AS (
     SELECT report_date, visibility,
-           (SELECT count(*) FROM labelled WHERE day = report_date AND label = visibility) AS submitted
+           (SELECT count(*) FROM labelled WHERE day = report_date AND label = visibility)
+               AS submitted
     FROM {calendar("complaints")}, (SELECT DISTINCT label AS visibility FROM labelled)
 )
 SELECT *, avg(submitted) OVER (by_day ROWS 6 PRECEDING) AS mean_7d,
@@ -265,7 +266,8 @@ FROM monthly m LEFT JOIN monthly e
 
 TOP_NEWS_PER_CATEGORY = """
 SELECT coalesce(c.name, 'unknown') AS category,
-       row_number() OVER (PARTITION BY category ORDER BY total_likes DESC NULLS LAST, n.id) AS place,
+       row_number() OVER (PARTITION BY category ORDER BY total_likes DESC NULLS LAST, n.id)
+           AS place,
        n.id AS news_id, title, total_likes, a.name AS admin_name
 FROM news n JOIN categories c ON c.id = n.category_id LEFT JOIN admins a ON a.id = n.admin_id
 WHERE n.deleted_at IS NULL QUALIFY place <= 5

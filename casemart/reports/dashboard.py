@@ -53,7 +53,13 @@ def star_step_extract(
     key = "complaint_id"
     hot = find_hot_keys(steps.select(key).union(versions.select(key)), key)
     rows = as_of_join(
-        steps, versions, key, row_order=STEP_ORDER, version_order=VERSION_ORDER, name="then", hot=hot
+        steps,
+        versions,
+        key,
+        row_order=STEP_ORDER,
+        version_order=VERSION_ORDER,
+        name="then",
+        hot=hot,
     )
     rows = lookup_join(rows, reporters, key, spread_by="id", hot=hot)
     extract = small_lookup_join(rows, officers, "admin_id", spread_by="id").select(
@@ -74,8 +80,7 @@ def star_step_extract(
 
 def chart_data(warehouse: Warehouse) -> DataFrame:
     """Every point of the two dashboard pages, as `page`, `chart`, `label`, `series` and `value`."""
-    stored = run_together(warehouse.spark, lambda t: warehouse.read(t, date.min), layouts.LAYOUTS)
-    tables = dict(zip(layouts.LAYOUTS, stored))
+    tables = run_together(warehouse.spark, lambda t: warehouse.read(t, date.min), layouts.LAYOUTS)
     pages = {"complaints": _complaint_charts(tables), "news": _news_charts(tables)}
     return union_all(
         points.select(F.lit(page).alias("page"), F.lit(chart).alias("chart"), "*")
@@ -110,7 +115,8 @@ def _complaint_charts(tables: dict[layouts.Layout, DataFrame]) -> dict[str, Data
 
 def _news_charts(tables: dict[layouts.Layout, DataFrame]) -> dict[str, DataFrame]:
     facts = tables[layouts.NEWS_FACTS]
-    headline = facts.drop("admin_id", "news_id").groupBy(*facts.columns[2:]).count()
+    shared = facts.drop("admin_id", "news_id").columns
+    headline = facts.groupBy(*shared).agg(F.count("*").alias("news"))
     news = _current(tables[layouts.DIM_NEWS], "category", "total_likes")
     categories = news.groupBy("category").agg(
         F.count("*").alias("news"), F.zeroifnull(F.sum("total_likes")).alias("likes")
@@ -121,7 +127,7 @@ def _news_charts(tables: dict[layouts.Layout, DataFrame]) -> dict[str, DataFrame
         return _points(headline.withColumnRenamed(f"{column}_likes", "likes"), column, "likes")
 
     return {
-        "news_up_to": _points(headline.withColumnRenamed("count", "news"), "last_created_news", "news"),
+        "news_up_to": _points(headline, "last_created_news", "news"),
         "most_liked_category": extreme("most_followed_category"),
         "least_liked_category": extreme("least_followed_category"),
         "categories": _points(categories, "category", "news", "likes"),

@@ -58,13 +58,14 @@ def time_to_close_curve(
     A complaint that was never closed counts until it was deleted, or until `snapshot_date`.
     """
     complaints, steps = read_tables(spark, source_dir, "complaints", "complaint_processes")
-    closings = per_complaint(steps.where(has_status(*CLOSING)), F.min("created_at").alias("closed_at"))
+    closing_steps = steps.where(has_status(*CLOSING))
+    closings = per_complaint(closing_steps, F.min("created_at").alias("closed_at"))
     ended_at = F.coalesce("closed_at", "deleted_at", timestamp(snapshot_date))
     age = F.greatest(days_between("created_at", ended_at), F.lit(0))
     histogram = (
-        keyed(complaints, "complaint_id", visibility().alias("visibility"), "created_at", "deleted_at")
+        keyed(complaints, "complaint_id", "type", "created_at", "deleted_at")
         .join(closings, "complaint_id", "left")
-        .groupBy("visibility", age.alias("age_days"))
+        .groupBy(visibility().alias("visibility"), age.alias("age_days"))
         .agg(F.count("*").alias("ended"), F.count("closed_at").alias("closed"))
     )
     by_age = Window.partitionBy("visibility").orderBy("age_days")

@@ -16,7 +16,7 @@ from casemart.functions.vocabulary import (
     status_label,
 )
 from casemart.operators.joins import attach_totals
-from casemart.operators.ordered import PIECE
+from casemart.operators.ordered import PIECE, next_row, previous_row
 from casemart.plans.status_log import STEP_ORDER, in_step_order
 from casemart.sources.tables import keyed, read_table, read_tables
 
@@ -33,7 +33,8 @@ def recognized(steps: DataFrame) -> DataFrame:
 
 def status_moves(steps: DataFrame) -> DataFrame:
     """One row per move, with the hours it took and whether another admin took over."""
-    paired = in_step_order(steps).with_next("next", "status", "admin_id", "created_at").rows
+    following = next_row("status", "admin_id", "created_at")
+    paired = in_step_order(steps).with_columns(next=following).rows
     return paired.where(F.isnotnull("next")).select(
         "complaint_id",
         "created_at",
@@ -59,7 +60,7 @@ def status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 @job
 def approx_wait_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimate the median and tail of the wait in each status, per month, from mergeable sketches."""
+    """Estimate the median and tail of the wait in each status, per month, from sketches."""
     moves = status_moves(read_table(spark, source_dir, "complaint_processes"))
     quantiles = F.percentile_approx("hours", list(WAIT_QUANTILES.values()), QUANTILE_ACCURACY)
     return moves.groupBy(
@@ -74,7 +75,7 @@ def approx_wait_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 def reopened_complaints(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the complaints taken up again after being closed, and who had closed them."""
     steps = recognized(read_table(spark, source_dir, "complaint_processes"))
-    paired = in_step_order(steps).with_previous("previous", "status", "admin_id").rows
+    paired = in_step_order(steps).with_columns(previous=previous_row("status", "admin_id")).rows
     reopens = F.col("status").isin(*OPEN) & F.col("previous.status").isin(*CLOSING)
     complaints = paired.groupBy("complaint_id").agg(
         F.count_if(reopens).alias("reopenings"),

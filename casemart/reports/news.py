@@ -40,7 +40,7 @@ def top_news_per_category(spark: SparkSession, source_dir: str, places: int = 5)
     """List the most liked news items of each category, with their authors."""
     news, categories, admins = read_tables(spark, source_dir, "news", "categories", "admins")
     named = with_category(news.where(~is_deleted()), categories).fillna(UNKNOWN, "category")
-    top = top_per_key(named, "category", [F.desc_nulls_last("total_likes"), F.asc("id")], places)
+    top = top_per_key(named, ["category"], [F.desc_nulls_last("total_likes"), F.asc("id")], places)
     authors = keyed(admins, "admin_id", F.col("name").alias("admin_name"))
     return top.join(authors, "admin_id", "left").select(
         "category", "place", F.col("id").alias("news_id"), "title", "total_likes", "admin_name"

@@ -21,7 +21,7 @@ from casemart.functions.vocabulary import (
     known_status,
 )
 from casemart.operators.joins import lookup_join
-from casemart.operators.ordered import OrderedGroups
+from casemart.operators.ordered import OrderedGroups, running_count
 from casemart.plans.status_log import (
     STEP_ORDER,
     closed_at,
@@ -96,7 +96,7 @@ def overdue_complaints(
         )
     )
     queues = OrderedGroups.of(overdue, ["admin_id"], ["idle_since", "complaint_id"])
-    return queues.with_running_count("queue_position").rows
+    return queues.with_columns(queue_position=running_count()).rows
 
 
 @job

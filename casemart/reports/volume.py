@@ -48,7 +48,9 @@ def complaint_trend_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 @job
-def complaint_cube(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def complaint_cube(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the complaint counters by month, visibility and latest status, with all subtotals."""
     complaints, steps = read_tables(spark, source_dir, "complaints", "complaint_processes")
     latest = per_complaint(

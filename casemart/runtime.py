@@ -8,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from casemart.sources import files
 
@@ -52,6 +54,11 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty, so joins with it cost nothing."""
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached while several actions use them."""
@@ -62,12 +69,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_together(spark: SparkSession, action: Callable, items: Iterable) -> list:
+def run_together(spark: SparkSession, action: Callable, items: Iterable) -> dict:
     """Run one Spark action per item side by side, so that small tables do not wait for big ones.
 
-    Returns the results in order. If actions fail, the first error is raised after all have ended.
+    Returns each item's result. If actions fail, the first error is raised after all have ended.
     """
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         # Wrapped once per item, so that each thread has its own copy of the job properties.
-        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-    return [run.result() for run in runs]
+        runs = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+    return {item: run.result() for item, run in runs.items()}

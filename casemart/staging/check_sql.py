@@ -18,7 +18,8 @@ SELECT file_path,
 FROM (
     SELECT file_path, split_part(file_path, '/', -1) AS name,
            regexp_extract(
-               name, '^(complaint_facts|news_facts|complaints|admins|users|complaint_processes|news)'
+               name,
+               '^(complaint_facts|news_facts|complaints|admins|users|complaint_processes|news)'
            ) AS prefix,
            split_part(split_part(name, '_', -1), '.', 1) AS ending,
            count(*) FILTER (NOT is_header) AS data_records

@@ -9,21 +9,22 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
-from casemart.runtime import new_folder, run_together
+from casemart.runtime import new_folder, no_rows, run_together
 from casemart.sources import files
 from casemart.sources.schemas import FLAG, TIME
 from casemart.staging.names import file_date_of, route, staged_path
-from casemart.staging.records import WRITTEN_FORMATS, first_fault, typed
+from casemart.staging.records import WRITTEN_FORMATS, first_fault, is_plainly_sound, typed
 from casemart.warehouse.layouts import LAYOUTS, Layout
 from casemart.warehouse.stores import partition_values
 from casemart.warehouse.validation import LoadRefused
 
-# Quotes are escaped by doubling and nothing is trimmed.
+# Quotes are escaped by doubling, no other character is special, and nothing is trimmed.
 CSV_OPTIONS = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -73,7 +74,7 @@ class StagingArea:
                 return file
 
             days = map(date.fromisoformat, partition_values(self.spark, f"{work}/days", "day"))
-            return run_together(self.spark, put_in_place, days)
+            return list(run_together(self.spark, put_in_place, days).values())
 
     def files_of(self, day: date) -> list[StagedFile]:
         """The files in a day's folder that name a table, in order. They must name a date too."""
@@ -85,27 +86,41 @@ class StagingArea:
         layouts = {layout.destination: layout for layout in LAYOUTS}
         return [StagedFile(f.file_path, layouts[f.destination], f.file_date) for f in routed]
 
-    def check(self, file: StagedFile) -> None:
-        """Raise `LoadRefused`, counting the faults, unless every record of the file is sound."""
+    def check(self, file: StagedFile) -> int:
+        """The file's number of records, or `LoadRefused` with a count of each kind of fault."""
         records = self._records(file.layout, [f"{self.root}/{file.path}"])
-        fault = first_fault(file.layout, WRITTEN_FORMATS).alias("fault")
-        counts = records.withColumn("file_date", F.lit(file.day)).groupBy(fault).count().collect()
-        found = sorted(
-            f"{count} x {' of '.join(filter(None, fault))}" for fault, count in counts if fault
-        )
-        if found:
-            raise LoadRefused(f"{file.path} has faulty records: {', '.join(found)}")
+        if not records.inputFiles():
+            raise LoadRefused(f"{file.path} was never finished: it has not even a header")
+        if file.layout.is_fact and (size := self._count_plain_lines(file)) is not None:
+            return size
+        fault = first_fault(file.layout, WRITTEN_FORMATS)
+        dated = records.withColumn("file_date", F.lit(file.day))
+        counts = dict(dated.groupBy(fault).count().collect())
+        sound = counts.pop(None, 0)
+        if counts:
+            found = (f"{' of '.join(filter(None, kind))} ({n})" for kind, n in counts.items())
+            raise LoadRefused(f"{file.path} has faulty records: {', '.join(sorted(found))}")
+        return sound
 
     def read(self, layout: Layout, *staged: StagedFile) -> DataFrame:
         """The typed rows of sound files, each with the `file_date` in its file's name."""
         if not staged:
-            return self.spark.createDataFrame([], layout.staged_schema).withColumn(
-                "file_date", F.lit(None).cast("date")
-            )
+            return no_rows(self.spark, StructType([*layout.staged_schema]).add("file_date", "date"))
         records = self._records(layout, [f"{self.root}/{file.path}" for file in staged])
         file_date = file_date_of(F.regexp_replace("part_path", "/part-[^/]*$", ""))
         return typed(records.withColumn("file_date", file_date), layout, "file_date")
 
+    def _count_plain_lines(self, file: StagedFile) -> int | None:
+        """The number of records, if each is one plainly sound line.
+
+        Facts are the largest files and hold no free text, so this spares them a pass of parsing.
+        """
+        lines = self.spark.read.text(f"{self.root}/{file.path}").toDF("raw_text")
+        is_header = F.col("raw_text") == ",".join(file.layout.staged_schema.names)
+        counts = (F.count_if(is_plainly_sound(file.layout)), F.count_if(is_header), F.count("*"))
+        sound, headers, total = lines.withColumn("file_date", F.lit(file.day)).agg(*counts).first()
+        return sound if total - sound == headers == len(lines.inputFiles()) else None
+
     def _records(self, layout: Layout, paths: list[str]) -> DataFrame:
         """Read by position and as text, since Spark's CSV types are looser than the format."""
         names = layout.staged_schema.names
@@ -120,8 +135,9 @@ class StagingArea:
 
 
 def _writer(rows: DataFrame, layout: Layout, *keep: str) -> DataFrameWriter:
-    text = rows.select(*(_as_text(field).alias(field.name) for field in layout.staged_schema), *keep)
-    return text.write.options(**CSV_OPTIONS, lineSep="\n", maxRecordsPerFile=RECORDS_PER_PART)
+    columns = (_as_text(field).alias(field.name) for field in layout.staged_schema)
+    writer = rows.select(*columns, *keep).write
+    return writer.options(**CSV_OPTIONS, lineSep="\n", maxRecordsPerFile=RECORDS_PER_PART)
 
 
 def _as_text(field: StructField) -> Column:

@@ -27,7 +27,7 @@ def load_records(
     Files take effect in path order, each replacing a fact table or one day of a dimension. Only
     the last sound file of each leaves a trace, so only those are written, in one job per table.
     """
-    verdicts = materialize(_judge_files(records, layouts))
+    verdicts = materialize(_file_verdicts(records, layouts))
     is_fact = F.col("destination").isin([layout.destination for layout in FACTS])
     loaded = verdicts.where(F.col("outcome") == "loaded").select(
         "destination", F.when(~is_fact, F.col("file_date")).alias("day"), "file_path"
@@ -53,7 +53,7 @@ def load_records(
     return verdicts.drop("file_date").withColumn("rows_remaining", rows_remaining)
 
 
-def _judge_files(records: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+def _file_verdicts(records: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     files = (
         check_records(records, layouts)
         .groupBy("file_path", "destination", "file_date")
@@ -71,7 +71,9 @@ def _judge_files(records: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
 
 
 @job
-def staged_rejects(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def staged_rejects(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Quarantine every faulty staged record, with its raw text and the first thing wrong in it."""
     checked = check_records(read_table(spark, source_dir, "staged_records"))
     faulty = checked.where(F.isnotnull("reason")).select(*QUARANTINE_COLUMNS)

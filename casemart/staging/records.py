@@ -5,42 +5,50 @@ is null if the record could not be split. The expressions are generated from the
 SQL text because there are hundreds of them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
+from casemart.functions.columns import once
 from casemart.functions.text import empty_as_null
 from casemart.sources.schemas import FLAG, FLOAT, INTEGER, TIME
 from casemart.staging.names import DATE_FORMAT, route
 from casemart.warehouse.layouts import LAYOUTS, Layout
 
-# One field and the comma after it: quoted with inner quotes doubled, or free of special characters.
-FIELD_FORMAT = r'\G("(?:[^"]++|"")*+"|[^",\r\n]*+),'
+# Any field: quoted with inner quotes doubled, or free of commas, quotes and line breaks.
+FIELD_FORMAT = r'"(?:[^"]++|"")*+"|[^",\r\n]*+'
 
 # How staged files spell each type. Spark's casts forgive much more, such as spaces and exponents.
 VALUE_FORMATS = {
     INTEGER: "-?[0-9]+",
-    FLOAT: r"-?[0-9]+(\.[0-9]+)?",
+    FLOAT: r"-?[0-9]+(?:\.[0-9]+)?",
     FLAG: "[01]",
     TIME: DATE_FORMAT + r" [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}",
 }
 
 # Files written here keep the microseconds of a time that has them.
-WRITTEN_FORMATS = VALUE_FORMATS | {TIME: VALUE_FORMATS[TIME] + "([0-9]{3})?"}
+WRITTEN_FORMATS = VALUE_FORMATS | {TIME: VALUE_FORMATS[TIME] + "(?:[0-9]{3})?"}
 
+# Spellings that are valid on sight: short integers, times of day, and days that every year has.
+SAFE_INTEGER = "-?[0-9]{1,18}"
+SAFE_CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{3}"
+SAFE_DATE = (
+    "[1-9][0-9]{3}-(?!02-29|02-3|0[469]-31|11-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])"
+)
 
-def with_fields(records: DataFrame) -> DataFrame:
-    """Split `raw_text` into `fields`. Unlike `from_csv`, this never repairs broken quoting."""
+
+def with_fields(records: DataFrame, text: str = "raw_text") -> DataFrame:
+    """Split a record's text into `fields`. Unlike `from_csv`, this never repairs broken quoting."""
 
     def value(field: Column) -> Column:
         inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
         return empty_as_null(F.when(field.startswith('"'), inner).otherwise(field))
 
-    split = F.regexp_extract_all(F.concat("raw_text", F.lit(",")), F.lit(FIELD_FORMAT))
-    is_whole = F.array_join("_split", ",") == F.col("raw_text")
-    fields = F.when(is_whole, F.transform("_split", value))
-    return records.withColumn("_split", split).withColumn("fields", _once(fields)).drop("_split")
+    split = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G({FIELD_FORMAT}),"))
+    fields = F.when(F.array_join("_split", ",") == F.col(text), F.transform("_split", value))
+    return records.withColumn("_split", split).withColumn("fields", fields).drop("_split")
 
 
 def first_fault(layout: Layout, formats: dict = VALUE_FORMATS) -> Column:
@@ -85,12 +93,32 @@ def check_records(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Da
 
     Both are null for a sound record, a header, and a record of a file that cannot be routed.
     """
-    is_data = ~F.col("is_header") & is_routed()
-    fault = F.coalesce(
-        *(F.when(F.col("destination") == t.destination, first_fault(t)) for t in layouts)
-    )
-    checked = with_fields(route(records)).withColumn("_fault", _once(F.when(is_data, fault)))
-    return checked.select("*", "_fault.*").drop("_fault")
+
+    def by_destination(expression: Callable[[Layout], Column]) -> Column:
+        branches = (F.when(F.col("destination") == t.destination, expression(t)) for t in layouts)
+        return F.coalesce(*branches)
+
+    # One pattern match clears nearly all records, so only the rest are taken apart.
+    is_doubtful = ~F.col("is_header") & is_routed() & ~by_destination(is_plainly_sound)
+    routed = route(records)
+    doubts = routed.withColumn("_doubtful", once(F.when(is_doubtful, F.col("raw_text"))))
+    fault = F.when(F.isnotnull("_doubtful"), by_destination(first_fault))
+    checked = with_fields(doubts, "_doubtful").withColumn("_fault", once(fault))
+    return checked.select(*routed.columns, "_fault.*")
+
+
+def is_plainly_sound(layout: Layout) -> Column:
+    """True for a record of safe spellings only. The file's date goes in front, as group 1."""
+    safe = VALUE_FORMATS | {INTEGER: SAFE_INTEGER, TIME: rf"(?:\1|{SAFE_DATE}) {SAFE_CLOCK}"}
+
+    def pattern(field: StructField) -> str:
+        if field.dataType not in safe:
+            return FIELD_FORMAT
+        value = rf"\1 {SAFE_CLOCK}" if field.name == "updated_at" else safe[field.dataType]
+        return f"{value}|" if field.nullable else value
+
+    record = ",".join(f"(?:{pattern(field)})" for field in layout.staged_schema)
+    return F.concat_ws(",", "file_date", "raw_text").rlike(rf"\A([^,]*),{record}\z")
 
 
 def _values(layout: Layout) -> dict[str, str]:
@@ -98,8 +126,3 @@ def _values(layout: Layout) -> dict[str, str]:
         field.name: f"try_cast(fields[{position}] AS {field.dataType.simpleString()})"
         for position, field in enumerate(layout.staged_schema)
     }
-
-
-def _once(value: Column) -> Column:
-    """Evaluate a costly column once. Spark would copy it into every filter that reads it."""
-    return F.explode(F.array(value))

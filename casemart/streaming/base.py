@@ -34,6 +34,7 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         self.spark = spark
+        self.is_rehearsal = output_dir is None
         self.output_dir = output_dir or new_folder(spark, "stream")
 
     def transform(self, *streams: DataFrame) -> DataFrame:
@@ -65,6 +66,13 @@ class StreamJob(ABC):
         streams = [stream_table(self.spark, inbox_dir, name) for name in self.inputs]
         return self.start(*streams, every=every)
 
+    def run(self, source_dir: str, every: str | None = None) -> DataFrame:
+        """Follow the source's folders and return the result; without an output folder, replay."""
+        if self.is_rehearsal:
+            return self.replay(source_dir)
+        self.follow(source_dir, every).awaitTermination()
+        return self.result()
+
     def replay(self, source_dir: str, deliveries: int = 3) -> DataFrame:
         """Feed stored tables through a new job in their order of arrival, and return its result.
 

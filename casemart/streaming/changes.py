@@ -57,15 +57,19 @@ class ChangeLogStream(StreamJob):
 
 
 @job
-def stream_dim_complaints(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_dim_complaints(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Maintain the complaint history from the change feed, so that no late change is missed."""
-    return HistoryStream(spark).replay(source_dir)
+    return HistoryStream(spark, output_dir).run(source_dir, every)
 
 
 @job
-def stream_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_change_log(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Land each version of the feed once, marking those captured after their day had ended."""
-    versions = ChangeLogStream(spark).replay(source_dir)
+    versions = ChangeLogStream(spark, output_dir).run(source_dir, every)
     return versions.select(
         "change_id", "id", "status", "updated_at", "captured_at", "lag_seconds", "after_day_end"
     )

@@ -79,6 +79,8 @@ def _events(
 
 
 @job
-def stream_status_counters(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_status_counters(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the dashboard's eight counters live from the streams of changes and steps."""
-    return CountersStream(spark).replay(source_dir)
+    return CountersStream(spark, output_dir).run(source_dir, every)

@@ -38,7 +38,9 @@ class DeadlineStream(StreamJob):
         closing_time: datetime = SNAPSHOT_TIME,
     ):
         super().__init__(spark, output_dir)
-        self.verdicts = KeyedTable(spark, f"{self.output_dir}/verdicts", VERDICTS, ("complaint_id",))
+        self.verdicts = KeyedTable(
+            spark, f"{self.output_dir}/verdicts", VERDICTS, ("complaint_id",)
+        )
         self.unmatched_path = f"{self.output_dir}/unmatched_checks"
         self.verdict = (
             F.when(F.isnotnull("step_id"), "met")
@@ -65,25 +67,32 @@ class DeadlineStream(StreamJob):
             filings = known.select("complaint_id", "filed_at")
             paired = lookup_join(checks, filings, "complaint_id", "left", spread_by="step_id")
             with cached(paired):
-                self.verdicts.upsert(self._judge(known, paired), batch_id)
+                self.verdicts.upsert(self._decide(known, paired), batch_id)
                 unmatched = paired.where(F.isnull("filed_at")).select(*CHECKS.names)
                 replace_partition(unmatched, self.unmatched_path, "slot", batch_id % 2)
 
-    def _judge(self, known: DataFrame, paired: DataFrame) -> DataFrame:
+    def _decide(self, known: DataFrame, paired: DataFrame) -> DataFrame:
         filed_at = F.col("filed_at")
         timely = paired.where(F.col("checked_at").between(filed_at, filed_at + F.lit(DEADLINE)))
         first = F.min(F.when(F.isnotnull("step_id"), F.struct("checked_at", "step_id")))
-        judged = known.unionByName(timely).groupBy("complaint_id", "filed_at").agg(first.alias("first"))
-        return judged.select("complaint_id", "filed_at", "first.*").select("*", self.verdict)
+        candidates = known.unionByName(timely)
+        earliest = candidates.groupBy("complaint_id").agg(
+            F.max("filed_at").alias("filed_at"), first.alias("first")
+        )
+        return earliest.select("complaint_id", "filed_at", "first.*").select("*", self.verdict)
 
     def result(self) -> DataFrame:
-        """The verdicts at this job's `closing_time`, which may be later than when they were stored."""
+        """The verdicts at this job's `closing_time`, even if they were stored at an earlier one."""
         return self.verdicts.read().select("complaint_id", "step_id", "checked_at", self.verdict)
 
 
 @job
 def stream_verification_deadline(
-    spark: SparkSession, source_dir: str, closing_time: datetime = SNAPSHOT_TIME
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    closing_time: datetime = SNAPSHOT_TIME,
 ) -> DataFrame:
     """Flag the complaints that were neither verified nor rejected within 48 hours."""
-    return DeadlineStream(spark, closing_time=closing_time).replay(source_dir)
+    return DeadlineStream(spark, output_dir, closing_time).run(source_dir, every)

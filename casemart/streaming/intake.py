@@ -7,7 +7,7 @@ from casemart.catalog import job
 from casemart.runtime import cached, run_together
 from casemart.sources.schemas import INTEGER, TEXT, declare
 from casemart.staging.loads import QUARANTINE_COLUMNS
-from casemart.staging.records import check_records, is_routed, typed
+from casemart.staging.records import check_records, is_routed, typed, with_fields
 from casemart.streaming.base import StreamJob
 from casemart.warehouse.layouts import LAYOUTS
 from casemart.warehouse.stores import replace_partition
@@ -37,7 +37,7 @@ class IntakeStream(StreamJob):
             sound = batch.where("outcome = 'appended'")
             outputs = {
                 f"landing/{layout.table}": typed(
-                    sound.where(F.col("destination") == layout.destination),
+                    with_fields(sound.where(F.col("destination") == layout.destination)),
                     layout,
                     "record_id",
                     "file_path",
@@ -45,7 +45,8 @@ class IntakeStream(StreamJob):
                 )
                 for layout in LAYOUTS
             }
-            outputs["quarantine"] = batch.where("outcome = 'quarantined'").select(*QUARANTINE_COLUMNS)
+            faulty = batch.where("outcome = 'quarantined'")
+            outputs["quarantine"] = faulty.select(*QUARANTINE_COLUMNS)
             outputs["tallies"] = batch.groupBy("file_path", "destination", "outcome").count()
             run_together(self.spark, append, outputs)
 
@@ -58,6 +59,8 @@ class IntakeStream(StreamJob):
 
 
 @job
-def stream_staged_intake(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_staged_intake(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Route staged records to typed tables or the quarantine as they arrive, and count per file."""
-    return IntakeStream(spark).replay(source_dir)
+    return IntakeStream(spark, output_dir).run(source_dir, every)

@@ -29,7 +29,6 @@ class OnceOnlyLog:
         """The batch's distinct rows that no earlier batch has stored."""
         days = batch.agg(F.collect_set(F.to_date(self.time).cast("string"))).first()[0]
         stored = self._read(set(days) & set(self._days())).where(F.col("batch") < batch_id)
-        # Grouping by the key alone keeps Spark from joining before the copies are merged.
         return batch.dropDuplicates([self.key]).join(stored, self.key, "left_anti")
 
     def append(self, rows: DataFrame, batch_id: int) -> None:

@@ -11,7 +11,7 @@ from casemart.replies.corpus import corpus_from_feed
 from casemart.replies.drafting import draft_requested, with_drafts
 from casemart.replies.generation import NATIONAL, PromptTemplate
 from casemart.replies.models import TextModel, digest_model
-from casemart.runtime import materialize
+from casemart.runtime import cached
 from casemart.sources.schemas import SCHEMAS, TEXT, declare
 from casemart.sources.tables import read_table
 from casemart.streaming.base import StreamJob
@@ -51,12 +51,16 @@ class RepliesStream(StreamJob):
             self.corpus.replace(corpus)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        requests = materialize(self.answers.unseen(batch, batch_id))
-        if self.drafts.next_revision() == batch_id:
-            drafted = self.drafts.read().where("error IS NULL")
-            undrafted = self.corpus.read().join(drafted, "id_complaint", "left_anti")
-            self.drafts.upsert(draft_requested(requests, undrafted, self.model, self.template), batch_id)
-        self.answers.append(with_drafts(requests, self.drafts.read(matching=requests)), batch_id)
+        with cached(batch), cached(self.answers.unseen(batch, batch_id)) as requests:
+            if self.drafts.next_revision() == batch_id:
+                self.drafts.upsert(self._new_drafts(requests), batch_id)
+            answers = with_drafts(requests, self.drafts.read(matching=requests))
+            self.answers.append(answers, batch_id)
+
+    def _new_drafts(self, requests: DataFrame) -> DataFrame:
+        drafted = self.drafts.read().where("error IS NULL")
+        undrafted = self.corpus.read().join(drafted, "id_complaint", "left_anti")
+        return draft_requested(requests, undrafted, self.model, self.template)
 
     def result(self) -> DataFrame:
         return self.answers.read()
@@ -66,10 +70,13 @@ class RepliesStream(StreamJob):
 def stream_draft_replies(
     spark: SparkSession,
     source_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
     model: TextModel = digest_model,
+    template: PromptTemplate = NATIONAL,
     first_day: date = CORPUS_FIRST_DAY,
 ) -> DataFrame:
     """Answer reply requests as they arrive, each exactly once."""
     corpus = corpus_from_feed(read_table(spark, source_dir, "complaint_changes"), first_day)
-    answers = RepliesStream(spark, corpus, model).replay(source_dir)
+    answers = RepliesStream(spark, corpus, model, template, output_dir).run(source_dir, every)
     return answers.select("request_id", "id_complaint", "complaint", "reply")

@@ -36,7 +36,8 @@ class ComplaintStateStream(_StepAggregate):
         schema = declare(
             complaint_id=TEXT, steps=INTEGER, latest_status=TEXT, latest_at=TIME, process_time=FLOAT
         )
-        return KeyedTable(self.spark, f"{self.output_dir}/complaint_state", schema, ("complaint_id",))
+        path = f"{self.output_dir}/complaint_state"
+        return KeyedTable(self.spark, path, schema, ("complaint_id",))
 
     def transform(self, steps: DataFrame) -> DataFrame:
         states = per_complaint(
@@ -73,12 +74,16 @@ class HourlyStepsStream(_StepAggregate):
 
 
 @job
-def stream_complaint_state(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_complaint_state(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep every complaint's latest status and processing time current as its steps arrive."""
-    return ComplaintStateStream(spark).replay(source_dir)
+    return ComplaintStateStream(spark, output_dir).run(source_dir, every)
 
 
 @job
-def stream_hourly_steps(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_hourly_steps(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Count the steps per hour and status as they arrive, for a live view of activity."""
-    return HourlyStepsStream(spark).replay(source_dir)
+    return HourlyStepsStream(spark, output_dir).run(source_dir, every)

@@ -63,7 +63,8 @@ FACT_GRAIN = f"SELECT DISTINCT * EXCLUDE (status, created_at) FROM ({plans.FACT_
 SORTED_FACTS = f"{plans.UNSTAMPED_COMPLAINT_FACTS} ORDER BY user_id, complaint_process_id"
 
 NEWS_WITH_CATEGORY = """
-SELECT n.id, name AS category, title, total_likes FROM news n JOIN categories c ON c.id = category_id
+SELECT n.id, name AS category, title, total_likes
+FROM news n JOIN categories c ON c.id = category_id
 """
 NEWS_WITH_ADMIN = "SELECT admin_id, id, title FROM news WHERE admin_id IN (SELECT id FROM admins)"
 NEWS_FACT_KEYS = f"SELECT admin_id, id AS news_id FROM ({NEWS_WITH_ADMIN})"
@@ -83,7 +84,8 @@ FROM complaint_processes
 DAILY_SLICE = f"SELECT * FROM complaint_processes WHERE {plans.ON_RUN_DATE}"
 WAREHOUSE_IDS = f"SELECT id, {prefixed('id')} AS warehouse_id FROM complaints"
 LOCAL_PHONES = """
-SELECT id, telephone_number FROM users WHERE telephone_number LIKE '0%' OR telephone_number LIKE '8%'
+SELECT id, telephone_number FROM users
+WHERE telephone_number LIKE '0%' OR telephone_number LIKE '8%'
 """
 PHONE_VALUES = f"SELECT *, {PHONE_VALUE} AS value FROM ({LOCAL_PHONES})"
 

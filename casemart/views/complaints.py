@@ -1,10 +1,16 @@
 """The steps that lead to the complaint facts."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from casemart.catalog import job
-from casemart.functions.vocabulary import CLOSING, PUBLIC, RESOLVED, has_status, has_type, is_deleted
+from casemart.functions.vocabulary import (
+    CLOSING,
+    PUBLIC,
+    RESOLVED,
+    has_status,
+    has_type,
+    is_deleted,
+)
 from casemart.plans import status_log
 from casemart.plans.complaint_facts import (
     COUNTERS,
@@ -49,7 +55,8 @@ def deleted_complaints(spark: SparkSession, source_dir: str) -> DataFrame:
 @job
 def complaint_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """The number of complaints, deleted ones included."""
-    return complaint_counters(read_table(spark, source_dir, "complaints")).select("total_complaints")
+    counters = complaint_counters(read_table(spark, source_dir, "complaints"))
+    return counters.select("total_complaints")
 
 
 @job
@@ -150,7 +157,7 @@ def joined_steps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 @job
 def fact_grain(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The distinct keys of the joined steps. Step ids are unique, so the facts need no such pass."""
+    """The distinct keys of the joined steps. Step ids are unique, so the facts skip this pass."""
     return joined_steps(spark, source_dir).select(*FACT_KEYS).distinct()
 
 

@@ -35,14 +35,13 @@ class Warehouse:
     def dimension(self, layout: Layout) -> DailyTable:
         return DailyTable(self.spark, self._path(layout), layout.schema)
 
-    def load(self, layout: Layout, day: date, rows: DataFrame) -> int:
+    def load(self, layout: Layout, day: date, rows: DataFrame) -> None:
         """Store checked rows as a fact table's snapshot of `day`, or as that day of a dimension."""
         if layout.is_fact:
-            count = self.facts(layout).replace(stamped(rows, day))
+            self.facts(layout).replace(stamped(rows, day))
         else:
-            count = self.dimension(layout).replace_day(day, rows)
+            self.dimension(layout).replace_day(day, rows)
         files.make_folder(self.spark, self._marker(layout, day))
-        return count
 
     def has_loaded(self, layout: Layout, day: date) -> bool:
         """Whether a load of this table for `day` has ever finished."""

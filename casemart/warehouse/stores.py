@@ -9,12 +9,12 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from casemart.operators.groups import latest_per_key
-from casemart.runtime import new_folder
+from casemart.runtime import new_folder, no_rows
 from casemart.sources import files
 from casemart.sources.schemas import INTEGER
 from casemart.warehouse.validation import check_rows, conform
@@ -29,14 +29,23 @@ def overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
     writer.partitionBy(*columns).parquet(path)
 
 
-def replace_partition(rows: DataFrame, path: str, column: str, value: object) -> int:
-    """Make `rows` the content of one partition, even if there are none. Returns their number."""
-    written = Observation()
-    counted = rows.observe(written, F.count("*").alias("rows"))
-    overwrite_partitions(counted.withColumn(column, F.lit(str(value))), path, column)
-    if not written.get["rows"]:
-        rows.limit(0).write.mode("overwrite").parquet(f"{path}/{column}={value}")
-    return written.get["rows"]
+def replace_partitions(rows: DataFrame, path: str, column: str, covering: Iterable) -> None:
+    """As `overwrite_partitions`, but the partitions in `covering` are emptied if they get no rows.
+
+    Spark names each written file anew, so an unchanged listing shows that a partition got none.
+    """
+    spark = rows.sparkSession
+    folders = [f"{path}/{column}={value}" for value in covering]
+    before = [files.list_names(spark, folder) for folder in folders]
+    overwrite_partitions(rows, path, column)
+    for folder, names in zip(folders, before):
+        if files.list_names(spark, folder) == names:
+            rows.drop(column).limit(0).write.mode("overwrite").parquet(folder)
+
+
+def replace_partition(rows: DataFrame, path: str, column: str, value: object) -> None:
+    """Make `rows` the content of one partition, even if there are none."""
+    replace_partitions(rows.withColumn(column, F.lit(str(value))), path, column, [value])
 
 
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
@@ -51,7 +60,7 @@ def read_partitions(
     """Read existing partitions by name, without listing the files of any other."""
     folders = [f"{path}/{column}={value}" for value in values]
     if not folders:
-        return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+        return no_rows(spark, schema)
     rows = spark.read.schema(schema).option("basePath", path).parquet(*folders)
     return rows.select(*schema.names)
 
@@ -67,9 +76,9 @@ class SnapshotTable:
     def exists(self) -> bool:
         return bool(partition_values(self.spark, self.path, "snapshot"))
 
-    def replace(self, rows: DataFrame) -> int:
-        """Create the table if it is missing and replace its rows. Returns their number."""
-        return replace_partition(rows.select(*self.schema.names), self.path, "snapshot", "current")
+    def replace(self, rows: DataFrame) -> None:
+        """Create the table if it is missing, and replace its rows."""
+        replace_partition(rows.select(*self.schema.names), self.path, "snapshot", "current")
 
     def read(self) -> DataFrame:
         return read_partitions(self.spark, self.path, self.schema, "snapshot", ["current"])
@@ -95,28 +104,24 @@ class DailyTable:
         """The days that have a partition, cleared ones included."""
         return list(map(date.fromisoformat, partition_values(self.spark, self.path, UPDATED_DATE)))
 
-    def load_day(self, day: date, rows: DataFrame) -> int:
+    def load_day(self, day: date, rows: DataFrame) -> None:
         """Check `rows`, then make them the content of `day`; or raise `LoadRefused`."""
         check_rows(rows, self.schema, day)
-        return self.replace_day(day, conform(rows, self.schema))
+        self.replace_day(day, conform(rows, self.schema))
 
-    def replace_day(self, day: date, rows: DataFrame) -> int:
+    def replace_day(self, day: date, rows: DataFrame) -> None:
         """Replace one day by rows that have been checked. No rows clear the day."""
-        return replace_partition(rows.select(*self.schema.names), self.path, UPDATED_DATE, day)
+        replace_partition(rows.select(*self.schema.names), self.path, UPDATED_DATE, day)
 
     def replace_days(self, rows: DataFrame, covering: Iterable[date] = ()) -> None:
         """Replace, in one job, every day that the checked `rows` fall on.
 
-        The days in `covering` that get no rows are cleared.
+        The stored days in `covering` that get no rows are cleared.
         """
-        written = Observation()
         dated = rows.select(*self.schema.names, F.to_date("updated_at").alias(UPDATED_DATE))
         # Rebalancing gathers a quiet day in one file and splits a busy one over many tasks.
         balanced = dated.hint("rebalance", UPDATED_DATE)
-        observed = balanced.observe(written, F.collect_set(UPDATED_DATE).alias("days"))
-        overwrite_partitions(observed, self.path, UPDATED_DATE)
-        for day in set(covering).intersection(self.days()).difference(written.get["days"]):
-            self.replace_day(day, rows.limit(0))
+        replace_partitions(balanced, self.path, UPDATED_DATE, set(covering) & set(self.days()))
 
     def read(self, first_day: date, last_day: date = date.max) -> DataFrame:
         """Read a range of days. The first is mandatory, so a full scan is never an accident."""
@@ -188,4 +193,5 @@ class KeyedTable:
 
     def _filter_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         others = others.select(*(F.col(key).alias(f"_{key}") for key in self.keys))
-        return rows.join(others, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys], how)
+        same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys]
+        return rows.join(others, same_key, how)

@@ -28,7 +28,7 @@ TEXTS = [
     '\\"',
     "# not a comment",
     "café 入口 🚧",
-    "\tTabs and other spaces ",
+    "\tTabs and\u00a0other spaces\u00a0",
     "long " * 900,
     '""',
     ",",
@@ -40,9 +40,9 @@ TEXTS = [
 ]
 ADDRESSES = ["Jl. Satu 1, 00111", "JL. SATU 1, 00111", "Jl. Dua 2, 00222", "Jl. Tiga 3, 100333"]
 ADDRESSES += ["Jl. Dua 2, 00222 ", "Jl. Dua 2, 00222\n", "Jl. Empat ٠٠١١١", "0111", "-", "", None]
-PHONES = ["+628001", "628001", "0800-1", "08001 ", "08001\n", " 08001", "8e3", "812.0", "0٨٠", "000"]
+PHONES = ["+628001", "628001", "0800-1", "08001 ", "08001\n", " 08001", "8e3"]
 PHONES += ["9223372036854775807", "09223372036854775807", "09223372036854775808", "0" * 30 + "7"]
-PHONES += ["", None]
+PHONES += ["812.0", "0٨٠", "000", "", None]
 
 # Midnights that jobs compare against, and a night on which some zones skip an hour.
 EDGES = [datetime(2024, 6, day) for day in (1, 16, 18, 19, 20, 20, 20, 21, 21, 22, 23)]
@@ -150,7 +150,8 @@ SOUND_VALUES = {
 }
 DAMAGED_VALUES = ["", " 1", "1\n", "+1", "1.", "1e3", "true", "2", "٣", "9223372036854775808"]
 DAMAGED_VALUES += ["2024-02-30 10:00:00.000", "2024-03-10 24:00:00.000", "2024-03-10 10:00:00"]
-DAMAGED_VALUES += ["2024-03-10 10:00:00.000001", "0000-01-01 10:00:00.000", "2020-01-01 10:00:00.000"]
+DAMAGED_VALUES += ["2024-03-10 10:00:00.000001", "0000-01-01 10:00:00.000"]
+DAMAGED_VALUES += ["2020-01-01 10:00:00.000"]
 
 
 def _staged_records(chance: random.Random) -> list[dict]:
@@ -163,7 +164,8 @@ def _staged_records(chance: random.Random) -> list[dict]:
         csv.writer(line, quoting=chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(fields)
         text = line.getvalue().removesuffix("\r\n")
         if damaged and chance.random() < 0.3:
-            return chance.choice([text[:9], f"{text},", f'x"{text}', f'"a"b{text}', f"\n{text}", ""])
+            misshapen = [text[:9], f"{text},", f'x"{text}', f'"a"b{text}', f"\n{text}", ""]
+            return chance.choice(misshapen)
         return text
 
     files = {}
@@ -189,7 +191,11 @@ def _staged_records(chance: random.Random) -> list[dict]:
         "a/",
     ]:
         files[path] = ["1,2,3"]
-    lines = [(path, n == 0, text) for path, rows in files.items() for n, text in enumerate(["h", *rows])]
+    lines = [
+        (path, place == 0, text)
+        for path, rows in files.items()
+        for place, text in enumerate(["header", *rows])
+    ]
     return [
         {"record_id": number, "file_path": path, "is_header": is_header, "raw_text": text}
         for number, (path, is_header, text) in enumerate(lines)

@@ -1,8 +1,10 @@
 """Building source folders, and comparing results."""
 
+import io
 import math
 import os
-from contextlib import contextmanager
+import uuid
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -114,3 +116,34 @@ def assert_matches_sql(result: DataFrame, source_dir: str, sql: str) -> None:
 def data_files(folder: Path | str) -> set[str]:
     """The data files below a folder. Spark gives every written file a new name."""
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("part-*")}
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same columns, in a frame whose tasks fail once they are running."""
+    return rows.where("raise_error('lost ' || monotonically_increasing_id()) IS NULL")
+
+
+def groups_by_search(links) -> dict:
+    """For each node of the links, the set of all nodes connected to it."""
+    groups = {}
+    for ends in links:
+        merged = frozenset().union(*(groups.get(end, {end}) for end in ends))
+        groups.update(dict.fromkeys(merged, merged))
+    return groups
+
+
+def recording(model, folder: Path):
+    """Wrap a model so that it notes each call in `folder`. Returns it and a reader of the notes."""
+    folder.mkdir()
+
+    def recorded(prompt: str) -> str:
+        (folder / uuid.uuid4().hex).write_bytes(prompt.encode())
+        return model(prompt)
+
+    return recorded, lambda: sorted(note.read_bytes().decode() for note in folder.iterdir())
