@@ -1,6 +1,7 @@
 """What the history jobs return, as DuckDB SQL over the source tables."""
 
 from casemart.functions.check_sql import CLOSING, prefixed
+from casemart.plans.check_sql import COMPLAINT_FACTS
 
 NEWEST_FIRST = "ORDER BY updated_at DESC, change_id DESC"
 
@@ -52,6 +53,14 @@ SELECT id, change_id, user_id, description, type, status, total_likes, updated_a
 FROM {newest("updated_at < '2024-06-01'")} WHERE deleted_at IS NULL
 """
 
+COMPLAINT_FACTS_AS_OF = f"""
+WITH complaints AS {newest("updated_at < '2024-06-01'")},
+complaint_processes AS (SELECT * FROM complaint_processes WHERE created_at < '2024-06-01'),
+users AS (SELECT * FROM users WHERE created_at < '2024-06-01'),
+admins AS (SELECT * FROM admins WHERE created_at < '2024-06-01')
+SELECT * REPLACE (TIMESTAMP '2024-06-01' AS updated_at) FROM ({COMPLAINT_FACTS})
+"""
+
 COMPLAINT_VALIDITY_PERIODS = """
 WITH versions AS (
     SELECT DISTINCT id, updated_at, change_id, lower(status) AS status, lower(type) AS type,

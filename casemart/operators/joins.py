@@ -7,8 +7,8 @@ lookups here are aggregates on the join key, which it leaves alone, so hot keys
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemart.operators.groups import latest_per_key
-from casemart.operators.ordered import OrderedGroups, last_known
+from casemart.operators.groups import top_per_key
+from casemart.operators.ordered import OrderedGroups, last_known, next_known
 from casemart.operators.skew import HotKeys, find_hot_keys
 
 BROADCAST_LIMIT_SETTING = "spark.casemart.broadcast.maxBytes"
@@ -76,23 +76,32 @@ def as_of_join(
     row_order: tuple[str, str],
     version_order: tuple[str, str],
     name: str,
+    forward: bool = False,
     hot: HotKeys | None = None,
 ) -> DataFrame:
     """Give each row the last version of its key at or before its time, as the struct `name`.
 
-    Both orders are a timestamp and an integer that breaks ties. The two sides are merged into one
-    timeline per key and versions are carried forward, so no row meets more than one version.
+    With `forward`, it is the first version at or after that time. Both orders are a timestamp and
+    an integer that breaks ties. The two sides are merged into one timeline per key, along which
+    versions are carried, so no row meets more than one version.
     """
     row_time, row_number = row_order
     version_time, version_number = version_order
+    tie_break, nearest = (F.asc, next_known) if forward else (F.desc, last_known)
+    decisive = top_per_key(
+        versions.dropna(subset=key), [key, version_time], [tie_break(version_number)], 1
+    )
     values = F.struct(*(column for column in versions.columns if column != key))
-    decisive = latest_per_key(versions.dropna(subset=key), [key, version_time], [version_number])
-    # A version has no `_row`, and null sorts first, so it precedes the rows of its own instant.
-    changes = decisive.select(key, F.col(version_time).alias("_at"), values.alias("_version"))
-    probes = rows.withColumns({"_at": F.col(row_time), "_row": F.struct(row_number)})
-    hot = find_hot_keys(rows.select(key).union(versions.select(key)), key) if hot is None else hot
-    timeline = OrderedGroups.of(
-        probes.unionByName(changes, allowMissingColumns=True), [key], ["_at", "_row"], hot
+    # `_side` puts a version on that side of its instant's rows from which it is carried to them.
+    changes = decisive.select(
+        key,
+        F.col(version_time).alias("_at"),
+        F.lit(1 if forward else -1).alias("_side"),
+        values.alias("_version"),
     )
-    matched = timeline.with_columns(**{name: last_known(F.col("_version"))}).rows
-    return matched.where(F.isnotnull("_row")).select(*rows.columns, name)
+    probes = rows.withColumns({"_at": F.col(row_time), "_side": F.lit(0)})
+    hot = find_hot_keys(rows.select(key).union(versions.select(key)), key) if hot is None else hot
+    events = probes.unionByName(changes, allowMissingColumns=True)
+    timeline = OrderedGroups.of(events, [key], ["_at", "_side", row_number], hot)
+    matched = timeline.with_columns(**{name: nearest(F.col("_version"))}).rows
+    return matched.where("_side = 0").select(*rows.columns, name)

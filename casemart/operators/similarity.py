@@ -82,6 +82,7 @@ def _candidates(sets: DataFrame, threshold: float, seed: int) -> DataFrame:
             "is_probe",
             F.array_size("tokens").alias("size"),
             F.expr(parity).alias("bits"),
+            F.xxhash64("tokens").alias("content"),
             _sort_keys(seed).alias("sort_key"),
         )
     )
@@ -89,7 +90,8 @@ def _candidates(sets: DataFrame, threshold: float, seed: int) -> DataFrame:
     branch = F.shiftrightunsigned("sort_key", (HASHES_PER_KEY - 2) * BITS_PER_HASH)
     entries = outlines.withColumn("sort_key", F.explode("sort_key")).withColumn("branch", branch)
     target = F.when(~F.col("is_probe"), F.struct("set_id", "size", "bits"))
-    orders = OrderedGroups.of(entries, ["branch"], ["sort_key", "bits", "set_id"])
+    # Among equal keys, `content` keeps identical sets next to each other.
+    orders = OrderedGroups.of(entries, ["branch"], ["sort_key", "bits", "content", "set_id"])
     flanked = orders.with_columns(before=last_known(target), after=next_known(target)).rows
     pairs = flanked.where("is_probe").withColumn("target", F.explode(F.array("before", "after")))
     sizes, apart = F.expr("size + target.size"), F.expr("bit_count(bits ^ target.bits)")

@@ -39,13 +39,13 @@ def load_day(
     staged = [file for file in staging.files_of(day) if file.layout in layouts]
     if not staged:
         raise LoadRefused(f"Nothing is staged for {day} in {staging.root}")
-    sizes = run_together(staging.spark, staging.check, staged)
+    checked = run_together(staging.spark, staging.check, staged).values()
 
     def load_table(layout: Layout) -> None:
-        for file in staged:
+        for file in checked:
             if file.layout == layout:
                 warehouse.load(layout, file.day, staging.read(layout, file))
-                log.info("Loaded %d rows of %s into %s", sizes[file], file.path, layout.destination)
+                log.info("Loaded %s into %s: %d rows", file.path, layout.destination, file.records)
 
     run_together(staging.spark, load_table, layouts)
 

@@ -1,6 +1,6 @@
 """What the reply jobs return with their stand-in models, as DuckDB SQL over the source tables."""
 
-from casemart.functions.check_sql import IS_OPEN, prefixed
+from casemart.functions.check_sql import IS_OPEN, STATUSES, prefixed, seconds
 from casemart.history.check_sql import DIM_COMPLAINTS_HISTORY, newest
 
 NOT_FOUND = "'Complaint ID not found in the dataset.'"
@@ -101,3 +101,19 @@ SELECT request_date, outcome, count(*) AS requests,
        count(*) / sum(count(*)) OVER (PARTITION BY request_date) AS share
 FROM outcomes GROUP BY request_date, outcome
 """
+
+REPLY_FOLLOW_UPS = f"""
+SELECT date_trunc('week', requested_at)::DATE AS week_start,
+       CASE WHEN id IS NULL THEN 'none' WHEN lower(status) IN {STATUSES}
+            THEN lower(status) ELSE 'other' END AS next_status,
+       count(*) AS requests, count(*) FILTER (hours <= 24) AS within_a_day, avg(hours) AS mean_hours
+FROM (
+    SELECT *, {seconds("requested_at", "created_at")} / 3600 AS hours
+    FROM (SELECT DISTINCT * FROM reply_requests)
+    ASOF LEFT JOIN (
+        SELECT {prefixed("complaint_id")} AS named, created_at, id, status FROM complaint_processes
+        QUALIFY row_number() OVER (PARTITION BY named, created_at ORDER BY id) = 1
+    ) ON named = id_complaint AND requested_at <= created_at
+)
+GROUP BY ALL
+"""

@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from casemart.catalog import job
 from casemart.defaults import CORPUS_FIRST_DAY
 from casemart.functions.text import folded
-from casemart.functions.times import within_days
-from casemart.functions.vocabulary import ID_PREFIX
+from casemart.functions.times import hours_between, week_start, within_days
+from casemart.functions.vocabulary import ID_PREFIX, known_status, warehouse_id
 from casemart.history.versions import VERSION_ORDER, newest_versions
 from casemart.operators.joins import as_of_join, lookup_join
 from casemart.operators.skew import find_hot_keys
+from casemart.plans.status_log import STEP_ORDER
 from casemart.replies.corpus import under_warehouse_ids
 from casemart.sources.tables import keyed, read_table, read_tables
 
+REQUEST_ORDER = ("requested_at", "request_id")
+
 # The sketch's counts are then off by at most 0.03% of all requests.
 TRACKED_IDS = 10_000
 
@@ -37,7 +40,7 @@ def stale_reply_requests(spark: SparkSession, source_dir: str) -> DataFrame:
         requests.distinct(),
         versions,
         key,
-        row_order=("requested_at", "request_id"),
+        row_order=REQUEST_ORDER,
         version_order=VERSION_ORDER,
         name="seen",
         hot=hot,
@@ -99,6 +102,39 @@ def reply_request_outcomes(
     return daily.withColumn("share", F.col("requests") / day_total)
 
 
+@job
+def reply_follow_ups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show, per week, how soon and with which step officers act after asking for a drafted reply.
+
+    A request is followed by the first step of its complaint at or after its time. `next_status` is
+    'none' for the requests that no step has followed.
+    """
+    requests, steps = read_tables(spark, source_dir, "reply_requests", "complaint_processes")
+    key = "id_complaint"
+    actions = steps.where(F.isnotnull("complaint_id")).select(
+        warehouse_id("complaint_id").alias(key), *STEP_ORDER, known_status().alias("status")
+    )
+    followed = as_of_join(
+        requests.distinct(),
+        actions,
+        key,
+        row_order=REQUEST_ORDER,
+        version_order=STEP_ORDER,
+        name="step",
+        forward=True,
+        hot=find_hot_keys(requests.select(key).union(actions.select(key)), key),
+    )
+    hours = hours_between("requested_at", "step.created_at")
+    return followed.groupBy(
+        week_start("requested_at").alias("week_start"),
+        F.coalesce("step.status", F.lit("none")).alias("next_status"),
+    ).agg(
+        F.count("*").alias("requests"),
+        F.count_if(hours <= 24).alias("within_a_day"),
+        F.avg(hours).alias("mean_hours"),
+    )
+
+
 @job
 def approx_frequent_requests(
     spark: SparkSession, source_dir: str, min_share: float = 0.0015

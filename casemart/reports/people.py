@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from casemart.catalog import job
 from casemart.functions.times import week_start
 from casemart.functions.vocabulary import REJECTED, RESOLVED, has_status, is_deleted
+from casemart.linking.accounts import linked_accounts
 from casemart.plans.complaint_facts import greatest_id
 from casemart.sources.tables import keyed, read_tables
 
+SCORECARD_COUNTS = ("complaints", "resolved", "rejected", "deleted", "likes")
+
 
 @job
 def admin_workload(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -39,16 +42,24 @@ def admin_workload(spark: SparkSession, source_dir: str) -> DataFrame:
 def user_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Summarise each user's complaints, with the newest one beside the greatest id in the facts."""
     users, complaints = read_tables(spark, source_dir, "users", "complaints")
-    counts = {
-        "complaints": F.count("*"),
-        "resolved": F.count_if(has_status(RESOLVED)),
-        "rejected": F.count_if(has_status(REJECTED)),
-        "deleted": F.count_if(is_deleted()),
-        "likes": F.sum("total_likes"),
-    }
     per_user = complaints.groupBy("user_id").agg(
-        *(count.alias(name) for name, count in counts.items()),
+        F.count("*").alias("complaints"),
+        F.count_if(has_status(RESOLVED)).alias("resolved"),
+        F.count_if(has_status(REJECTED)).alias("rejected"),
+        F.count_if(is_deleted()).alias("deleted"),
+        F.sum("total_likes").alias("likes"),
         greatest_id().alias("greatest_complaint_id"),
         F.max(F.struct("created_at", "id"))["id"].alias("newest_complaint_id"),
     )
-    return keyed(users, "user_id").join(per_user, "user_id", "left").fillna(0, list(counts))
+    return keyed(users, "user_id").join(per_user, "user_id", "left").fillna(0, SCORECARD_COUNTS)
+
+
+@job
+def person_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Add up the user scorecards of linked accounts, for people who complain under several."""
+    scored = linked_accounts(spark, source_dir).join(user_scorecard(spark, source_dir), "user_id")
+    return scored.groupBy("group_id").agg(
+        F.count("*").alias("accounts"),
+        F.count_if(F.col("complaints") > 0).alias("complaining_accounts"),
+        *(F.sum(name).alias(name) for name in SCORECARD_COUNTS),
+    )

@@ -4,7 +4,7 @@ Spark writes each staged file as a folder of parts under the file's name. Single
 name, as other tools write them, are read just as well.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -36,11 +36,16 @@ RECORDS_PER_PART = 500_000
 
 @dataclass(frozen=True)
 class StagedFile:
-    """A file's path within the staging folder, and the table and day that its name gives."""
+    """A file's path within the staging folder, and the table and day that its name gives.
+
+    A check counts its `records`, and may find that none is `multiline`, so that it can be split.
+    """
 
     path: str
     layout: Layout
     day: date
+    records: int | None = None
+    multiline: bool = True
 
 
 @dataclass(frozen=True)
@@ -79,20 +84,20 @@ class StagingArea:
     def files_of(self, day: date) -> list[StagedFile]:
         """The files in a day's folder that name a table, in order. They must name a date too."""
         paths = [f"{day}/{name}" for name in files.list_names(self.spark, f"{self.root}/{day}")]
-        listing = self.spark.range(1).select(F.explode(F.lit(paths).cast("array<string>")))
-        routed = route(listing.toDF("file_path")).where(F.isnotnull("destination")).collect()
+        listing = self.spark.tvf.explode(F.lit(paths).cast("array<string>")).toDF("file_path")
+        routed = route(listing).where(F.isnotnull("destination")).collect()
         if undated := [file.file_path for file in routed if file.file_date is None]:
             raise LoadRefused(f"No date in the name of {', '.join(undated)}")
         layouts = {layout.destination: layout for layout in LAYOUTS}
         return [StagedFile(f.file_path, layouts[f.destination], f.file_date) for f in routed]
 
-    def check(self, file: StagedFile) -> int:
-        """The file's number of records, or `LoadRefused` with a count of each kind of fault."""
+    def check(self, file: StagedFile) -> StagedFile:
+        """Describe a sound file, or raise `LoadRefused` with a count of each kind of fault."""
         records = self._records(file.layout, [f"{self.root}/{file.path}"])
         if not records.inputFiles():
             raise LoadRefused(f"{file.path} was never finished: it has not even a header")
         if file.layout.is_fact and (size := self._count_plain_lines(file)) is not None:
-            return size
+            return replace(file, records=size, multiline=False)
         fault = first_fault(file.layout, WRITTEN_FORMATS)
         dated = records.withColumn("file_date", F.lit(file.day))
         counts = dict(dated.groupBy(fault).count().collect())
@@ -100,13 +105,14 @@ class StagingArea:
         if counts:
             found = (f"{' of '.join(filter(None, kind))} ({n})" for kind, n in counts.items())
             raise LoadRefused(f"{file.path} has faulty records: {', '.join(sorted(found))}")
-        return sound
+        return replace(file, records=sound)
 
     def read(self, layout: Layout, *staged: StagedFile) -> DataFrame:
         """The typed rows of sound files, each with the `file_date` in its file's name."""
         if not staged:
             return no_rows(self.spark, StructType([*layout.staged_schema]).add("file_date", "date"))
-        records = self._records(layout, [f"{self.root}/{file.path}" for file in staged])
+        paths = [f"{self.root}/{file.path}" for file in staged]
+        records = self._records(layout, paths, any(file.multiline for file in staged))
         file_date = file_date_of(F.regexp_replace("part_path", "/part-[^/]*$", ""))
         return typed(records.withColumn("file_date", file_date), layout, "file_date")
 
@@ -121,12 +127,12 @@ class StagingArea:
         sound, headers, total = lines.withColumn("file_date", F.lit(file.day)).agg(*counts).first()
         return sound if total - sound == headers == len(lines.inputFiles()) else None
 
-    def _records(self, layout: Layout, paths: list[str]) -> DataFrame:
+    def _records(self, layout: Layout, paths: list[str], multiline: bool = True) -> DataFrame:
         """Read by position and as text, since Spark's CSV types are looser than the format."""
         names = layout.staged_schema.names
         schema = ", ".join(f"{name} string" for name in [*names, "_misshapen"])
         reader = self.spark.read.schema(schema).options(
-            **CSV_OPTIONS, multiLine=True, columnNameOfCorruptRecord="_misshapen"
+            **CSV_OPTIONS, multiLine=multiline, columnNameOfCorruptRecord="_misshapen"
         )
         return reader.csv(paths).selectExpr(
             f"CASE WHEN _misshapen IS NULL THEN array({', '.join(names)}) END AS fields",

@@ -89,7 +89,7 @@ def is_routed() -> Column:
 
 
 def check_records(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """Route and split raw records, and add the `reason` and `column_name` of their first fault.
+    """Route raw records, and add the `reason` and `column_name` of their first fault.
 
     Both are null for a sound record, a header, and a record of a file that cannot be routed.
     """

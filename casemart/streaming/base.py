@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from casemart.functions.times import timestamp
 from casemart.runtime import new_folder, scratch_folder
+from casemart.session import settings
 from casemart.sources.tables import read_table, stream_table, table_path
 
 # The column that tells when a row of each table reached the stream.
@@ -20,6 +21,8 @@ ARRIVAL = {
     "staged_records": "record_id",
 }
 
+ROWS_PER_STATE_PARTITION = 250_000
+
 
 class StreamJob(ABC):
     """A job that keeps tables in `output_dir` up to date from the streams named in `inputs`.
@@ -79,17 +82,24 @@ class StreamJob(ABC):
         The job stops after each delivery and is started again from its saved progress.
         """
         inbox_dir = scratch_folder(self.spark)
-        parts = {
-            name: _split(read_table(self.spark, source_dir, name), ARRIVAL[name], deliveries)
-            for name in self.inputs
-        }
+        tables = {name: read_table(self.spark, source_dir, name) for name in self.inputs}
+        parts = {name: _split(rows, ARRIVAL[name], deliveries) for name, rows in tables.items()}
+        partitions = _state_partitions(self.spark, sum(rows.count() for rows in tables.values()))
         for number in range(deliveries):
             for name in self.inputs:
                 parts[name][number].write.mode("append").parquet(table_path(inbox_dir, name))
-            self.follow(inbox_dir).awaitTermination()
+            with settings(self.spark, {"spark.sql.shuffle.partitions": partitions}):
+                query = self.follow(inbox_dir)
+            query.awaitTermination()
         return self.result()
 
 
+def _state_partitions(spark: SparkSession, rows: int) -> int:
+    """No more partitions than the rows need: each commits its state in every batch, even empty."""
+    needed = max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_STATE_PARTITION)
+    return min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _split(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
     """Divide the rows into `count` consecutive ranges of `column`, of about equal size."""
     fractions = [part / count for part in range(count)]

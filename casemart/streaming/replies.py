@@ -16,7 +16,7 @@ from casemart.sources.schemas import SCHEMAS, TEXT, declare
 from casemart.sources.tables import read_table
 from casemart.streaming.base import StreamJob
 from casemart.streaming.logs import OnceOnlyLog
-from casemart.warehouse.stores import KeyedTable, SnapshotTable
+from casemart.warehouse.stores import KeyedTable, SnapshotTable, publish
 
 CORPUS = declare(id_complaint=TEXT, complaint=TEXT)
 DRAFTS = declare(id_complaint=TEXT, complaint=TEXT, reply=TEXT, error=TEXT)
@@ -51,11 +51,11 @@ class RepliesStream(StreamJob):
             self.corpus.replace(corpus)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch), cached(self.answers.unseen(batch, batch_id)) as requests:
-            if self.drafts.next_revision() == batch_id:
-                self.drafts.upsert(self._new_drafts(requests), batch_id)
-            answers = with_drafts(requests, self.drafts.read(matching=requests))
-            self.answers.append(answers, batch_id)
+        with cached(batch):
+            requests = publish(self.answers.unseen(batch, batch_id), "in_hand", self.output_dir)
+        if self.drafts.next_revision() == batch_id:
+            self.drafts.upsert(self._new_drafts(requests), batch_id)
+        self.answers.append(with_drafts(requests, self.drafts.read(matching=requests)), batch_id)
 
     def _new_drafts(self, requests: DataFrame) -> DataFrame:
         drafted = self.drafts.read().where("error IS NULL")

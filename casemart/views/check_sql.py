@@ -103,7 +103,7 @@ FILE_PARTITIONS = f"""
 SELECT file_path, strftime(file_date, '%Y-%m-%d') AS day, partition_id
 FROM ({STAGED_FILE_MANIFEST}) WHERE partition_id IS NOT NULL
 """
-CONFORMED_ADMINS = plans.ADMIN_ROWS
+CONFORMED_USERS = plans.USER_ROWS
 UNSTAGED_NEWS_FACTS = plans.NEWS_FACTS
 UNSTAGED_STEP_DAY = f"""
 SELECT *, updated_at::DATE AS updated_date FROM ({plans.DIM_COMPLAINT_PROCESSES})

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from casemart.catalog import job
 from casemart.defaults import CORPUS_FIRST_DAY, RUN_DATE
+from casemart.functions.phones import phone_fault
 from casemart.plans.backfill import backfill
 from casemart.plans.daily import DailyJob
-from casemart.plans.dimensions import dimension_rows, with_accepted_phone
+from casemart.plans.dimensions import dimension_rows
 from casemart.sources.tables import read_table
 from casemart.staging.csv_files import StagingArea
 from casemart.staging.names import staged_file_manifest
-from casemart.warehouse.layouts import DIM_ADMINS, DIM_COMPLAINTS, DIM_STEPS, DIM_USERS, NEWS_FACTS
+from casemart.warehouse.layouts import DIM_COMPLAINTS, DIM_STEPS, DIM_USERS, NEWS_FACTS
 from casemart.warehouse.star import Warehouse
 from casemart.warehouse.validation import check_rows, conform
 
@@ -59,11 +60,11 @@ def file_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 @job
-def conformed_admins(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All admins with an accepted phone, checked against their dimension and cast to its types."""
-    admins = with_accepted_phone(read_table(spark, source_dir, "admins"))
-    check_rows(admins, DIM_ADMINS.schema)
-    return conform(admins, DIM_ADMINS.schema)
+def conformed_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All users with an accepted phone, checked against their dimension and cast to its types."""
+    users = read_table(spark, source_dir, "users").where(phone_fault("telephone_number").isNull())
+    check_rows(users, DIM_USERS.schema)
+    return conform(users, DIM_USERS.schema)
 
 
 @job

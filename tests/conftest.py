@@ -1,10 +1,9 @@
 import pytest
 from pyspark.sql import SparkSession
 
-from casemart.operators.joins import BROADCAST_LIMIT_SETTING
-from casemart.operators.skew import MIN_ROWS_SETTING
+from casemart.session import settings
 from tests.awkward import awkward_tables
-from tests.support import settings, write_source
+from tests.support import AS_IF_HUGE, write_source
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +13,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -31,13 +31,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Make a handful of rows count as a hot key, and every table as too large to broadcast."""
-    limits = {
-        MIN_ROWS_SETTING: 4,
-        BROADCAST_LIMIT_SETTING: -1,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-    }
-    with settings(spark, limits):
+    with settings(spark, AS_IF_HUGE):
         yield
 
 

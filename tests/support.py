@@ -4,6 +4,8 @@ import io
 import math
 import os
 import uuid
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
@@ -14,8 +16,17 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from casemart.operators.joins import BROADCAST_LIMIT_SETTING
+from casemart.operators.skew import MIN_ROWS_SETTING
 from casemart.sources.schemas import SCHEMAS
 
+# Makes a handful of rows count as a hot key, and every table as too large to broadcast.
+AS_IF_HUGE = {
+    MIN_ROWS_SETTING: 4,
+    BROADCAST_LIMIT_SETTING: -1,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 NOON = datetime(2024, 6, 20, 12)
 DEFAULTS = {
     "created_at": NOON,
@@ -65,15 +76,20 @@ def query(source_dir: str, sql: str) -> list[tuple]:
 
 
 @contextmanager
-def settings(spark: SparkSession, values: dict):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, str(value))
+def run_ahead(request, check: Callable) -> Iterator[dict[str, Future]]:
+    """Call `check` with the parameters of the module's selected tests, a few at a time.
+
+    A job on small tables leaves most cores idle. Each test then waits for the future of its name.
+    """
+    pool = ThreadPoolExecutor(4)
     try:
-        yield
+        yield {
+            item.name: pool.submit(check, **item.callspec.params)
+            for item in request.session.items
+            if item.module is request.module and request.fixturename in item.fixturenames
+        }
     finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+        pool.shutdown(cancel_futures=True)
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:

@@ -6,7 +6,8 @@ from importlib.util import find_spec
 import pytest
 
 from casemart.catalog import find_jobs
-from tests.support import assert_matches_sql, data_dir
+from casemart.session import settings
+from tests.support import AS_IF_HUGE, assert_matches_sql, data_dir, run_ahead
 
 JOBS = find_jobs()
 
@@ -31,6 +32,7 @@ def test_only_estimates_and_searches_lack_sql():
         "incident_clusters",
         "linked_accounts",
         "model_written_replies",
+        "person_scorecard",
         "predict_process_time",
         "predict_rejection",
         "similar_resolved_complaints",
@@ -38,12 +40,20 @@ def test_only_estimates_and_searches_lack_sql():
     }
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, name):
-    source_dir = data_dir("sf0.01")
-    assert_matches_sql(JOBS[name](spark, source_dir), source_dir, sql_of(name))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir):
+    sources = {"sample": (data_dir("sf0.01"), {}), "odd_and_hot": (awkward_dir, AS_IF_HUGE)}
+
+    def compare(name: str, source: str) -> None:
+        session, (source_dir, values) = spark.newSession(), sources[source]
+        with settings(session, values):
+            assert_matches_sql(JOBS[name](session, source_dir), source_dir, sql_of(name))
+
+    with run_ahead(request, compare) as futures:
+        yield futures
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_with_hot_keys(spark, awkward_dir, as_if_huge, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, sql_of(name))
+@pytest.mark.parametrize("source", ["sample", "odd_and_hot"])
+def test_job_matches_its_sql(request, comparisons, name, source):
+    comparisons[request.node.name].result()

@@ -10,6 +10,8 @@ from casemart.functions.check_sql import PHONE_VALUE
 from casemart.linking.accounts import linked_accounts
 from casemart.linking.incidents import incident_clusters
 from casemart.linking.precedents import similar_resolved_complaints
+from casemart.reports.check_sql import USER_SCORECARD
+from casemart.reports.people import person_scorecard
 from tests.support import assert_same_rows, data_dir, groups_by_search, query, write_source
 
 
@@ -25,15 +27,28 @@ def share_a_value(one: tuple, other: tuple) -> bool:
     return any(a is not None and a == b for a, b in zip(one, other))
 
 
-def test_linked_accounts(spark, source_dir):
+def account_groups(source_dir: str) -> dict[int, frozenset]:
     sql = f"SELECT id, nullif({PHONE_VALUE}, 0), nullif(lower(trim(email, ' ')), '') FROM users"
     users = query(source_dir, sql)
     links = [(a[0], b[0]) for a, b in combinations(users, 2) if share_a_value(a[1:], b[1:])]
-    groups = groups_by_search(links + [user[:1] for user in users])
+    return groups_by_search(links + [user[:1] for user in users])
+
+
+def test_linked_accounts(spark, source_dir):
+    groups = account_groups(source_dir)
     expected = [(user, min(group), len(group)) for user, group in groups.items()]
     assert_same_rows(linked_accounts(spark, source_dir).collect(), expected)
 
 
+def test_a_person_has_the_complaints_of_all_their_accounts(spark, awkward_dir):
+    counts = {row[0]: (1, row[1] > 0, *row[1:6]) for row in query(awkward_dir, USER_SCORECARD)}
+    expected = [
+        (min(group), *map(sum, zip(*(counts[user] for user in group))))
+        for group in set(account_groups(awkward_dir).values())
+    ]
+    assert_same_rows(person_scorecard(spark, awkward_dir).collect(), expected)
+
+
 def test_incident_clusters(spark, source_dir):
     sql = """SELECT created_at, id, if(length(a) >= 10, a, NULL), if(length(d) >= 10, d, NULL)
         FROM (

@@ -26,7 +26,8 @@ from casemart.operators.ordered import (
     running_count,
 )
 from casemart.operators.skew import HotKeys, find_hot_keys
-from tests.support import groups_by_search, plan_of, rows_of, settings
+from casemart.session import settings
+from tests.support import groups_by_search, plan_of, rows_of
 
 WITHOUT_HELP = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
 
@@ -115,7 +116,8 @@ def test_ordered_functions_equal_plain_windows(spark, as_if_huge, hot):
     assert rows_of(actual.rows) == rows_of(expected)
 
 
-def test_as_of_join_equals_a_search(spark, as_if_huge):
+@pytest.mark.parametrize("forward", [False, True])
+def test_as_of_join_equals_a_search(spark, as_if_huge, forward):
     chance = random.Random(1)
 
     def events(count: int) -> list[tuple]:
@@ -131,12 +133,16 @@ def test_as_of_join_equals_a_search(spark, as_if_huge):
         row_order=("at", "id"),
         version_order=("since", "version"),
         name="then",
+        forward=forward,
     )
-    expected = [
-        (number, max((v[1:] for v in versions if key and v[0] == key and v[1] <= at), default=None))
-        for key, at, number in probes
-    ]
-    assert rows_of(joined, "id", "then") == expected
+
+    def search(key: str | None, at: datetime) -> tuple | None:
+        own = [version[1:] for version in versions if key and version[0] == key]
+        if forward:
+            return min((version for version in own if version[0] >= at), default=None)
+        return max((version for version in own if version[0] <= at), default=None)
+
+    assert rows_of(joined, "id", "then") == [(n, search(key, at)) for key, at, n in probes]
 
 
 def test_groups_are_narrowed_before_the_shuffle(spark):

@@ -7,8 +7,9 @@ import pytest
 from casemart.catalog import find_jobs
 from casemart.defaults import RUN_DATE
 from casemart.plans.daily import DailyJob
+from casemart.session import settings
 from casemart.warehouse.layouts import COMPLAINT_FACTS, DIMENSIONS, FACTS
-from tests.support import data_dir, plan_of, settings
+from tests.support import data_dir, plan_of
 
 REPORTS = {
     name: function

@@ -13,9 +13,10 @@ from casemart.replies.corpus import reply_corpus_scan
 from casemart.replies.drafting import NOT_FOUND, draft_replies
 from casemart.replies.generation import CALLS_PER_TASK_SETTING, PromptTemplate, with_replies
 from casemart.replies.models import ChatEndpoint, LengthLimited, echo_model
+from casemart.session import settings
 from casemart.warehouse.layouts import DIM_COMPLAINTS
 from casemart.warehouse.star import Warehouse
-from tests.support import at, recording, rows_of, settings, write_source
+from tests.support import at, recording, rows_of, write_source
 
 BRIEF = PromptTemplate("<", ">")
 

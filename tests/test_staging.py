@@ -51,7 +51,7 @@ def test_any_text_survives_staging(spark, texts):
     staging = StagingArea.at(spark, None)
     rows = [{"id": text, "description": text, "total_likes": n} for n, text in enumerate(texts)]
     file = staging.write(DIM_COMPLAINTS, DAY, frame(spark, "complaints", *rows))
-    assert staging.check(file) == len(texts)
+    assert staging.check(file).records == len(texts)
     found = rows_of(staging.read(DIM_COMPLAINTS, file), "total_likes", "id", "description")
     assert found == [(n, text or None, text or None) for n, text in enumerate(texts)]
 
@@ -77,7 +77,7 @@ def test_files_are_plain_csv(spark, staging):
 def test_no_rows_leave_just_the_header(spark, staging):
     file = staging.write(DIM_USERS, DAY, frame(spark, "users"))
     assert text_of(staging, file.path) == ",".join(DIM_USERS.schema.names) + "\n"
-    assert staging.check(file) == 0
+    assert staging.check(file).records == 0
 
 
 def test_exporting_a_day_again_replaces_its_file(spark, staging):
@@ -99,7 +99,7 @@ def test_single_files_of_other_tools_are_routed_and_read(staging, line_end):
     put(staging, "notes.txt", "not a table")
     news, facts = staging.files_of(DAY)
     assert (news.layout, facts.layout) == (DIM_NEWS, NEWS_FACTS)
-    assert staging.check(news) == 1
+    assert staging.check(news).records == 1
     found = rows_of(staging.read(DIM_NEWS, news))
     assert found == [(7, "NA", "a,\nb", None, NOON, NOON, None, DAY)]
 
@@ -119,7 +119,7 @@ def test_a_damaged_file_is_refused_with_its_faults(staging):
 def test_fact_files_are_checked_however_they_are_spelled(staging, record, is_sound):
     put(staging, f"news_facts_{DAY}.csv", f"{FACTS_HEADER}\n1,1,,,,,\n{record}\n")
     with nullcontext() if is_sound else pytest.raises(LoadRefused):
-        assert staging.check(*staging.files_of(DAY)) == 2
+        assert staging.check(*staging.files_of(DAY)).records == 2
 
 
 def test_an_unfinished_file_is_not_taken_for_an_empty_one(staging):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from casemart.defaults import CORPUS_FIRST_DAY
 from casemart.replies.corpus import corpus_from_feed
 from casemart.replies.models import digest_model
-from casemart.session import RECOMMENDED_SETTINGS
+from casemart.session import RECOMMENDED_SETTINGS, settings
 from casemart.sources.tables import read_table
 from casemart.streaming import check_sql
 from casemart.streaming.base import StreamJob
@@ -18,7 +18,7 @@ from casemart.streaming.deadlines import DeadlineStream
 from casemart.streaming.intake import IntakeStream
 from casemart.streaming.replies import RepliesStream
 from casemart.streaming.steps import ComplaintStateStream, HourlyStepsStream, stream_hourly_steps
-from tests.support import arrow_table, assert_matches_sql, query, recording, rows_of, settings
+from tests.support import arrow_table, assert_matches_sql, query, recording, rows_of
 
 
 def run_disturbed(stream: StreamJob, source_dir: str, inbox) -> None:
