@@ -37,6 +37,9 @@ CONVERTERS = {
     PromptTemplate: pkgutil.resolve_name,
 }
 
+# Their defaults suit trials only: a forgotten one would reload an old day or store mock replies.
+ALWAYS_ASKED = ("run_date", "model")
+
 
 def extract(
     spark: SparkSession, connection_file: str, landing_dir: str, connections: int = 8
@@ -76,7 +79,7 @@ def _add_command(commands, function: Callable) -> argparse.ArgumentParser:
         convert = CONVERTERS.get(parameter.annotation, str)
         if parameter.annotation is bool:
             command.add_argument(flag, action="store_true")
-        elif parameter.default is parameter.empty:
+        elif parameter.default is parameter.empty or parameter.name in ALWAYS_ASKED:
             command.add_argument(flag, type=convert, required=True)
         else:
             shown = getattr(parameter.default, "__name__", parameter.default)

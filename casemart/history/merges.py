@@ -84,12 +84,9 @@ class ComplaintStates:
     def refresh(self, steps: DataFrame) -> DataFrame:
         """Count those of `steps` that are new, and return the whole state afterwards."""
         revision = self.refreshes()
-        counted = read_partitions(
-            self.spark, self.ledger, declare(id=INTEGER), REVISION, range(revision)
-        )
         fresh = steps.select("id", "complaint_id", "status", "created_at")
         if revision:
-            fresh = materialize(fresh.join(counted, "id", "left_anti"))
+            fresh = materialize(self._uncounted(fresh, revision))
 
         gains = per_complaint(
             fresh, F.count("*").alias("steps"), last_step("status"), verified_at(), closed_at()
@@ -114,6 +111,13 @@ class ComplaintStates:
             "action",
         )
 
+    def _uncounted(self, steps: DataFrame, refreshes: int) -> DataFrame:
+        """Ids rise with entry, so a lower bound lets the scan skip most of the ledger."""
+        schema = declare(id=INTEGER)
+        counted = read_partitions(self.spark, self.ledger, schema, REVISION, range(refreshes))
+        recent = counted.where(F.col("id") >= steps.agg(F.min("id")).scalar())
+        return steps.join(recent, "id", "left_anti")
+
 
 def _action(is_new: Column) -> Column:
     return F.when(is_new, "inserted").otherwise("updated")

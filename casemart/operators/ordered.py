@@ -166,10 +166,12 @@ def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKey
     encoded, count = sample.agg(F.to_json(chosen, _EXACT_TIMES), F.size(chosen)).first()
     cuts = F.from_json(F.lit(encoded), ArrayType(sample.schema["at"].dataType), _EXACT_TIMES)
 
-    # A binary search with one projection per bit, which unlike a lambda stays in generated code.
-    rows = rows.withColumns({"_position": F.when(hot.contains(*keys), position), PIECE: F.lit(0)})
-    for bit in reversed(range(count.bit_length())):
-        further = F.col(PIECE) + 2**bit
-        is_reached = F.get(cuts, further - 1) <= F.col("_position")
-        rows = rows.withColumn(PIECE, F.when(is_reached, further).otherwise(F.col(PIECE)))
-    return rows.drop("_position")
+    # The binary search is one lambda, because the optimizer expands unrolled steps exponentially.
+    def advance(passed: Column, stride: Column) -> Column:
+        is_reached = F.get(cuts, passed + stride - 1) <= F.col("_position")
+        return F.when(is_reached, passed + stride).otherwise(passed)
+
+    strides = F.lit([2**bit for bit in reversed(range(max(count, 1).bit_length()))])
+    piece = F.when(F.isnull("_position"), 0).otherwise(F.aggregate(strides, F.lit(0), advance))
+    placed = rows.withColumn("_position", F.when(hot.contains(*keys), position))
+    return placed.withColumn(PIECE, piece).drop("_position")

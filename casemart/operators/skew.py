@@ -10,8 +10,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemart.functions.columns import ColumnOrName
-
 MIN_ROWS_SETTING = "spark.casemart.hotKey.minRows"
 """Session setting: keys with no more rows than this are never split."""
 
@@ -33,11 +31,13 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
-    def contains(self, *keys: ColumnOrName) -> Column:
-        return F.xxhash64(*keys).isin(*self.hashes)
+    def contains(self, *keys: str) -> Column:
+        """Whether a row's key is hot. As SQL text, thousands of hashes reach the JVM at once."""
+        columns = ", ".join(f"`{key}`" for key in keys)
+        return F.expr(f"xxhash64({columns}) IN ({', '.join(map(str, self.hashes))})")
 
 
-def find_hot_keys(rows: DataFrame, *keys: ColumnOrName) -> HotKeys:
+def find_hot_keys(rows: DataFrame, *keys: str) -> HotKeys:
     """Estimate which keys hold more than a quarter of an average shuffle partition.
 
     The table is thought of as at most `MAX_PIECES` equal pieces. No more keys than that can each

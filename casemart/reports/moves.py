@@ -5,20 +5,11 @@ from pyspark.sql import functions as F
 
 from casemart.catalog import job
 from casemart.functions.times import hours_between, month_start
-from casemart.functions.vocabulary import (
-    CLOSING,
-    OPEN,
-    REJECTED,
-    RESOLVED,
-    STATUSES,
-    has_status,
-    postcode,
-    status_label,
-)
+from casemart.functions.vocabulary import CLOSING, OPEN, STATUSES, has_status, status_label
 from casemart.operators.joins import attach_totals
 from casemart.operators.ordered import PIECE, next_row, previous_row
 from casemart.plans.status_log import STEP_ORDER, in_step_order
-from casemart.sources.tables import keyed, read_table, read_tables
+from casemart.sources.tables import read_table
 
 WAIT_QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 
@@ -126,72 +117,3 @@ def _joined_route(*order: str) -> Column:
     """Aggregate: the `route` values in order, with each run of one digit written once."""
     parts = F.sort_array(F.collect_list(F.struct(*order, "route")))["route"]
     return F.regexp_replace(F.array_join(parts, ""), r"(.)(?=\1)", "").alias("route")
-
-
-@job
-def status_outcome_odds(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Derive, per area and open status, the chances of ending up resolved or rejected.
-
-    The area's moves are taken as a Markov chain, in which the closing statuses absorb.
-    """
-    complaints, steps = read_tables(spark, source_dir, "complaints", "complaint_processes")
-    areas = keyed(complaints, "complaint_id", postcode().alias("postcode"))
-    moves = status_moves(recognized(steps)).where(F.col("from_status").isin(*OPEN))
-    tallies = moves.groupBy("complaint_id", "from_status", "to_status").count()
-
-    def total(start: str, end: str) -> Column:
-        is_move = f"from_status = '{start}' AND to_status = '{end}'"
-        return F.expr(f"sum(if({is_move}, count, 0)) AS {_weight(start, end)}")
-
-    chains = (
-        tallies.join(areas, "complaint_id")
-        .groupBy("postcode")
-        .agg(*(total(start, end) for start in OPEN for end in _TARGETS))
-    )
-    moves_from = (f"'{s}', {' + '.join(_weight(s, end) for end in STATUSES)}" for s in OPEN)
-    chains = chains.withColumn("moves_from", F.expr(f"map({', '.join(moves_from)})"))
-    for status in OPEN:
-        chains = _bypass(chains, status)
-
-    odds = (
-        f"struct('{s}' AS status, moves_from['{s}'] AS moves, "
-        f"{_weight(s, RESOLVED)} AS p_resolved, {_weight(s, REJECTED)} AS p_rejected)"
-        for s in OPEN
-    )
-    return chains.selectExpr("postcode", f"inline(array({', '.join(odds)}))").where("moves > 0")
-
-
-# Where a walk ends up that can never reach a closing status.
-_STUCK = "stuck"
-_TARGETS = (*STATUSES, _STUCK)
-
-
-def _weight(start: str, end: str) -> str:
-    """The name of the column with the weight of the moves from `start` to `end`."""
-    return f"{start}_to_{end}".replace(" ", "_")
-
-
-def _bypass(chains: DataFrame, status: str) -> DataFrame:
-    """Send every move into `status` straight on to where a walk would leave it for.
-
-    Once all open statuses are bypassed, the weights are the probabilities of the outcomes. Only
-    non-negative numbers are added, so an unreachable outcome comes out as exactly 0.
-    """
-    exits = [end for end in _TARGETS if end != status]
-    leaving = " + ".join(_weight(status, end) for end in exits)
-    shares = {
-        _weight(status, end): F.expr(
-            f"coalesce(try_divide({_weight(status, end)}, {leaving}), {int(end == _STUCK)})"
-        )
-        for end in exits
-    }
-    rerouted = {
-        _weight(start, end): F.expr(
-            f"{_weight(start, end)} + {_weight(start, status)} * {_weight(status, end)}"
-        )
-        for start in OPEN
-        for end in exits
-        if start != status
-    }
-    cleared = {_weight(start, status): F.lit(0.0) for start in OPEN}
-    return chains.withColumns(shares).withColumns(rerouted | cleared)

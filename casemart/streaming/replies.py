@@ -58,9 +58,10 @@ class RepliesStream(StreamJob):
         self.answers.append(with_drafts(requests, self.drafts.read(matching=requests)), batch_id)
 
     def _new_drafts(self, requests: DataFrame) -> DataFrame:
-        drafted = self.drafts.read().where("error IS NULL")
-        undrafted = self.corpus.read().join(drafted, "id_complaint", "left_anti")
-        return draft_requested(requests, undrafted, self.model, self.template)
+        drafted = self.drafts.read(matching=requests).where("error IS NULL")
+        asked = requests.select("id_complaint").distinct()
+        undrafted = asked.join(drafted, "id_complaint", "left_anti")
+        return draft_requested(undrafted, self.corpus.read(), self.model, self.template)
 
     def result(self) -> DataFrame:
         return self.answers.read()

@@ -1,3 +1,7 @@
+"""The command line."""
+
+from pathlib import Path
+
 import pytest
 
 from casemart.catalog import find_jobs
@@ -14,6 +18,18 @@ def test_every_job_has_a_help_page(capsys):
         assert "--source-dir" in capsys.readouterr().out
 
 
+def test_the_readme_lists_every_job_but_the_views():
+    readme = (Path(__file__).parent.parent / "README.md").read_text()
+    jobs = {name for name, job in find_jobs().items() if ".views." not in job.__module__}
+    assert {name for name in jobs if f"| `{name}` |" not in readme} == set()
+
+
+def test_a_load_is_never_run_for_a_default_date(capsys):
+    with pytest.raises(SystemExit):
+        main(["daily_load", "--source-dir=anywhere"])
+    assert "required: --run-date" in capsys.readouterr().err
+
+
 def test_a_day_is_staged_loaded_and_loaded_elsewhere(spark, tmp_path, capsys):
     complaint = {"id": "a1", "updated_at": at("2025-01-02 08:00")}
     source_dir = write_source(tmp_path, complaints=[complaint])

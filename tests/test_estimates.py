@@ -11,7 +11,8 @@ from casemart.functions.check_sql import POSTCODE
 from casemart.functions.vocabulary import OPEN, STATUSES
 from casemart.replies.requests import approx_frequent_requests
 from casemart.reports.check_sql import RECOGNIZED_STEPS, moves
-from casemart.reports.moves import WAIT_QUANTILES, approx_wait_quantiles, status_outcome_odds
+from casemart.reports.moves import WAIT_QUANTILES, approx_wait_quantiles
+from casemart.reports.odds import status_outcome_odds
 from casemart.reports.volume import approx_distinct_reporters
 from tests.support import assert_same_rows, data_dir, query, write_source
 

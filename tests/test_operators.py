@@ -1,6 +1,7 @@
 """The operators return what the plain Spark expression does, and spread a hot key's rows."""
 
 import random
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
@@ -116,6 +117,15 @@ def test_ordered_functions_equal_plain_windows(spark, as_if_huge, hot):
     assert rows_of(actual.rows) == rows_of(expected)
 
 
+def test_a_group_can_be_cut_into_as_many_pieces_as_a_large_cluster_needs(spark):
+    rows = lopsided(spark, 300_000)
+    hot = replace(find_hot_keys(rows, "key"), piece_rows=16)
+    numbered = OrderedGroups.of(rows, ["key"], ["at", "id"], hot).with_columns(n=running_count())
+    plain = F.row_number().over(Window.partitionBy("key").orderBy("at", "id"))
+    assert numbered.pieces.select(PIECE).distinct().count() > 5000
+    assert numbered.rows.withColumn("plain", plain).where("n <> plain").isEmpty()
+
+
 @pytest.mark.parametrize("forward", [False, True])
 def test_as_of_join_equals_a_search(spark, as_if_huge, forward):
     chance = random.Random(1)
