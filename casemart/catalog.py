@@ -3,17 +3,19 @@
 import importlib
 import pkgutil
 from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
 import casemart
 
 Job = Callable[..., DataFrame]
+AnyJob = TypeVar("AnyJob", bound=Job)
 
 _JOBS: dict[str, Job] = {}
 
 
-def job(function: Job) -> Job:
+def job(function: AnyJob) -> AnyJob:
     """List a function of `spark`, `source_dir` and options under its name. It stays as it is."""
     if _JOBS.setdefault(function.__name__, function).__module__ != function.__module__:
         raise ValueError(f"Two jobs are named {function.__name__}")

@@ -59,8 +59,9 @@ class ComplaintStates:
     """Each complaint's step count, latest status and milestones.
 
     A ledger lists the ids of the steps counted so far, because a step comes again whenever it is
-    edited or a refresh is repeated. It is written last and so commits a refresh: after a stop, the
-    next refresh starts from the same state and overwrites the unfinished one.
+    edited or a refresh is repeated; it counts as it was first seen. The ledger is written last and
+    so commits a refresh: after a stop, the next one starts from the same state and overwrites the
+    unfinished one.
     """
 
     SCHEMA = declare(

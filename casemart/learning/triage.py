@@ -13,7 +13,7 @@ from casemart.catalog import job
 from casemart.defaults import DURATION_TRAINING_END, TRAINING_END
 from casemart.functions.times import within_days
 from casemart.functions.vocabulary import CLOSING, REJECTED, has_status
-from casemart.learning.features import intake_terms, vectorizer
+from casemart.learning.features import intake_terms, term_indices, vectorizer
 from casemart.plans.status_log import milestones, process_days
 from casemart.runtime import cached
 from casemart.sources.tables import keyed, read_table, read_tables
@@ -21,6 +21,9 @@ from casemart.sources.tables import keyed, read_table, read_tables
 MIN_TERM_SHARE = 0.002
 MAX_ITERATIONS = 25
 
+# Later digits depend on the order in which tasks happened to finish.
+DECIMALS = 6
+
 # The ridge penalty, as a number of rows: a term needs about this much evidence to count in full.
 REJECTION_PRIOR = 8.0
 DURATION_PRIOR = 15.0
@@ -52,7 +55,8 @@ def predict_rejection(
             scored, chance = _score(complaints, past, learner), 1 / (1 + F.exp(-F.col("score")))
         else:
             scored, chance = complaints, F.lit((rejections + 1) / (size + 2))
-    return scored.where(is_new).select("complaint_id", chance.alias("p_rejected"), "rejected")
+    p_rejected = F.round(chance, DECIMALS).alias("p_rejected")
+    return scored.where(is_new).select("complaint_id", p_rejected, "rejected")
 
 
 @job
@@ -80,7 +84,8 @@ def predict_process_time(
             scored, days = _score(timed, past, learner), F.greatest(F.expm1("score"), F.lit(0.0))
         else:
             scored, days = timed, F.lit(0.0)
-    return scored.where(is_new).select("complaint_id", days.alias("predicted_days"), "actual_days")
+    predicted_days = F.round(days, DECIMALS).alias("predicted_days")
+    return scored.where(is_new).select("complaint_id", predicted_days, "actual_days")
 
 
 def _score(rows: DataFrame, past: DataFrame, learner: Estimator) -> DataFrame:
@@ -91,6 +96,6 @@ def _score(rows: DataFrame, past: DataFrame, learner: Estimator) -> DataFrame:
     """
     vocabulary, model = Pipeline(stages=[vectorizer(MIN_TERM_SHARE), learner]).fit(past).stages
     weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
-    present = F.unwrap_udt("features")["indices"]
+    present = term_indices()
     score = F.aggregate(present, F.lit(model.intercept), lambda total, term: total + weights[term])
     return vocabulary.transform(rows).withColumn("score", score)

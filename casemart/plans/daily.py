@@ -22,7 +22,7 @@ from casemart.runtime import run_together
 from casemart.sources.tables import read_tables
 from casemart.staging.csv_files import StagingArea
 from casemart.staging.names import staged_path
-from casemart.warehouse.layouts import COMPLAINT_FACTS, LAYOUTS, NEWS_FACTS, Layout
+from casemart.warehouse.layouts import COMPLAINT_FACTS, DIMENSIONS, LAYOUTS, NEWS_FACTS, Layout
 from casemart.warehouse.star import Warehouse
 from casemart.warehouse.validation import LoadRefused, check_rows, conform
 
@@ -113,10 +113,14 @@ class DailyJob:
         run_together(self.spark, lambda t: self.warehouse.load(t, day, built[t]), layouts)
 
     def catch_up(self, first_day: date, last_day: date) -> None:
-        """Run the days in order, skipping each table and day whose load has already finished."""
+        """Run the days in order, skipping each load that has already finished.
+
+        Only the last day's facts would remain, so they are built for that day alone.
+        """
         for offset in range((last_day - first_day).days + 1):
             day = first_day + timedelta(days=offset)
-            if missing := [t for t in LAYOUTS if not self.warehouse.has_loaded(t, day)]:
+            due = LAYOUTS if day == last_day else DIMENSIONS
+            if missing := [layout for layout in due if not self.warehouse.has_loaded(layout, day)]:
                 self.run(day, missing)
 
     def report(self, day: date) -> DataFrame:
@@ -171,14 +175,16 @@ def daily_load_resume(
 ) -> DataFrame:
     """Rehearse recovery: load three days into a new warehouse, with the second one cut short.
 
-    The second run ends after `stop_after` of its seven loads. A new job is then told only the
-    range of days, and must leave the warehouse that undisturbed runs would have.
+    The second run ends after `stop_after` of its seven loads. A new job, which knows only the
+    folders, then finishes it and runs the third. That must leave what undisturbed runs would have.
     """
-    second_day, last_day = first_day + timedelta(days=1), first_day + timedelta(days=2)
-    daily = DailyJob.at(spark, source_dir)
-    daily.run(first_day)
-    daily.stage(second_day)
-    load_day(daily.staging, daily.warehouse, second_day, LAYOUTS[:stop_after])
-    return daily_catch_up(
-        spark, source_dir, first_day, last_day, daily.staging.root, daily.warehouse.root
-    )
+    second_day, third_day = first_day + timedelta(days=1), first_day + timedelta(days=2)
+    stopped = DailyJob.at(spark, source_dir)
+    stopped.run(first_day)
+    stopped.stage(second_day)
+    load_day(stopped.staging, stopped.warehouse, second_day, LAYOUTS[:stop_after])
+
+    restarted = DailyJob.at(spark, source_dir, stopped.staging.root, stopped.warehouse.root)
+    restarted.catch_up(first_day, second_day)
+    restarted.run(third_day)
+    return restarted.warehouse.inventory()

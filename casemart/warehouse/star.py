@@ -44,8 +44,12 @@ class Warehouse:
         files.make_folder(self.spark, self._marker(layout, day))
 
     def has_loaded(self, layout: Layout, day: date) -> bool:
-        """Whether a load of this table for `day` has ever finished."""
-        return files.exists(self.spark, self._marker(layout, day))
+        """Whether a load of this table for `day` has finished; for facts, a later one counts."""
+        days = [day]
+        if layout.is_fact:
+            logged = map(date.fromisoformat, files.list_names(self.spark, f"{self.root}/_loaded"))
+            days = [other for other in logged if other >= day]
+        return any(files.exists(self.spark, self._marker(layout, other)) for other in days)
 
     def read(self, layout: Layout, first_day: date, last_day: date = date.max) -> DataFrame:
         """A dimension's rows for a range of days, or the one snapshot that a fact table holds."""

@@ -12,7 +12,14 @@ from casemart.plans import check_sql
 from casemart.plans.backfill import backfill
 from casemart.plans.daily import DailyJob, load_day
 from casemart.plans.single_tables import dim_users
-from casemart.warehouse.layouts import COMPLAINT_FACTS, DIM_STEPS, DIM_USERS, LAYOUTS, NEWS_FACTS
+from casemart.warehouse.layouts import (
+    COMPLAINT_FACTS,
+    DIM_STEPS,
+    DIM_USERS,
+    FACTS,
+    LAYOUTS,
+    NEWS_FACTS,
+)
 from casemart.warehouse.star import Warehouse
 from casemart.warehouse.validation import LoadRefused
 from tests.support import assert_matches_sql, at, data_files, failing, rows_of, write_source
@@ -64,6 +71,7 @@ def test_one_faulty_file_keeps_every_table_as_it_was(loaded):
 
 def test_a_restart_loads_only_what_a_crash_left_undone(spark, awkward_dir, tmp_path, monkeypatch):
     daily = DailyJob.at(spark, awkward_dir, warehouse_dir=str(tmp_path))
+    daily.run(RUN_DATE)
     load = Warehouse.load
 
     def crashing_load(self, layout, day, rows):
@@ -81,6 +89,15 @@ def test_a_restart_loads_only_what_a_crash_left_undone(spark, awkward_dir, tmp_p
     assert_matches_sql(daily.warehouse.inventory(), awkward_dir, check_sql.inventory("2024-06-21"))
 
 
+def test_catching_up_on_old_days_keeps_the_newer_facts(spark, empty_dir, tmp_path):
+    daily = DailyJob.at(spark, empty_dir, warehouse_dir=str(tmp_path))
+    daily.run_unstaged(NEXT_DAY, FACTS)
+    facts = data_files(tmp_path / "facts")
+    daily.catch_up(RUN_DATE, RUN_DATE)
+    assert data_files(tmp_path / "facts") == facts
+    assert daily.warehouse.dimension(DIM_STEPS).days() == [RUN_DATE]
+
+
 def test_strict_mode_fails_only_on_a_local_phone_of_the_day(spark, tmp_path):
     # The numbers are made up for the test.
     users = [

@@ -15,6 +15,7 @@ from casemart.learning.categories import classify_by_news_category
 from casemart.learning.forecast import forecast_complaint_volume
 from casemart.learning.topics import assign_topics, complaint_topics
 from casemart.learning.triage import predict_process_time, predict_rejection
+from casemart.sources.tables import read_table
 from tests.support import assert_matches_sql, at, data_dir, frame, query, write_source
 
 DURATIONS = f"""SELECT c.id AS complaint_id, if({PROCESS_DAYS} >= 0, {PROCESS_DAYS}, NULL)
@@ -162,16 +163,26 @@ def test_topics_recover_planted_subjects(spark):
 
     subjects = letters[:8] * 150
     rows = [{"type": subject, "description": description(subject)} for subject in subjects]
-    complaints = frame(spark, "complaints", *rows).select("type", "description")
+    complaints = frame(spark, "complaints", *rows).select("type", "description").coalesce(1)
     topics = assign_topics(complaints, 10).toPandas()
     assert pd.crosstab(topics.topic, topics.type).max(axis=1).sum() > 0.85 * len(rows)
     assert not topics.top_words.dropna().str.contains("officers|near").any()
 
 
+def test_topics_agree_with_the_categories_learnt_from_the_news(spark):
+    source_dir = data_dir("sf0.01")
+    complaints = read_table(spark, source_dir, "complaints")
+    topics = assign_topics(complaints.selectExpr("id AS row_id", "description"), 14)
+    both = topics.join(classify_by_news_category(spark, source_dir), "row_id").toPandas()
+    assert pd.crosstab(both.topic, both.predicted_category).max(axis=1).sum() > 0.85 * len(both)
+
+
 def test_topics_count_every_complaint_once(spark, awkward_dir, empty_dir, tmp_path):
-    wordless = write_source(tmp_path, complaints=[{"id": "a", "description": "42"}])
+    numbers = [{"id": str(number), "description": "42"} for number in range(30)]
+    wordless = write_source(tmp_path / "none", complaints=numbers)
+    one_word = write_source(tmp_path / "one", complaints=[*numbers, {"description": "pothole"}])
     sql = """SELECT date_trunc('week', created_at)::DATE AS week_start, count(*) AS complaints,
         1::DOUBLE AS share FROM complaints GROUP BY 1"""
-    for source_dir in (data_dir("sf0.01"), awkward_dir, wordless, empty_dir):
+    for source_dir in (data_dir("sf0.01"), awkward_dir, wordless, one_word, empty_dir):
         weeks = complaint_topics(spark, source_dir).groupBy("week_start").sum("complaints", "share")
         assert_matches_sql(weeks.toDF("week_start", "complaints", "share"), source_dir, sql)

@@ -35,7 +35,7 @@ WITHOUT_HELP = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.
 
 def lopsided(spark, size: int):
     """A third of the rows have key 0 and one instant; a tenth have no key."""
-    return spark.range(size).selectExpr(
+    return spark.range(size, numPartitions=8).selectExpr(
         "id",
         "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 10 > 0 THEN id % 997 END AS key",
         "TIMESTAMP_NTZ '2024-03-10 02:30:00.000007'"

@@ -135,6 +135,7 @@ def test_a_table_file_without_a_date_is_refused(staging):
 
 
 def test_a_record_is_quarantined_for_its_first_fault(spark, tmp_path):
+    many_quotes = '""x' * 50_000
     faults = {
         f'"-07","a ""b""","c\nd","",{TIME},"{TIME}",': None,
         f"9223372036854775807,,,,2024-02-29 00:00:00.000,{TIME},": None,
@@ -148,7 +149,7 @@ def test_a_record_is_quarantined_for_its_first_fault(spark, tmp_path):
         f'1,"open,,,{TIME},{TIME},': ("shape", None),
         f"1,a\nb,,,{TIME},{TIME},": ("shape", None),
         f"x,,,,{TIME},{TIME},,": ("shape", None),
-        f'1,"{'""x' * 50_000}",,,{TIME},"{TIME}",': None,
+        f'1,"{many_quotes}",,,{TIME},"{TIME}",': None,
     }
     rows = records([(f"news_{DAY}.csv", text) for text in faults])
     staged_rejects(spark, write_source(tmp_path / "source", staged_records=rows), str(tmp_path))
