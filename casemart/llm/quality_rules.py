@@ -162,4 +162,5 @@ def _repeat_words(words: Column) -> Column:
         return F.aggregate(F.transform(starts, new_words), F.lit(0), lambda sum_, new: sum_ + new)
 
     may_repeat = _n_repeats(sliding(words, REPEAT_WINDOW, F.hash)) > 0
-    return F.when(may_repeat, let(let(F.sort_array(windows), repeated_starts), covered)).otherwise(0)
+    starts = let(F.sort_array(windows), repeated_starts)
+    return F.when(may_repeat, let(starts, covered)).otherwise(0)

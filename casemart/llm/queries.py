@@ -1,13 +1,83 @@
 """Each operator applied to the tables of a source folder, with results that are easy to compare."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemart.llm import bpe, decontamination, quality_rules, repeats, shards, simhash
+from casemart.llm import (
+    bpe,
+    decontamination,
+    personal_data,
+    quality_classifier,
+    quality_rules,
+    repeats,
+    shards,
+    simhash,
+    toxicity,
+    url_filter,
+)
+from casemart.llm.personal_patterns import KINDS
 from casemart.llm.tables import read_corpus_table
-from casemart.llm.training import documents_labelled
+from casemart.llm.training import documents_labelled, in_fold
+from casemart.llm.url_filter import ALLOW, BLOCK, UrlRule
 from casemart.runtime import new_folder
 
+URL_RULES = (
+    UrlRule(BLOCK, "net", "/"),
+    UrlRule(ALLOW, "example.net", "/en/"),
+    UrlRule(BLOCK, "example.com", "/de/"),
+    UrlRule(ALLOW, "org", "/fr/"),
+)
+
+
+def quality_scores(spark: SparkSession, source_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Score every document's quality, with rules learned from four fifths of the labels."""
+    docs, held_out = read_corpus_table(spark, source_dir, "documents"), in_fold(0, 5)
+    labels = read_corpus_table(spark, source_dir, "labels").where(~held_out)
+    model = quality_classifier.fit_quality_classifier(docs, labels)
+    return _predictions(quality_classifier.with_quality_score(docs, model), held_out, threshold)
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Score every document's toxicity, with a model learned from two thirds of the labels."""
+    docs, held_out = read_corpus_table(spark, source_dir, "documents"), in_fold(1, 3)
+    labels = read_corpus_table(spark, source_dir, "labels").where(~held_out)
+    model = toxicity.fit_toxicity(docs, labels)
+    return _predictions(toxicity.with_toxicity_score(docs, model), held_out, threshold)
+
+
+def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the personal data in each document, and count what the patterns alone find."""
+    docs = read_corpus_table(spark, source_dir, "documents")
+    found = personal_data.with_personal_spans(docs, personal_data.fit_tagger_on_corpus(docs))
+    base = F.filter("spans", lambda span: span["by_pattern"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Allow or block every page's URL, by the rules or else by its likeness to unwanted sites."""
+    pages = read_corpus_table(spark, source_dir, "pages")
+    model = url_filter.fit_url_model(url_filter.seed_examples(pages, URL_RULES))
+    judged = url_filter.with_url_verdict(pages, URL_RULES, model)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "accept_chance")
+
 
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count words and repetition, and keep what resembles the documents labelled as good."""

@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.llm.columns import whole_text
+from casemart.operators.groups import top_per_key
 from casemart.operators.joins import small_lookup_join
 
 
@@ -22,20 +23,20 @@ def documents_labelled(docs: DataFrame, labels: DataFrame, label: str) -> DataFr
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
-    """`text` and `label` of at most `max_rows` labelled documents, chosen by a hash of the id.
+    """`doc_id`, `text` and `label` of at most `max_rows` documents, chosen by a hash of the id.
 
-    Null labels and null ids are left out, and so is an id whose labels disagree. The ids are
-    chosen before the texts are read, so that only a bounded table is broadcast and no text moves.
+    Null labels and null ids are left out, and so is an id whose labels disagree. An id with several
+    rows takes its least text. The ids are chosen first, so that only the chosen texts move.
     """
     agreed = (
         labels.groupBy("doc_id")
         .agg(F.min(label).cast("int").alias("label"), F.max(label).alias("greatest"))
         .where(F.col("label") == F.col("greatest"))
     )
-    once = docs.groupBy("doc_id").count().where(F.col("count") == 1)
-    chosen = agreed.join(once, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(max_rows)
-    texts = docs.select("doc_id", whole_text().alias("text"))
-    return texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
+    present = agreed.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    chosen = present.select("doc_id", "label").orderBy(F.xxhash64("doc_id")).limit(max_rows)
+    texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
+    return top_per_key(texts, ["doc_id"], [F.col("text")], 1).drop("place")
 
 
 def expit(log_odds: np.ndarray) -> np.ndarray:
@@ -45,7 +46,7 @@ def expit(log_odds: np.ndarray) -> np.ndarray:
 def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1.0) -> np.ndarray:
     """The intercept and the weights of a logistic regression, by damped Newton steps.
 
-    The intercept's prior is one example of each class, so that one class or no rows give a finite fit.
+    The intercept's prior is one example of each class, so one class or no rows give a finite fit.
     """
     design = np.column_stack([np.ones(len(labels)), features])
     design = np.vstack([design, np.eye(1, design.shape[1]).repeat(2, axis=0)])
