@@ -134,7 +134,7 @@ def _some(sentences: DataFrame, limit: int) -> list[list[str]]:
 def _fit_sentences(
     toxic: list[list[str]], clean: list[list[str]], telling: list[str], n_landmarks: int
 ) -> KernelSvm:
-    """Each toxic sentence is learned a second time with a letter put into its telling words."""
+    """Learn too that a telling word stays one with a letter put in, but not if cut in halves."""
     clean_words = Counter(word for sentence in clean for word in sentence)
     others = sorted(set(clean_words).difference(telling))
     rows = Landmarks(telling).kernel_rows(others)
@@ -150,6 +150,12 @@ def _fit_sentences(
         return word[:at] + choices.choice(string.ascii_lowercase) + word[at:]
 
     misspelled = [[misspell(word) if word in tells else word for word in each] for each in toxic]
-    sizes = [len(clean), len(toxic), len(misspelled)]
+    halves = [
+        [word[:cut], word[cut:]]
+        for word in telling
+        for cut in (len(word) // 2, (len(word) + 1) // 2)
+        if len(word) > 1
+    ]
+    sizes = [len(clean + halves), len(toxic), len(misspelled)]
     labels, costs = np.repeat([0, 1, 1], sizes), np.repeat([COST, COST, MISSPELLED_COST], sizes)
-    return fit_kernel_svm(clean + toxic + misspelled, labels, costs, landmarks)
+    return fit_kernel_svm(clean + halves + toxic + misspelled, labels, costs, landmarks)
