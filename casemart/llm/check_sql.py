@@ -63,7 +63,7 @@ WITH rules(domain, prefix) AS (
     VALUES ('net', '/'), ('example.net', '/en/'), ('example.com', '/de/'), ('org', '/fr/')
 ), parsed AS (
     SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['h', 'p']) AS parts,
-           {_ASCII_LOWER.format("parts.h")} AS host, parts.p AS path
+           {_ASCII_LOWER.format("parts['h']")} AS host, parts['p'] AS path
     FROM pages
 )
 SELECT page_id, host, path, (

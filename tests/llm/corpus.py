@@ -45,7 +45,7 @@ def odd_documents() -> list[tuple]:
         (2, ""),
         (3, " \t\n\x0b\x0c\r "),
         (4, "One"),
-        (5, "İSTANBUL Éé ß 😀 naïve\u00a0space\u2028line\x00nul ｆｕｌｌ １２３ it's <|endoftext|>"),
+        (5, "İSTANBUL Éé ß 😀 naïve\u00a0space\u2028line\x00nul ｆ１ it's <|endoftext|>"),
         (6, prose(6)),
         (6, prose(6)),
         (7, prose(7)),

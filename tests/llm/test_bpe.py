@@ -39,7 +39,8 @@ def encode(tokenizer, texts):
 def test_pieces_are_the_matches_of_the_pattern(tokenizer, texts):
     data, offsets = flat_bytes(pa.array(texts, "string"))
     pieces = binary_array(data, tokenizer.pretokenizer.piece_offsets(data, offsets))
-    assert pieces.cast("string").to_pylist() == [m for t in texts for m in regex.findall(PATTERN, t)]
+    matches = [match for text in texts for match in regex.findall(PATTERN, text)]
+    assert pieces.cast("string").to_pylist() == matches
 
 
 @settings(deadline=None)

@@ -41,7 +41,7 @@ def test_hits_are_whole_windows_and_a_twentieth_contaminates(spark):
     assert_other_columns_survive(clean)
 
 
-def test_odd_rows_and_a_hot_passage_behind_a_useless_sieve(spark, tmp_path, as_if_huge, monkeypatch):
+def test_odd_rows_and_a_hot_passage_behind_a_full_sieve(spark, tmp_path, as_if_huge, monkeypatch):
     monkeypatch.setattr(decontamination, "SIEVE_ROWS", 1)
     items = [*ITEMS, (1, prose(6, 30)), (1, prose(6, 30)), (None, prose(9, 15)), (2, "la " * 14)]
     items += [(3, "one"), (4, "İstanbul éé"), (5, "İstanbul Éé")]

@@ -119,7 +119,7 @@ def test_personal_data_is_masked_and_nothing_else(spark, tagger):
 
 def test_odd_documents_have_no_spans(spark, tagger):
     rows = with_personal_spans(documents(spark, odd_documents()), tagger).collect()
-    assert [(row.doc_id, row.text, row.spans) for row in rows] == [(*d, []) for d in odd_documents()]
+    assert [(row.doc_id, row.text) for row in rows if row.spans == []] == odd_documents()
     assert_other_columns_survive(rows, "spans")
 
 

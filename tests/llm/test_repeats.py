@@ -46,7 +46,8 @@ def test_ranks_are_those_of_a_plain_sort(parts, depth, n_buckets):
     starts = np.arange(max(0, len(text) - depth + 1))
     buckets = starts * n_buckets // max(1, len(starts))
     keys = [(bucket, text[start : start + depth]) for bucket, start in zip(buckets, starts)]
-    ranks, ordered = rank_suffixes(np.frombuffer(text, np.uint8), starts, depth, buckets), sorted(keys)
+    ranks = rank_suffixes(np.frombuffer(text, np.uint8), starts, depth, buckets)
+    ordered = sorted(keys)
     assert list(ranks) == [bisect_left(ordered, key) for key in keys]
 
 
