@@ -4,12 +4,12 @@ A suffix array of the whole corpus would shuffle many times its size. Here it is
 each with the suffixes of some anchors, and only for the suffixes that can have an equal:
 
 1. Documents are dealt into blocks of a few megabytes, which count their runs of windows by anchor.
-2. Each shelf adds the counts up and tells the blocks which anchors occur more than once.
+2. Each shelf adds the counts up and tells the blocks which anchors occur in several documents.
 3. The blocks send the text of those runs to their shelves.
 4. Each shelf sorts its suffixes. Of equal windows, those of the smallest document id stay.
 5. The blocks cut out the other windows.
 
-Blocks and shelves exchange one row per pair, of packed NumPy records. An anchor with very many
+Blocks and shelves exchange one row per pair, of compressed NumPy records. An anchor with very many
 runs, as in boilerplate, is crowded: a block sorts those windows itself and sends each distinct one
 just once, to a shelf chosen by the whole window. So the copies of a passage never meet in one task.
 """
@@ -17,10 +17,12 @@ just once, to a shelf chosen by the whole window. So the copies of a passage nev
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -38,7 +40,8 @@ from casemart.llm.columns import whole_text
 from casemart.llm.suffix_sort import KEY_BYTES, rank_suffixes
 
 # The upper half of an anchor is the number of its shelf, so only the lower half is sent.
-TALLY = np.dtype([("anchor", "<u4"), ("runs", "u1")])
+TALLY = np.dtype([("anchor", "<u4"), ("runs", "u1"), ("shared", "?")])
+WANTED = np.dtype([("anchor", "<u4"), ("crowded", "?")])
 FRAGMENT = np.dtype([("anchor", "<u4"), ("count", "u1"), ("start", "<u4"), ("doc_id", "<i8")])
 LOSS = np.dtype([("count", "u1"), ("start", "<u4")])
 
@@ -83,7 +86,7 @@ def remove_repeats(
 
     route = "shelf long, block long"
     tallies = blocks().applyInArrow(lambda block: search.tally(block), f"{route}, tallies binary")
-    wanted = per_shelf(search.find_repeated, tallies, "block long, anchors binary, crowded binary")
+    wanted = per_shelf(search.find_repeated, tallies, f"{route}, wanted binary")
     sent = per_block(search.send, wanted, f"{route}, fragments binary, text binary, held binary")
     losses = per_shelf(search.sort_shelf, sent, "block long, losses binary, held binary")
     return per_block(search.cut, losses, RESULT)
@@ -112,40 +115,43 @@ class _Search:
 
     def tally(self, docs: pa.Table) -> pa.Table:
         block = _Block(docs)
-        anchors, runs = np.unique(self._runs(block)["anchor"], return_counts=True)
-        tallies = _records(TALLY, anchors, np.minimum(runs, FULL_TALLY))
+        runs = self._runs(block)
+        order = np.argsort(runs["anchor"])
+        anchors, texts = runs["anchor"][order], text_at(block.offsets, runs["start"])[order]
+        firsts = run_starts(anchors)
+        shared = np.minimum.reduceat(texts, firsts) != np.maximum.reduceat(texts, firsts)
+        anchors, counts = anchors[firsts], np.diff(firsts, append=len(runs))
+        tallies = _records(TALLY, anchors, np.minimum(counts, FULL_TALLY), shared)
         shelves, rows = _rows_by(anchors >> 32)
         sender = np.full(len(shelves), block.number)
         return pa.table({"shelf": shelves, "block": sender, "tallies": _packed(tallies, rows)})
 
     def find_repeated(self, shelf: pa.Table) -> pa.Table:
         tallies = _unpacked(shelf["tallies"], TALLY)
-        anchors = tallies["anchor"] | np.uint64(shelf["shelf"][0].as_py() << 32)
         runs = np.where(tallies["runs"] == FULL_TALLY, float(self.crowded_runs), tallies["runs"])
-        distinct, _ = pd.factorize(anchors)
-        totals = np.bincount(distinct, runs)[distinct]
-        repeated = totals > 1
-        blocks, rows = _rows_by(_senders(shelf, "tallies", TALLY)[repeated])
-        return pa.table(
-            {
-                "block": blocks,
-                "anchors": _packed(anchors[repeated], rows),
-                "crowded": _packed(totals[repeated] >= self.crowded_runs, rows),
-            }
-        )
-
-    def send(self, docs: pa.Table, repeated: pa.Table) -> pa.Table:
+        distinct, _ = pd.factorize(tallies["anchor"])
+        crowded = np.bincount(distinct, runs)[distinct] >= self.crowded_runs
+        repeated = tallies["shared"] | (np.bincount(distinct)[distinct] > 1)
+        wanted = _records(WANTED, tallies["anchor"][repeated], crowded[repeated])
+        blocks, rows = _rows_by(_senders(shelf["block"], shelf["tallies"], TALLY)[repeated])
+        sender = np.full(len(blocks), shelf["shelf"][0].as_py())
+        return pa.table({"shelf": sender, "block": blocks, "wanted": _packed(wanted, rows)})
+
+    def send(self, docs: pa.Table, replies: pa.Table) -> pa.Table:
         block = _Block(docs)
         runs = self._runs(block)
-        found = pd.Index(_unpacked(repeated["anchors"], np.uint64)).get_indexer(runs["anchor"])
-        runs, crowded = runs[found >= 0], _unpacked(repeated["crowded"], bool)[found[found >= 0]]
+        wanted = _unpacked(replies["wanted"], WANTED)
+        shelves = _senders(replies["shelf"], replies["wanted"], WANTED).astype(np.uint64)
+        found = pd.Index(shelves << 32 | wanted["anchor"]).get_indexer(runs["anchor"])
+        runs, crowded = runs[found >= 0], wanted["crowded"][found[found >= 0]]
         held, sent = runs[crowded], [runs[~crowded]]
         for _, originals, _ in self._equal_windows(block.data, held, block.owners(held)):
             starts = np.unique(originals)
             anchors = self._shelved(window_hashes(block.data, starts, self.width))
             sent.append(make_runs(anchors, starts, 1))
         # The last step needs the crowded runs again, so a shelf hands them back.
-        to_itself = {"shelf": [block.number], "block": [block.number], "held": [held.tobytes()]}
+        own = [block.number]
+        to_itself = {"shelf": own, "block": own, "held": _packed(held, [0, len(held)])}
         return _stacked(self._fragments(block, np.concatenate(sent)), to_itself)
 
     def sort_shelf(self, shelf: pa.Table) -> pa.Table:
@@ -160,7 +166,7 @@ class _Search:
         starts, ends = _stretches(lost)
         sources = text_at(offsets, starts)
         in_block = fragments["start"][sources] + starts - offsets[sources]
-        blocks, rows = _rows_by(_senders(shelf, "fragments", FRAGMENT)[sources])
+        blocks, rows = _rows_by(_senders(shelf["block"], shelf["fragments"], FRAGMENT)[sources])
         losses = {"block": blocks, "losses": _packed(_records(LOSS, ends - starts, in_block), rows)}
         return _stacked(losses, shelf.select(["block", "held"]).drop_null())
 
@@ -253,17 +259,20 @@ def _rows_by(receivers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _packed(records: np.ndarray, rows: np.ndarray) -> pa.Array:
-    return binary_array(records.view(np.uint8), rows * records.itemsize)
+    compress = zstandard.ZstdCompressor(level=1).compress
+    cells = [compress(records[start:end].tobytes()) for start, end in pairwise(rows)]
+    return pa.array(cells, pa.binary())
 
 
 def _unpacked(column: pa.ChunkedArray, layout: np.dtype) -> np.ndarray:
-    return flat_bytes(column.drop_null().combine_chunks())[0].view(layout)
+    cells = map(zstandard.ZstdDecompressor().decompress, column.drop_null().to_numpy())
+    return np.frombuffer(b"".join(cells), layout)
 
 
-def _senders(shelf: pa.Table, column: str, layout: np.dtype) -> np.ndarray:
-    """The block that each record of a column came from."""
-    _, offsets = flat_bytes(shelf[column].fill_null(b"").combine_chunks())
-    return np.repeat(shelf["block"].to_numpy(), np.diff(offsets) // layout.itemsize)
+def _senders(senders: pa.ChunkedArray, column: pa.ChunkedArray, layout: np.dtype) -> np.ndarray:
+    """The sender of each record that is packed in a column."""
+    sizes = [zstandard.frame_content_size(cell) if cell else 0 for cell in column.to_numpy()]
+    return np.repeat(senders.to_numpy(), np.array(sizes, np.int64) // layout.itemsize)
 
 
 def _stacked(*parts: dict | pa.Table) -> pa.Table:
