@@ -38,7 +38,7 @@ LEAN_STORAGE = {
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
-SHARD_FILES = "path string, modificationTime timestamp, length long, content binary, shard long"
+SEQUENCES = "slot long, sequence long, shard long, byte_offset long, tokens binary"
 
 
 @dataclass(frozen=True)
@@ -124,6 +124,8 @@ def read_sequences(spark: SparkSession, folder: str, first_slot: int = 0) -> Dat
     `sequence` is the place in the stream of documents. Earlier shards are not opened.
     """
     layout = read_layout(spark, folder)
+    if not layout.n_shards:
+        return spark.createDataFrame([], SEQUENCES)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,11 +145,8 @@ def read_sequences(spark: SparkSession, folder: str, first_slot: int = 0) -> Dat
                 }
                 yield pa.record_batch(columns)[max(0, first_slot - start) :]
 
-    reader = spark.read.format("binaryFile").schema(SHARD_FILES)
-    wanted = reader.load(f"{folder}/shards").where(F.col("shard") >= layout.locate(first_slot)[0])
-    return wanted.mapInArrow(
-        split, "slot long, sequence long, shard long, byte_offset long, tokens binary"
-    )
+    shards = spark.read.format("binaryFile").load(f"{folder}/shards").select("shard", "content")
+    return shards.where(F.col("shard") >= layout.locate(first_slot)[0]).mapInArrow(split, SEQUENCES)
 
 
 def _token_stream(

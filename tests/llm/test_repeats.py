@@ -70,7 +70,7 @@ def test_only_whole_windows_of_earlier_documents_go(spark):
     docs = [
         (1, passage[:60]),
         (2, passage[60:]),
-        (3, f"<{passage[:49]}>"),
+        (3, f"[{passage[:49]}]"),
         (4, f"<{passage[:50]}>"),
         (5, passage[30:90]),
         (6, f"{passage[30:90]}!{passage[:55]}"),
