@@ -28,6 +28,9 @@ from casemart.runtime import materialize
 
 HASH_SEED = 42
 PROBES_AT_A_TIME = 2048
+
+# A search among near copies visits much of their tree, so a tree is kept smaller than a shard.
+FULL_TREES_PER_SHARD = 8
 FOREST_COLUMNS = [field.name for field in fields(BKForest)]
 
 
@@ -54,7 +57,7 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 3, radius: int = 2, shard_size: int = 1 << 15
+    docs: DataFrame, shingle_words: int = 3, radius: int = 2, tree_size: int = 4096
 ) -> DataFrame:
     """For each row of `docs`: `doc_id`, its `row_key` as `key`, `fingerprint` and its group.
 
@@ -62,7 +65,7 @@ def near_duplicate_groups(
     reach. It is described by `component_id`, its smallest id, by `first_key`, the key of that
     document, and by `group_size`. Texts without words, null ones too, share the fingerprint 0.
     Repeated rows are copies, rows that share just an id stay apart, and a group with only null ids
-    has a null `component_id`. `shard_size` divides the work and does not change the result.
+    has a null `component_id`. `tree_size` divides the work and does not change the result.
     """
     prints = materialize(
         docs.select(
@@ -71,7 +74,7 @@ def near_duplicate_groups(
             fingerprint(whole_text(), shingle_words).alias("fingerprint"),
         )
     )
-    components = connected_components(near_links(prints.select("fingerprint"), radius, shard_size))
+    components = connected_components(near_links(prints.select("fingerprint"), radius, tree_size))
     components = materialize(components.toDF("fingerprint", "group"))
     grouped = small_lookup_join(prints, components, "fingerprint", "left", spread_by="key")
     grouped = grouped.withColumn("group", F.coalesce("group", "fingerprint"))
@@ -105,7 +108,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     return kept.select("row.*")
 
 
-def near_links(fingerprints: DataFrame, radius: int, shard_size: int) -> DataFrame:
+def near_links(fingerprints: DataFrame, radius: int, tree_size: int) -> DataFrame:
     """Pairs of values of the column `fingerprint` that connect all those within `radius` bits.
 
     Each shard links what it finds connected to one member, instead of listing all near pairs.
@@ -123,8 +126,8 @@ def near_links(fingerprints: DataFrame, radius: int, shard_size: int) -> DataFra
                 forest = BKForest(*tree_parts)
                 yield pa.record_batch(_stars(forest, buckets, probes, radius), ["node", "other"])
 
-    members = _bucket_members(fingerprints.distinct(), radius, shard_size)
-    n_shards = max(1, math.ceil(members.count() / shard_size))
+    members = _bucket_members(fingerprints.distinct(), radius, tree_size)
+    n_shards = max(1, math.ceil(members.count() / (FULL_TREES_PER_SHARD * tree_size)))
     shards = members.withColumn("shard", F.pmod("bucket", F.lit(n_shards))).groupBy("shard")
     forest_type = ", ".join(f"{name} array<long>" for name in FOREST_COLUMNS)
     forests = materialize(shards.applyInArrow(build, f"shard long, {forest_type}"))
@@ -141,7 +144,7 @@ def _bucket_members(fingerprints: DataFrame, radius: int, limit: int) -> DataFra
     of oversized buckets, and with few bits left free a bucket cannot be large.
     """
     if limit < 2**radius:
-        raise ValueError(f"With a radius of {radius}, shards hold at least {2**radius} rows")
+        raise ValueError(f"With a radius of {radius}, trees must hold {2**radius} fingerprints")
     pending, masks, settled = materialize(fingerprints).withColumn("mask", F.lit(0)), [0], []
     mask = F.col("mask")
     bucket = F.xxhash64(mask, mask.bitwiseAND(F.col("fingerprint"))).alias("bucket")

@@ -57,7 +57,7 @@ def test_a_forest_finds_exactly_the_near_members_of_a_bucket(radius):
 def test_oversized_buckets_are_parted_again_without_losing_a_link(spark, as_if_huge):
     values = wandering_fingerprints(300).tolist()
     frame = spark.createDataFrame([(value,) for value in values], "fingerprint long")
-    links = near_links(frame, radius=2, shard_size=24).collect()
+    links = near_links(frame, radius=2, tree_size=24).collect()
     pairs = [(a, b) for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= 2]
     assert groups_by_search(links) == groups_by_search(pairs)
 
