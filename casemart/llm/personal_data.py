@@ -97,6 +97,6 @@ def _find(texts: list[str], tagger: SpanTagger) -> Iterator[dict[Span, bool]]:
         for span in tagged:
             following = bisect_right(taken, span.start, key=lambda other: other.end)
             is_free = following == len(taken) or taken[following].start >= span.end
-            if is_free and is_plausible(span.kind, text[span.start : span.end]):
+            if is_free and is_plausible(text, span):
                 spans[span] = False
         yield spans

@@ -29,10 +29,13 @@ def pattern_spans(text: str, check_sums: bool = True) -> list[Span]:
     ]
 
 
-def is_plausible(kind: int, value: str) -> bool:
+def is_plausible(text: str, span: Span) -> bool:
     """Whether a span in any spelling has the least that it takes to be of its kind."""
+    kind, value = span.kind, text[span.start : span.end]
     if kind == EMAIL:
         return bool(re.search(r"\w ?(@|[(\[]at[)\]]) ?\w|\w at \w+ dot \w", value, re.IGNORECASE))
+    if re.search("[A-Za-z0-9]", text[span.start - 1 : span.start] + text[span.end : span.end + 1]):
+        return False
     if kind == IP:
         return len(re.findall("[0-9]+", value)) == 4
     return len(_digits(value)) >= (13 if kind == CARD else 7)

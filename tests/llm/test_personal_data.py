@@ -111,7 +111,8 @@ def test_personal_data_is_masked_and_nothing_else(spark, tagger):
         "root@192.0.2.7": "[EMAIL]",
         f"{prose(1, 5000)} jo@example.org": f"{prose(1, 5000)} [EMAIL]",
     }
-    harmless = ["version 2.0.1 of 2024-06-20 costs $1,299.99", *(t for _, t in odd_documents())]
+    harmless = ["version 2.0.1 of 2024-06-20 costs $1,299.99", "build f49116955712345bdc"]
+    harmless += [text for _, text in odd_documents()]
     rows = redact(documents(spark, enumerate([*cases, *harmless])), tagger).collect()
     assert [row.text for row in rows] == [*cases.values(), *harmless]
     assert_other_columns_survive(rows)
