@@ -22,9 +22,14 @@ def folded(text: ColumnOrName) -> Column:
     return F.lower(F.trim(text))
 
 
-def words(text: ColumnOrName) -> Column:
-    """The runs of a to z in the lower-cased text, in order; none for null."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit("[a-z]+"), 0)
+def words(text: ColumnOrName, letter: str = r"\p{L}") -> Column:
+    """The runs of letters in the lower-cased text, in order; none for null."""
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(f"{letter}+"), 0)
+
+
+def digest(text: ColumnOrName) -> Column:
+    """32 bytes that stand for a text of any length where it is only compared. Null stays null."""
+    return F.unhex(F.sha2(text, 256))
 
 
 def as_markdown_quote(text: ColumnOrName) -> Column:

@@ -31,6 +31,11 @@ def within_days(time: ColumnOrName, first: date | None, last: date | None = None
     return condition
 
 
+def days_from(first: date, last: date) -> list[date]:
+    """The days from `first` to `last`, both included."""
+    return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Seconds from `start` to `end`, with their fraction."""
     return (as_column(end) - as_column(start)).cast("decimal(18,6)").cast("double")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.catalog import job
-from casemart.functions.text import folded
+from casemart.functions.text import digest, folded
 from casemart.functions.times import seconds_between
 from casemart.functions.vocabulary import is_deleted
 from casemart.operators.components import with_component_totals
@@ -24,7 +24,7 @@ def group_incidents(complaints: DataFrame, within_hours: int) -> DataFrame:
     """
     values = F.array(folded("address"), folded("description"))
     clues = complaints.select("id", "created_at", F.posexplode(values).alias("kind", "value"))
-    clues = clues.where(F.length("value") >= MIN_CLUE_LENGTH)
+    clues = clues.where(F.length("value") >= MIN_CLUE_LENGTH).withColumn("value", digest("value"))
     follows = seconds_between("previous.created_at", "created_at") <= within_hours * 3600
     runs = (
         OrderedGroups.of(clues, ["value", "kind"], ["created_at", "id"])

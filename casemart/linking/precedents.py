@@ -17,7 +17,7 @@ def suggest_precedents(complaints: DataFrame, threshold: float, suggestions: int
 
     Complaints with the same words are searched for once, and suggested under their smallest id.
     """
-    hashes = F.transform(words("description"), lambda word: F.xxhash64(word))
+    hashes = F.transform(words("description", "[a-z]"), lambda word: F.xxhash64(word))
     tokens = F.sort_array(F.array_distinct(hashes))
     relevant = complaints.where(is_open() | has_status(RESOLVED))
     worded = materialize(relevant.select("id", is_open().alias("is_probe"), tokens.alias("tokens")))

@@ -32,8 +32,8 @@ def lookup_join(
     """Join `rows` to a `lookup` that has only a few rows per key and may be of any size.
 
     A hot key's rows are spread by the hash of `spread_by`, a column that tells them apart, and
-    its lookup rows are repeated for each salt. Pass `hot` if it is known, or cheaper to sample
-    from another frame.
+    its lookup rows are repeated for each salt, of which a larger key gets more. Pass `hot` if it is
+    known, or cheaper to sample from another frame.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be joined as {how!r}")
@@ -42,7 +42,7 @@ def lookup_join(
     hot = find_hot_keys(rows, key) if hot is None else hot
     if not hot:
         return rows.join(lookup, key, how)
-    salts = F.when(hot.contains(key), hot.pieces * SALTS_PER_PIECE).otherwise(1)
+    salts = (hot.pieces_of(key) - 1) * SALTS_PER_PIECE + 1
     spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [key, "_salt"], how).drop("_salt")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from casemart.operators.skew import SAMPLE_SEED, HotKeys, find_hot_keys
+from casemart.runtime import materialize
 
 PIECE = "_piece"
 SAMPLED_ROWS_PER_PIECE = 16
@@ -147,8 +148,9 @@ class OrderedGroups:
             name: function.combine(F.col(name), F.col("_carried")[name])
             for name, function in functions.items()
         }
-        # `carried` has a row per hot key and per cut, and `MAX_PIECES` bounds both.
-        joined = pieces.join(F.broadcast(carried), piece == F.col("_into"), "left")
+        # Stored, the summaries put no second copy of the rows into the plan, and Spark broadcasts
+        # them only if their measured size allows. A join by piece is balanced as well.
+        joined = pieces.join(materialize(carried), piece == F.col("_into"), "left")
         return joined.withColumns(combined).drop("_into", "_carried")
 
 

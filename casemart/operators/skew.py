@@ -5,7 +5,9 @@ are told are hot, so a sample is enough, and it may come from a cheaper frame wi
 """
 
 import math
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,19 +24,31 @@ SAMPLE_SEED = 17
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the oversized keys, the size of a piece and how many the largest key needs."""
+    """The hashes of the oversized keys with the pieces that each needs, and a piece's size."""
 
-    hashes: tuple[int, ...] = ()
+    pieces: Mapping[int, int] = field(default_factory=dict)
     piece_rows: int = DEFAULT_MIN_ROWS
-    pieces: int = 1
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.pieces)
 
     def contains(self, *keys: str) -> Column:
-        """Whether a row's key is hot. As SQL text, thousands of hashes reach the JVM at once."""
-        columns = ", ".join(f"`{key}`" for key in keys)
-        return F.expr(f"xxhash64({columns}) IN ({', '.join(map(str, self.hashes))})")
+        """Whether a row's key is hot."""
+        return _hash_in(keys, self.pieces)
+
+    def pieces_of(self, *keys: str) -> Column:
+        """The pieces that a row's key needs, rounded up to a power of two; 1 unless it is hot."""
+        by_size = defaultdict(list)
+        for key_hash, count in self.pieces.items():
+            by_size[1 << (count - 1).bit_length()].append(key_hash)
+        cases = (F.when(_hash_in(keys, hashes), size) for size, hashes in by_size.items())
+        return F.coalesce(*cases, F.lit(1))
+
+
+def _hash_in(keys: Iterable[str], hashes: Iterable[int]) -> Column:
+    """As SQL text, thousands of hashes reach the JVM at once."""
+    columns = ", ".join(f"`{key}`" for key in keys)
+    return F.expr(f"xxhash64({columns}) IN ({', '.join(map(str, hashes))})")
 
 
 def find_hot_keys(rows: DataFrame, *keys: str) -> HotKeys:
@@ -60,7 +74,5 @@ def find_hot_keys(rows: DataFrame, *keys: str) -> HotKeys:
     sizes = {key_hash: count / fraction for key_hash, count in largest}
     total = sizes.pop(None, 0)
     piece_rows = max(min_rows, math.ceil(total / pieces))
-    hot = {key_hash: size for key_hash, size in sizes.items() if size > piece_rows}
-    if not hot:
-        return HotKeys()
-    return HotKeys(tuple(hot), piece_rows, math.ceil(max(hot.values()) / piece_rows))
+    needed = {key_hash: math.ceil(size / piece_rows) for key_hash, size in sizes.items()}
+    return HotKeys({key_hash: count for key_hash, count in needed.items() if count > 1}, piece_rows)

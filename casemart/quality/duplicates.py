@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.catalog import job
-from casemart.functions.text import folded
+from casemart.functions.text import digest, folded
 from casemart.functions.times import seconds_between
 from casemart.functions.vocabulary import ID_PREFIX, warehouse_id
 from casemart.operators.ordered import OrderedGroups, previous_row
@@ -17,6 +17,7 @@ def repeat_submissions(spark: SparkSession, source_dir: str, within_hours: int =
     complaints = read_table(spark, source_dir, "complaints")
     worded = complaints.select("id", "user_id", "created_at", folded("description").alias("text"))
     comparable = worded.where(F.isnotnull("user_id") & (F.col("text") != ""))
+    comparable = comparable.withColumn("text", digest("text"))
     sequences = OrderedGroups.of(comparable, ["user_id", "text"], ["created_at", "id"])
     pairs = sequences.with_columns(previous=previous_row("id", "created_at")).rows.select(
         F.col("id").alias("complaint_id"),

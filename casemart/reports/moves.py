@@ -7,7 +7,7 @@ from casemart.catalog import job
 from casemart.functions.times import hours_between, month_start
 from casemart.functions.vocabulary import CLOSING, OPEN, STATUSES, has_status, status_label
 from casemart.operators.joins import attach_totals
-from casemart.operators.ordered import PIECE, next_row, previous_row
+from casemart.operators.ordered import next_row, previous_row, running_count
 from casemart.plans.status_log import STEP_ORDER, in_step_order
 from casemart.sources.tables import read_table
 
@@ -16,6 +16,8 @@ WAIT_QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 # Ranks are off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
 
+CHANGES_PER_STRETCH = 10_000
+
 
 def recognized(steps: DataFrame) -> DataFrame:
     """The steps that set one of the five statuses, with that status in lower case."""
@@ -87,16 +89,24 @@ def reopened_complaints(spark: SparkSession, source_dir: str) -> DataFrame:
 def status_paths(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the routes that complaints take through the statuses, with their share and duration."""
     steps = recognized(read_table(spark, source_dir, "complaint_processes"))
-    # A route is one digit per status until the end, and a long one is put together from pieces.
+    # A route is one digit per change of status, and a long one is put together from stretches.
     digit = F.array_position(F.lit(list(STATUSES)), F.col("status")).cast("string")
-    coded = in_step_order(steps).pieces.withColumn("route", digit)
-    stretches = coded.groupBy("complaint_id", PIECE).agg(
-        _joined_route(*STEP_ORDER),
+    is_change = ~F.col("status").eqNullSafe(F.col("previous.status"))
+    numbered = (
+        in_step_order(steps)
+        .with_columns(previous=previous_row("status"))
+        .with_columns(change_no=running_count(is_change))
+        .rows
+    )
+    stretch = F.floor(F.col("change_no") / CHANGES_PER_STRETCH).alias("stretch")
+    stretches = numbered.groupBy("complaint_id", stretch).agg(
+        _joined(F.when(is_change, F.struct("change_no", digit.alias("route")))),
         F.min("created_at").alias("started_at"),
         F.max("created_at").alias("ended_at"),
     )
     complaints = stretches.groupBy("complaint_id").agg(
-        _joined_route(PIECE), hours_between(F.min("started_at"), F.max("ended_at")).alias("hours")
+        _joined(F.struct("stretch", "route")),
+        hours_between(F.min("started_at"), F.max("ended_at")).alias("hours"),
     )
     routes = complaints.groupBy("route").agg(
         F.count("*").alias("complaints"), F.avg("hours").alias("mean_hours")
@@ -113,7 +123,6 @@ def status_paths(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _joined_route(*order: str) -> Column:
-    """Aggregate: the `route` values in order, with each run of one digit written once."""
-    parts = F.sort_array(F.collect_list(F.struct(*order, "route")))["route"]
-    return F.regexp_replace(F.array_join(parts, ""), r"(.)(?=\1)", "").alias("route")
+def _joined(part: Column) -> Column:
+    """Aggregate: the `route` fields of the non-null structs, joined in the order of the structs."""
+    return F.array_join(F.sort_array(F.collect_list(part))["route"], "").alias("route")

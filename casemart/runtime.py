@@ -54,6 +54,15 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """As `materialize`, for a large result that is needed only within a block."""
+    spark = rows.sparkSession
+    with files.hidden_subfolder(spark, shared_folder(spark)) as work:
+        rows.write.parquet(f"{work}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{work}/rows")
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so joins with it cost nothing."""
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
@@ -78,3 +87,8 @@ def run_together(spark: SparkSession, action: Callable, items: Iterable) -> dict
         # Wrapped once per item, so that each thread has its own copy of the job properties.
         runs = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
     return {item: run.result() for item, run in runs.items()}
+
+
+def call_together(spark: SparkSession, *calls: Callable) -> list:
+    """As `run_together`, for different functions without arguments. Results are in their order."""
+    return list(run_together(spark, lambda call: call(), calls).values())

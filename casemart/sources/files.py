@@ -1,5 +1,6 @@
 """Folder operations on whichever file system a path names: local, HDFS or an object store."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -12,6 +13,33 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = _resolve(spark, path)
+    return system.isFile(location)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path from the root of its file system, without scheme and host."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().getPath()
+
+
+def parquet_columns(spark: SparkSession, uri: str) -> set[str]:
+    """The lower-cased names of a flat Parquet file's columns, from its footer without a job."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(spark._jvm.java.net.URI(uri))
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), location)
+    # Each field prints as its repetition, its type and its name.
+    schema = footer.getFileMetaData().getSchema().toString().lower()
+    return set(re.findall(r"^  \w+ \S+ (\w+)", schema, re.MULTILINE))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if it does not exist."""
     system, location = _resolve(spark, folder)

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.functions.columns import ColumnOrName
+from casemart.sources import files
 from casemart.sources.schemas import SCHEMAS
+from casemart.warehouse.validation import LoadRefused
+
+# Of a table with more files, about this many are checked, evenly spread over its listing.
+CHECKED_FILES = 64
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -12,9 +17,16 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema; a file of other types fails the read."""
+    """Read a table with its declared schema; a file of other types fails the read.
+
+    Spark would read a column that a file lacks as null, so that raises `LoadRefused` instead.
+    """
     schema = SCHEMAS[name]
     rows = spark.read.schema(schema).parquet(table_path(source_dir, name))
+    uris = rows._jdf.inputFiles()
+    for place in range(0, len(uris), 1 + len(uris) // CHECKED_FILES):
+        if missing := set(schema.names) - files.parquet_columns(spark, uris[place]):
+            raise LoadRefused(f"{uris[place]} has no column {', '.join(sorted(missing))}")
     return rows.selectExpr(*schema.names)
 
 
@@ -25,11 +37,13 @@ def read_tables(spark: SparkSession, source_dir: str, *names: str) -> list[DataF
 def stream_table(
     spark: SparkSession, source_dir: str, name: str, max_files_per_batch: int = 1000
 ) -> DataFrame:
-    """Follow a table's folder as a stream of the files that arrive in it."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", max_files_per_batch).parquet(
-        table_path(source_dir, name)
-    )
+    """Follow a table's folder as a stream of the files that arrive in it, or read its one file."""
+    path = table_path(source_dir, name)
+    if files.is_file(spark, path):
+        # A stream takes a folder or a pattern, and this pattern matches the file alone.
+        path = table_path(source_dir, f"{{{name}}}")
+    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
+    return reader.schema(SCHEMAS[name]).parquet(path).selectExpr(*SCHEMAS[name].names)
 
 
 def keyed(table: DataFrame, key: str, *columns: ColumnOrName) -> DataFrame:

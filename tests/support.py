@@ -38,6 +38,8 @@ DEFAULTS = {
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -63,15 +65,17 @@ def write_source(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
-def connect(source_dir: str) -> duckdb.DuckDBPyConnection:
+def connect(source_dir: str, sql: str) -> duckdb.DuckDBPyConnection:
+    """A connection with a view of each table of the folder that the SQL names."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.read_parquet(f"{source_dir}/{name}.parquet").create_view(name)
+    for path in Path(source_dir).glob("*.parquet"):
+        if path.stem in sql:
+            connection.read_parquet(str(path)).create_view(path.stem)
     return connection
 
 
 def query(source_dir: str, sql: str) -> list[tuple]:
-    with connect(source_dir) as connection:
+    with connect(source_dir, sql) as connection:
         return connection.sql(sql).fetchall()
 
 
@@ -122,7 +126,7 @@ SQL_TYPES = {"string": "VARCHAR", "timestamp_ntz": "TIMESTAMP"}
 
 def assert_matches_sql(result: DataFrame, source_dir: str, sql: str) -> None:
     """Compare column names, types and rows with those of the SQL over the same tables."""
-    with connect(source_dir) as connection:
+    with connect(source_dir, sql) as connection:
         expected = connection.sql(sql)
         types = [(name, SQL_TYPES.get(kind, kind.upper())) for name, kind in result.dtypes]
         assert types == list(zip(expected.columns, map(str, expected.types)))

@@ -117,6 +117,18 @@ def test_ordered_functions_equal_plain_windows(spark, as_if_huge, hot):
     assert rows_of(actual.rows) == rows_of(expected)
 
 
+def test_chained_ordered_calls_read_their_rows_once(spark, as_if_huge):
+    groups = OrderedGroups.of(lopsided(spark, 300), ["key"], ["at", "id"])
+    chained = groups.with_columns(n=running_count()).with_columns(previous=previous_row("n"))
+    assert plan_of(chained.rows).count("Range (") == 1
+
+
+def test_each_hot_key_is_salted_by_its_own_size(spark, as_if_huge):
+    rows = lopsided(spark, 3000)
+    pieces = dict(rows.select("key", find_hot_keys(rows, "key").pieces_of("key")).collect())
+    assert (pieces[0], pieces[None], pieces[1]) == (16, 4, 1)
+
+
 def test_a_group_can_be_cut_into_as_many_pieces_as_a_large_cluster_needs(spark):
     rows = lopsided(spark, 300_000)
     hot = replace(find_hot_keys(rows, "key"), piece_rows=16)
