@@ -1,9 +1,11 @@
 """Groups and precedents, against comparing every pair."""
 
+import random
 import re
 from datetime import timedelta
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from casemart.functions.check_sql import PHONE_VALUE
@@ -101,3 +103,26 @@ def test_a_crowd_of_near_copies_all_find_their_one_precedent(spark, as_if_huge,
     complaints += [{"id": f"copy{n}", "description": text.upper()} for n in range(300)]
     complaints += [{"id": "precedent", "description": text, "status": "Selesai"}]
     assert_precedents(spark, write_source(tmp_path, complaints=complaints))
+
+
+def test_the_best_of_a_crowd_is_found_even_if_most_matches_are_exact(spark, tmp_path):
+    chance = random.Random(5)
+    names = ["".join(letters) for letters in combinations("bcdfgjkmpqvxz", 2)]
+    stock, others = names[:20], names[20:50]
+    resolved = [chance.sample(range(30), 10) for _ in range(20_000)]
+    hard = [chance.sample(range(30), 10) for _ in range(300)]
+
+    def complaint(key: str, chosen: list[int], status: str | None = None) -> dict:
+        text = " ".join(stock + [others[number] for number in chosen])
+        return {"id": key, "description": text, "status": status}
+
+    complaints = [complaint(f"r{n}", chosen, "Selesai") for n, chosen in enumerate(resolved)]
+    complaints += [complaint(str(n), chosen) for n, chosen in enumerate(hard + resolved[:3000])]
+    found = similar_resolved_complaints(spark, write_source(tmp_path, complaints=complaints))
+    found = dict(found.groupBy("complaint_id").max("similarity").collect())
+
+    masks = [(1 << np.array(sets)).sum(axis=1) for sets in (hard, resolved)]
+    shared = np.bitwise_count(masks[0][:, None] & masks[1]).max(axis=1)
+    best = (20 + shared) / (40 - shared)
+    assert np.mean([best[n] - found.get(str(n), 0) <= 0.05 for n in range(len(hard))]) > 0.96
+    assert all(found[str(len(hard) + n)] == 1 for n in range(3000))
