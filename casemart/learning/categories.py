@@ -12,13 +12,11 @@ from casemart.catalog import job
 from casemart.defaults import TRAINING_END
 from casemart.functions.text import words
 from casemart.functions.times import within_days
-from casemart.learning.features import vectorizer
+from casemart.learning.features import terms_of, vectorizer
 from casemart.plans.news_facts import with_category
 from casemart.runtime import cached
 from casemart.sources.tables import read_tables
 
-MIN_TITLE_WORD_SHARE = 0.002
-
 
 @job
 def classify_by_news_category(
@@ -43,7 +41,7 @@ def classify_by_news_category(
             scored, category = unseen, F.lit(None).cast("string")
         else:
             labels = StringIndexer(inputCol="known_category", outputCol="label").fit(past)
-            stages = [vectorizer(MIN_TITLE_WORD_SHARE), NaiveBayes(modelType="complement")]
+            stages = [vectorizer(), NaiveBayes(modelType="complement")]
             scored = Pipeline(stages=stages).fit(labels.transform(past)).transform(unseen)
             category = F.lit(labels.labels)[F.col("prediction").cast("int")]
     return scored.select(
@@ -56,5 +54,5 @@ def _texts(rows: DataFrame, table: str, text: str) -> DataFrame:
         F.lit(table).alias("source_table"),
         F.col("id").cast("string").alias("row_id"),
         "known_category",
-        words(text).alias("terms"),
+        terms_of(words(text)).alias("terms"),
     )

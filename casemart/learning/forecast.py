@@ -15,20 +15,32 @@ from casemart.sources.tables import read_table
 
 HALF_LIFE_DAYS = 42
 
+# A short history's slope mostly follows the weekly rhythm. With this many days it counts half.
+SLOPE_PRIOR_DAYS = 21
+
 
 @job
 def forecast_complaint_volume(
-    spark: SparkSession, source_dir: str, first_day: date = FORECAST_START, days: int = 14
+    spark: SparkSession,
+    source_dir: str,
+    first_day: date = FORECAST_START,
+    days: int = 14,
+    burst_factor: float = 1.6,
+    burst_deviations: float = 3.0,
 ) -> DataFrame:
     """Forecast each area's daily complaints from `first_day` on, from earlier complaints alone.
 
     Most areas are too small to show a trend or a weekly rhythm of their own. So the whole service
     is forecast, and each area gets its recent share. `actual` shows how good the forecast was.
+
+    An incident is not expected to recur. So an area's day counts at most `burst_factor` times the
+    mean of the fortnight around it, plus `burst_deviations` Poisson deviations; pass infinity for
+    the latter to take every day in full.
     """
     complaints = read_table(spark, source_dir, "complaints")
     offset = F.datediff("created_at", F.lit(first_day)).alias("offset")
     counts = materialize(complaints.groupBy(postcode().alias("postcode"), offset).count())
-    history = _without_bursts(counts.where("offset < 0"))
+    history = _without_bursts(counts.where("offset < 0"), burst_factor, burst_deviations)
 
     totals = dict(history.groupBy("offset").agg(F.sum("usual")).collect())
     expected = F.lit(_project(totals, days))
@@ -47,12 +59,13 @@ def forecast_complaint_volume(
     )
 
 
-def _without_bursts(counts: DataFrame) -> DataFrame:
+def _without_bursts(counts: DataFrame, factor: float, deviations: float) -> DataFrame:
     """Add `usual`: the count, cut back to what a busy weekday in that fortnight could bring."""
     fortnight = Window.partitionBy("postcode").orderBy("offset").rangeBetween(-7, 7)
     other_days = 7 + F.least(F.lit(7), -1 - F.col("offset"))
     around = (F.sum("count").over(fortnight) - F.col("count")) / other_days
-    return counts.withColumn("usual", F.least("count", 1.6 * around + 3 * F.sqrt(around + 1)))
+    ceiling = factor * around + deviations * F.sqrt(around + 1)
+    return counts.withColumn("usual", F.least("count", ceiling))
 
 
 def _project(totals: dict[int, float], days: int) -> list[float]:
@@ -62,9 +75,10 @@ def _project(totals: dict[int, float], days: int) -> list[float]:
     past, future = np.arange(min(totals), 0), np.arange(days)
     observed = np.array([totals.get(offset, 0.0) for offset in past])
     weights = 2.0 ** (past / HALF_LIFE_DAYS)
-    # With less than four weeks, a slope would mostly follow the weekly rhythm.
-    degree = 1 if len(past) >= 28 else 0
-    line = np.poly1d(np.polyfit(past, observed, degree, w=np.sqrt(weights)))
+    centre, level = np.average(past, weights=weights), np.average(observed, weights=weights)
+    spread = weights @ (past - centre) ** 2 + SLOPE_PRIOR_DAYS**3 / 12
+    slope = weights @ ((past - centre) * observed) / spread
+    line = np.poly1d([slope, level - slope * centre])
 
     def per_weekday(values: np.ndarray) -> np.ndarray:
         return 1 + np.bincount(past % 7, values * weights, minlength=7)

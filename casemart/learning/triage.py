@@ -18,8 +18,8 @@ from casemart.plans.status_log import milestones, process_days
 from casemart.runtime import cached
 from casemart.sources.tables import keyed, read_table, read_tables
 
-MIN_TERM_SHARE = 0.002
-MAX_ITERATIONS = 25
+# A fit ends when it has converged to this tolerance, however many iterations that takes.
+FIT_OPTIONS = {"tol": 1e-5, "maxIter": 2**31 - 1, "standardization": False}
 
 # Later digits depend on the order in which tasks happened to finish.
 DECIMALS = 6
@@ -49,9 +49,7 @@ def predict_rejection(
     with cached(labelled.select("terms", F.col("rejected").cast("double").alias("label"))) as past:
         size, rejections = past.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if 0 < rejections < size:
-            learner = LogisticRegression(
-                regParam=REJECTION_PRIOR / size, standardization=False, maxIter=MAX_ITERATIONS
-            )
+            learner = LogisticRegression(regParam=REJECTION_PRIOR / size, **FIT_OPTIONS)
             scored, chance = _score(complaints, past, learner), 1 / (1 + F.exp(-F.col("score")))
         else:
             scored, chance = complaints, F.lit((rejections + 1) / (size + 2))
@@ -78,9 +76,8 @@ def predict_process_time(
     labelled = timed.where(~is_new & F.isnotnull("actual_days"))
     with cached(labelled.select("terms", F.log1p("actual_days").alias("label"))) as past:
         if size := past.count():
-            learner = LinearRegression(
-                regParam=DURATION_PRIOR / size, standardization=False, maxIter=MAX_ITERATIONS
-            )
+            learner = LinearRegression(regParam=DURATION_PRIOR / size, **FIT_OPTIONS)
+            learner.setSolver("l-bfgs")
             scored, days = _score(timed, past, learner), F.greatest(F.expm1("score"), F.lit(0.0))
         else:
             scored, days = timed, F.lit(0.0)
@@ -94,7 +91,7 @@ def _score(rows: DataFrame, past: DataFrame, learner: Estimator) -> DataFrame:
     The model's own `transform` ships its training summary, and with it the session, to every task,
     which fails in a session that has ever used an `Observation`.
     """
-    vocabulary, model = Pipeline(stages=[vectorizer(MIN_TERM_SHARE), learner]).fit(past).stages
+    vocabulary, model = Pipeline(stages=[vectorizer(), learner]).fit(past).stages
     weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
     present = term_indices()
     score = F.aggregate(present, F.lit(model.intercept), lambda total, term: total + weights[term])

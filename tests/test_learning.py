@@ -169,6 +169,24 @@ def test_topics_recover_planted_subjects(spark):
     assert not topics.top_words.dropna().str.contains("officers|near").any()
 
 
+def test_a_dominant_a_middling_and_a_rare_subject_each_get_a_named_topic(spark):
+    chance = random.Random(4)
+    texts = pq.read_table(f"{data_dir('sf0.01')}/complaints.parquet")["description"].to_pylist()
+    rows = [{"type": "usual", "description": text} for text in texts]
+    shares = {"flood": 0.3, "пожар": 0.05, "wasp": 0.003}
+    total = len(rows) / (1 - sum(shares.values()))
+    for subject, share in shares.items():
+        for _ in range(round(share * total)):
+            own = " ".join(subject + letter for letter in chance.sample("abcdefgh", 5))
+            rows.append({"type": subject, "description": f"The {own}, please."})
+    complaints = frame(spark, "complaints", *rows).select("type", "description").coalesce(1)
+    topics = assign_topics(complaints, 16).toPandas()
+    for subject in shares:
+        is_named_so = topics.top_words.str.startswith(subject, na=False)
+        assert is_named_so[topics.type == subject].all()
+        assert (topics.type[is_named_so] == subject).mean() > 0.8
+
+
 def test_topics_agree_with_the_categories_learnt_from_the_news(spark):
     source_dir = data_dir("sf0.01")
     complaints = read_table(spark, source_dir, "complaints")
