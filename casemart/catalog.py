@@ -3,6 +3,7 @@
 import importlib
 import pkgutil
 from collections.abc import Callable
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
@@ -23,7 +24,10 @@ def job(function: AnyJob) -> AnyJob:
 
 
 def find_jobs() -> dict[str, Job]:
-    """All jobs by name, grouped by module."""
-    for module in pkgutil.walk_packages(casemart.__path__, "casemart."):
-        importlib.import_module(module.name)
+    """All jobs by name, grouped by module. A package with its own command line is left out."""
+    for package in pkgutil.iter_modules(casemart.__path__):
+        folder = Path(package.module_finder.path, package.name)
+        modules = [module.name for module in pkgutil.iter_modules([str(folder)])]
+        for module in () if "__main__" in modules else modules:
+            importlib.import_module(f"casemart.{package.name}.{module}")
     return dict(sorted(_JOBS.items(), key=lambda item: item[1].__module__))

@@ -12,15 +12,19 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, time
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from casemart.catalog import find_jobs
 from casemart.plans.daily import load_day
+from casemart.plans.database_days import load_from_database
 from casemart.replies.generation import PromptTemplate
 from casemart.replies.models import TextModel
 from casemart.session import get_session
 from casemart.sources.database import Database, extract_database
+from casemart.sources.schemas import OPERATIONAL_SCHEMAS
 from casemart.staging.csv_files import StagingArea
+from casemart.staging.folders import load_csv_folder
+from casemart.warehouse.layouts import DIMENSIONS
 from casemart.warehouse.star import Warehouse
 from casemart.warehouse.validation import LoadRefused
 
@@ -32,6 +36,7 @@ CONVERTERS = {
     date: date.fromisoformat,
     date | None: date.fromisoformat,
     datetime: datetime.fromisoformat,
+    datetime | None: datetime.fromisoformat,
     time: time.fromisoformat,
     TextModel: pkgutil.resolve_name,
     PromptTemplate: pkgutil.resolve_name,
@@ -42,15 +47,45 @@ ALWAYS_ASKED = ("run_date", "model")
 
 
 def extract(
-    spark: SparkSession, connection_file: str, landing_dir: str, connections: int = 8
+    spark: SparkSession,
+    connection_file: str,
+    landing_dir: str,
+    connections: int = 8,
+    tables: str = ",".join(OPERATIONAL_SCHEMAS),
+    first_day: date | None = None,
+    last_day: date | None = None,
 ) -> None:
-    """Land the six operational tables from the database as a source folder.
+    """Land operational tables from the database as a source folder, whole or for a range of days.
 
     The connection file is a JSON object of Spark's JDBC options, such as url, user and password,
-    which keeps them off the command line.
+    which keeps them off the command line. One day alone is a range too.
     """
+    days = (first_day or last_day, last_day or first_day) if first_day or last_day else None
+    database = _database(connection_file, connections)
+    extract_database(spark, database, landing_dir, tables.split(","), days)
+
+
+def load_database_days(
+    spark: SparkSession,
+    connection_file: str,
+    landing_dir: str,
+    warehouse_dir: str,
+    first_day: date,
+    last_day: date | None = None,
+    dimensions: str = ",".join(layout.table for layout in DIMENSIONS),
+    connections: int = 8,
+) -> DataFrame:
+    """Load days of the dimensions from the database, fetching only the rows changed on them."""
+    by_table = {layout.table: layout for layout in DIMENSIONS}
+    layouts = [by_table[table] for table in dimensions.split(",")]
+    database, warehouse = _database(connection_file, connections), Warehouse(spark, warehouse_dir)
+    days = (first_day, last_day or first_day)
+    return load_from_database(database, landing_dir, warehouse, *days, layouts)
+
+
+def _database(connection_file: str, connections: int) -> Database:
     options = json.loads(Path(connection_file).read_text())
-    extract_database(spark, Database(options.pop("url"), options, connections), landing_dir)
+    return Database(options.pop("url"), options, connections)
 
 
 def load_staged(spark: SparkSession, staging_dir: str, warehouse_dir: str, day: date) -> None:
@@ -58,14 +93,15 @@ def load_staged(spark: SparkSession, staging_dir: str, warehouse_dir: str, day:
     load_day(StagingArea(spark, staging_dir), Warehouse(spark, warehouse_dir), day)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(functions: Sequence[Callable] | None = None) -> argparse.ArgumentParser:
+    """A command for each function of a session and options; by default for the warehouse's."""
     parser = argparse.ArgumentParser(prog="casemart")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    _add_command(commands, extract)
-    _add_command(commands, load_staged)
-    for function in find_jobs().values():
+    loads = (extract, load_database_days, load_staged, load_csv_folder)
+    for function in functions or (*loads, *find_jobs().values()):
         command = _add_command(commands, function)
-        command.add_argument("--save", help="write the result to this new Parquet folder")
+        if inspect.signature(function).return_annotation is DataFrame:
+            command.add_argument("--save", help="write the result to this new Parquet folder")
     return parser
 
 
@@ -88,8 +124,10 @@ def _add_command(commands, function: Callable) -> argparse.ArgumentParser:
     return command
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, functions: Sequence[Callable] | None = None
+) -> None:
+    options = vars(build_parser(functions).parse_args(arguments))
     function, save = options.pop("function"), options.pop("save", None)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("casemart").setLevel(logging.INFO)

@@ -156,7 +156,26 @@ def inventory(last_day: str) -> str:
     """
 
 
-DAILY_CATCH_UP = inventory("2024-06-20")
+def catch_up(first_day: str, last_day: str, was_finished: str) -> str:
+    return f"""
+    WITH loads AS (
+        SELECT 'facts.' AS prefix, unnest(['complaint_facts', 'news_facts']) AS name,
+               DATE '{last_day}' AS load_date
+        UNION ALL
+        SELECT 'dim_tables.dim_',
+               unnest(['complaints', 'admins', 'users', 'complaint_processes', 'news']), day::DATE
+        FROM generate_series(DATE '{first_day}', DATE '{last_day}', INTERVAL 1 DAY) days(day)
+    ), stored AS (
+        SELECT name, DATE '{last_day}' AS load_date FROM ({FACT_ROWS})
+        UNION ALL SELECT name, updated_at::DATE FROM ({DIMENSION_ROWS})
+    )
+    SELECT prefix || name AS destination, load_date, if({was_finished}, 'kept', 'loaded') AS action,
+           count(stored.name) AS row_count
+    FROM loads LEFT JOIN stored USING (name, load_date) GROUP BY ALL
+    """
+
+
+DAILY_CATCH_UP = catch_up("2024-06-20", "2024-06-20", was_finished="false")
 DAILY_LOAD_RESUME = inventory("2024-06-22")
 
 DIMENSION_BACKFILL = f"""

@@ -20,7 +20,9 @@ from casemart.functions.vocabulary import (
     warehouse_id,
 )
 from casemart.operators.joins import attach_totals, lookup_join, small_lookup_join
-from casemart.plans.status_log import latest_steps, milestones, process_time
+from casemart.operators.skew import HotKeys, find_hot_keys
+from casemart.plans.status_log import closed_at, last_step, latest_steps, process_time, verified_at
+from casemart.runtime import call_together, materialize
 from casemart.sources.tables import keyed
 from casemart.warehouse.layouts import COMPLAINT_FACTS
 
@@ -90,12 +92,16 @@ def with_reporter(complaints: DataFrame, reporters: DataFrame, how: str = "inner
 
 
 def join_steps(
-    steps: DataFrame, complaints: DataFrame, admins: DataFrame, how: str = "inner"
+    steps: DataFrame,
+    complaints: DataFrame,
+    admins: DataFrame,
+    how: str = "inner",
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join steps to lookups by `complaint_id` and `admin_id`, as `complaint_process_id` rows."""
     key = "complaint_process_id"
     rows = keyed(steps, key, "complaint_id", "admin_id", "status", "created_at")
-    rows = lookup_join(rows, complaints, "complaint_id", how, spread_by=key)
+    rows = lookup_join(rows, complaints, "complaint_id", how, spread_by=key, hot=hot)
     return small_lookup_join(rows, admins, "admin_id", how, spread_by=key)
 
 
@@ -104,12 +110,25 @@ def build_complaint_facts(
 ) -> DataFrame:
     """The unstamped fact rows: the steps whose complaint, reporter and admin all exist.
 
-    Measures are attached per user, then per complaint, so the steps are joined only once.
+    The log is read twice: into a stored summary per complaint, which gives both the durations and
+    the status counters, and for the rows themselves. Measures are attached per user, then per
+    complaint, so the steps are joined only once.
     """
+    summary = steps.groupBy("complaint_id").agg(
+        last_step("status")["status"].alias("status"), verified_at(), closed_at()
+    )
     reporters = user_rollups(complaints).join(keyed(users, "user_id"), "user_id")
-    measured = with_reporter(complaints, reporters).join(milestones(steps), "complaint_id", "left")
-    facts = join_steps(
-        steps, measured.withColumn("process_time", process_time()), keyed(admins, "admin_id")
+    # Each of these runs a Spark job before it returns.
+    summary, reported, hot = call_together(
+        steps.sparkSession,
+        lambda: materialize(summary.select("complaint_id", "status", process_time().alias("days"))),
+        lambda: with_reporter(complaints, reporters),
+        lambda: find_hot_keys(steps, "complaint_id"),
     )
-    prefixed = facts.withColumn("complaint_id", warehouse_id("complaint_id"))
-    return with_counters(prefixed, complaints, steps).select(*COMPLAINT_FACTS.staged_schema.names)
+    measured = reported.join(summary.drop("status"), "complaint_id", "left")
+    measured = measured.withColumn("process_time", F.zeroifnull("days"))
+    facts = join_steps(steps, measured, keyed(admins, "admin_id"), hot=hot)
+    facts = facts.withColumn("complaint_id", warehouse_id("complaint_id"))
+    for counters in (complaint_counters(complaints), _count(summary, status_conditions())):
+        facts = attach_totals(facts, counters)
+    return facts.select(*COMPLAINT_FACTS.staged_schema.names)

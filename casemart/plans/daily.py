@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from casemart.catalog import job
 from casemart.defaults import RUN_DATE
+from casemart.functions.times import days_from
 from casemart.operators.groups import union_all
 from casemart.plans.complaint_facts import build_complaint_facts
 from casemart.plans.dimensions import dimension_rows
@@ -112,16 +113,43 @@ class DailyJob:
         built = run_together(self.spark, checked, layouts)
         run_together(self.spark, lambda t: self.warehouse.load(t, day, built[t]), layouts)
 
-    def catch_up(self, first_day: date, last_day: date) -> None:
-        """Run the days in order, skipping each load that has already finished.
+    def catch_up(self, first_day: date, last_day: date) -> DataFrame:
+        """Finish the loads that are missing in a range of days, and report on all that are due.
 
-        Only the last day's facts would remain, so they are built for that day alone.
+        Only the last day's facts would remain, so they are due for that day alone. That day runs
+        as usual. The earlier days of a dimension are checked before it, and take a single write.
         """
-        for offset in range((last_day - first_day).days + 1):
-            day = first_day + timedelta(days=offset)
-            due = LAYOUTS if day == last_day else DIMENSIONS
-            if missing := [layout for layout in due if not self.warehouse.has_loaded(layout, day)]:
-                self.run(day, missing)
+        days = days_from(first_day, last_day)
+        due = {layout: days[-1:] if layout.is_fact else days for layout in LAYOUTS}
+
+        def missing_days(layout: Layout) -> list[date]:
+            return [day for day in due[layout] if not self.warehouse.has_loaded(layout, day)]
+
+        missing = run_together(self.spark, missing_days, LAYOUTS)
+        earlier = {layout: [day for day in missing[layout] if day < last_day] for layout in LAYOUTS}
+
+        def checked(layout: Layout) -> DataFrame:
+            gaps = earlier[layout]
+            rows = dimension_rows(
+                self.spark, self.source_dir, layout, gaps[0], gaps[-1], self.strict_phones
+            ).where(F.to_date("updated_at").isin(gaps))
+            check_rows(rows, layout.schema)
+            return rows
+
+        built = run_together(self.spark, checked, filter(earlier.get, DIMENSIONS))
+        if unfinished := [layout for layout in LAYOUTS if last_day in missing[layout]]:
+            self.run(last_day, unfinished)
+        run_together(self.spark, lambda t: self.warehouse.load_days(t, earlier[t], built[t]), built)
+
+        loads = [
+            (layout.destination, day, "loaded" if day in missing[layout] else "kept")
+            for layout in LAYOUTS
+            for day in due[layout]
+        ]
+        key, columns = ["destination", "load_date"], "destination string, load_date date"
+        stored = self.warehouse.inventory(first_day, last_day).toDF(*key, "row_count")
+        report = self.spark.createDataFrame(loads, f"{columns}, action string").coalesce(1)
+        return report.join(stored, key, "left").fillna({"row_count": 0})
 
     def report(self, day: date) -> DataFrame:
         """What each destination holds for `day`, counted from the stored tables."""
@@ -163,10 +191,12 @@ def daily_catch_up(
     staging_dir: str | None = None,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Finish whatever loads are missing in a range of days, and describe the warehouse."""
-    daily = DailyJob.at(spark, source_dir, staging_dir, warehouse_dir)
-    daily.catch_up(first_day, last_day)
-    return daily.warehouse.inventory()
+    """Finish whatever loads are missing in a range of days, and report what each day holds.
+
+    The warehouse records every finished load, empty ones too. So after an outage this needs only
+    the range, and it leaves the files of finished days as they are.
+    """
+    return DailyJob.at(spark, source_dir, staging_dir, warehouse_dir).catch_up(first_day, last_day)
 
 
 @job

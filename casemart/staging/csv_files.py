@@ -1,20 +1,26 @@
 """A staging folder of CSV files.
 
 Spark writes each staged file as a folder of parts under the file's name. Single files of the same
-name, as other tools write them, are read just as well.
+name, as other tools write them, are read just as well, whatever the order of their columns.
 """
 
+from collections import Counter, defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from typing import NamedTuple
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from casemart.operators.groups import union_all
 from casemart.runtime import new_folder, no_rows, run_together
 from casemart.sources import files
 from casemart.sources.schemas import FLAG, TIME
 from casemart.staging.names import file_date_of, route, staged_path
+from casemart.staging.parsing import read_lines, read_records
 from casemart.staging.records import WRITTEN_FORMATS, first_fault, is_plainly_sound, typed
 from casemart.warehouse.layouts import LAYOUTS, Layout
 from casemart.warehouse.stores import partition_values
@@ -34,18 +40,28 @@ CSV_OPTIONS = {
 RECORDS_PER_PART = 500_000
 
 
+class Fault(NamedTuple):
+    """Why a file is refused: `bad_header` or `bad_record`, and the details."""
+
+    kind: str
+    reason: str
+
+
 @dataclass(frozen=True)
 class StagedFile:
     """A file's path within the staging folder, and the table and day that its name gives.
 
-    A check counts its `records`, and may find that none is `multiline`, so that it can be split.
+    A check finds its `fault` or counts its `records`. It also tells how the file is best read: it
+    can be split if no record is `multiline`, and Spark's CSV reader would misread a `foreign` one.
     """
 
     path: str
     layout: Layout
-    day: date
+    day: date | None
     records: int | None = None
     multiline: bool = True
+    foreign: bool = False
+    fault: Fault | None = None
 
 
 @dataclass(frozen=True)
@@ -83,49 +99,91 @@ class StagingArea:
 
     def files_of(self, day: date) -> list[StagedFile]:
         """The files in a day's folder that name a table, in order. They must name a date too."""
-        paths = [f"{day}/{name}" for name in files.list_names(self.spark, f"{self.root}/{day}")]
-        listing = self.spark.tvf.explode(F.lit(paths).cast("array<string>")).toDF("file_path")
-        routed = route(listing).where(F.isnotnull("destination")).collect()
-        if undated := [file.file_path for file in routed if file.file_date is None]:
+        names = files.list_names(self.spark, f"{self.root}/{day}")
+        staged = self.routed([f"{day}/{name}" for name in names])
+        if undated := [file.path for file in staged if file.day is None]:
             raise LoadRefused(f"No date in the name of {', '.join(undated)}")
+        return staged
+
+    def all_paths(self, folder: str = "") -> list[str]:
+        """The files at any depth, hidden ones aside. A folder named `*.csv` is a file in parts."""
+        paths = []
+        for name in files.list_names(self.spark, f"{self.root}/{folder}"):
+            if not name.startswith(("_", ".")):
+                path = folder + name
+                is_file = name.endswith(".csv") or files.is_file(self.spark, f"{self.root}/{path}")
+                paths += [path] if is_file else self.all_paths(f"{path}/")
+        return paths
+
+    def routed(self, paths: Sequence[str]) -> list[StagedFile]:
+        """Those of the paths that name a table, with the day if they name one."""
+        listing = self.spark.tvf.explode(F.split(F.lit("\0".join(paths)), "\0")).toDF("file_path")
+        routed = route(listing).where(F.isnotnull("destination")).collect()
         layouts = {layout.destination: layout for layout in LAYOUTS}
         return [StagedFile(f.file_path, layouts[f.destination], f.file_date) for f in routed]
 
     def check(self, file: StagedFile) -> StagedFile:
         """Describe a sound file, or raise `LoadRefused` with a count of each kind of fault."""
-        records = self._records(file.layout, [f"{self.root}/{file.path}"])
-        if not records.inputFiles():
-            raise LoadRefused(f"{file.path} was never finished: it has not even a header")
         if file.layout.is_fact and (size := self._count_plain_lines(file)) is not None:
             return replace(file, records=size, multiline=False)
-        fault = first_fault(file.layout, WRITTEN_FORMATS)
-        dated = records.withColumn("file_date", F.lit(file.day))
-        counts = dict(dated.groupBy(fault).count().collect())
-        sound = counts.pop(None, 0)
-        if counts:
-            found = (f"{' of '.join(filter(None, kind))} ({n})" for kind, n in counts.items())
-            raise LoadRefused(f"{file.path} has faulty records: {', '.join(sorted(found))}")
-        return replace(file, records=sound)
+        (checked,) = self.inspect([file])
+        if checked.fault:
+            raise LoadRefused(f"{file.path} {checked.fault.reason}")
+        return checked
+
+    def inspect(self, staged: Sequence[StagedFile]) -> list[StagedFile]:
+        """Check files of one table in a single pass: each part's header, and every record."""
+        layout = staged[0].layout
+        records = _dated(read_records(self.spark, layout, self._locations(staged)))
+        is_header = F.col("is_header")
+        findings = records.groupBy(
+            "part_path",
+            "is_foreign",
+            F.when(is_header, F.col("names_all")).alias("names_all"),
+            F.when(~is_header, first_fault(layout, WRITTEN_FORMATS)).alias("fault"),
+        ).count()
+
+        by_part = {part: [] for part in map(_local_path, self._parts(staged))}
+        for finding in findings.collect():
+            by_part[_local_path(finding.part_path)].append(finding)
+        by_file, root = defaultdict(list), files.absolute(self.spark, self.root)
+        for part, found in by_part.items():
+            by_file[part].append(found)
+            by_file[part.rpartition("/")[0]].append(found)
+        return [_judged(file, by_file[f"{root}/{file.path}"]) for file in staged]
 
     def read(self, layout: Layout, *staged: StagedFile) -> DataFrame:
         """The typed rows of sound files, each with the `file_date` in its file's name."""
         if not staged:
             return no_rows(self.spark, StructType([*layout.staged_schema]).add("file_date", "date"))
-        paths = [f"{self.root}/{file.path}" for file in staged]
-        records = self._records(layout, paths, any(file.multiline for file in staged))
-        file_date = file_date_of(F.regexp_replace("part_path", "/part-[^/]*$", ""))
-        return typed(records.withColumn("file_date", file_date), layout, "file_date")
+        parts = []
+        if own := [file for file in staged if not file.foreign]:
+            multiline = any(file.multiline for file in own)
+            parts.append(self._records(layout, self._locations(own), multiline))
+        if foreign := [file for file in staged if file.foreign]:
+            records = read_records(self.spark, layout, self._locations(foreign))
+            parts.append(records.where("NOT is_header").select("fields", "part_path"))
+        return typed(_dated(union_all(parts)), layout, "file_date")
+
+    def _locations(self, staged: Sequence[StagedFile]) -> list[str]:
+        return [f"{self.root}/{file.path}" for file in staged]
+
+    def _parts(self, staged: Sequence[StagedFile]) -> list[str]:
+        return self.spark.read.text(self._locations(staged)).inputFiles()
 
     def _count_plain_lines(self, file: StagedFile) -> int | None:
-        """The number of records, if each is one plainly sound line.
+        """The number of records, if each part is the usual header and then plainly sound lines.
 
-        Facts are the largest files and hold no free text, so this spares them a pass of parsing.
+        Facts are the largest files and hold no free text, so this spares them a shuffle.
         """
-        lines = self.spark.read.text(f"{self.root}/{file.path}").toDF("raw_text")
-        is_header = F.col("raw_text") == ",".join(file.layout.staged_schema.names)
-        counts = (F.count_if(is_plainly_sound(file.layout)), F.count_if(is_header), F.count("*"))
-        sound, headers, total = lines.withColumn("file_date", F.lit(file.day)).agg(*counts).first()
-        return sound if total - sound == headers == len(lines.inputFiles()) else None
+        lines = read_lines(self.spark, self._locations([file]))
+        text, place = F.col("raw_text"), F.col("place")
+        is_header = (text == ",".join(file.layout.staged_schema.names)) & (F.col("block") == 0)
+        sound = F.count_if(is_plainly_sound(file.layout) & ~text.contains("\r"))
+        is_plain = (F.min(F.when(is_header, place)) == F.min(place)) & (sound == F.count("*") - 1)
+        parts = lines.withColumn("file_date", F.lit(file.day)).groupBy("part_path")
+        sizes = [size for _, size, plain in parts.agg(sound, is_plain).collect() if plain]
+        return sum(sizes) if 0 < len(sizes) == len(lines.inputFiles()) else None
 
     def _records(self, layout: Layout, paths: list[str], multiline: bool = True) -> DataFrame:
         """Read by position and as text, since Spark's CSV types are looser than the format."""
@@ -140,13 +198,39 @@ class StagingArea:
         )
 
 
+def _local_path(uri: str) -> str:
+    return unquote(urlsplit(uri).path)
+
+
+def _dated(records: DataFrame) -> DataFrame:
+    file_path = F.regexp_replace("part_path", r"(?<=\.csv)/[^/]*$|/part-[^/]*$", "")
+    return records.withColumn("file_date", file_date_of(file_path))
+
+
+def _judged(file: StagedFile, parts: list[list[Row]]) -> StagedFile:
+    """Sum up what was found in the parts of a file."""
+    if not parts:
+        return replace(file, fault=Fault("bad_header", "was never finished: it has no part"))
+    if not all(any(finding.names_all for finding in part) for part in parts):
+        names = ", ".join(file.layout.staged_schema.names)
+        return replace(file, fault=Fault("bad_header", f"needs a header that names {names}"))
+    findings, counts = [finding for part in parts for finding in part], Counter()
+    for finding in findings:
+        counts[finding.fault] += finding["count"]
+    sound = counts.pop(None) - len(parts)
+    if counts:
+        found = sorted(f"{' of '.join(filter(None, kind))} ({n})" for kind, n in counts.items())
+        return replace(file, fault=Fault("bad_record", f"has faulty records: {', '.join(found)}"))
+    return replace(file, records=sound, foreign=any(finding.is_foreign for finding in findings))
+
+
 def _writer(rows: DataFrame, layout: Layout, *keep: str) -> DataFrameWriter:
-    columns = (_as_text(field).alias(field.name) for field in layout.staged_schema)
+    columns = (as_text(field).alias(field.name) for field in layout.staged_schema)
     writer = rows.select(*columns, *keep).write
     return writer.options(**CSV_OPTIONS, lineSep="\n", maxRecordsPerFile=RECORDS_PER_PART)
 
 
-def _as_text(field: StructField) -> Column:
+def as_text(field: StructField) -> Column:
     """Flags as 0 or 1, and times with three decimals, or six where it takes that many."""
     value = F.col(field.name)
     if field.dataType == FLAG:

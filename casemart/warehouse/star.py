@@ -1,5 +1,6 @@
 """The warehouse as a folder: `facts/<table>`, `dim_tables/<table>` and a log of finished loads."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -43,6 +44,12 @@ class Warehouse:
             self.dimension(layout).replace_day(day, rows)
         files.make_folder(self.spark, self._marker(layout, day))
 
+    def load_days(self, layout: Layout, days: Sequence[date], rows: DataFrame) -> None:
+        """Store checked rows as these days of a dimension, with a single write."""
+        self.dimension(layout).replace_days(rows, covering=days)
+        for day in days:
+            files.make_folder(self.spark, self._marker(layout, day))
+
     def has_loaded(self, layout: Layout, day: date) -> bool:
         """Whether a load of this table for `day` has finished; for facts, a later one counts."""
         days = [day]
@@ -57,10 +64,10 @@ class Warehouse:
             return self.facts(layout).read()
         return self.dimension(layout).read(first_day, last_day).drop(UPDATED_DATE)
 
-    def inventory(self) -> DataFrame:
+    def inventory(self, first_day: date = date.min, last_day: date = date.max) -> DataFrame:
         """How many rows each table holds for each day."""
         days = union_all(
-            self.read(layout, date.min).select(
+            self.read(layout, first_day, last_day).select(
                 F.lit(layout.destination).alias("destination"),
                 F.to_date("updated_at").alias("stored_day"),
             )

@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -22,6 +22,9 @@ from casemart.warehouse.validation import check_rows, conform
 UPDATED_DATE = "updated_date"
 REVISION = "revision"
 
+# Up to this many keys are named to the scan, which then skips the pages that cannot hold them.
+POINT_LOOKUP_KEYS = 500
+
 
 def overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
     """Replace the partitions that `rows` has values for, and leave all others alone."""
@@ -100,6 +103,9 @@ class DailyTable:
     path: str
     schema: StructType
 
+    def exists(self) -> bool:
+        return bool(self.days()) or self._is_half_rewritten()
+
     def days(self) -> list[date]:
         """The days that have a partition, cleared ones included."""
         return list(map(date.fromisoformat, partition_values(self.spark, self.path, UPDATED_DATE)))
@@ -111,6 +117,7 @@ class DailyTable:
 
     def replace_day(self, day: date, rows: DataFrame) -> None:
         """Replace one day by rows that have been checked. No rows clear the day."""
+        self.finish_rewrite()
         replace_partition(rows.select(*self.schema.names), self.path, UPDATED_DATE, day)
 
     def replace_days(self, rows: DataFrame, covering: Iterable[date] = ()) -> None:
@@ -118,6 +125,35 @@ class DailyTable:
 
         The stored days in `covering` that get no rows are cleared.
         """
+        self.finish_rewrite()
+        self._swap_days(rows, covering)
+
+    def rewrite_days(self, rows: DataFrame) -> None:
+        """As `replace_days`, for rows that were made from the table's own and have no other source.
+
+        A kill while days are being swapped could lose one. So the rows are stored beside the table
+        first, and a marker says that they are due until the swap is over.
+        """
+        self.finish_rewrite()
+        files.make_folder(self.spark, self._rewrite("idle"))
+        rows.select(*self.schema.names).write.parquet(self._rewrite("rows"), mode="overwrite")
+        files.move(self.spark, self._rewrite("idle"), self._rewrite("due"))
+        self.finish_rewrite()
+
+    def finish_rewrite(self) -> None:
+        """Finish a stopped `rewrite_days`, if there is one. Until then no day can be read."""
+        if self._is_half_rewritten():
+            self._swap_days(self.spark.read.schema(self.schema).parquet(self._rewrite("rows")))
+            files.move(self.spark, self._rewrite("due"), self._rewrite("idle"))
+            no_rows(self.spark, self.schema).write.parquet(self._rewrite("rows"), mode="overwrite")
+
+    def _rewrite(self, name: str) -> str:
+        return f"{self.path}/_rewrite/{name}"
+
+    def _is_half_rewritten(self) -> bool:
+        return files.exists(self.spark, self._rewrite("due"))
+
+    def _swap_days(self, rows: DataFrame, covering: Iterable[date] = ()) -> None:
         dated = rows.select(*self.schema.names, F.to_date("updated_at").alias(UPDATED_DATE))
         # Rebalancing gathers a quiet day in one file and splits a busy one over many tasks.
         balanced = dated.hint("rebalance", UPDATED_DATE)
@@ -136,6 +172,8 @@ class DailyTable:
         return self._read(sorted(set(days) & set(self.days())))
 
     def _read(self, days: Iterable[date]) -> DataFrame:
+        if self._is_half_rewritten():
+            raise RuntimeError(f"{self.path} may lack days until its rewrite has been finished")
         schema = StructType([*self.schema, StructField(UPDATED_DATE, DateType())])
         return read_partitions(self.spark, self.path, schema, UPDATED_DATE, days)
 
@@ -147,7 +185,8 @@ class KeyedTable:
     Changed keys are scattered over the whole table, so rewriting their files would rewrite
     everything. Instead each upsert is a numbered revision in a partition of its own, and reading
     keeps each key's newest row. Every `compact_every` revisions one holds the whole table, and
-    reading starts there. Rows carry the number of the upsert that wrote them in `revision`.
+    reading starts there. Rows carry the number of the upsert that wrote them in `revision`. Files
+    are sorted by key, so looking up a few keys reads a page per key and file, not the table.
     """
 
     spark: SparkSession
@@ -167,31 +206,45 @@ class KeyedTable:
         rows = rows.select(*self.schema.names, F.lit(revision).cast("long").alias(REVISION))
         if revision and revision % self.compact_every == 0:
             rows = latest_per_key(self.read(before=revision).union(rows), self.keys, [REVISION])
-        replace_partition(rows, self.path, "layer", revision)
+        replace_partition(rows.sortWithinPartitions(*self.keys), self.path, "layer", revision)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table now or just `before` a revision; optionally only the keys in `matching`."""
+        """The table now or just `before` a revision; optionally only the keys in `matching`.
+
+        `matching` has the first key column, and may have further ones.
+        """
         end = self.next_revision() if before is None else before
         layers = range(max(end - 1, 0) // self.compact_every * self.compact_every, end)
-        whole = self._read(layers[:1], matching)
+        parts = [self._read(layers[:1]), self._read(layers[1:])]
+        if matching is not None and layers:
+            wanted = matching.select(*(key for key in self.keys if key in matching.columns))
+            wanted = wanted.distinct()
+            is_listed = self._is_listed(wanted)
+            parts = [_filter_keys(part.where(is_listed), wanted, "left_semi") for part in parts]
+        whole, changes = parts
         if len(layers) <= 1:
             return whole
-        changes = self._read(layers[1:], matching)
         newest = latest_per_key(changes, self.keys, [REVISION]) if len(layers) > 2 else changes
-        return self._filter_keys(whole, changes, "left_anti").union(newest)
+        return _filter_keys(whole, changes.select(*self.keys), "left_anti").union(newest)
 
     def changed_by(self, revision: int) -> DataFrame:
         """The rows that one upsert wrote."""
-        return self._read([revision], None).where(F.col(REVISION) == revision)
+        return self._read([revision]).where(F.col(REVISION) == revision)
 
-    def _read(self, layers: Iterable[int], matching: DataFrame | None) -> DataFrame:
+    def _read(self, layers: Iterable[int]) -> DataFrame:
         schema = StructType([*self.schema, StructField(REVISION, INTEGER)])
-        rows = read_partitions(self.spark, self.path, schema, "layer", layers)
-        if matching is None:
-            return rows
-        return self._filter_keys(rows, matching.select(*self.keys).distinct(), "left_semi")
-
-    def _filter_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        others = others.select(*(F.col(key).alias(f"_{key}") for key in self.keys))
-        same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys]
-        return rows.join(others, same_key, how)
+        return read_partitions(self.spark, self.path, schema, "layer", layers)
+
+    def _is_listed(self, wanted: DataFrame) -> Column:
+        """A condition for the scan that all wanted rows meet: their first key, if they are few."""
+        key = F.col(self.keys[0])
+        values = [row[0] for row in wanted.take(POINT_LOOKUP_KEYS + 1)]
+        if len(values) > POINT_LOOKUP_KEYS:
+            return F.lit(True)
+        is_listed = key.isin(set(values) - {None})
+        return is_listed | key.isNull() if None in values else is_listed
+
+
+def _filter_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys.columns]
+    return rows.join(keys.toDF(*(f"_{key}" for key in keys.columns)), same_key, how)

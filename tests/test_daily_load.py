@@ -4,6 +4,7 @@ import csv
 from datetime import date, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -69,6 +70,15 @@ def test_one_faulty_file_keeps_every_table_as_it_was(loaded):
     assert data_files(loaded.warehouse.root) == before
 
 
+def test_a_source_that_lacks_a_column_is_refused(spark, loaded, awkward_dir, tmp_path):
+    users = pq.read_table(f"{awkward_dir}/users.parquet").drop_columns("telephone_number")
+    pq.write_table(users, f"{write_source(tmp_path)}/users.parquet")
+    before = data_files(loaded.warehouse.root)
+    with pytest.raises(LoadRefused, match="no column telephone_number"):
+        dim_users(spark, str(tmp_path), warehouse_dir=loaded.warehouse.root)
+    assert data_files(loaded.warehouse.root) == before
+
+
 def test_a_restart_loads_only_what_a_crash_left_undone(spark, awkward_dir, tmp_path, monkeypatch):
     daily = DailyJob.at(spark, awkward_dir, warehouse_dir=str(tmp_path))
     daily.run(RUN_DATE)
@@ -84,7 +94,8 @@ def test_a_restart_loads_only_what_a_crash_left_undone(spark, awkward_dir, tmp_p
     assert rows_of(stamps) == [(at("2024-06-20"),)]
 
     before = data_files(tmp_path)
-    daily.catch_up(RUN_DATE, NEXT_DAY)
+    report = daily.catch_up(RUN_DATE, NEXT_DAY).where("action = 'loaded'")
+    assert rows_of(report, "destination", "load_date") == [("facts.news_facts", NEXT_DAY)]
     assert all(path.startswith("facts/news_facts") for path in data_files(tmp_path) ^ before)
     assert_matches_sql(daily.warehouse.inventory(), awkward_dir, check_sql.inventory("2024-06-21"))
 

@@ -48,3 +48,7 @@ def test_the_facts_broadcast_nothing_but_the_measured_admins(spark, daily):
 def test_reports_stay_in_the_jvm_and_pair_no_tables(spark, name):
     plan = plan_of(REPORTS[name](spark, data_dir("sf0.001")))
     assert not re.search("Cartesian|NestedLoop|Python", plan)
+
+
+def test_the_facts_read_the_log_once_beside_its_stored_summary(daily, as_if_huge):
+    assert plan_of(daily.build(COMPLAINT_FACTS, RUN_DATE)).count("complaint_processes.parquet") == 1

@@ -9,13 +9,16 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
+from casemart.session import settings as session_settings
+from casemart.staging import parsing
 from casemart.staging.csv_files import StagingArea
+from casemart.staging.folders import load_csv_folder
 from casemart.staging.loads import load_records, staged_rejects
 from casemart.staging.records import check_records
 from casemart.warehouse.layouts import DIM_ADMINS, DIM_COMPLAINTS, DIM_NEWS, DIM_USERS, NEWS_FACTS
 from casemart.warehouse.star import Warehouse
 from casemart.warehouse.validation import LoadRefused, conform
-from tests.support import NOON, at, frame, rows_of, write_source
+from tests.support import NOON, at, data_files, frame, rows_of, write_source
 
 DAY = date(2024, 6, 20)
 TIME = "2024-06-20 12:00:00.000"
@@ -122,6 +125,59 @@ def test_fact_files_are_checked_however_they_are_spelled(staging, record, is_sou
         assert staging.check(*staging.files_of(DAY)).records == 2
 
 
+SOUND = f"7,a,b,0,{TIME},{TIME},"
+DAMAGED = {
+    "<html>502 Bad Gateway</html>": "bad_header",
+    "": "bad_header",
+    f"{SOUND}\n{SOUND}\n": "bad_header",
+    f"\n{NEWS_HEADER}\n": "bad_header",
+    f"{NEWS_HEADER.replace('title', 'id')}\n{SOUND}\n": "bad_header",
+    f'{NEWS_HEADER}\n1,"a"b,c"d,0,{TIME},{TIME},\n': "bad_record",
+    f'{NEWS_HEADER}\n1,"a,b,0,{TIME},{TIME},\n{SOUND}\n': "bad_record",
+}
+
+
+def test_damaged_files_are_reported_and_leave_the_stored_day(spark, staging, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    stored = spark.createDataFrame([(1, "x", "y", 0, NOON, NOON, None)], DIM_NEWS.schema)
+    warehouse.load(DIM_NEWS, DAY, stored)
+    before = data_files(warehouse.root)
+    for number, text in enumerate(DAMAGED):
+        put(staging, f"news_{number}_{DAY}.csv", text)
+    put(staging, "notes.txt", "not a table")
+    put(staging, "news_facts_2024-06-19.csv", f"{FACTS_HEADER}\n1,1,,,,,\n")
+    put(staging, f"news_facts_{DAY}.csv", f"{FACTS_HEADER}\n1,2,,,,,\n")
+
+    report = rows_of(load_csv_folder(spark, staging.root, warehouse.root), "file_path", "outcome")
+    assert [row[1] for row in report] == [*DAMAGED.values(), "superseded", "loaded", "ignored"]
+    assert {path for path in data_files(warehouse.root) if "dim_news" in path} == before
+    assert rows_of(warehouse.facts(NEWS_FACTS).read(), "news_id") == [(2,)]
+
+
+def test_each_part_is_bound_by_its_own_header(staging):
+    name = f"news_{DAY}.csv"
+    Path(staging.root, str(DAY), name).mkdir(parents=True)
+    header = '\ufeff"title",category,id,"a,b",total_likes,created_at,updated_at,deleted_at'
+    put(staging, f"{name}/first", f'{header}\r\n"t\r\n\r\nu",c,8,x,,{TIME},{TIME},\r\n\r\n')
+    put(staging, f"{name}/second", f"{NEWS_HEADER}\n{SOUND}")
+    rows = staging.read(DIM_NEWS, staging.check(*staging.files_of(DAY)))
+    assert rows_of(rows, "id", "category", "title") == [(7, "a", "b"), (8, "c", "t\r\n\r\nu")]
+
+    put(staging, f"{name}/third", SOUND)
+    with pytest.raises(LoadRefused, match="needs a header"):
+        staging.check(*staging.files_of(DAY))
+
+
+def test_a_file_with_line_breaks_is_split_among_tasks(spark, staging, as_if_huge, monkeypatch):
+    monkeypatch.setattr(parsing, "ONE_TASK_BYTES", 0)
+    titles = {number: f"{number}," + '\n"quoted"' * (number % 4) for number in range(200)}
+    lines = (f'{n},,"{title.replace('"', '""')}",,{TIME},{TIME},' for n, title in titles.items())
+    put(staging, f"news_{DAY}.csv", "\r\n".join([NEWS_HEADER, *lines]))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 3000}):
+        rows = staging.read(DIM_NEWS, staging.check(*staging.files_of(DAY)))
+        assert rows_of(rows, "id", "title") == list(titles.items())
+
+
 def test_an_unfinished_file_is_not_taken_for_an_empty_one(staging):
     Path(staging.root, f"{DAY}/users_{DAY}.csv/_temporary").mkdir(parents=True)
     with pytest.raises(LoadRefused, match="never finished"):

@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from casemart.plans.backfill import reload_days
+from casemart.session import settings
 from casemart.sources.schemas import INTEGER, TEXT, declare
 from casemart.warehouse.layouts import DIM_STEPS
 from casemart.warehouse.stores import DailyTable, KeyedTable, SnapshotTable
@@ -123,6 +124,17 @@ def test_upserts_equal_a_dictionary_across_compactions(spark, tmp_path):
     assert rows_of(table.read(before=6, matching=wanted), "value") == [(2,), (5,)]
 
 
+def test_a_lookup_of_one_key_reads_a_page_and_not_the_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "keyed"), PAIRS, ("key",))
+    rows = spark.range(200_000, numPartitions=1).selectExpr("hex(hash(id)) AS key", "id AS value")
+    table.upsert(rows, 0)
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        found = table.read(matching=rows.where("value = 7"))
+        assert [row.value for row in found.collect()] == [7]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 20_000
+
+
 def test_only_the_newest_revision_can_be_written_again(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "keyed"), PAIRS, ("key",))
     for key, revision in [("a", 0), ("b", 1), ("c", 1)]:
