@@ -1,7 +1,7 @@
 """What the history jobs return, as DuckDB SQL over the source tables."""
 
 from casemart.functions.check_sql import CLOSING, prefixed
-from casemart.plans.check_sql import COMPLAINT_FACTS
+from casemart.plans.check_sql import COMPLAINT_FACTS, USER_ROWS
 
 NEWEST_FIRST = "ORDER BY updated_at DESC, change_id DESC"
 
@@ -55,7 +55,11 @@ FROM {newest("updated_at < '2024-06-01'")} WHERE deleted_at IS NULL
 
 COMPLAINT_FACTS_AS_OF = f"""
 WITH complaints AS {newest("updated_at < '2024-06-01'")},
-complaint_processes AS (SELECT * FROM complaint_processes WHERE created_at < '2024-06-01'),
+complaint_processes AS (
+    SELECT * FROM complaint_processes WHERE created_at < '2024-06-01' AND id < ALL (
+        SELECT id FROM complaint_processes WHERE least(created_at, updated_at) >= '2024-06-01'
+    )
+),
 users AS (SELECT * FROM users WHERE created_at < '2024-06-01'),
 admins AS (SELECT * FROM admins WHERE created_at < '2024-06-01')
 SELECT * REPLACE (TIMESTAMP '2024-06-01' AS updated_at) FROM ({COMPLAINT_FACTS})
@@ -101,3 +105,23 @@ SELECT complaint_id, count(*) AS steps, last(id ORDER BY created_at, id) AS late
             WHEN min(updated_at) >= '2024-06-20' THEN 'inserted' ELSE 'updated' END AS action
 FROM complaint_processes WHERE complaint_id IS NOT NULL GROUP BY complaint_id
 """
+
+ERASE_DELETED_PERSONAL_DATA = f"""
+WITH withdrawn AS (
+    SELECT id FROM {newest()}
+    WHERE deleted_at IS NOT NULL OR user_id IN (SELECT id FROM users WHERE deleted_at IS NOT NULL)
+), versions AS (
+    SELECT *, change_id IN (SELECT change_id FROM complaint_changes JOIN withdrawn USING (id))
+           AS erased
+    FROM ({DIM_COMPLAINTS_HISTORY})
+)
+SELECT 'dim_users' AS dimension, id AS row_id, updated_at::DATE AS updated_date,
+       deleted_at IS NOT NULL AS erased, if(erased, NULL, name) AS name,
+       if(erased, NULL, email) AS email, if(erased, NULL, telephone_number) AS telephone_number,
+       NULL::VARCHAR AS description, NULL::VARCHAR AS address
+FROM ({USER_ROWS})
+UNION ALL
+SELECT 'dim_complaints_history', change_id, updated_date, erased, NULL, NULL, NULL,
+       if(erased, NULL, description), if(erased, NULL, address)
+FROM versions
+"""

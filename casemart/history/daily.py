@@ -62,8 +62,9 @@ class ComplaintHistory:
         """Bring in changes, rewriting only their own days. Merging them again changes no row."""
         versions = history_rows(changes)
         check_rows(versions, HISTORY_SCHEMA)
+        self.table.finish_rewrite()
         stored = self.table.read_days(_days_of(versions))
-        self.table.replace_days(last_of_each_day(stored.union(versions)))
+        self.table.rewrite_days(last_of_each_day(stored.union(versions)))
 
     def effect_of(self, changes: DataFrame) -> DataFrame:
         """For each day, how many rows a merge of `changes` would add and replace."""
@@ -117,7 +118,8 @@ def late_change_repair(
     changes = read_table(spark, source_dir, "complaint_changes")
     is_new = within_days("captured_at", captured_since)
     history = ComplaintHistory(spark, output_dir)
-    if not history.table.days():
+    history.table.finish_rewrite()
+    if not history.table.exists():
         history.rebuild(changes.where(~is_new))
     report = materialize(history.effect_of(changes.where(is_new)))
     history.merge(changes.where(is_new))

@@ -23,14 +23,16 @@ def complaint_facts_as_of(
     """Rebuild the complaint facts as a load at a past moment would have, to explain an old figure.
 
     Complaints come from the change feed as they then stood. Steps and accounts have no feed, so
-    those created before `moment` are taken as they are now.
+    those created before `moment` are taken as they are now. A step may be entered days after it
+    took place, but ids follow entry: the first step made from `moment` on ends what the load saw.
     """
     then = timestamp(moment)
     changes = read_table(spark, source_dir, "complaint_changes").where(F.col("updated_at") < then)
     complaints = materialize(newest_versions(changes, "user_id", "type", "status", "deleted_at"))
-    steps, users, admins = (
-        table.where(F.col("created_at") < then)
-        for table in read_tables(spark, source_dir, "complaint_processes", "users", "admins")
-    )
+    log, *accounts = read_tables(spark, source_dir, "complaint_processes", "users", "admins")
+    steps, users, admins = (table.where(F.col("created_at") < then) for table in (log, *accounts))
+    later = log.where((F.col("created_at") >= then) & (F.col("updated_at") >= then))
+    if (first_later := later.agg(F.min("id")).first()[0]) is not None:
+        steps = steps.where(F.col("id") < first_later)
     facts = build_complaint_facts(complaints, steps, users, admins)
     return conform(facts.withColumn("updated_at", then), COMPLAINT_FACTS.schema)

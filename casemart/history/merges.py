@@ -11,6 +11,7 @@ from casemart.defaults import RUN_DATE
 from casemart.functions.times import within_days
 from casemart.history.versions import VERSION_ORDER
 from casemart.operators.groups import latest_per_key
+from casemart.operators.joins import small_lookup_join
 from casemart.plans.status_log import closed_at, last_step, per_complaint, verified_at
 from casemart.runtime import materialize, new_folder
 from casemart.sources.schemas import INTEGER, SCHEMAS, TEXT, TIME, declare
@@ -58,12 +59,14 @@ class CurrentComplaints:
 class ComplaintStates:
     """Each complaint's step count, latest status and milestones.
 
-    A ledger lists the ids of the steps counted so far, because a step comes again whenever it is
-    edited or a refresh is repeated; it counts as it was first seen. The ledger is written last and
-    so commits a refresh: after a stop, the next one starts from the same state and overwrites the
+    A ledger lists the steps as they were counted, because a step comes again whenever it is edited
+    or a refresh is repeated. New steps are merged into their complaint's state, and a complaint
+    with an edited step is summarised anew from the ledger. The ledger is written last and so
+    commits a refresh: after a stop, the next one starts from the same state and overwrites the
     unfinished one.
     """
 
+    STEP = declare(id=INTEGER, complaint_id=TEXT, status=TEXT, created_at=TIME)
     SCHEMA = declare(
         complaint_id=TEXT,
         steps=INTEGER,
@@ -83,26 +86,18 @@ class ComplaintStates:
         return len(partition_values(self.spark, self.ledger, REVISION))
 
     def refresh(self, steps: DataFrame) -> DataFrame:
-        """Count those of `steps` that are new, and return the whole state afterwards."""
+        """Apply those of `steps` that are new or edited, and return the whole state afterwards."""
         revision = self.refreshes()
-        fresh = steps.select("id", "complaint_id", "status", "created_at")
+        steps = steps.select(*self.STEP.names)
         if revision:
-            fresh = materialize(self._uncounted(fresh, revision))
-
-        gains = per_complaint(
-            fresh, F.count("*").alias("steps"), last_step("status"), verified_at(), closed_at()
-        )
-        earlier = self.table.read(before=revision, matching=fresh)
-        merged = per_complaint(
-            earlier.unionByName(gains, allowMissingColumns=True),
-            F.sum("steps").alias("steps"),
-            *(F.max(name).alias(name) for name in ("last_step", "verified_at", "closed_at")),
-            _action(F.count(REVISION) == 0).alias("action"),
-        )
-        self.table.upsert(merged, revision)
-        replace_partition(fresh.select("id"), self.ledger, REVISION, revision)
-
-        return _outcome(self.table, revision).select(
+            steps = materialize(self._changed(steps, revision))
+            self.table.upsert(self._merged(steps, revision), revision)
+        else:
+            self.table.upsert(_summaries(steps).withColumn("action", F.lit("inserted")), revision)
+        replace_partition(steps.select(*self.STEP.names), self.ledger, REVISION, revision)
+
+        states = _outcome(self.table, revision).where("steps > 0")
+        return states.select(
             "complaint_id",
             "steps",
             F.col("last_step.id").alias("latest_step_id"),
@@ -112,12 +107,54 @@ class ComplaintStates:
             "action",
         )
 
-    def _uncounted(self, steps: DataFrame, refreshes: int) -> DataFrame:
-        """Ids rise with entry, so a lower bound lets the scan skip most of the ledger."""
-        schema = declare(id=INTEGER)
-        counted = read_partitions(self.spark, self.ledger, schema, REVISION, range(refreshes))
-        recent = counted.where(F.col("id") >= steps.agg(F.min("id")).scalar())
-        return steps.join(recent, "id", "left_anti")
+    def _counted(self, refreshes: int) -> DataFrame:
+        schema = StructType([*self.STEP, StructField(REVISION, INTEGER)])
+        return read_partitions(self.spark, self.ledger, schema, REVISION, range(refreshes))
+
+    def _changed(self, steps: DataFrame, revision: int) -> DataFrame:
+        """The steps that differ from the ledger, with what they were `counted` as, if at all.
+
+        Ids rise with entry, so a lower bound lets the scan skip most of the ledger.
+        """
+        recent = self._counted(revision).where(F.col("id") >= steps.agg(F.min("id")).scalar())
+        counted = latest_per_key(recent.join(steps, "id", "left_semi"), ["id"], [REVISION])
+        values = F.struct(*self.STEP.names)
+        compared = steps.join(counted.select("id", values.alias("counted")), "id", "left")
+        return compared.where(~values.eqNullSafe(F.col("counted")))
+
+    def _merged(self, changed: DataFrame, revision: int) -> DataFrame:
+        """The new state of each complaint that has or had one of the changed steps."""
+        complaints = F.expr("explode(array(complaint_id, counted.complaint_id)) AS complaint_id")
+        earlier = self.table.read(before=revision, matching=changed.select(complaints))
+        steps, edited = changed.drop("counted"), changed.where(F.isnotnull("counted"))
+        if not edited.isEmpty():
+            redone = materialize(edited.select(complaints).distinct())
+            others = small_lookup_join(steps, redone, "complaint_id", "left_anti", spread_by="id")
+            steps = others.unionByName(self._all_steps(redone, steps, revision))
+            emptied = earlier.join(redone, "complaint_id").select("complaint_id", REVISION)
+            earlier = earlier.join(redone, "complaint_id", "left_anti")
+            earlier = earlier.unionByName(emptied, allowMissingColumns=True)
+        return per_complaint(
+            earlier.unionByName(_summaries(steps), allowMissingColumns=True),
+            F.zeroifnull(F.sum("steps")).alias("steps"),
+            *(F.max(name).alias(name) for name in ("last_step", "verified_at", "closed_at")),
+            _action(F.count(REVISION) == 0).alias("action"),
+        )
+
+    def _all_steps(self, complaints: DataFrame, changed: DataFrame, revision: int) -> DataFrame:
+        """The steps that these complaints have now. An edit may have moved one to another."""
+
+        def theirs(steps: DataFrame) -> DataFrame:
+            return small_lookup_join(steps, complaints, "complaint_id", "left_semi", spread_by="id")
+
+        versions = self._counted(revision).union(changed.select(*self.STEP.names, F.lit(revision)))
+        ever_theirs = versions.join(theirs(versions).select("id"), "id", "left_semi")
+        return theirs(latest_per_key(ever_theirs, ["id"], [REVISION])).drop(REVISION)
+
+
+def _summaries(steps: DataFrame) -> DataFrame:
+    count = F.count("*").alias("steps")
+    return per_complaint(steps, count, last_step("status"), verified_at(), closed_at())
 
 
 def _action(is_new: Column) -> Column:

@@ -2,14 +2,17 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from casemart.history import merges
 from casemart.history.daily import ComplaintHistory
+from casemart.history.erasure import erase_deleted_personal_data
 from casemart.history.merges import ComplaintStates, CurrentComplaints
 from casemart.history.versions import validity_periods
+from casemart.warehouse.stores import DailyTable
 from casemart.warehouse.validation import LoadRefused
-from tests.support import at, data_files, frame, rows_of
+from tests.support import at, data_files, frame, rows_of, write_source
 
 
 def version(change_id: int, complaint_id: str, time: str, **values) -> dict:
@@ -37,6 +40,52 @@ def test_a_late_change_rewrites_only_its_own_day(spark, tmp_path):
     assert first_day and first_day < data_files(tmp_path)
 
 
+def test_a_merge_killed_within_its_swap_loses_no_day(spark, tmp_path, monkeypatch):
+    history = ComplaintHistory(spark, str(tmp_path))
+    history.rebuild(changes(spark, version(1, "a", "01 10:00")))
+    late = changes(spark, version(2, "b", "01 09:00"))
+
+    def lose_the_day(table, *_):
+        late.limit(0).write.parquet(f"{table.path}/updated_date=2024-06-01", mode="overwrite")
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(DailyTable, "_swap_days", lose_the_day)
+        history.merge(late)
+    with pytest.raises(RuntimeError, match="may lack days"):
+        history.read(date.min)
+    history.merge(late)
+    assert rows_of(history.read(date.min), "change_id") == [(1,), (2,)]
+
+
+def test_erasure_reaches_old_versions_and_rewrites_nothing_else(spark, tmp_path):
+    # The account and the texts are made up for the test.
+    user = {"id": 1, "name": "secret", "telephone_number": "0800", "deleted_at": at("2024-06-20")}
+    feed = [
+        version(1, "a", "01", description="secret"),
+        version(2, "a", "02", deleted_at=at("2024-06-02")),
+        version(3, "C-a", "01", description="twin"),
+        version(4, "b", "03", address="secret", user_id=1),
+        version(5, "c", "04", description="restored", deleted_at=at("2024-06-04")),
+        version(6, "c", "05", description="restored", user_id=9),
+    ]
+    source_dir = write_source(tmp_path / "source", users=[user], complaint_changes=feed)
+    folder = tmp_path / "warehouse"
+    ComplaintHistory(spark, str(folder)).rebuild(changes(spark, *feed))
+    spared = {path for path in data_files(folder) if "06-01" not in path and "06-03" not in path}
+
+    stored = erase_deleted_personal_data(spark, source_dir, str(folder))
+    assert rows_of(stored, "row_id", "erased", "description") == [
+        *[(1, True, None), (1, True, None), (2, True, None), (3, False, "twin")],
+        *[(4, True, None), (5, False, "restored"), (6, False, "restored")],
+    ]
+    after = data_files(folder)
+    assert spared < after
+    assert not any("secret" in str(pq.read_table(folder / path).to_pylist()) for path in after)
+    erase_deleted_personal_data(spark, source_dir, str(folder))
+    assert data_files(folder) == after
+
+
 def test_a_version_without_a_required_time_is_refused(spark, tmp_path):
     history = ComplaintHistory(spark, str(tmp_path))
     with pytest.raises(LoadRefused, match="created_at is null"):
@@ -100,3 +149,22 @@ def test_no_step_counts_twice_after_an_overlap_a_crash_or_a_repeat(spark, monkey
     for first_action, second_action in [("updated", "inserted"), ("kept", "kept")]:
         state = rows_of(states.refresh(later), *columns)
         assert state == [("a", 2, 1, first_action), ("b", 1, 3, second_action)]
+
+
+def test_edited_steps_leave_the_state_of_a_rebuild(spark):
+    log = {
+        1: (1, "a", "Verifikasi", at("2024-06-01")),
+        2: (2, "a", "Selesai", at("2024-06-05")),
+        3: (3, "b", "Selesai", at("2024-06-05")),
+        4: (4, "c", "Pending", at("2024-06-05")),
+    }
+    states = ComplaintStates(spark)
+    states.refresh(steps(spark, *log.values()))
+    for edits in (
+        [(2, "a", "Ditolak", at("2024-06-05")), (4, "b", "Pending", at("2024-06-05"))],
+        [(2, "a", "Pending", at("2024-05-01")), (5, "b", None, at("2024-06-09"))],
+    ):
+        log |= {edit[0]: edit for edit in edits}
+        refreshed = states.refresh(steps(spark, *edits)).drop("action")
+        rebuilt = ComplaintStates(spark).refresh(steps(spark, *log.values())).drop("action")
+        assert rows_of(refreshed) == rows_of(rebuilt)
