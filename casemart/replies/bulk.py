@@ -5,18 +5,24 @@ from pyspark.sql import functions as F
 
 from casemart.catalog import job
 from casemart.functions.vocabulary import is_deleted, is_open
-from casemart.replies.generation import NATIONAL, PromptTemplate, with_replies
+from casemart.replies.generation import NATIONAL, PromptTemplate
+from casemart.replies.instalments import CALLS_PER_INSTALMENT, draft_missing
 from casemart.replies.models import LengthLimited, TextModel, digest_model
-from casemart.runtime import materialize, new_folder
-from casemart.sources.schemas import FLAG, TEXT, declare
+from casemart.runtime import new_folder
+from casemart.sources.schemas import TEXT, declare
 from casemart.sources.tables import keyed, read_table
 from casemart.warehouse.stores import KeyedTable
 
-SCHEMA = declare(complaint_id=TEXT, reply=TEXT, failed=FLAG, error=TEXT)
+SCHEMA = declare(complaint_id=TEXT, reply=TEXT, error=TEXT)
 
 SOMETIMES_FAILING_MODEL = LengthLimited(digest_model, max_characters=300)
 
 
+def open_prompts(complaints: DataFrame, template: PromptTemplate) -> DataFrame:
+    answerable = complaints.where(~is_deleted() & is_open() & (F.col("description") != ""))
+    return keyed(answerable, "complaint_id", template.fill("description").alias("prompt"))
+
+
 @job
 def draft_open_replies(
     spark: SparkSession,
@@ -24,39 +30,29 @@ def draft_open_replies(
     model: TextModel = digest_model,
     template: PromptTemplate = NATIONAL,
     output_dir: str | None = None,
-    instalments: int = 4,
+    calls_per_instalment: int = CALLS_PER_INSTALMENT,
     stop_after: int | None = None,
 ) -> DataFrame:
     """Draft a reply for each open complaint that has no stored one; failed calls are tried again.
 
-    The work is stored in `instalments`, so a stop loses at most one of them. `stop_after` ends the
-    run early on purpose, to limit what it spends. Returns what is stored for open complaints.
+    A stop loses at most `calls_per_instalment` calls. `stop_after` ends the run after that many
+    instalments on purpose, to limit what it spends. Returns what is stored for open complaints.
     """
-    complaints = read_table(spark, source_dir, "complaints")
-    prompts = keyed(
-        complaints.where(~is_deleted() & is_open() & (F.col("description") != "")),
-        "complaint_id",
-        template.fill("description").alias("prompt"),
-    )
+    prompts = open_prompts(read_table(spark, source_dir, "complaints"), template)
     path = f"{output_dir or new_folder(spark, 'replies')}/open_replies"
     table = KeyedTable(spark, path, SCHEMA, ("complaint_id",))
-    first_revision = table.next_revision()
-
-    # Dealt out afresh in each run, so that runs which always stop early still get through it all.
-    instalment = F.pmod(F.xxhash64(F.lit(first_revision), "complaint_id"), instalments)
-    unanswered = prompts.join(table.read().where(~F.col("failed")), "complaint_id", "left_anti")
-    pending = materialize(unanswered.withColumn("instalment", instalment), "instalment")
-    for number in range(instalments)[:stop_after]:
-        drafts = with_replies(pending.where(F.col("instalment") == number), model, "complaint_id")
-        table.upsert(drafts.withColumn("failed", F.isnull("reply")), first_revision + number)
-    return table.read().join(prompts, "complaint_id", "left_semi").select(*SCHEMA.names)
+    draft_missing(prompts, table, model, table.keys, calls_per_instalment, stop_after)
+    stored = table.read().join(prompts, "complaint_id", "left_semi")
+    return stored.select("complaint_id", "reply", F.isnull("reply").alias("failed"), "error")
 
 
 @job
 def draft_open_replies_resume(
     spark: SparkSession, source_dir: str, model: TextModel = SOMETIMES_FAILING_MODEL
 ) -> DataFrame:
-    """Rehearse recovery: stop the bulk drafting halfway, then start it again on what it stored."""
+    """Rehearse recovery: stop the bulk drafting partway, then start it again on what it stored."""
     output_dir = new_folder(spark, "replies")
-    draft_open_replies(spark, source_dir, model, output_dir=output_dir, stop_after=2)
+    half = (open_prompts(read_table(spark, source_dir, "complaints"), NATIONAL).count() + 1) // 2
+    calls = min(max(half, 1), CALLS_PER_INSTALMENT)
+    draft_open_replies(spark, source_dir, model, NATIONAL, output_dir, calls, stop_after=1)
     return draft_open_replies(spark, source_dir, model, output_dir=output_dir)

@@ -104,8 +104,11 @@ FROM outcomes GROUP BY request_date, outcome
 
 REPLY_FOLLOW_UPS = f"""
 SELECT date_trunc('week', requested_at)::DATE AS week_start,
-       CASE WHEN id IS NULL THEN 'none' WHEN lower(status) IN {STATUSES}
-            THEN lower(status) ELSE 'other' END AS next_status,
+       CASE WHEN lower(status) IN {STATUSES} THEN lower(status) WHEN id IS NOT NULL THEN 'other'
+            WHEN id_complaint IN (
+                SELECT {prefixed("id")}
+                FROM (SELECT id FROM complaints UNION SELECT id FROM complaint_changes)
+            ) THEN 'none' ELSE 'unknown_id' END AS next_status,
        count(*) AS requests, count(*) FILTER (hours <= 24) AS within_a_day, avg(hours) AS mean_hours
 FROM (
     SELECT *, {seconds("requested_at", "created_at")} / 3600 AS hours

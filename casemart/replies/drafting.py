@@ -11,16 +11,20 @@ from casemart.functions.text import as_markdown_quote
 from casemart.operators.joins import lookup_join
 from casemart.operators.skew import find_hot_keys
 from casemart.replies.corpus import corpus_from_feed, corpus_from_warehouse
-from casemart.replies.generation import NATIONAL, PROVINCIAL, PromptTemplate, with_replies
+from casemart.replies.generation import NATIONAL, PROVINCIAL, PromptTemplate
+from casemart.replies.instalments import draft_missing
 from casemart.replies.models import ChatEndpoint, TextModel, digest_model, echo_model
-from casemart.runtime import materialize
+from casemart.runtime import new_folder
+from casemart.sources.schemas import TEXT, declare
 from casemart.sources.tables import read_table
 from casemart.warehouse.star import Warehouse
-from casemart.warehouse.stores import publish
+from casemart.warehouse.stores import KeyedTable, publish
 
 # What the reply form shows when there is no text to answer.
 NOT_FOUND = "Complaint ID not found in the dataset."
 
+DRAFTS = declare(id_complaint=TEXT, complaint=TEXT, prompt=TEXT, reply=TEXT, error=TEXT)
+
 
 def look_up(requests: DataFrame, complaints: DataFrame) -> DataFrame:
     """Each distinct request with the row of `complaints` that has exactly its id, or nulls."""
@@ -31,12 +35,25 @@ def look_up(requests: DataFrame, complaints: DataFrame) -> DataFrame:
 
 
 def draft_requested(
-    requests: DataFrame, corpus: DataFrame, model: TextModel, template: PromptTemplate
+    requests: DataFrame,
+    corpus: DataFrame,
+    model: TextModel,
+    template: PromptTemplate,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """One model call per complaint of the corpus that is asked about, however often it is."""
-    asked = corpus.join(requests.select("id_complaint").distinct(), "id_complaint")
-    prompts = asked.withColumn("prompt", template.fill("complaint"))
-    return with_replies(prompts, model, "id_complaint")
+    """The stored draft of each complaint of the corpus that is asked about, however often it is.
+
+    Drafts are kept in `drafts` within the output folder, with the `error` of a failed call. The
+    model is called only for a prompt that has no reply there.
+    """
+    spark, key = requests.sparkSession, "id_complaint"
+    folder = output_dir or new_folder(spark, "replies")
+    drafts = KeyedTable(spark, f"{folder}/drafts", DRAFTS, (key,))
+    has_others = drafts.next_revision() > 0
+    asked = corpus.join(requests.select(key).distinct(), key)
+    prompts = asked.select(key, "complaint", template.fill("complaint").alias("prompt"))
+    draft_missing(prompts, drafts, model, reuse_by=(key, "prompt"))
+    return drafts.read(matching=prompts if has_others else None).select(*DRAFTS.names)
 
 
 def with_drafts(requests: DataFrame, drafts: DataFrame) -> DataFrame:
@@ -46,10 +63,14 @@ def with_drafts(requests: DataFrame, drafts: DataFrame) -> DataFrame:
 
 
 def answer_requests(
-    requests: DataFrame, corpus: DataFrame, model: TextModel, template: PromptTemplate
+    requests: DataFrame,
+    corpus: DataFrame,
+    model: TextModel,
+    template: PromptTemplate,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Each distinct request with `complaint`, `prompt`, `reply` and a failed call's `error`."""
-    return with_drafts(requests, materialize(draft_requested(requests, corpus, model, template)))
+    return with_drafts(requests, draft_requested(requests, corpus, model, template, output_dir))
 
 
 def response_json() -> Column:
@@ -72,13 +93,15 @@ def draft_replies(
 
     The texts come from the change feed, or from the complaint dimension if `warehouse_dir` is
     given. A failed call leaves `reply` null, and its reason in the stored table's `error` column.
+    A rerun into the same folder pays only for new, changed and failed prompts, so give another
+    model a folder of its own.
     """
     if warehouse_dir:
         corpus = corpus_from_warehouse(Warehouse(spark, warehouse_dir), first_day)
     else:
         corpus = corpus_from_feed(read_table(spark, source_dir, "complaint_changes"), first_day)
     requests = read_table(spark, source_dir, "reply_requests")
-    answers = answer_requests(requests, corpus, model, template)
+    answers = answer_requests(requests, corpus, model, template, output_dir)
     stored = publish(answers.withColumn("response", response_json()), "replies", output_dir)
     return stored.select("request_id", "id_complaint", "complaint", "prompt", "reply", "response")
 
@@ -105,11 +128,15 @@ def draft_informal_replies(
     model: TextModel = echo_model,
     template: PromptTemplate = PROVINCIAL,
     first_day: date = CORPUS_FIRST_DAY,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Draft an informal answer for every request, formatted as a Markdown quotation."""
+    """Draft an informal answer for every request, formatted as a Markdown quotation.
+
+    The drafts, and the reason of each failed call, are stored as for `draft_replies`.
+    """
     corpus = corpus_from_feed(read_table(spark, source_dir, "complaint_changes"), first_day)
     requests = read_table(spark, source_dir, "reply_requests")
-    return answer_requests(requests, corpus, model, template).select(
+    return answer_requests(requests, corpus, model, template, output_dir).select(
         "request_id",
         F.isnotnull("complaint").alias("found"),
         "reply",

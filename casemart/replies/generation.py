@@ -12,7 +12,7 @@ from casemart.functions.columns import ColumnOrName
 from casemart.replies.models import TextModel
 
 TASKS_SETTING = "spark.casemart.model.tasks"
-"""Session setting: how many tasks call the model. By default there is one per core."""
+"""Session setting: the fewest tasks that call the model. By default there is one per core."""
 
 CALLS_PER_TASK_SETTING = "spark.casemart.model.callsPerTask"
 """Session setting: how many calls each task has under way at once. Raise it for a remote model."""
@@ -38,7 +38,9 @@ PROVINCIAL = PromptTemplate(
 )
 
 
-def with_replies(prompts: DataFrame, model: TextModel, spread_by: str) -> DataFrame:
+def with_replies(
+    prompts: DataFrame, model: TextModel, spread_by: str, min_tasks: int = 1
+) -> DataFrame:
     """Add the model's `reply` to each row's `prompt`, or the `error` with which the call failed.
 
     Every action on the result calls the model again, so store it before using it.
@@ -62,6 +64,6 @@ def with_replies(prompts: DataFrame, model: TextModel, spread_by: str) -> DataFr
                 yield pd.DataFrame(list(call_each(attempt, batch)), columns=["reply", "error"])
 
     # A call costs far more than its few bytes suggest, so Spark must not size these tasks.
-    spread = prompts.repartition(tasks, spread_by)
+    spread = prompts.repartition(max(tasks, min_tasks), spread_by)
     answered = spread.withColumn("_answer", call.asNondeterministic()("prompt"))
     return answered.select(*prompts.columns, "_answer.*")

@@ -58,6 +58,7 @@ class ChatEndpoint:
     timeout_seconds: float = 120
     attempts: int = 4
     first_pause_seconds: float = 1
+    transport: Callable = urllib.request.urlopen
 
     def __call__(self, prompt: str) -> str:
         for attempt in range(self.attempts - 1):
@@ -76,5 +77,5 @@ class ChatEndpoint:
         if self.key_variable:
             headers["Authorization"] = f"Bearer {os.environ[self.key_variable]}"
         request = urllib.request.Request(self.url, json.dumps(body).encode(), headers)
-        with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
+        with self.transport(request, timeout=self.timeout_seconds) as response:
             return json.load(response)["choices"][0]["message"]["content"]

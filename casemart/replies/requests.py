@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casemart.catalog import job
 from casemart.defaults import CORPUS_FIRST_DAY
-from casemart.functions.text import folded
+from casemart.functions.text import digest, folded
 from casemart.functions.times import hours_between, week_start, within_days
 from casemart.functions.vocabulary import ID_PREFIX, known_status, warehouse_id
 from casemart.history.versions import VERSION_ORDER, newest_versions
@@ -29,7 +29,7 @@ def stale_reply_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     requests, changes = read_tables(spark, source_dir, "reply_requests", "complaint_changes")
     key = "id_complaint"
     # Texts are only compared, so their digests travel in their place.
-    feed = under_warehouse_ids(changes).withColumn("digest", F.unhex(F.sha2("description", 256)))
+    feed = under_warehouse_ids(changes).withColumn("digest", digest("description"))
     versions = keyed(feed, key, *VERSION_ORDER, "digest")
     newest = keyed(
         newest_versions(feed, "digest"), key, F.struct("change_id", "digest").alias("newest")
@@ -107,27 +107,32 @@ def reply_follow_ups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show, per week, how soon and with which step officers act after asking for a drafted reply.
 
     A request is followed by the first step of its complaint at or after its time. `next_status` is
-    'none' for the requests that no step has followed.
+    'none' for the requests that no step has followed, unless their id is mistyped or names no
+    complaint at all: no officer could have acted on those, so they count as 'unknown_id'.
     """
     requests, steps = read_tables(spark, source_dir, "reply_requests", "complaint_processes")
     key = "id_complaint"
     actions = steps.where(F.isnotnull("complaint_id")).select(
         warehouse_id("complaint_id").alias(key), *STEP_ORDER, known_status().alias("status")
     )
+    complaints, changes = read_tables(spark, source_dir, "complaints", "complaint_changes")
+    ids = complaints.select("id").union(changes.select("id"))
+    known = ids.select(warehouse_id("id").alias(key), F.lit("none").alias("if_idle")).distinct()
+    hot = find_hot_keys(requests.select(key).union(actions.select(key)), key)
     followed = as_of_join(
-        requests.distinct(),
+        lookup_join(requests.distinct(), known, key, "left", spread_by="request_id", hot=hot),
         actions,
         key,
         row_order=REQUEST_ORDER,
         version_order=STEP_ORDER,
         name="step",
         forward=True,
-        hot=find_hot_keys(requests.select(key).union(actions.select(key)), key),
+        hot=hot,
     )
     hours = hours_between("requested_at", "step.created_at")
     return followed.groupBy(
         week_start("requested_at").alias("week_start"),
-        F.coalesce("step.status", F.lit("none")).alias("next_status"),
+        F.coalesce("step.status", "if_idle", F.lit("unknown_id")).alias("next_status"),
     ).agg(
         F.count("*").alias("requests"),
         F.count_if(hours <= 24).alias("within_a_day"),

@@ -3,14 +3,16 @@
 import io
 import json
 import urllib.error
-import urllib.request
+from dataclasses import replace
+from functools import partial
 
 import pytest
 
 from casemart.plans.backfill import backfill
+from casemart.replies import drafting
 from casemart.replies.bulk import draft_open_replies
 from casemart.replies.corpus import reply_corpus_scan
-from casemart.replies.drafting import NOT_FOUND, draft_replies
+from casemart.replies.drafting import NOT_FOUND, draft_informal_replies, draft_replies
 from casemart.replies.generation import CALLS_PER_TASK_SETTING, PromptTemplate, with_replies
 from casemart.replies.models import ChatEndpoint, LengthLimited, echo_model
 from casemart.session import settings
@@ -45,6 +47,39 @@ def test_the_model_is_called_once_per_found_complaint(spark, tmp_path):
     assert calls() == ["<\nnewest\n>"]
 
 
+def test_a_rerun_pays_only_for_changed_and_failed_prompts(spark, tmp_path):
+    def source(name: str, *texts: str) -> str:
+        feed = [{"change_id": n, "id": f"C-{n}", "description": t} for n, t in enumerate(texts)]
+        asked = requests("C-0", "C-1", "C-2", "C-3")
+        return write_source(tmp_path / name, complaint_changes=feed, reply_requests=asked)
+
+    output_dir, limited = str(tmp_path / "out"), LengthLimited(echo_model, max_characters=9)
+    first = source("first", "same", "old", "too long", "gone")
+    draft_informal_replies(spark, first, limited, BRIEF, output_dir=output_dir)
+    errors = spark.read.parquet(f"{output_dir}/drafts").where("error LIKE '%over 9'")
+    assert rows_of(errors, "id_complaint") == [("C-2",)]
+
+    model, calls = recording(echo_model, tmp_path / "calls")
+    second = source("second", "same", "new", "too long", "")
+    replies = draft_replies(spark, second, model, BRIEF, output_dir=output_dir)
+    assert calls() == ["<\nnew\n>", "<\ntoo long\n>"]
+    expected = ["<\nsame\n>", *calls(), NOT_FOUND]
+    assert rows_of(replies, "request_id", "reply") == list(enumerate(expected))
+
+
+def test_the_endpoint_writes_the_replies(spark, tmp_path, monkeypatch):
+    def transport(request, timeout):
+        body = json.loads(request.data)
+        content = f"{body['model']} on {body['messages'][0]['content'].splitlines()[1]}"
+        return io.StringIO(json.dumps({"choices": [{"message": {"content": content}}]}))
+
+    monkeypatch.setattr(drafting, "ChatEndpoint", partial(ChatEndpoint, transport=transport))
+    feed = [{"change_id": 1, "id": "C-a", "description": "a hole"}]
+    source_dir = write_source(tmp_path, complaint_changes=feed, reply_requests=requests("C-a"))
+    replies = drafting.model_written_replies(spark, source_dir, "https://model.example", "small")
+    assert rows_of(replies, "reply") == [("small on a hole",)]
+
+
 def test_texts_can_come_from_the_daily_dimension(spark, tmp_path):
     warehouse, asked = Warehouse(spark, str(tmp_path / "warehouse")), requests("C-a")
     for day in ("2024-06-02", "2024-06-01"):
@@ -77,12 +112,12 @@ def test_a_restart_pays_only_for_complaints_without_a_stored_reply(spark, tmp_pa
     source_dir, output_dir = write_source(tmp_path, complaints=complaints), str(tmp_path / "out")
 
     limited = LengthLimited(echo_model, max_characters=20)
-    first = draft_open_replies(spark, source_dir, limited, BRIEF, output_dir, 2, stop_after=1)
+    first = draft_open_replies(spark, source_dir, limited, BRIEF, output_dir, 20, stop_after=1)
     stored = {reply for (reply,) in rows_of(first, "reply")}
-    assert None in stored and 1 < first.count() < 30
+    assert None in stored and 1 < first.count() <= 20
 
     model, calls = recording(echo_model, tmp_path / "calls")
-    final = draft_open_replies(spark, source_dir, model, BRIEF, output_dir, 2)
+    final = draft_open_replies(spark, source_dir, model, BRIEF, output_dir, 20)
     everything = {f"<\n{complaint['description']}\n>" for complaint in complaints}
     assert calls() == sorted(everything - stored)
     assert rows_of(final, "reply", "failed") == [(reply, False) for reply in sorted(everything)]
@@ -101,10 +136,9 @@ def endpoint(monkeypatch):
                 raise urllib.error.HTTPError(request.full_url, status, "", {}, None)
             return io.StringIO(json.dumps({"choices": [{"message": {"content": "Noted."}}]}))
 
-        monkeypatch.setattr(urllib.request, "urlopen", respond)
         monkeypatch.setenv("MODEL_KEY", "made-up")
         model = ChatEndpoint("https://model.example", "small", "MODEL_KEY", first_pause_seconds=0)
-        return model, sent
+        return replace(model, transport=respond), sent
 
     return with_statuses
 
