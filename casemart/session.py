@@ -17,12 +17,17 @@ RECOMMENDED_SETTINGS = {
 def get_session(app_name: str = "casemart") -> SparkSession:
     """Get or start a session. Settings given to `spark-submit` win over the recommended ones."""
     spark = SparkSession.builder.appName(app_name).getOrCreate()
-    for name, value in RECOMMENDED_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    for name, value in unset_recommendations(spark).items():
+        spark.conf.set(name, value)
     return spark
 
 
+def unset_recommendations(spark: SparkSession) -> dict[str, str]:
+    """The recommended settings that the session has no value of its own for."""
+    recommended = RECOMMENDED_SETTINGS.items()
+    return {name: value for name, value in recommended if spark.conf.get(name, None) is None}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""

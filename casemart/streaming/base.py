@@ -1,5 +1,6 @@
 """What the streaming jobs share: starting from saved progress, and replaying stored tables."""
 
+import hashlib
 from abc import ABC, abstractmethod
 from itertools import pairwise
 
@@ -9,8 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from casemart.functions.times import timestamp
 from casemart.runtime import new_folder, scratch_folder
-from casemart.session import settings
+from casemart.session import settings, unset_recommendations
+from casemart.sources import files
 from casemart.sources.tables import read_table, stream_table, table_path
+from casemart.warehouse.stores import UPDATED_DATE
+from casemart.warehouse.validation import LoadRefused
 
 # The column that tells when a row of each table reached the stream.
 ARRIVAL = {
@@ -22,6 +26,7 @@ ARRIVAL = {
 }
 
 ROWS_PER_STATE_PARTITION = 250_000
+IDLE_SECONDS = 60
 
 
 class StreamJob(ABC):
@@ -35,6 +40,9 @@ class StreamJob(ABC):
     inputs: tuple[str, ...]
     output_mode = "append"
 
+    counts_every_row = False
+    """Whether a row that is delivered again would count twice."""
+
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         self.spark = spark
         self.is_rehearsal = output_dir is None
@@ -52,36 +60,62 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def pass_time(self) -> None:
+        """Store what has changed with time alone. `run` calls this also while nothing arrives."""
+
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop, or keep going at an interval such as '1 minute'."""
+        """Process what has arrived and stop, or keep going at an interval such as '1 minute'.
+
+        State is kept in RocksDB, unless the session names another store.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output_dir}/_progress")
             .foreachBatch(self.store)
             .trigger(**trigger)
-            .start()
         )
+        with settings(self.spark, unset_recommendations(self.spark)):
+            return writer.start()
 
     def follow(self, inbox_dir: str, every: str | None = None) -> StreamingQuery:
         """Start on the Parquet files that arrive in a folder laid out like a source folder."""
+        for path in (table_path(inbox_dir, name) for name in self.inputs if self.counts_every_row):
+            entries = files.list_names(self.spark, path)
+            if any(entry.startswith(("snapshot=", f"{UPDATED_DATE}=")) for entry in entries):
+                raise LoadRefused(f"{path} is an extract: landed again, its rows would count twice")
         streams = [stream_table(self.spark, inbox_dir, name) for name in self.inputs]
         return self.start(*streams, every=every)
 
-    def run(self, source_dir: str, every: str | None = None) -> DataFrame:
-        """Follow the source's folders and return the result; without an output folder, replay."""
-        if self.is_rehearsal:
+    def run(self, source_dir: str, every: str | None = None, replay: bool = False) -> DataFrame:
+        """Follow the source's tables, or `replay` them, and return the result.
+
+        A job without an output folder has nothing to go on from, so it always replays.
+        """
+        if replay or self.is_rehearsal:
             return self.replay(source_dir)
-        self.follow(source_dir, every).awaitTermination()
+        self._bind_to(source_dir)
+        query = self.follow(source_dir, every)
+        while not query.awaitTermination(IDLE_SECONDS):
+            self.pass_time()
+        self.pass_time()
         return self.result()
 
+    def _bind_to(self, source_dir: str) -> None:
+        """Progress knows files by their path, so a copy of the source would all be read again."""
+        mark = hashlib.sha256(files.absolute(self.spark, source_dir).encode()).hexdigest()
+        if files.list_names(self.spark, f"{self.output_dir}/_source") not in ([], [mark]):
+            raise LoadRefused(f"{self.output_dir} was filled from another source or by a replay")
+        files.make_folder(self.spark, f"{self.output_dir}/_source/{mark}")
+
     def replay(self, source_dir: str, deliveries: int = 3) -> DataFrame:
         """Feed stored tables through a new job in their order of arrival, and return its result.
 
         The job stops after each delivery and is started again from its saved progress.
         """
         inbox_dir = scratch_folder(self.spark)
+        self._bind_to(inbox_dir)
         tables = {name: read_table(self.spark, source_dir, name) for name in self.inputs}
         parts = {name: _split(rows, ARRIVAL[name], deliveries) for name, rows in tables.items()}
         partitions = _state_partitions(self.spark, sum(rows.count() for rows in tables.values()))

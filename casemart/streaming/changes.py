@@ -58,18 +58,26 @@ class ChangeLogStream(StreamJob):
 
 @job
 def stream_dim_complaints(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    replay: bool = False,
 ) -> DataFrame:
     """Maintain the complaint history from the change feed, so that no late change is missed."""
-    return HistoryStream(spark, output_dir).run(source_dir, every)
+    return HistoryStream(spark, output_dir).run(source_dir, every, replay)
 
 
 @job
 def stream_change_log(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    replay: bool = False,
 ) -> DataFrame:
     """Land each version of the feed once, marking those captured after their day had ended."""
-    versions = ChangeLogStream(spark, output_dir).run(source_dir, every)
+    versions = ChangeLogStream(spark, output_dir).run(source_dir, every, replay)
     return versions.select(
         "change_id", "id", "status", "updated_at", "captured_at", "lag_seconds", "after_day_end"
     )

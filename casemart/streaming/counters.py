@@ -80,7 +80,11 @@ def _events(
 
 @job
 def stream_status_counters(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    replay: bool = False,
 ) -> DataFrame:
     """Keep the dashboard's eight counters live from the streams of changes and steps."""
-    return CountersStream(spark, output_dir).run(source_dir, every)
+    return CountersStream(spark, output_dir).run(source_dir, every, replay)

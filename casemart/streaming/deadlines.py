@@ -1,8 +1,10 @@
 """Watching that every new complaint is verified or rejected in time."""
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
+from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.catalog import job
@@ -13,20 +15,22 @@ from casemart.operators.joins import lookup_join
 from casemart.runtime import cached
 from casemart.sources.schemas import INTEGER, TEXT, TIME, declare
 from casemart.streaming.base import StreamJob
-from casemart.warehouse.stores import KeyedTable, read_partitions, replace_partition
+from casemart.warehouse.stores import KeyedTable, SnapshotTable
 
 DEADLINE = timedelta(hours=48)
 
 CHECKS = declare(complaint_id=TEXT, checked_at=TIME, step_id=INTEGER)
+FILINGS = declare(complaint_id=TEXT, filed_at=TIME, checked_at=TIME, step_id=INTEGER)
 VERDICTS = declare(complaint_id=TEXT, filed_at=TIME, checked_at=TIME, step_id=INTEGER, verdict=TEXT)
 
 
 class DeadlineStream(StreamJob):
-    """One verdict per complaint: met, missed, or waiting if its time runs to `closing_time`.
+    """One stored verdict per complaint: met, missed, or waiting while `clock` is within its time.
 
     A join of the two streams without a watermark would keep every step for ever, and all of one
     complaint in one task. Here a complaint keeps just its first timely check, and a step is kept
-    only while its complaint has not arrived.
+    only if it came before its complaint. Storing a batch again changes no verdict. The waiting
+    complaints are also listed apart, so that finding the overdue ones reads no others.
     """
 
     inputs = ("complaints", "complaint_processes")
@@ -35,19 +39,14 @@ class DeadlineStream(StreamJob):
         self,
         spark: SparkSession,
         output_dir: str | None = None,
-        closing_time: datetime = SNAPSHOT_TIME,
+        clock: Callable[[], datetime] = lambda: SNAPSHOT_TIME,
     ):
         super().__init__(spark, output_dir)
-        self.verdicts = KeyedTable(
-            spark, f"{self.output_dir}/verdicts", VERDICTS, ("complaint_id",)
-        )
-        self.unmatched_path = f"{self.output_dir}/unmatched_checks"
-        self.verdict = (
-            F.when(F.isnotnull("step_id"), "met")
-            .when(F.col("filed_at") < timestamp(closing_time - DEADLINE), "missed")
-            .otherwise("waiting")
-            .alias("verdict")
-        )
+        folder, key = self.output_dir, "complaint_id"
+        self.verdicts = KeyedTable(spark, f"{folder}/verdicts", VERDICTS, (key,))
+        self.early_checks = KeyedTable(spark, f"{folder}/early_checks", CHECKS, (key, "step_id"))
+        self.waiting = SnapshotTable(spark, f"{folder}/waiting", FILINGS)
+        self.clock, self.writing = clock, Lock()
 
     def transform(self, complaints: DataFrame, steps: DataFrame) -> DataFrame:
         checks = steps.where(F.isnotnull("complaint_id") & has_status(VERIFICATION, REJECTED))
@@ -57,33 +56,59 @@ class DeadlineStream(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # Batches write their unmatched checks to two slots in turn, so a repeat finds its input.
-        earlier = [(batch_id - 1) % 2] if batch_id else []
-        unmatched = read_partitions(self.spark, self.unmatched_path, CHECKS, "slot", earlier)
-        with cached(batch):
-            stored = self.verdicts.read(before=batch_id, matching=batch).select(*batch.columns)
-            known = batch.where(F.isnotnull("filed_at")).union(stored)
-            checks = batch.where(F.isnotnull("step_id")).select(*CHECKS.names).union(unmatched)
+        with self.writing, cached(batch):
+            filed = batch.where(F.isnotnull("filed_at"))
+            known = filed.union(self.verdicts.read(matching=batch).select(*FILINGS.names))
+            early = self.early_checks.read(matching=filed.select("complaint_id"))
+            checks = batch.where(F.isnotnull("step_id")).select(*CHECKS.names)
+            checks = checks.union(early.select(*CHECKS.names))
             filings = known.select("complaint_id", "filed_at")
             paired = lookup_join(checks, filings, "complaint_id", "left", spread_by="step_id")
             with cached(paired):
-                self.verdicts.upsert(self._decide(known, paired), batch_id)
-                unmatched = paired.where(F.isnull("filed_at")).select(*CHECKS.names)
-                replace_partition(unmatched, self.unmatched_path, "slot", batch_id % 2)
+                unmatched = paired.where(F.isnull("filed_at")).distinct()
+                self.early_checks.upsert(unmatched, self.early_checks.next_revision())
+                filed_at = F.col("filed_at")
+                is_timely = F.col("checked_at").between(filed_at, filed_at + F.lit(DEADLINE))
+                self._decide(known.unionByName(paired.where(is_timely)))
+
+    def pass_time(self) -> None:
+        with self.writing:
+            overdue = self._waiting().where(self._is_overdue())
+            if not overdue.isEmpty():
+                self._decide(overdue)
+
+    def result(self) -> DataFrame:
+        return self.verdicts.read().select("complaint_id", "step_id", "checked_at", "verdict")
 
-    def _decide(self, known: DataFrame, paired: DataFrame) -> DataFrame:
-        filed_at = F.col("filed_at")
-        timely = paired.where(F.col("checked_at").between(filed_at, filed_at + F.lit(DEADLINE)))
+    def _decide(self, candidates: DataFrame) -> None:
+        """Store the verdicts of these complaints, and of those whose time has run out."""
+        waiting, is_overdue = self._waiting(), self._is_overdue()
         first = F.min(F.when(F.isnotnull("step_id"), F.struct("checked_at", "step_id")))
-        candidates = known.unionByName(timely)
-        earliest = candidates.groupBy("complaint_id").agg(
-            F.max("filed_at").alias("filed_at"), first.alias("first")
+        earliest = (
+            candidates.union(waiting.where(is_overdue))
+            .groupBy("complaint_id")
+            .agg(F.max("filed_at").alias("filed_at"), first.alias("first"))
+            .select("complaint_id", "filed_at", "first.*")
         )
-        return earliest.select("complaint_id", "filed_at", "first.*").select("*", self.verdict)
+        verdict = F.when(F.isnotnull("step_id"), "met").when(is_overdue, "missed")
+        revision = self.verdicts.next_revision()
+        self.verdicts.upsert(earliest.withColumn("verdict", verdict.otherwise("waiting")), revision)
 
-    def result(self) -> DataFrame:
-        """The verdicts at this job's `closing_time`, even if they were stored at an earlier one."""
-        return self.verdicts.read().select("complaint_id", "step_id", "checked_at", self.verdict)
+        decided = self.verdicts.changed_by(revision)
+        untouched = waiting.join(decided, "complaint_id", "left_anti")
+        self.waiting.replace(untouched.union(_still_waiting(decided)))
+
+    def _waiting(self) -> DataFrame:
+        if self.waiting.exists():
+            return self.waiting.read()
+        return _still_waiting(self.verdicts.read())
+
+    def _is_overdue(self) -> Column:
+        return F.col("filed_at") < timestamp(self.clock() - DEADLINE)
+
+
+def _still_waiting(verdicts: DataFrame) -> DataFrame:
+    return verdicts.where("verdict = 'waiting'").select(*FILINGS.names)
 
 
 @job
@@ -92,7 +117,16 @@ def stream_verification_deadline(
     source_dir: str,
     output_dir: str | None = None,
     every: str | None = None,
-    closing_time: datetime = SNAPSHOT_TIME,
+    closing_time: datetime | None = None,
+    replay: bool = False,
 ) -> DataFrame:
-    """Flag the complaints that were neither verified nor rejected within 48 hours."""
-    return DeadlineStream(spark, output_dir, closing_time).run(source_dir, every)
+    """Flag the complaints that were neither verified nor rejected within 48 hours.
+
+    Deadlines are judged at `closing_time`. Without one, a job that keeps running goes by the
+    machine's clock, and any other by the moment up to which the tables are complete.
+    """
+
+    def clock() -> datetime:
+        return closing_time or (datetime.now() if every else SNAPSHOT_TIME)
+
+    return DeadlineStream(spark, output_dir, clock).run(source_dir, every, replay)

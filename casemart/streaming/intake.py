@@ -20,6 +20,7 @@ class IntakeStream(StreamJob):
     """Appends sound records to seven typed landing tables, and faulty ones to a quarantine."""
 
     inputs = ("staged_records",)
+    counts_every_row = True
 
     def transform(self, records: DataFrame) -> DataFrame:
         outcome = (
@@ -60,7 +61,11 @@ class IntakeStream(StreamJob):
 
 @job
 def stream_staged_intake(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    replay: bool = False,
 ) -> DataFrame:
     """Route staged records to typed tables or the quarantine as they arrive, and count per file."""
-    return IntakeStream(spark, output_dir).run(source_dir, every)
+    return IntakeStream(spark, output_dir).run(source_dir, every, replay)

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from casemart.catalog import job
 from casemart.defaults import CORPUS_FIRST_DAY
 from casemart.replies.corpus import corpus_from_feed
-from casemart.replies.drafting import draft_requested, with_drafts
+from casemart.replies.drafting import answer_requests
 from casemart.replies.generation import NATIONAL, PromptTemplate
 from casemart.replies.models import TextModel, digest_model
 from casemart.runtime import cached
@@ -16,18 +16,24 @@ from casemart.sources.schemas import SCHEMAS, TEXT, declare
 from casemart.sources.tables import read_table
 from casemart.streaming.base import StreamJob
 from casemart.streaming.logs import OnceOnlyLog
-from casemart.warehouse.stores import KeyedTable, SnapshotTable, publish
+from casemart.warehouse.stores import (
+    KeyedTable,
+    partition_values,
+    publish,
+    read_partitions,
+    replace_partition,
+)
 
 CORPUS = declare(id_complaint=TEXT, complaint=TEXT)
-DRAFTS = declare(id_complaint=TEXT, complaint=TEXT, reply=TEXT, error=TEXT)
-ANSWERS = StructType([*SCHEMAS["reply_requests"], *DRAFTS[1:]])
+ANSWERS = StructType([*SCHEMAS["reply_requests"], *declare(complaint=TEXT, reply=TEXT, error=TEXT)])
 
 
 class RepliesStream(StreamJob):
     """Answers each request once, from a corpus that is fixed before the first start.
 
     Drafts are stored per complaint before any request is answered with them. So neither another
-    request for the same complaint nor a repeated batch calls the model again, unless it failed.
+    request for the same complaint nor a repeated batch calls the model again. A request whose call
+    failed is not logged as answered: it stays pending, and every later batch tries it again.
     """
 
     inputs = ("reply_requests",)
@@ -42,29 +48,31 @@ class RepliesStream(StreamJob):
     ):
         super().__init__(spark, output_dir)
         self.model, self.template = model, template
-        self.corpus = SnapshotTable(spark, f"{self.output_dir}/corpus", CORPUS)
-        self.drafts = KeyedTable(spark, f"{self.output_dir}/drafts", DRAFTS, ("id_complaint",))
+        self.corpus = KeyedTable(spark, f"{self.output_dir}/corpus", CORPUS, ("id_complaint",))
+        self.pending = f"{self.output_dir}/pending"
         self.answers = OnceOnlyLog(
             spark, f"{self.output_dir}/replies", ANSWERS, key="request_id", time="requested_at"
         )
-        if not self.corpus.exists():
-            self.corpus.replace(corpus)
+        if self.corpus.next_revision() == 0:
+            self.corpus.upsert(corpus, 0)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            requests = publish(self.answers.unseen(batch, batch_id), "in_hand", self.output_dir)
-        if self.drafts.next_revision() == batch_id:
-            self.drafts.upsert(self._new_drafts(requests), batch_id)
-        self.answers.append(with_drafts(requests, self.drafts.read(matching=requests)), batch_id)
-
-    def _new_drafts(self, requests: DataFrame) -> DataFrame:
-        drafted = self.drafts.read(matching=requests).where("error IS NULL")
-        asked = requests.select("id_complaint").distinct()
-        undrafted = asked.join(drafted, "id_complaint", "left_anti")
-        return draft_requested(undrafted, self.corpus.read(), self.model, self.template)
+        failed_before = self._pending([batch_id - 1] if batch_id else []).select(*batch.columns)
+        with cached(batch.union(failed_before)) as arrived:
+            requests = publish(self.answers.unseen(arrived, batch_id), "in_hand", self.output_dir)
+        corpus = self.corpus.read(matching=requests)
+        answers = answer_requests(requests, corpus, self.model, self.template, self.output_dir)
+        with cached(answers.select(*ANSWERS.names)) as answers:
+            self.answers.append(answers.where("error IS NULL"), batch_id)
+            replace_partition(answers.where("error IS NOT NULL"), self.pending, "batch", batch_id)
 
     def result(self) -> DataFrame:
-        return self.answers.read()
+        """The answered requests, and the pending ones with the `error` of their last call."""
+        batches = sorted(map(int, partition_values(self.spark, self.pending, "batch")))
+        return self.answers.read().union(self._pending(batches[-1:]))
+
+    def _pending(self, batches: list[int]) -> DataFrame:
+        return read_partitions(self.spark, self.pending, ANSWERS, "batch", batches)
 
 
 @job
@@ -76,8 +84,10 @@ def stream_draft_replies(
     model: TextModel = digest_model,
     template: PromptTemplate = NATIONAL,
     first_day: date = CORPUS_FIRST_DAY,
+    replay: bool = False,
 ) -> DataFrame:
     """Answer reply requests as they arrive, each exactly once."""
     corpus = corpus_from_feed(read_table(spark, source_dir, "complaint_changes"), first_day)
-    answers = RepliesStream(spark, corpus, model, template, output_dir).run(source_dir, every)
+    stream = RepliesStream(spark, corpus, model, template, output_dir)
+    answers = stream.run(source_dir, every, replay)
     return answers.select("request_id", "id_complaint", "complaint", "reply")

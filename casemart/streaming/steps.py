@@ -19,6 +19,7 @@ from casemart.warehouse.stores import REVISION, KeyedTable
 class _StepAggregate(StreamJob):
     inputs = ("complaint_processes",)
     output_mode = "update"
+    counts_every_row = True
     table: KeyedTable
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -75,15 +76,23 @@ class HourlyStepsStream(_StepAggregate):
 
 @job
 def stream_complaint_state(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    replay: bool = False,
 ) -> DataFrame:
     """Keep every complaint's latest status and processing time current as its steps arrive."""
-    return ComplaintStateStream(spark, output_dir).run(source_dir, every)
+    return ComplaintStateStream(spark, output_dir).run(source_dir, every, replay)
 
 
 @job
 def stream_hourly_steps(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    replay: bool = False,
 ) -> DataFrame:
     """Count the steps per hour and status as they arrive, for a live view of activity."""
-    return HourlyStepsStream(spark, output_dir).run(source_dir, every)
+    return HourlyStepsStream(spark, output_dir).run(source_dir, every, replay)

@@ -1,14 +1,17 @@
 """Streams give the same tables in any order of arrival, and after a crash within a batch."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from casemart.catalog import find_jobs
 from casemart.defaults import CORPUS_FIRST_DAY
 from casemart.replies.corpus import corpus_from_feed
-from casemart.replies.models import digest_model
-from casemart.session import RECOMMENDED_SETTINGS, settings
+from casemart.replies.models import LengthLimited, digest_model
+from casemart.sources.schemas import SCHEMAS
 from casemart.sources.tables import read_table
 from casemart.streaming import check_sql
 from casemart.streaming.base import StreamJob
@@ -16,9 +19,30 @@ from casemart.streaming.changes import ChangeLogStream, HistoryStream
 from casemart.streaming.counters import CountersStream
 from casemart.streaming.deadlines import DeadlineStream
 from casemart.streaming.intake import IntakeStream
-from casemart.streaming.replies import RepliesStream
+from casemart.streaming.replies import RepliesStream, stream_draft_replies
 from casemart.streaming.steps import ComplaintStateStream, HourlyStepsStream, stream_hourly_steps
-from tests.support import arrow_table, assert_matches_sql, query, recording, rows_of
+from casemart.warehouse.stores import SnapshotTable
+from casemart.warehouse.validation import LoadRefused
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    at,
+    frame,
+    query,
+    recording,
+    rows_of,
+    run_ahead,
+)
+
+STREAMS = {name: job for name, job in find_jobs().items() if name.startswith("stream_")}
+
+
+def deliver_rows(inbox: Path, **tables: list[dict]) -> str:
+    for name, rows in tables.items():
+        folder = inbox / f"{name}.parquet"
+        folder.mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table(name, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+    return str(inbox)
 
 
 def run_disturbed(stream: StreamJob, source_dir: str, inbox) -> None:
@@ -59,8 +83,7 @@ def run_disturbed(stream: StreamJob, source_dir: str, inbox) -> None:
 )
 def test_a_repeated_batch_loses_and_doubles_nothing(spark, awkward_dir, tmp_path, kind, sql):
     stream = kind(spark)
-    with settings(spark, RECOMMENDED_SETTINGS):
-        run_disturbed(stream, awkward_dir, tmp_path)
+    run_disturbed(stream, awkward_dir, tmp_path)
     assert_matches_sql(stream.result(), awkward_dir, getattr(check_sql, sql))
 
 
@@ -104,3 +127,58 @@ def test_a_job_with_an_output_folder_goes_on_where_it_stopped(spark, tmp_path):
         pq.write_table(step, folder / f"{number}.parquet")
         hours = stream_hourly_steps(spark, str(tmp_path), output_dir=str(tmp_path / "out"))
         assert rows_of(hours, "status", "steps") == [("unknown", number)]
+    assert list((tmp_path / "out").rglob("*.changelog"))
+    with pytest.raises(LoadRefused, match="another source"):
+        stream_hourly_steps(spark, str(tmp_path), output_dir=str(tmp_path / "out"), replay=True)
+
+
+@pytest.fixture(scope="module")
+def followed(request, spark, awkward_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("followed")
+
+    def follow_twice(name: str) -> None:
+        session = spark.newSession()
+        STREAMS[name](session, awkward_dir, str(folder / name))
+        result = STREAMS[name](session, awkward_dir, str(folder / name))
+        assert_matches_sql(result, awkward_dir, getattr(check_sql, name.upper()))
+
+    with run_ahead(request, follow_twice) as futures:
+        yield futures
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_tables_of_one_file_are_followed_once(request, followed, name):
+    followed[request.node.name].result()
+
+
+def test_steps_are_not_counted_from_an_extract_that_will_be_landed_again(spark, tmp_path):
+    name = "complaint_processes"
+    landed = SnapshotTable(spark, f"{tmp_path}/{name}.parquet", SCHEMAS[name])
+    landed.replace(frame(spark, name, {"id": 1}))
+    with pytest.raises(LoadRefused, match="count twice"):
+        stream_hourly_steps(spark, str(tmp_path), str(tmp_path / "out"))
+
+
+def test_a_request_stays_pending_through_a_model_outage(spark, tmp_path):
+    feed = [{"change_id": 1, "id": "C-a", "description": "a hole"}]
+    inbox = deliver_rows(tmp_path / "inbox", complaint_changes=feed)
+    for model, is_answered in [(LengthLimited(digest_model, 0), False), (digest_model, True)]:
+        request = {"request_id": int(is_answered), "id_complaint": "C-b" if is_answered else "C-a"}
+        deliver_rows(tmp_path / "inbox", reply_requests=[request])
+        replies = stream_draft_replies(spark, inbox, str(tmp_path / "out"), model=model)
+        (answer,) = replies.where("request_id = 0").collect()
+        assert (answer.reply is not None) == is_answered
+
+
+def test_deadlines_pass_between_batches_and_while_nothing_arrives(spark, tmp_path):
+    def stored_at(now: str) -> list[str]:
+        stream = DeadlineStream(spark, str(tmp_path / "out"), clock=lambda: at(now))
+        stream.run(str(tmp_path / "inbox"))
+        return [row[1] for row in rows_of(stream.verdicts.read(), "complaint_id", "verdict")]
+
+    filed = [{"id": key, "created_at": at(f"2024-06-0{key}")} for key in "123"]
+    deliver_rows(tmp_path / "inbox", complaints=filed[:2], complaint_processes=[])
+    assert stored_at("2024-06-03") == ["waiting", "waiting"]
+    deliver_rows(tmp_path / "inbox", complaints=filed[2:])
+    assert stored_at("2024-06-04") == ["missed", "waiting", "waiting"]
+    assert stored_at("2024-06-05") == ["missed", "missed", "waiting"]
