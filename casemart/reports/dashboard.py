@@ -18,7 +18,13 @@ from casemart.operators.skew import find_hot_keys
 from casemart.plans.backfill import backfill
 from casemart.plans.complaint_facts import COUNTERS, with_reporter
 from casemart.plans.daily import DailyJob
-from casemart.plans.status_log import STEP_ORDER
+from casemart.plans.status_log import (
+    STEP_ORDER,
+    closed_at,
+    per_complaint,
+    process_days,
+    verified_at,
+)
 from casemart.runtime import run_together
 from casemart.sources.tables import keyed, read_table, read_tables
 from casemart.warehouse import layouts
@@ -26,6 +32,7 @@ from casemart.warehouse.star import Warehouse
 from casemart.warehouse.stores import publish
 
 LEADERBOARD_PLACES = 10
+NO_DURATION = "no duration"
 
 
 @job
@@ -78,10 +85,10 @@ def star_step_extract(
     return publish(extract, "star_step_extract", output_dir)
 
 
-def chart_data(warehouse: Warehouse) -> DataFrame:
+def chart_data(warehouse: Warehouse, log: DataFrame) -> DataFrame:
     """Every point of the two dashboard pages, as `page`, `chart`, `label`, `series` and `value`."""
     tables = run_together(warehouse.spark, lambda t: warehouse.read(t, date.min), layouts.LAYOUTS)
-    pages = {"complaints": _complaint_charts(tables), "news": _news_charts(tables)}
+    pages = {"complaints": _complaint_charts(tables, log), "news": _news_charts(tables)}
     return union_all(
         points.select(F.lit(page).alias("page"), F.lit(chart).alias("chart"), "*")
         for page, charts in pages.items()
@@ -89,30 +96,45 @@ def chart_data(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _complaint_charts(tables: dict[layouts.Layout, DataFrame]) -> dict[str, DataFrame]:
+def _complaint_charts(
+    tables: dict[layouts.Layout, DataFrame], log: DataFrame
+) -> dict[str, DataFrame]:
     """Fact measures repeat on many rows, so each is first brought back to its own grain."""
     facts = tables[layouts.COMPLAINT_FACTS]
     totals = facts.agg(*(F.zeroifnull(F.max(name)).alias(name) for name in COUNTERS))
-    durations = facts.select("complaint_id", "process_time").distinct()
     outcomes = facts.groupBy(F.col("user_id").alias("id")).agg(
         F.max("user_resolved_complaints").alias("resolved"),
         F.max("user_rejected_complaints").alias("rejected"),
     )
     leaders = outcomes.orderBy(F.expr("resolved + rejected").desc(), "id").limit(LEADERBOARD_PLACES)
     workload = facts.groupBy(F.col("admin_id").alias("id")).agg(F.count("*").alias("steps"))
-    steps = _current(tables[layouts.DIM_STEPS], "status")
+    steps = _current(tables[layouts.DIM_STEPS], "complaint_id", "status")
     return {
         "counters": _points(totals, F.lit("all"), *COUNTERS),
         "complaints_per_day": _counts(
             _current(tables[layouts.DIM_COMPLAINTS]), F.to_date("created_at"), "complaints"
         ),
         "steps_by_status": _counts(steps, known_status(), "steps"),
-        "process_days": _counts(durations, F.col("process_time").cast("long"), "complaints"),
+        "process_days": _counts(_durations(facts, log), F.col("days"), "complaints"),
         "top_reporters": _per_account(leaders, tables[layouts.DIM_USERS], "resolved", "rejected"),
         "steps_per_admin": _per_account(workload, tables[layouts.DIM_ADMINS], "steps"),
     }
 
 
+def _durations(facts: DataFrame, log: DataFrame) -> DataFrame:
+    """One row per complaint of the facts, with its `days` from verification to closing as a label.
+
+    They come from the source's log. The facts hold 0 also where a milestone is missing, and the
+    warehouse cannot tell apart two complaints that share a prefixed id.
+    """
+    in_facts = facts.select(F.col("complaint_process_id").alias("id"), F.lit(True).alias("shown"))
+    complaints = per_complaint(
+        log.join(in_facts, "id", "left"), verified_at(), closed_at(), F.max("shown").alias("shown")
+    )
+    days = F.coalesce(process_days().cast("string"), F.lit(NO_DURATION))
+    return complaints.where("shown").select(days.alias("days"))
+
+
 def _news_charts(tables: dict[layouts.Layout, DataFrame]) -> dict[str, DataFrame]:
     facts = tables[layouts.NEWS_FACTS]
     shared = facts.drop("admin_id", "news_id").columns
@@ -173,4 +195,5 @@ def dashboard_refresh(
     if not all(daily.warehouse.facts(layout).exists() for layout in layouts.FACTS):
         backfill(daily.warehouse, source_dir)
         daily.run_unstaged(run_date, layouts.FACTS)
-    return publish(chart_data(daily.warehouse), "dashboard", daily.warehouse.root)
+    log = read_table(spark, source_dir, "complaint_processes")
+    return publish(chart_data(daily.warehouse, log), "dashboard", daily.warehouse.root)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from casemart.functions.check_sql import STATUSES
+from casemart.functions.check_sql import PROCESS_DAYS, STATUSES
 from casemart.plans import check_sql
 from casemart.reports.dashboard import dashboard_refresh
 from casemart.warehouse.layouts import DIM_NEWS
@@ -25,8 +25,9 @@ CHARTS = {
     "complaints_per_day": "SELECT created_at::DATE, count(*) complaints FROM complaints GROUP BY 1",
     "steps_by_status": f"""SELECT if(lower(status) IN {STATUSES}, lower(status), 'other'),
         count(*) steps FROM complaint_processes GROUP BY 1""",
-    "process_days": f"""SELECT process_time::BIGINT, count(DISTINCT complaint_id) complaints
-        FROM {FACTS} GROUP BY 1""",
+    "process_days": f"""SELECT coalesce({PROCESS_DAYS}::VARCHAR, 'no duration'),
+        count(*) complaints FROM complaints c
+        WHERE id IN (SELECT complaint_id FROM ({check_sql.FACT_STEPS})) GROUP BY 1""",
     "top_reporters": f"""SELECT {account("user_id")}, user_resolved_complaints resolved,
         user_rejected_complaints rejected
         FROM {FACTS} LEFT JOIN ({check_sql.USER_ROWS}) ON id = user_id
