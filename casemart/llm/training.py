@@ -1,5 +1,7 @@
 """Choosing labelled documents, and the small logistic fit that turns scores into probabilities."""
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from casemart.llm.columns import whole_text
 from casemart.operators.groups import top_per_key
 from casemart.operators.joins import small_lookup_join
+from casemart.runtime import materialize
 
 
 def in_fold(fold: int, n_folds: int) -> Column:
@@ -22,6 +25,17 @@ def documents_labelled(docs: DataFrame, labels: DataFrame, label: str) -> DataFr
     return small_lookup_join(texts, ids, "doc_id", "left_semi", spread_by="text")
 
 
+def bounded_sample(rows: DataFrame, by: Sequence[str], max_rows: int) -> DataFrame:
+    """At most `max_rows` rows: those with the least hashes of the columns `by`.
+
+    Every task would send its own `max_rows` to the one that picks the least. So the rows are
+    counted, and only the range of hashes that holds about twice the sample takes part.
+    """
+    lot = F.shiftrightunsigned(F.xxhash64(*by), 11) / 2**53
+    share = (2 * max_rows + 100) / max(1, rows.count())
+    return rows.where(lot < share).orderBy(lot).limit(max_rows)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """`doc_id`, `text` and `label` of at most `max_rows` documents, chosen by a hash of the id.
 
@@ -34,7 +48,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
         .where(F.col("label") == F.col("greatest"))
     )
     present = agreed.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    chosen = present.select("doc_id", "label").orderBy(F.xxhash64("doc_id")).limit(max_rows)
+    chosen = bounded_sample(materialize(present.select("doc_id", "label")), ["doc_id"], max_rows)
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     return top_per_key(texts, ["doc_id"], [F.col("text")], 1).drop("place")
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from casemart.llm.batches import map_slices, slices
 from casemart.llm.columns import ascii_lower
 from casemart.llm.markov import N_CELLS, count_cells, log_likelihood_ratio
-from casemart.llm.training import expit, fit_logistic
+from casemart.llm.training import bounded_sample, expit, fit_logistic
 
 ALLOW, BLOCK = "allow", "block"
 HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
@@ -113,8 +113,8 @@ def fit_url_model(examples: DataFrame, max_calibration_rows: int = 50_000) -> Ur
     table = 2 * held_out.cast("int") + F.col("accepted").cast("int")
     rejected, accepted, held_rejected, held_accepted = _count(labelled.select(url, table), 4)
 
-    sample = labelled.where(held_out).orderBy(F.hash(url), url, "accepted")
-    sample = sample.limit(max_calibration_rows).toArrow()
+    sample = bounded_sample(labelled.where(held_out).distinct(), ["url"], max_calibration_rows)
+    sample = sample.toArrow()
     ratios = log_likelihood_ratio(sample["url"].combine_chunks(), accepted, rejected)
     ratios *= accepted.any() and rejected.any()
     intercept, slope = fit_logistic(ratios[:, None], sample["accepted"].to_numpy(), ridge=0.01)
