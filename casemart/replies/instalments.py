@@ -38,8 +38,8 @@ def draft_missing(
     per_file = min(PROMPTS_PER_TASK, calls_per_instalment)
 
     with files.hidden_subfolder(spark, shared_folder(spark)) as work:
-        writer = pending.fillna({"retry": False}).write.option("maxRecordsPerFile", per_file)
-        writer.partitionBy("retry").parquet(f"{work}/prompts")
+        writer = pending.fillna({"retry": False}).hint("rebalance").write.partitionBy("retry")
+        writer.option("maxRecordsPerFile", per_file).parquet(f"{work}/prompts")
         parts = (
             f"{folder}/{name}"
             for folder in (f"{work}/prompts/retry=false", f"{work}/prompts/retry=true")
