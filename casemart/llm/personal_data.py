@@ -12,7 +12,7 @@ from casemart.llm.columns import whole_text
 from casemart.llm.personal_examples import labelled_examples
 from casemart.llm.personal_patterns import KINDS, is_plausible, pattern_spans
 from casemart.llm.span_tagger import Span, SpanTagger, reconcile, train_span_tagger
-from casemart.operators.groups import top_per_key
+from casemart.llm.training import bounded_sample
 
 EXCERPT_LENGTH = 200
 TRAINING_STEPS = 400
@@ -28,25 +28,21 @@ def fit_tagger(
     rows = labelled.select(whole_text().alias("text"), "spans")
     examples = [
         (text, [Span(KINDS.index(span.kind), span.start, span.end) for span in spans or ()])
-        for text, spans in rows.orderBy(F.xxhash64("text", "spans")).take(max_examples)
+        for text, spans in bounded_sample(rows, rows.columns, max_examples).collect()
     ]
     return train_span_tagger(examples, len(KINDS), steps)
 
 
 def fit_tagger_on_corpus(
-    docs: DataFrame, max_excerpts: int = 2000, n_invented: int = 6000, steps: int = TRAINING_STEPS
+    docs: DataFrame, max_excerpts: int = 12_000, n_invented: int = 6000, steps: int = TRAINING_STEPS
 ) -> SpanTagger:
     """Train without hand-made labels, on the `labelled_examples` of at most `max_excerpts`.
 
-    Half of the excerpts are taken around a digit or an at sign, and half from texts without any.
+    A document's excerpt lies around its first digit or at sign, or else at its start.
     """
-    first_mark = F.regexp_instr(whole_text(), F.lit("[0123456789@]"))
-    excerpts = docs.select(whole_text().alias("text"), first_mark.alias("at")).select(
-        F.substring("text", F.greatest(F.col("at") - 60, F.lit(1)), EXCERPT_LENGTH).alias("text"),
-        (F.col("at") > 0).alias("marked"),
-    )
-    chosen = top_per_key(excerpts, ["marked"], [F.xxhash64("text")], max_excerpts // 2)
-    texts = sorted({row.text for row in chosen.collect()})
+    start = F.greatest(F.regexp_instr(whole_text(), F.lit("[0123456789@]")) - 60, F.lit(1))
+    excerpts = docs.select("doc_id", F.substring(whole_text(), start, EXCERPT_LENGTH).alias("text"))
+    texts = [row.text for row in bounded_sample(excerpts, excerpts.columns, max_excerpts).collect()]
     return train_span_tagger(labelled_examples(texts, n_invented), len(KINDS), steps)
 
 

@@ -40,10 +40,10 @@ TOP_LEVEL_DOMAINS = ("com", "org", "net", "edu", "io", "de", "fr", "es", "co.uk"
 def labelled_examples(excerpts: Sequence[str], n_invented: int) -> Iterator[Labelled]:
     """Card numbers are labelled whatever their check digit: a mistyped one is personal too."""
     plain = [""]
-    for text in excerpts:
-        spans = reconcile(pattern_spans(text, check_sums=False))
-        yield text, spans
-        if not re.search("[0-9@]", text):
+    for text in dict.fromkeys(excerpts):
+        if re.search("[0-9@]", text):
+            yield text, reconcile(pattern_spans(text, check_sums=False))
+        else:
             plain.append(text)
 
     choices = random.Random(0)
