@@ -7,7 +7,7 @@ the lowest rank merge first, the leftmost on a tie. Special tokens are ordinary
 import base64
 import heapq
 import os
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cache
 from pathlib import Path
 
@@ -29,6 +29,14 @@ NO_MERGE = np.iinfo(ID).max
 SHORT_PIECE = 32
 CACHED_PIECES = 400_000
 
+COLUMN_TYPES = {
+    "token_ids": "array<int>",
+    "token_offsets": "array<int>",
+    "packed_ids": "binary",
+    "decoded": "binary",
+    "round_trip": "boolean",
+}
+
 
 class Tokenizer:
     """Encodes and decodes Arrow arrays. A token's id is its rank."""
@@ -60,20 +68,18 @@ class Tokenizer:
         first_pieces = np.searchsorted(piece_offsets, text_offsets)
         return packed.view(ID), id_offsets[first_pieces] // ID.itemsize
 
-    def encode_with_offsets(self, texts: pa.Array) -> pa.Array:
-        ids, offsets = self.encode(texts)
+    def byte_offsets(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For the result of `encode`, the byte of its text at which each token begins."""
         starts = offsets_of(self.token_lengths.take(ids))
-        starts = (starts[:-1] - np.repeat(starts[offsets[:-1]], np.diff(offsets))).astype(ID)
-        return pa.StructArray.from_arrays(
-            [list_array(ids, offsets), list_array(starts, offsets)], ["token_ids", "token_offsets"]
-        )
+        return (starts[:-1] - np.repeat(starts[offsets[:-1]], np.diff(offsets))).astype(ID)
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         tokens = self.tokens.take(id_lists.flatten())
         if tokens.null_count:
             raise IndexError("An id is not in the vocabulary")
         data, token_offsets = flat_bytes(tokens)
-        return binary_array(data, token_offsets[_list_offsets(id_lists)])
+        lengths = pc.list_value_length(id_lists).fill_null(0).to_numpy()
+        return binary_array(data, token_offsets[offsets_of(lengths)])
 
     def _packed_ids(self, pieces: pa.Array) -> pa.Array:
         """The ids of distinct pieces, as bytes. Only pieces that the cache lacks are merged."""
@@ -148,14 +154,35 @@ def _read_ranks(path: str) -> Tokenizer:
     return Tokenizer({base64.b64decode(token): int(rank) for token, rank in lines})
 
 
-def with_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Add `token_ids`, and as `token_offsets` the byte of the UTF-8 text at which each one begins.
+def with_tokens(
+    docs: DataFrame, tokenizer: Tokenizer, columns: Sequence[str] = ("token_ids", "token_offsets")
+) -> DataFrame:
+    """Add any of these `columns`, all in one pass through one Python worker per task:
+
+    - `token_ids`;
+    - `token_offsets`, the byte of the UTF-8 text at which each token begins;
+    - `packed_ids`, the ids as little-endian 32-bit integers;
+    - `decoded`, the bytes that the ids decode to;
+    - `round_trip`, whether those are the text.
 
     A null or empty text has no tokens. A text of any length is encoded whole. Rows are independent,
     so nothing is shuffled, and repeated rows or ids come back as they went in.
     """
-    result_type = "token_ids array<int>, token_offsets array<int>"
-    return with_fields(docs, map_slices(whole_text(), tokenizer.encode_with_offsets, result_type))
+
+    def of_texts(texts: pa.Array) -> pa.Array:
+        ids, offsets = tokenizer.encode(texts)
+        id_lists = list_array(ids, offsets)
+        makers = {
+            "token_ids": lambda: id_lists,
+            "token_offsets": lambda: list_array(tokenizer.byte_offsets(ids, offsets), offsets),
+            "packed_ids": lambda: binary_array(ids, offsets * ID.itemsize),
+            "decoded": lambda: tokenizer.decode(id_lists),
+            "round_trip": lambda: pc.equal(tokenizer.decode(id_lists), texts.cast(pa.binary())),
+        }
+        return pa.StructArray.from_arrays([makers[name]() for name in columns], columns)
+
+    fields = ", ".join(f"{name}: {COLUMN_TYPES[name]}" for name in columns)
+    return with_fields(docs, map_slices(whole_text(), of_texts, f"struct<{fields}>"))
 
 
 def decoded(token_ids: Column, tokenizer: Tokenizer) -> Column:
@@ -164,17 +191,3 @@ def decoded(token_ids: Column, tokenizer: Tokenizer) -> Column:
     They are not cast to text, since a part of a document's ids may end within a character.
     """
     return map_slices(token_ids, tokenizer.decode, "binary")
-
-
-def packed(token_ids: Column) -> Column:
-    """A list of ids as little-endian 32-bit integers; no bytes for null."""
-
-    def pack(id_lists: pa.Array) -> pa.Array:
-        ids = id_lists.flatten().to_numpy().astype(ID, copy=False)
-        return binary_array(ids, _list_offsets(id_lists) * ID.itemsize)
-
-    return map_slices(token_ids, pack, "binary")
-
-
-def _list_offsets(lists: pa.Array) -> np.ndarray:
-    return offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())

@@ -117,14 +117,13 @@ def token_round_trip(
     spark: SparkSession, source_dir: str, ranks_file: str | None = None
 ) -> DataFrame:
     """Encode each document, decode its ids again, and digest both."""
-    tokenizer = bpe.load_tokenizer(ranks_file)
-    encoded = bpe.with_tokens(read_corpus_table(spark, source_dir, "documents"), tokenizer)
-    ids = F.col("token_ids")
+    docs = read_corpus_table(spark, source_dir, "documents")
+    encoded = bpe.with_tokens(docs, bpe.load_tokenizer(ranks_file), ("packed_ids", "decoded"))
     return encoded.select(
         "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(bpe.packed(ids), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded(ids, tokenizer), 256).alias("decoded_sha256"),
+        (F.octet_length("packed_ids") / bpe.ID.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from casemart.llm import bpe, queries
-from casemart.llm.batches import binary_array, flat_bytes
+from casemart.llm.batches import binary_array, flat_bytes, list_array
 from tests.llm.corpus import assert_other_columns_survive, documents, odd_documents, stored
 from tests.support import data_dir, plan_of, rows_of
 
@@ -31,7 +31,7 @@ def expected_ids(tokenizer):
 
 
 def encode(tokenizer, texts):
-    return tokenizer.encode_with_offsets(pa.array(texts, "string")).field(0).to_pylist()
+    return list_array(*tokenizer.encode(pa.array(texts, "string"))).to_pylist()
 
 
 @settings(deadline=None, max_examples=300)
@@ -92,4 +92,4 @@ def test_digests_of_a_whole_corpus_need_no_shuffle(spark, expected_ids):
     result = queries.token_round_trip(spark, data_dir("sf0.001"))
     docs = stored(data_dir("sf0.001"), "documents", "doc_id", "text")
     assert rows_of(result) == sorted(digests(*doc) for doc in docs)
-    assert "Exchange" not in plan_of(result)
+    assert "Exchange" not in plan_of(result) and plan_of(result).count("EvalPython") == 1
