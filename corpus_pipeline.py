@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.llm import bpe, decontamination, personal_data, quality_rules, simhash
-from casemart.llm.columns import whole_text
 from casemart.llm.tables import read_corpus_table
 from casemart.llm.training import documents_labelled
 from casemart.runtime import materialize
@@ -52,10 +51,8 @@ def tokenise(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame
 
     `round_trip` tells whether the ids decode to the text again.
     """
-    tokenizer, ids = bpe.load_tokenizer(), F.col("token_ids")
-    round_trip = bpe.decoded(ids, tokenizer) == whole_text().cast("binary")
-    checks = {"n_tokens": F.size(ids).cast("long"), "round_trip": round_trip}
-    return bpe.with_tokens(docs, tokenizer).withColumns(checks).drop("text", "token_offsets")
+    encoded = bpe.with_tokens(docs, bpe.load_tokenizer(), ("token_ids", "round_trip"))
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
 
 STAGES = [
