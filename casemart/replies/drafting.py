@@ -9,12 +9,12 @@ from casemart.catalog import job
 from casemart.defaults import CORPUS_FIRST_DAY
 from casemart.functions.text import as_markdown_quote
 from casemart.operators.joins import lookup_join
-from casemart.operators.skew import find_hot_keys
+from casemart.operators.skew import HotKeys, find_hot_keys
 from casemart.replies.corpus import corpus_from_feed, corpus_from_warehouse
 from casemart.replies.generation import NATIONAL, PROVINCIAL, PromptTemplate
 from casemart.replies.instalments import draft_missing
 from casemart.replies.models import ChatEndpoint, TextModel, digest_model, echo_model
-from casemart.runtime import new_folder
+from casemart.runtime import call_together, new_folder
 from casemart.sources.schemas import TEXT, declare
 from casemart.sources.tables import read_table
 from casemart.warehouse.star import Warehouse
@@ -26,9 +26,9 @@ NOT_FOUND = "Complaint ID not found in the dataset."
 DRAFTS = declare(id_complaint=TEXT, complaint=TEXT, prompt=TEXT, reply=TEXT, error=TEXT)
 
 
-def look_up(requests: DataFrame, complaints: DataFrame) -> DataFrame:
+def look_up(requests: DataFrame, complaints: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Each distinct request with the row of `complaints` that has exactly its id, or nulls."""
-    hot = find_hot_keys(requests, "id_complaint")
+    hot = find_hot_keys(requests, "id_complaint") if hot is None else hot
     return lookup_join(
         requests.distinct(), complaints, "id_complaint", "left", spread_by="request_id", hot=hot
     )
@@ -56,12 +56,6 @@ def draft_requested(
     return drafts.read(matching=prompts if has_others else None).select(*DRAFTS.names)
 
 
-def with_drafts(requests: DataFrame, drafts: DataFrame) -> DataFrame:
-    """Each distinct request with its stored draft, or with the not-found message."""
-    reply = F.when(F.isnull("complaint"), NOT_FOUND).otherwise(F.col("reply"))
-    return look_up(requests, drafts).withColumn("reply", reply)
-
-
 def answer_requests(
     requests: DataFrame,
     corpus: DataFrame,
@@ -70,7 +64,13 @@ def answer_requests(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Each distinct request with `complaint`, `prompt`, `reply` and a failed call's `error`."""
-    return with_drafts(requests, draft_requested(requests, corpus, model, template, output_dir))
+    drafts, hot = call_together(
+        requests.sparkSession,
+        lambda: draft_requested(requests, corpus, model, template, output_dir),
+        lambda: find_hot_keys(requests, "id_complaint"),
+    )
+    reply = F.when(F.isnull("complaint"), NOT_FOUND).otherwise(F.col("reply"))
+    return look_up(requests, drafts, hot).withColumn("reply", reply)
 
 
 def response_json() -> Column:
