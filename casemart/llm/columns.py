@@ -40,12 +40,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def sliding(items: Column, width: int, combine: Callable[..., Column]) -> Column:
-    """`combine` of every `width` consecutive items. Bind a computed array with `let` first."""
-    firsts = F.slice(items, 1, F.greatest(F.size(items) - (width - 1), F.lit(0)))
-    return F.transform(
-        firsts, lambda first, at: combine(first, *(items[at + step] for step in range(1, width)))
-    )
+def total(integers: Column) -> Column:
+    return F.aggregate(integers, F.lit(0).cast("long"), lambda so_far, value: so_far + value)
 
 
 def sigmoid(log_odds: Column) -> Column:

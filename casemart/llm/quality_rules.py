@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemart.llm.columns import WORD, let, matches, run_of, sliding, whole_text, with_fields
+from casemart.functions.columns import once
+from casemart.llm.columns import WORD, let, matches, run_of, total, whole_text, with_fields
 
 # Punctuation makes tokens of its own, and case is kept: both tell junk from prose.
 LETTERS = run_of(string.whitespace + string.punctuation, other_than=True)
@@ -24,6 +25,9 @@ MIN_WORDS = 10
 REPEAT_WINDOW = 5
 MAX_REPEAT_PERCENT = 20
 
+# Matches each word of a single-spaced text at which a window begins, and captures the window.
+WINDOW_AHEAD = rf"\G(?=({' '.join([r'\S++'] * REPEAT_WINDOW)}))\S++ "
+
 # Log ratios are whole numbers of this fraction of a nat, so that their sums are exact.
 UNIT = 1e-3
 
@@ -38,11 +42,15 @@ class LikelihoodRatio:
         """The log ratio per n-gram, in nats; 0 for a text without any."""
         table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<long>")
 
-        def of_buckets(buckets: Column) -> Column:
-            total = F.aggregate(buckets, F.lit(0).cast("long"), lambda sum_, at: sum_ + table[at])
-            return total / F.greatest(F.size(buckets), F.lit(1)) * UNIT
+        def log_ratio(token: Column, following: Column) -> Column:
+            unigram, bigram = _buckets(token, following, len(self.log_ratios))
+            return table[unigram] + F.zeroifnull(table[bigram])
+
+        def of_tokens(tokens: Column) -> Column:
+            each = F.zip_with(tokens, F.slice(tokens, 2, F.size(tokens)), log_ratio)
+            return total(each) / F.greatest(2 * F.size(tokens) - 1, F.lit(1)) * UNIT
 
-        return let(ngram_buckets(text, len(self.log_ratios)), of_buckets)
+        return let(_token_hashes(text), of_tokens)
 
 
 def fit_likelihood_ratio(
@@ -57,8 +65,12 @@ def fit_likelihood_ratio(
     texts = raw.select("text", F.lit(False).alias("trusted")).union(
         trusted.select("text", F.lit(True))
     )
+    buckets = _buckets(F.col("token"), F.get("tokens", F.col("place") + 1), n_buckets)
     counts = (
-        texts.select("trusted", F.explode(ngram_buckets(whole_text(), n_buckets)).alias("bucket"))
+        texts.select("trusted", once(_token_hashes(whole_text())).alias("tokens"))
+        .select("*", F.posexplode("tokens").alias("place", "token"))
+        .select("trusted", F.explode(F.array(*buckets)).alias("bucket"))
+        .where(F.isnotnull("bucket"))
         .groupBy("bucket")
         .agg(F.count_if("trusted").alias("trusted"), F.count_if(~F.col("trusted")).alias("raw"))
         .collect()
@@ -121,16 +133,13 @@ def base_counts(text: Column) -> Column:
     return let(matches(text, WORD), of_words)
 
 
-def ngram_buckets(text: Column, n_buckets: int) -> Column:
-    """The hash bucket of each token and of each pair of neighbouring tokens."""
-
-    def bucket(*tokens: Column) -> Column:
-        return F.pmod(F.hash(*tokens), F.lit(n_buckets))
+def _token_hashes(text: Column) -> Column:
+    return F.transform(matches(text, TOKEN), lambda token: F.crc32(token))
 
-    def of_tokens(tokens: Column) -> Column:
-        return F.concat(sliding(tokens, 1, bucket), sliding(tokens, 2, bucket))
 
-    return let(matches(text, TOKEN), of_tokens)
+def _buckets(token: Column, following: Column, n_buckets: int) -> tuple[Column, Column]:
+    """From token hashes, the buckets of a unigram and of its bigram, which is null at the end."""
+    return token % n_buckets, (token * 40_503 + following) % n_buckets
 
 
 def _fails(n_words: Column, n_repeat_words: Column) -> Column:
@@ -143,15 +152,12 @@ def _n_repeats(items: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sort the windows to find equal ones. Texts whose window hashes all differ can skip that."""
-    windows = F.transform(
-        sliding(words, REPEAT_WINDOW, lambda *window: F.concat_ws(" ", *window)),
-        lambda window, start: F.struct(window.alias("words"), start.alias("start")),
-    )
+    """Sort the windows to find the equal ones, unless all differ."""
 
     def repeated_starts(ordered: Column) -> Column:
         def has_equal(window: Column, at: Column) -> Column:
-            return window["words"].isin(*(F.get(ordered, at + step)["words"] for step in (-1, 1)))
+            before, after = (F.get(ordered, at + step)["words"] for step in (-1, 1))
+            return (window["words"] == before) | (window["words"] == after)
 
         return F.sort_array(F.filter(ordered, has_equal)["start"])
 
@@ -159,8 +165,12 @@ def _repeat_words(words: Column) -> Column:
         def new_words(start: Column, at: Column) -> Column:
             return F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW))
 
-        return F.aggregate(F.transform(starts, new_words), F.lit(0), lambda sum_, new: sum_ + new)
+        return total(F.transform(starts, new_words))
+
+    def of_windows(windows: Column) -> Column:
+        numbered = F.arrays_zip(windows, F.sequence(F.lit(1), F.size(windows)))
+        ordered = F.sort_array(numbered.cast("array<struct<words: string, start: int>>"))
+        repeats = let(let(ordered, repeated_starts), covered)
+        return F.when(_n_repeats(windows) > 0, repeats).otherwise(0)
 
-    may_repeat = _n_repeats(sliding(words, REPEAT_WINDOW, F.hash)) > 0
-    starts = let(F.sort_array(windows), repeated_starts)
-    return F.when(may_repeat, let(starts, covered)).otherwise(0)
+    return let(F.regexp_extract_all(F.array_join(words, " "), F.lit(WINDOW_AHEAD), 1), of_windows)
