@@ -15,9 +15,17 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 
-from casemart.llm.batches import binary_array, flat_bytes, list_array, map_slices, offsets_of
+from casemart.llm.batches import (
+    binary_array,
+    flat_bytes,
+    list_array,
+    map_slices,
+    offsets_of,
+    ranges,
+)
 from casemart.llm.columns import whole_text, with_fields
 from casemart.llm.pretokenizer import build_pretokenizer
 
@@ -27,7 +35,9 @@ NO_MERGE = np.iinfo(ID).max
 
 # Pieces of up to this many bytes merge side by side in a matrix, longer ones through a heap.
 SHORT_PIECE = 32
-CACHED_PIECES = 400_000
+
+# A task keeps the ids of the first distinct pieces it meets, the frequent ones among them.
+CACHED_PIECES = 120_000
 
 COLUMN_TYPES = {
     "token_ids": "array<int>",
@@ -57,14 +67,15 @@ class Tokenizer:
         self.pairs = pd.Index(np.array(list(merges), np.int64))
         self.merged_ids = np.array([*merges.values(), NO_MERGE], ID)
         self.pretokenizer = build_pretokenizer()
-        self.cache: dict[bytes, bytes] = {}
+        # A piece that is a token needs no merging, so the cache begins as the vocabulary.
+        self.cached_pieces = pa.array(list(ranks), pa.binary())
+        self.cached_ids = pa.array([n.to_bytes(ID.itemsize, "little") for n in ranks.values()])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, laid end to end, and the offset of each text among them."""
         data, text_offsets = flat_bytes(texts)
         piece_offsets = self.pretokenizer.piece_offsets(data, text_offsets)
-        pieces = binary_array(data, piece_offsets).dictionary_encode()
-        packed, id_offsets = flat_bytes(self._packed_ids(pieces.dictionary).take(pieces.indices))
+        packed, id_offsets = flat_bytes(self._packed_ids(binary_array(data, piece_offsets)))
         first_pieces = np.searchsorted(piece_offsets, text_offsets)
         return packed.view(ID), id_offsets[first_pieces] // ID.itemsize
 
@@ -82,40 +93,43 @@ class Tokenizer:
         return binary_array(data, token_offsets[offsets_of(lengths)])
 
     def _packed_ids(self, pieces: pa.Array) -> pa.Array:
-        """The ids of distinct pieces, as bytes. Only pieces that the cache lacks are merged."""
-        if len(self.cache) > CACHED_PIECES:
-            self.cache.clear()
-        pieces = pieces.to_numpy(zero_copy_only=False).tolist()
-        by_length = [[] for _ in range(SHORT_PIECE + 1)]
-        for piece in set(pieces).difference(self.cache):
-            if piece in self.ranks:
-                self.cache[piece] = self.ranks[piece].to_bytes(ID.itemsize, "little")
-            elif len(piece) <= SHORT_PIECE:
-                by_length[len(piece)].append(piece)
-            else:
-                self.cache[piece] = np.array(self._merge_long(piece), ID).tobytes()
-        self._merge_short(by_length)
-        return pa.array(list(map(self.cache.__getitem__, pieces)), pa.binary())
-
-    def _merge_short(self, by_length: list[list[bytes]]) -> None:
-        """Merge once in every row of a matrix of ids, which the next shorter pieces then join."""
-        pieces, ids = np.empty(0, object), np.empty((0, SHORT_PIECE), ID)
+        """The ids of each piece, as bytes. Only distinct pieces that the cache lacks are merged."""
+        n_cached = len(self.cached_pieces)
+        numbered = pa.concat_arrays([self.cached_pieces, pieces]).dictionary_encode()
+        ids = pa.concat_arrays([self.cached_ids, self._merge(numbered.dictionary[n_cached:])])
+        n_kept = len(self.ranks) + CACHED_PIECES
+        self.cached_pieces, self.cached_ids = numbered.dictionary[:n_kept], ids[:n_kept]
+        return ids.take(numbered.indices[n_cached:])
+
+    def _merge(self, pieces: pa.Array) -> pa.Array:
+        """A piece has no more ids than bytes, so they are first written in its bytes' places."""
+        data, offsets = flat_bytes(pieces)
+        ids, starts, counts = self.byte_ids.take(data), offsets[:-1], np.diff(offsets)
+        long_pieces = np.flatnonzero(counts > SHORT_PIECE)
+        self._merge_short(ids, starts, counts)
+        for number in long_pieces:
+            merged = self._merge_long(pieces[number].as_py())
+            ids[starts[number] : starts[number] + len(merged)], counts[number] = merged, len(merged)
+        return binary_array(ids.take(ranges(starts, counts)), offsets_of(counts) * ID.itemsize)
+
+    def _merge_short(self, ids: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> None:
+        """Merge once in all pieces of one length, which then go on with the next shorter ones."""
         for width in range(SHORT_PIECE, 1, -1):
-            joining = self.byte_ids.take(np.frombuffer(b"".join(by_length[width]), np.uint8))
-            pieces = np.concatenate([pieces, np.array(by_length[width], object)])
-            ids = np.concatenate([ids, joining.reshape(-1, width)])
-
-            pairs = ids[:, :-1] * np.int64(self.size) + ids[:, 1:]
+            pieces = np.flatnonzero(counts == width)
+            if not len(pieces):
+                continue
+            rows_at = sliding_window_view(ids, width, writeable=True)
+            rows = rows_at[starts[pieces]]
+            pairs = rows[:, :-1] * np.int64(self.size) + rows[:, 1:]
             merged = self.merged_ids[self.pairs.get_indexer(pairs.ravel())].reshape(pairs.shape)
-            rows, places = np.arange(len(ids)), merged.argmin(axis=1)
-            best = merged[rows, places]
-            done = best == NO_MERGE
-            finished = ids[done].view(f"V{width * ID.itemsize}").ravel().tolist()
-            self.cache.update(zip(pieces[done], finished))
-
-            ids[rows, places] = best
-            stays = ~done[:, None] & (np.arange(width) != places[:, None] + 1)
-            pieces, ids = pieces[~done], ids[stays].reshape(-1, width - 1)
+            places = merged.argmin(axis=1)
+            best = merged[np.arange(len(rows)), places]
+
+            rows = np.where(np.arange(width) > places[:, None], np.roll(rows, -1), rows)
+            rows[np.arange(len(rows)), places] = best
+            merging = np.flatnonzero(best != NO_MERGE)
+            rows_at[starts[pieces[merging]]] = rows.take(merging, axis=0)
+            counts[pieces[merging]] -= 1
 
     def _merge_long(self, piece: bytes) -> list[int]:
         """Merge along a linked list of parts, so that a piece of any length takes n log n steps."""

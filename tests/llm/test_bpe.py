@@ -54,11 +54,11 @@ def test_equal_pairs_merge_from_the_left_in_short_and_long_pieces(tokenizer, exp
     assert encode(tokenizer, texts) == list(map(expected_ids, texts))
 
 
-def test_a_full_cache_starts_again(tokenizer, expected_ids, monkeypatch):
+def test_a_full_cache_takes_no_more(tokenizer, expected_ids, monkeypatch):
     monkeypatch.setattr(bpe, "CACHED_PIECES", 1)
-    for text in ("first wordings here", "first other wordings"):
+    for text in ("first wordings here", "first rewordings of wordings"):
         assert encode(tokenizer, [text]) == [expected_ids(text)]
-    assert len(tokenizer.cache) == 3
+    assert len(tokenizer.cached_pieces) == len(tokenizer.ranks) + 1
 
 
 @pytest.mark.parametrize("ids", [[-1], [10**6], [None]])
