@@ -8,6 +8,7 @@ the trusted documents lack. Only bucket counts are shuffled, and judging is a pl
 import json
 import math
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -24,9 +25,7 @@ SYMBOL = r"[#*$%&|<>]"
 MIN_WORDS = 10
 REPEAT_WINDOW = 5
 MAX_REPEAT_PERCENT = 20
-
-# Matches each word of a single-spaced text at which a window begins, and captures the window.
-WINDOW_AHEAD = rf"\G(?=({' '.join([r'\S++'] * REPEAT_WINDOW)}))\S++ "
+START_BITS = 31
 
 # Log ratios are whole numbers of this fraction of a nat, so that their sums are exact.
 UNIT = 1e-3
@@ -50,7 +49,7 @@ class LikelihoodRatio:
             each = F.zip_with(tokens, F.slice(tokens, 2, F.size(tokens)), log_ratio)
             return total(each) / F.greatest(2 * F.size(tokens) - 1, F.lit(1)) * UNIT
 
-        return let(_token_hashes(text), of_tokens)
+        return let(_hashes(matches(text, TOKEN)), of_tokens)
 
 
 def fit_likelihood_ratio(
@@ -67,7 +66,7 @@ def fit_likelihood_ratio(
     )
     buckets = _buckets(F.col("token"), F.get("tokens", F.col("place") + 1), n_buckets)
     counts = (
-        texts.select("trusted", once(_token_hashes(whole_text())).alias("tokens"))
+        texts.select("trusted", once(_hashes(matches(whole_text(), TOKEN))).alias("tokens"))
         .select("*", F.posexplode("tokens").alias("place", "token"))
         .select("trusted", F.explode(F.array(*buckets)).alias("bucket"))
         .where(F.isnotnull("bucket"))
@@ -133,8 +132,8 @@ def base_counts(text: Column) -> Column:
     return let(matches(text, WORD), of_words)
 
 
-def _token_hashes(text: Column) -> Column:
-    return F.transform(matches(text, TOKEN), lambda token: F.crc32(token))
+def _hashes(tokens: Column) -> Column:
+    return F.transform(tokens, lambda token: F.crc32(token))
 
 
 def _buckets(token: Column, following: Column, n_buckets: int) -> tuple[Column, Column]:
@@ -152,14 +151,26 @@ def _n_repeats(items: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sort the windows to find the equal ones, unless all differ."""
+    """Sort the windows by hash, and then by their words those few that share a hash."""
+
+    def hashed_windows(hashes: Column) -> Column:
+        """One long per window: a hash of its words above, and its start in the low bits."""
+
+        def hashed(mixed: Column, start: Column) -> Column:
+            for step in range(1, REPEAT_WINDOW):
+                mixed = F.shiftleft(mixed, 3).bitwiseXOR(hashes[start + step])
+            return F.shiftleft(mixed, START_BITS).bitwiseOR(start)
+
+        n_windows = F.greatest(F.size(hashes) - (REPEAT_WINDOW - 1), F.lit(0))
+        return F.transform(F.slice(hashes, 1, n_windows), hashed)
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_equal(window: Column, at: Column) -> Column:
-            before, after = (F.get(ordered, at + step)["words"] for step in (-1, 1))
-            return (window["words"] == before) | (window["words"] == after)
+    def same_hash(one: Column, other: Column) -> Column:
+        return F.shiftright(one.bitwiseXOR(other), START_BITS) == 0
 
-        return F.sort_array(F.filter(ordered, has_equal)["start"])
+    def spelled(window: Column) -> Column:
+        start = window.bitwiseAND(2**START_BITS - 1).cast("int")
+        text = F.array_join(F.slice(words, start + 1, REPEAT_WINDOW), " ")
+        return F.struct(text.alias("text"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         def new_words(start: Column, at: Column) -> Column:
@@ -167,10 +178,18 @@ def _repeat_words(words: Column) -> Column:
 
         return total(F.transform(starts, new_words))
 
-    def of_windows(windows: Column) -> Column:
-        numbered = F.arrays_zip(windows, F.sequence(F.lit(1), F.size(windows)))
-        ordered = F.sort_array(numbered.cast("array<struct<words: string, start: int>>"))
-        repeats = let(let(ordered, repeated_starts), covered)
-        return F.when(_n_repeats(windows) > 0, repeats).otherwise(0)
+    suspects = _with_equal(let(_hashes(words), hashed_windows), same_hash)
+    repeated = _with_equal(F.transform(suspects, spelled), lambda a, b: a["text"] == b["text"])
+    return let(F.sort_array(repeated["start"]), covered)
+
+
+def _with_equal(items: Column, same: Callable[[Column, Column], Column]) -> Column:
+    """The items that are the `same` as a neighbour in sorted order."""
+
+    def of_sorted(ordered: Column) -> Column:
+        def has_equal(item: Column, at: Column) -> Column:
+            return same(item, F.get(ordered, at - 1)) | same(item, F.get(ordered, at + 1))
+
+        return F.filter(ordered, has_equal)
 
-    return let(F.regexp_extract_all(F.array_join(words, " "), F.lit(WINDOW_AHEAD), 1), of_windows)
+    return let(F.sort_array(items), of_sorted)
