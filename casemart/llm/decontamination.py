@@ -28,7 +28,7 @@ from casemart.runtime import materialize
 SEPARATORS = sorted(set(map(chr, range(128))) - set(string.ascii_letters + string.digits))
 WORD = run_of("".join(SEPARATORS), other_than=True)
 
-# The sieve has at most this many rows of two longs, however large the benchmark is.
+# The sieve has at most this many rows of four numbers, however large the benchmark is.
 SIEVE_ROWS = 1 << 21
 
 
@@ -66,7 +66,7 @@ def find_hits(
     windows = materialize(_windows(benchmark, window_words))
     shingles = _window_shingles(windows, shingle_words)
     widths = sorted(row.width for row in shingles.select("width").distinct().collect())
-    postings = materialize(_postings(docs, shingles, widths or [shingle_words], window_words))
+    postings = materialize(_postings(docs, shingles, widths or [shingle_words]))
     prefixes = materialize(_rarest_shingles(shingles, postings))
 
     start, length = F.col("place") - F.col("offset"), F.size("words")
@@ -120,17 +120,21 @@ def _window_shingles(windows: DataFrame, shingle_words: int) -> DataFrame:
     )
 
 
-def _postings(
-    docs: DataFrame, shingles: DataFrame, widths: list[int], window_words: int
-) -> DataFrame:
+def _postings(docs: DataFrame, shingles: DataFrame, widths: list[int]) -> DataFrame:
     """The places where documents may hold a benchmark shingle, each with the words around it.
 
     A blocked Bloom filter of the benchmark, joined as a table, sieves the places within the scan.
+    It also tells how far a window can reach from there, so that an item of one common word does not
+    store the neighbours of all its occurrences.
     """
     shingle = F.col("shingle")
     slot = F.pmod(shingle, F.lit(SIEVE_ROWS))
     bits = F.expr("shiftleft(1L, int(shingle >>> 58)) | shiftleft(1L, int(shingle >>> 52 & 63))")
-    sieve = shingles.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("bits"))
+    sieve = shingles.groupBy(slot.alias("slot")).agg(
+        F.bit_or(bits).alias("bits"),
+        F.max("offset").alias("behind"),
+        F.max(F.size("words") - F.col("offset")).alias("ahead"),
+    )
 
     # Coming out of a generator, the key and the words are computed once per document.
     places = (
@@ -142,8 +146,8 @@ def _postings(
     sieved = places.join(
         F.broadcast(sieve), (slot == F.col("slot")) & (F.col("bits").bitwiseAND(bits) == bits)
     )
-    context_start = F.greatest(F.col("place") + F.col("width") - window_words, F.lit(0))
-    context = F.slice("words", context_start + 1, F.col("place") + window_words - context_start)
+    context_start = F.greatest(F.col("place") - F.col("behind"), F.lit(0))
+    context = F.slice("words", context_start + 1, F.col("place") + F.col("ahead") - context_start)
     return sieved.select(
         "key",
         F.size("words").alias("n_words"),
