@@ -38,6 +38,9 @@ LEAN_STORAGE = {
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
+# Spark gathers a sample of a range's keys in one place, so a key holds only this much of a text.
+RANGE_KEY_CHARS = 32
+
 SEQUENCES = "slot long, sequence long, shard long, byte_offset long, tokens binary"
 
 
@@ -176,8 +179,9 @@ def _token_stream(
                 written += len(ids)
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    in_ranges = texts.repartitionByRange("doc_id", F.substring("text", 1, RANGE_KEY_CHARS))
     encoded = materialize(
-        texts.orderBy("doc_id", "text").mapInArrow(
+        in_ranges.sortWithinPartitions("doc_id", "text").mapInArrow(
             encode, "part int, doc_id long, first_token long, n_tokens long, tokens binary"
         )
     )

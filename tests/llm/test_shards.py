@@ -8,6 +8,7 @@ from casemart.llm import queries
 from casemart.llm.bpe import Tokenizer, load_tokenizer
 from casemart.llm.feistel import FeistelPermutation
 from casemart.llm.shards import read_layout, read_sequences, write_shards
+from casemart.session import settings
 from tests.llm.corpus import documents, odd_documents, prose, write_corpus
 from tests.support import rows_of
 
@@ -73,6 +74,17 @@ def test_bytes_depend_on_neither_partitions_nor_waves_and_wide_ids_fit(spark, tm
         write_shards(docs, wide, str(tmp_path / "a"), "k")
 
 
+def test_texts_of_one_id_are_ordered_whole_across_ranges(spark, tmp_path):
+    by_byte = Tokenizer({bytes([value]): value for value in range(256)})
+    texts = [f"{prose(number % 7, 20)} {prose(number, 3)}" for number in range(60)]
+    docs = documents(spark, [(None, text) for text in texts])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        layout = write_shards(docs, by_byte, str(tmp_path), "k", 64, 1000)
+    sequences = rows_of(read_sequences(spark, str(tmp_path)), "sequence", "tokens")
+    stream = np.frombuffer(b"".join(tokens for _, tokens in sequences), "<u2")[: layout.n_tokens]
+    assert list(stream) == [token for text in sorted(texts) for token in (*text.encode(), 256)]
+
+
 @pytest.mark.parametrize("rows, n_tokens", [([], []), ([(1, None), (2, "Hello world")], [(4,)])])
 def test_the_listing_of_a_tiny_or_empty_corpus(spark, tmp_path, rows, n_tokens):
     listing = queries.training_shards(spark, write_corpus(tmp_path, documents=rows))
