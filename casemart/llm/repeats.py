@@ -3,7 +3,7 @@
 A suffix array of the whole corpus would shuffle many times its size. Here it is built in shelves,
 each with the suffixes of some anchors, and only for the suffixes that can have an equal:
 
-1. Documents are dealt into blocks of a few megabytes, which count their runs of windows by anchor.
+1. Documents are dealt into blocks of some megabytes, which count their runs of windows by anchor.
 2. Each shelf adds the counts up and tells the blocks which anchors occur in several documents.
 3. The blocks send the text of those runs to their shelves.
 4. Each shelf sorts its suffixes. Of equal windows, those of the smallest document id stay.
@@ -50,18 +50,22 @@ FULL_TALLY = 255
 SORTED_AT_A_TIME = 1 << 16
 NO_ID = np.iinfo(np.int64).max
 
+# The row from a block to a shelf compresses well if it stands for about this much of the corpus.
+BYTES_PER_ROW = 32 << 10
+MIN_BLOCK_BYTES, MAX_BLOCK_BYTES = 4 << 20, 16 << 20
+
 RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 
 def remove_repeats(
-    docs: DataFrame, width: int = 50, block_bytes: int = 4 << 20, crowded_runs: int = 8192
+    docs: DataFrame, width: int = 50, block_bytes: int | None = None, crowded_runs: int = 8192
 ) -> DataFrame:
     """Remove every byte within `width` bytes of UTF-8 that a document of smaller id holds too.
 
     Returns a row for each row of `docs`: `doc_id`, `n_bytes`, the maximal `removed` spans of bytes
     (`start`, `end`), and the `kept` bytes, where a cut may fall within a character. Other columns
     are ignored. Matches are judged on the input and never cross documents. The last two parameters
-    divide the work and do not change the result.
+    divide the work and do not change the result; the default size of a block is `block_size`.
 
     A null text is empty, and texts of any length are searched whole. Rows of equal id, repeated
     rows among them, take nothing from each other. A null id counts as the largest.
@@ -70,7 +74,7 @@ def remove_repeats(
         raise ValueError(f"A window has at least {KEY_BYTES} bytes")
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text") + width)).first()[0] or 1
-    search = _Search(width, math.ceil(size / block_bytes), crowded_runs)
+    search = _Search(width, math.ceil(size / (block_bytes or block_size(size))), crowded_runs)
 
     def blocks() -> GroupedData:
         """The same plan each time, so that Spark shuffles the texts only once."""
@@ -92,6 +96,14 @@ def remove_repeats(
     return per_block(search.cut, losses, RESULT)
 
 
+def block_size(corpus_bytes: int) -> int:
+    """Blocks grow with the root of the corpus, so that their rows to the shelves do not dwindle.
+
+    The largest suits about a gigabyte of memory per task. With more, pass a larger `block_bytes`.
+    """
+    return min(max(math.isqrt(corpus_bytes * BYTES_PER_ROW), MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
+
+
 class _Block:
     """Documents laid end to end, in an order that is the same in every step and attempt."""
 

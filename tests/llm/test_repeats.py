@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from casemart.llm import anchors, queries
-from casemart.llm.repeats import remove_repeats
+from casemart.llm.repeats import MAX_BLOCK_BYTES, block_size, remove_repeats
 from casemart.llm.suffix_sort import rank_suffixes
 from tests.llm.corpus import documents, odd_documents, prose, stored
 from tests.support import data_dir, in_order, plan_of, rows_of
@@ -92,6 +92,12 @@ def test_shared_passages_across_many_blocks(spark, crowded_runs):
     assert_equals_brute_force(spark, docs, 30, block_bytes=5000, crowded_runs=crowded_runs)
 
 
+def test_pairs_of_blocks_grow_like_the_corpus_while_a_block_fits_a_task():
+    small, large = ((size // block_size(size)) ** 2 for size in (2 << 30, 8 << 30))
+    assert large == 4 * small
+    assert 0 < block_size(1) < block_size(10**14) == MAX_BLOCK_BYTES
+
+
 def test_no_documents(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
