@@ -1,20 +1,27 @@
 """From raw documents to token ids, in five stages.
 
 A stage is a function of the session, the documents that its predecessor kept, and the source
-folder. All but the last return the columns that they were given. `run` stores each stage's result
-as Parquet in the shared folder, so that a lost executor never repeats an earlier stage.
+folder. All but the last return the columns that they were given. Each stage's result is stored as
+Parquet, so that a lost executor never repeats an earlier stage. `run` keeps them until the
+application ends. `prepare_corpus` keeps them in a folder, and can go on from there after a stop:
+
+    python corpus_pipeline.py prepare_corpus --source-dir FOLDER --output-dir FOLDER
 
 Every stage takes an empty table, nulls in any column, repeated rows and further columns of any
 name. What becomes of them is stated by its operator, and in short here.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casemart.cli import main
 from casemart.llm import bpe, decontamination, personal_data, quality_rules, simhash
 from casemart.llm.tables import read_corpus_table
 from casemart.llm.training import documents_labelled
-from casemart.runtime import materialize
+from casemart.runtime import scratch_folder
+from casemart.sources import files
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -66,7 +73,37 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a source folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *_, last = _store_stages(spark, sf_dir, scratch_folder(spark)).values()
+    return spark.read.parquet(last)
+
+
+def prepare_corpus(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:
+    """Store every stage's result, and report how many documents it kept and where they lie.
+
+    Stages that have finished in `output_dir` are not run again, so that folder belongs to one
+    source. What a stopped stage left behind is never read.
+    """
+    folders = _store_stages(spark, source_dir, output_dir)
+    rows = [(name, spark.read.parquet(folder).count(), folder) for name, folder in folders.items()]
+    return spark.createDataFrame(rows, "stage string, documents long, folder string")
+
+
+def _store_stages(spark: SparkSession, source_dir: str, output_dir: str) -> dict[str, str]:
+    """Run the stages that have no finished attempt, and return the folder of each one's result."""
+    docs, folders = read_corpus_table(spark, source_dir, "documents"), {}
+    for name, stage in STAGES:
+        folder = _finished_attempt(spark, f"{output_dir}/{name}")
+        if folder is None:
+            folder = f"{output_dir}/{name}/attempt-{uuid4().hex[:8]}"
+            stage(spark, docs, source_dir).write.parquet(folder)
+        docs, folders[name] = spark.read.parquet(folder), folder
+    return folders
+
+
+def _finished_attempt(spark: SparkSession, stage_dir: str) -> str | None:
+    attempts = (f"{stage_dir}/{name}" for name in files.list_names(spark, stage_dir))
+    return next((one for one in attempts if files.exists(spark, f"{one}/_SUCCESS")), None)
+
+
+if __name__ == "__main__":
+    main(functions=[prepare_corpus])

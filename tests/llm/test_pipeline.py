@@ -14,7 +14,7 @@ from tests.llm.corpus import (
     prose,
     write_corpus,
 )
-from tests.support import in_order
+from tests.support import data_files, failing, in_order, rows_of
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
@@ -39,6 +39,26 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert all(row.round_trip and row.n_tokens == len(row.token_ids) for row in rows)
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    source_dir = write_corpus(tmp_path, documents=[(number, prose(number)) for number in range(9)])
+    output_dir = tmp_path / "out"
+
+    def prepare(second_stage):
+        stages = [("even", lambda _, docs, __: docs.where("doc_id % 2 = 0")), ("low", second_stage)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.prepare_corpus(spark, source_dir, str(output_dir)).collect()
+
+    with pytest.raises(Exception, match="lost"):
+        prepare(lambda _, docs, __: failing(docs))
+    first_files = data_files(output_dir / "even")
+
+    report = prepare(lambda _, docs, __: docs.where("doc_id < 5"))
+    assert [(row.stage, row.documents) for row in report] == [("even", 5), ("low", 3)]
+    assert rows_of(spark.read.parquet(report[1].folder), "doc_id") == [(0,), (2,), (4,)]
+    assert data_files(output_dir / "even") == first_files
+    assert prepare(lambda _, docs, __: failing(docs)) == report
+
+
 ALL_IDS = [doc_id for doc_id, _ in odd_documents()]
 KEPT_IDS = {
     "quality_rules": [None, None, -8, 6, 6, 7, 7, 10],
