@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from casemart.llm.batches import map_slices
 from casemart.llm.columns import whole_text
 from casemart.llm.personal_examples import labelled_examples
-from casemart.llm.personal_patterns import KINDS, is_plausible, pattern_spans
+from casemart.llm.personal_patterns import KINDS, pattern_spans, plausible_spans
 from casemart.llm.span_tagger import Span, SpanTagger, reconcile, train_span_tagger
 from casemart.llm.training import bounded_sample
 
@@ -90,9 +90,8 @@ def _find(texts: list[str], tagger: SpanTagger) -> Iterator[dict[Span, bool]]:
     for text, tagged in zip(texts, tagger.find(texts)):
         spans = dict.fromkeys(pattern_spans(text), True)
         taken = reconcile(spans)
-        for span in tagged:
+        for span in plausible_spans(text, tagged):
             following = bisect_right(taken, span.start, key=lambda other: other.end)
-            is_free = following == len(taken) or taken[following].start >= span.end
-            if is_free and is_plausible(text, span):
+            if following == len(taken) or taken[following].start >= span.end:
                 spans[span] = False
         yield spans

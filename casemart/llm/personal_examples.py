@@ -38,7 +38,7 @@ TOP_LEVEL_DOMAINS = ("com", "org", "net", "edu", "io", "de", "fr", "es", "co.uk"
 
 
 def labelled_examples(excerpts: Sequence[str], n_invented: int) -> Iterator[Labelled]:
-    """Card numbers are labelled whatever their check digit: a mistyped one is personal too."""
+    """Card numbers are labelled whatever their check digit, which the tagger cannot see."""
     plain = [""]
     for text in dict.fromkeys(excerpts):
         if re.search("[0-9@]", text):

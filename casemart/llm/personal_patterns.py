@@ -1,6 +1,7 @@
 """The usual spellings of e-mail addresses, IP addresses, card numbers and telephone numbers."""
 
 import re
+from collections.abc import Iterable, Iterator
 
 from casemart.llm.span_tagger import Span
 
@@ -15,6 +16,7 @@ PATTERNS = (
     re.compile(r"([0-9])(?:[ -]?[0-9])++"),
     re.compile(r"(\+)[0-9][ ().0-9-]+[0-9]"),
 )
+LONG_NUMBER = re.compile("[0-9]{13,}")
 
 
 def pattern_spans(text: str, check_sums: bool = True) -> list[Span]:
@@ -29,28 +31,49 @@ def pattern_spans(text: str, check_sums: bool = True) -> list[Span]:
     ]
 
 
-def is_plausible(text: str, span: Span) -> bool:
-    """Whether a span in any spelling has the least that it takes to be of its kind."""
+def plausible_spans(text: str, tagged: Iterable[Span]) -> Iterator[Span]:
+    """The tagged spans that can be of their kind. Long numbers in a row are judged one by one."""
+    for span in tagged:
+        numbers = [Span(CARD, *run.span()) for run in LONG_NUMBER.finditer(text, *span[1:])]
+        parts = numbers if span.kind == CARD and len(numbers) > 1 else [span]
+        yield from (part for part in parts if _is_plausible(text, part))
+
+
+def _is_plausible(text: str, span: Span) -> bool:
+    """Whether a span in any spelling has the least that it takes to be of its kind.
+
+    A number set out in groups may be a mistyped card. A bare run of digits with a wrong check digit
+    is far more often an order or parcel number.
+    """
     kind, value = span.kind, text[span.start : span.end]
     if kind == EMAIL:
         return bool(re.search(r"\w ?(@|[(\[]at[)\]]) ?\w|\w at \w+ dot \w", value, re.IGNORECASE))
     if re.search("[A-Za-z0-9]", text[span.start - 1 : span.start] + text[span.end : span.end + 1]):
         return False
     if kind == IP:
-        return len(re.findall("[0-9]+", value)) == 4
-    return len(_digits(value)) >= (13 if kind == CARD else 7)
+        parts = re.findall("[0-9]+", value)
+        return len(parts) == 4 and all(map(_is_octet, parts))
+    digits = _digits(value)
+    is_grouped = digits != value.strip(" .,")
+    if kind == CARD:
+        return len(digits) >= 13 and (is_grouped or _passes_luhn(digits))
+    return len(digits) >= 7 and (is_grouped or len(digits) <= 15)
 
 
 def _is_valid(kind: int, value: str, check_sums: bool) -> bool:
     if kind == IP:
-        parts = (part.lstrip("0") for part in value.split("."))
-        return all((len(part), part) <= (3, "255") for part in parts)
+        return all(map(_is_octet, value.split(".")))
     digits = _digits(value)
     if kind == CARD:
         return 16 <= len(digits) <= 19 and (not check_sums or _passes_luhn(digits))
     return kind == EMAIL or 8 <= len(digits) <= 15
 
 
+def _is_octet(digits: str) -> bool:
+    digits = digits.lstrip("0")
+    return (len(digits), digits) <= (3, "255")
+
+
 def _digits(value: str) -> str:
     return re.sub("[^0-9]", "", value)
 

@@ -109,9 +109,12 @@ def test_personal_data_is_masked_and_nothing_else(spark, tagger):
         "pay with 4111-1111-1111-1111 from 192.0.2.7 now": "pay with [CARD] from [IP] now",
         "please call 202-555-0143 later": "please call [PHONE] later",
         "root@192.0.2.7": "[EMAIL]",
+        "mistyped as 4111 1111 1111 1112 once": "mistyped as [CARD] once",
+        "order 9000111122223334 4111111111111111 paid": "order 9000111122223334 [CARD] paid",
         f"{prose(1, 5000)} jo@example.org": f"{prose(1, 5000)} [EMAIL]",
     }
     harmless = ["version 2.0.1 of 2024-06-20 costs $1,299.99", "build f49116955712345bdc"]
+    harmless += ["parcel 9000111122223334 is late", "see section 300.12.999.4 below"]
     harmless += [text for _, text in odd_documents()]
     rows = redact(documents(spark, enumerate([*cases, *harmless])), tagger).collect()
     assert [row.text for row in rows] == [*cases.values(), *harmless]
