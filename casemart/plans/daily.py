@@ -8,6 +8,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from casemart.plans.complaint_facts import build_complaint_facts
 from casemart.plans.dimensions import dimension_rows
 from casemart.plans.news_facts import build_news_facts
 from casemart.runtime import run_together
-from casemart.sources.tables import read_tables
+from casemart.sources.tables import read_for_load
 from casemart.staging.csv_files import StagingArea
 from casemart.staging.names import staged_path
 from casemart.warehouse.layouts import COMPLAINT_FACTS, DIMENSIONS, LAYOUTS, NEWS_FACTS, Layout
@@ -75,12 +76,13 @@ class DailyJob:
 
     def build(self, layout: Layout, day: date) -> DataFrame:
         """A table's rows for `day`, in its staged columns."""
+        read = partial(read_for_load, self.spark, self.source_dir)
         if layout == COMPLAINT_FACTS:
             names = ("complaints", "complaint_processes", "users", "admins")
-            return build_complaint_facts(*read_tables(self.spark, self.source_dir, *names))
+            return build_complaint_facts(*map(read, names))
         if layout == NEWS_FACTS:
             names = ("news", "categories", "admins")
-            return build_news_facts(*read_tables(self.spark, self.source_dir, *names))
+            return build_news_facts(*map(read, names))
         return dimension_rows(self.spark, self.source_dir, layout, day, day, self.strict_phones)
 
     def stage(self, day: date, layouts: Sequence[Layout] = LAYOUTS) -> None:

@@ -9,7 +9,7 @@ from casemart.functions.phones import is_local, phone_value
 from casemart.functions.times import within_days
 from casemart.functions.vocabulary import warehouse_id
 from casemart.plans.news_facts import with_category
-from casemart.sources.tables import read_table
+from casemart.sources.tables import read_for_load
 from casemart.warehouse.layouts import (
     DIM_ADMINS,
     DIM_COMPLAINTS,
@@ -63,7 +63,7 @@ def dimension_rows(
     strict_phones: bool = False,
 ) -> DataFrame:
     """What a dimension stores for the source rows last updated in a range of days."""
-    changed = read_table(spark, source_dir, layout.name).where(
+    changed = read_for_load(spark, source_dir, layout.name).where(
         within_days("updated_at", first_day, last_day)
     )
     builders = {
@@ -71,6 +71,6 @@ def dimension_rows(
         DIM_STEPS: lambda: step_rows(changed),
         DIM_USERS: lambda: user_rows(changed, strict_phones),
         DIM_ADMINS: lambda: admin_rows(changed, strict_phones),
-        DIM_NEWS: lambda: news_rows(changed, read_table(spark, source_dir, "categories")),
+        DIM_NEWS: lambda: news_rows(changed, read_for_load(spark, source_dir, "categories")),
     }
     return builders[layout]()

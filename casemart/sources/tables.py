@@ -1,16 +1,29 @@
 """A source folder holds each table as `<name>.parquet`, a file or a folder of files."""
 
+from collections.abc import Iterable, Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
 
 from casemart.functions.columns import ColumnOrName
+from casemart.operators.groups import union_all
 from casemart.sources import files
-from casemart.sources.schemas import SCHEMAS
+from casemart.sources.schemas import FLAG, INTEGER, SCHEMAS, TEXT, TIME
 from casemart.warehouse.validation import LoadRefused
 
-# Of a table with more files, about this many are checked, evenly spread over its listing.
+# Every read opens about this many files, evenly spread over the listing. Loads search the rest too.
 CHECKED_FILES = 64
 
+# Marks for a column that a file lacks, as SQL. Where a type allows, they lie beyond real values.
+ABSENT = {
+    TEXT: "'\U0010ffff'",
+    INTEGER: "-9223372036854775807L",
+    IntegerType(): "-2147483647",
+    TIME: "TIMESTAMP_NTZ '9999-12-31 23:59:58.765432'",
+    FLAG: "true",
+}
+
 
 def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir}/{name}.parquet"
@@ -24,12 +37,43 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     schema = SCHEMAS[name]
     rows = spark.read.schema(schema).parquet(table_path(source_dir, name))
     uris = rows._jdf.inputFiles()
-    for place in range(0, len(uris), 1 + len(uris) // CHECKED_FILES):
-        if missing := set(schema.names) - files.parquet_columns(spark, uris[place]):
-            raise LoadRefused(f"{uris[place]} has no column {', '.join(sorted(missing))}")
+    places = range(0, len(uris), 1 + len(uris) // CHECKED_FILES)
+    _require_columns(spark, schema, (uris[place] for place in places))
     return rows.selectExpr(*schema.names)
 
 
+def read_for_load(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """As `read_table`, for rows that will replace stored ones: no file goes unchecked."""
+    rows = read_table(spark, source_dir, name)
+    if len(rows._jdf.inputFiles()) >= CHECKED_FILES:
+        schema = SCHEMAS[name]
+        _require_columns(spark, schema, suspect_files(spark, table_path(source_dir, name), schema))
+    return rows
+
+
+def suspect_files(spark: SparkSession, path: str, schema: StructType) -> Iterator[str]:
+    """The files that lack a column, and any that happen to hold a mark of `ABSENT`.
+
+    The executors search for the marks, which are given to Spark as the columns' defaults. A sound
+    file's statistics rule them out unread. Spark uses none for times, so those get their own scan.
+    """
+    marked, searches = StructType(), {}
+    for field in schema:
+        mark = ABSENT[field.dataType]
+        marked.add(field.name, field.dataType, metadata={"EXISTS_DEFAULT": mark})
+        searches.setdefault(field.dataType == TIME, []).append(f"{field.name} = {mark}")
+    rows = spark.read.schema(marked).parquet(path)
+    hits = (rows.where(" OR ".join(conditions)) for conditions in searches.values())
+    found = union_all(hit.select("_metadata.file_path") for hit in hits)
+    return (row.file_path for row in found.distinct().toLocalIterator())
+
+
+def _require_columns(spark: SparkSession, schema: StructType, uris: Iterable[str]) -> None:
+    for uri in uris:
+        if missing := set(schema.names) - files.parquet_columns(spark, uri):
+            raise LoadRefused(f"{uri} has no column {', '.join(sorted(missing))}")
+
+
 def read_tables(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, source_dir, name) for name in names]
 

@@ -13,6 +13,8 @@ from casemart.plans import check_sql
 from casemart.plans.backfill import backfill
 from casemart.plans.daily import DailyJob, load_day
 from casemart.plans.single_tables import dim_users
+from casemart.sources import tables
+from casemart.sources.schemas import SCHEMAS
 from casemart.warehouse.layouts import (
     COMPLAINT_FACTS,
     DIM_STEPS,
@@ -79,6 +81,32 @@ def test_a_source_that_lacks_a_column_is_refused(spark, loaded, awkward_dir, tmp
     assert data_files(loaded.warehouse.root) == before
 
 
+def test_the_search_finds_each_file_that_lacks_a_column(spark, awkward_dir, tmp_path):
+    admins = pq.read_table(f"{awkward_dir}/admins.parquet")
+    pq.write_table(admins, tmp_path / "whole.parquet")
+    for column in admins.column_names:
+        pq.write_table(admins.drop_columns(column), tmp_path / f"{column}.parquet")
+    found = tables.suspect_files(spark, str(tmp_path), SCHEMAS["admins"])
+    assert sorted(Path(uri).stem for uri in found) == sorted(admins.column_names)
+
+
+@pytest.mark.parametrize("faulty", range(3))
+def test_a_load_checks_every_file(spark, loaded, awkward_dir, tmp_path, monkeypatch, faulty):
+    monkeypatch.setattr(tables, "CHECKED_FILES", 1)
+    users, folder = pq.read_table(f"{awkward_dir}/users.parquet"), tmp_path / "users.parquet"
+    folder.mkdir()
+    for number in range(3):
+        part = users.drop_columns("telephone_number") if number == faulty else users
+        pq.write_table(part, folder / f"part {number}.parquet")
+    before = data_files(loaded.warehouse.root)
+    with pytest.raises(LoadRefused, match=f"{faulty}.parquet has no column telephone_number"):
+        dim_users(spark, str(tmp_path), warehouse_dir=loaded.warehouse.root)
+    assert data_files(loaded.warehouse.root) == before
+
+    pq.write_table(users, folder / f"part {faulty}.parquet")
+    assert tables.read_for_load(spark, str(tmp_path), "users").count() == 3 * len(users)
+
+
 def test_a_restart_loads_only_what_a_crash_left_undone(spark, awkward_dir, tmp_path, monkeypatch):
     daily = DailyJob.at(spark, awkward_dir, warehouse_dir=str(tmp_path))
     daily.run(RUN_DATE)
