@@ -2,7 +2,7 @@
 
 The ratio compares two multinomials over hashed unigrams and bigrams: that of trusted documents and
 that of the raw corpus (after Xie and others, 2023). Junk is made of n-grams that the corpus has and
-the trusted documents lack. Only bucket counts are shuffled, and judging is a plain projection.
+the trusted documents lack. Only counts are shuffled, and judging is a plain projection.
 """
 
 import json
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from casemart.functions.columns import once
 from casemart.llm.columns import WORD, let, matches, run_of, total, whole_text, with_fields
+from casemart.llm.copy_weights import FULL_WEIGHT, with_copy_weight
 
 # Punctuation makes tokens of its own, and case is kept: both tell junk from prose.
 LETTERS = run_of(string.whitespace + string.punctuation, other_than=True)
@@ -57,6 +58,9 @@ def fit_likelihood_ratio(
 ) -> LikelihoodRatio:
     """Count every n-gram of both sets of documents. At most `n_buckets` rows leave the cluster.
 
+    Exact and near copies share the weight of one document. Otherwise a good text that is copied
+    often, and happens not to be trusted, would look like junk and lose every copy.
+
     The trusted multinomial is smoothed towards the raw one: `smoothing` is added to a bucket's
     trusted count and to the count that its raw share predicts. So rare buckets say little, and
     without trusted text every ratio is 1.
@@ -65,16 +69,21 @@ def fit_likelihood_ratio(
         trusted.select("text", F.lit(True))
     )
     buckets = _buckets(F.col("token"), F.get("tokens", F.col("place") + 1), n_buckets)
+    weighed = (
+        (F.sum(F.when(chosen, F.col("weight")).otherwise(0)) / FULL_WEIGHT).alias(name)
+        for name, chosen in (("trusted", F.col("trusted")), ("raw", ~F.col("trusted")))
+    )
     counts = (
-        texts.select("trusted", once(_hashes(matches(whole_text(), TOKEN))).alias("tokens"))
+        with_copy_weight(texts, within="trusted")
+        .select("trusted", "weight", once(_hashes(matches(whole_text(), TOKEN))).alias("tokens"))
         .select("*", F.posexplode("tokens").alias("place", "token"))
-        .select("trusted", F.explode(F.array(*buckets)).alias("bucket"))
+        .select("trusted", "weight", F.explode(F.array(*buckets)).alias("bucket"))
         .where(F.isnotnull("bucket"))
         .groupBy("bucket")
-        .agg(F.count_if("trusted").alias("trusted"), F.count_if(~F.col("trusted")).alias("raw"))
+        .agg(*weighed)
         .collect()
     )
-    scale = sum(row.trusted for row in counts) / max(1, sum(row.raw for row in counts))
+    scale = math.fsum(row.trusted for row in counts) / max(1, math.fsum(row.raw for row in counts))
     log_ratios = [0] * n_buckets
     for row in counts:
         ratio = (row.trusted + smoothing) / (row.raw * scale + smoothing)

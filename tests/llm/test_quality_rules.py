@@ -1,8 +1,10 @@
 import math
+import random
 
 import pytest
 
 from casemart.llm import check_sql, queries
+from casemart.llm.copy_weights import FULL_WEIGHT, with_copy_weight
 from casemart.llm.quality_rules import (
     LikelihoodRatio,
     drop_low_quality,
@@ -14,6 +16,7 @@ from tests.llm.corpus import (
     assert_other_columns_survive,
     documents,
     odd_documents,
+    prose,
     stored,
     write_corpus,
 )
@@ -58,6 +61,37 @@ def test_the_ratio_is_that_of_the_smoothed_multinomials(spark):
     assert ratios == pytest.approx([good, bad], abs=1e-3)
 
 
+def test_copies_share_one_weight_and_a_common_line_makes_no_copy(spark):
+    signed = [f"{prose(seed)}\nAll rights are reserved by the authors." for seed in range(20)]
+    rows = [(text, "a") for text in [*signed, *[prose(99)] * 4, None, "", "short"]]
+    texts = spark.createDataFrame([*rows, (prose(99), "b")], "text string, part string")
+    weights = [row.weight / FULL_WEIGHT for row in with_copy_weight(texts, "part").collect()]
+    assert weights == [*[1] * 20, *[0.25] * 4, 0.5, 0.5, 1, 1]
+    assert {row.weight for row in with_copy_weight(texts, "part", 1).collect()} == {FULL_WEIGHT}
+    assert with_copy_weight(texts.limit(0), "part").collect() == []
+
+
+@pytest.mark.parametrize("n_edits", [0, 4])
+def test_a_good_text_stays_when_its_unlabelled_copies_are_a_third_of_all(spark, tmp_path, n_edits):
+    docs = stored(data_dir("sf0.01"), "documents", "doc_id", "text")
+    good = dict(stored(data_dir("sf0.01"), "labels", "doc_id", "quality"))
+    original = next(text for doc_id, text in docs if good.get(doc_id) and 1500 < len(text) < 2500)
+    choices, words = random.Random(0), original.split(" ")
+
+    def copy():
+        edited = list(words)
+        for place in choices.sample(range(len(words)), n_edits):
+            edited[place] = choices.choice(words)
+        return " ".join(edited)
+
+    crowd = [(-number, copy()) for number in range(1, len(docs) // 2)]
+    source_dir = write_corpus(tmp_path, documents=docs + crowd, labels=good.items())
+    rows = queries.quality_verdicts(spark, source_dir).collect()
+    assert all(row.kept for row in rows if row.doc_id < 0)
+    junk = [row.kept for row in rows if good.get(row.doc_id) == 0]
+    assert sum(junk) <= 0.05 * len(junk)
+
+
 def test_odd_documents_without_labels_are_judged_by_the_counts(spark, tmp_path):
     source_dir = write_corpus(tmp_path, documents=odd_documents(), labels=[(None, 1, 0), (6,)])
     result = queries.quality_verdicts(spark, source_dir)
