@@ -30,6 +30,9 @@ MIN_TOXIC_SHARE = 0.7
 CACHED_WORDS = 500_000
 N_EVIDENCE = 3
 
+# Longer words that begin with the same so many letters may be forms of one word.
+STEM_LENGTHS = (4, 5, 6, 7)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -79,7 +82,11 @@ def with_toxicity_score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _evidence(svm: KernelSvm) -> Column:
-    """How toxic a text's worst sentence is, how many are toxic, and how dense they are."""
+    """How toxic a text's worst sentence is, how many insults it has, and how dense they are.
+
+    One insult lifts a sentence's margin from -1 to about 1, so a greater margin stands for several.
+    A word that is said over and over counts once, or a faint likeness would add up to an insult.
+    """
     known: dict[str, float] = {}
 
     def of_texts(texts: pa.Array) -> pa.Array:
@@ -90,11 +97,15 @@ def _evidence(svm: KernelSvm) -> Column:
         new = list(set(vocabulary).difference(known))
         known.update(zip(new, svm.word_scores(new).tolist()))
         scores = np.fromiter(map(known.__getitem__, vocabulary), float).take(split.words)
+        echoes = split.words == np.roll(split.words, 1)
+        echoes[split.sentence_offsets[:-1]] = False
+        scores[echoes] = 0
 
         margins = svm.bias + np.add.reduceat(scores, split.sentence_offsets[:-1])
         toxic = np.clip(margins + 0.5, 0, 1)
+        insults = toxic * np.maximum(1, (margins + 1) / 2)
         owners = np.repeat(np.arange(len(texts)), np.diff(split.text_offsets))
-        worst, total = np.zeros(len(texts)), np.bincount(owners, toxic, len(texts))
+        worst, total = np.zeros(len(texts)), np.bincount(owners, insults, len(texts))
         np.maximum.at(worst, owners, toxic)
         n_words = np.diff(split.sentence_offsets[split.text_offsets])
         per_thousand_words = 1000 * total / (n_words + 100)
@@ -107,7 +118,8 @@ def _evidence(svm: KernelSvm) -> Column:
 def _telling_words(sentences: DataFrame, limit: int) -> list[str]:
     """Words that lean to toxic documents further than chance would take any word of so many.
 
-    Distinct sentences are counted, so that the copies of one toxic document prove nothing.
+    Distinct sentences are counted, so that the copies of one toxic document prove nothing. The
+    forms of an inflected word may each be too rare to tell, so their stem is tested as well.
     """
     toxic, total = F.col("toxic"), F.col("total")
     counts = materialize(
@@ -115,7 +127,7 @@ def _telling_words(sentences: DataFrame, limit: int) -> list[str]:
         .groupBy("word")
         .agg(F.sum("label").alias("toxic"), F.count("*").alias("total"))
     )
-    n_tested, share = counts.agg(F.count_if(total > 3), F.sum(toxic) / F.sum(total)).first()
+    share = counts.agg(F.sum(toxic) / F.sum(total)).first()[0]
     if share in (None, 0, 1):
         return []
     surprise = sum(
@@ -123,7 +135,15 @@ def _telling_words(sentences: DataFrame, limit: int) -> list[str]:
         for count, chance in ((toxic, share), (total - toxic, 1 - share))
     )
     leaning = toxic >= max(MIN_TOXIC_SHARE, (1 + share) / 2) * total
-    chosen = counts.where(leaning & (surprise > math.log(n_tested + 1)))
+
+    def significant(tested: DataFrame) -> DataFrame:
+        return tested.where(leaning & (surprise > math.log(tested.where(total > 3).count() + 1)))
+
+    stems = [F.when(F.length("word") > n, F.substring("word", 1, n)) for n in STEM_LENGTHS]
+    forms = counts.withColumn("stem", F.explode(F.array_compact(F.array(*stems))))
+    pooled = forms.groupBy("stem").agg(F.sum(toxic).alias("toxic"), F.sum(total).alias("total"))
+    inflected = forms.where(leaning).join(significant(pooled), "stem", "left_semi").drop("stem")
+    chosen = significant(counts).unionByName(inflected).distinct()
     return [row.word for row in chosen.orderBy(F.desc(surprise), "word").take(limit)]
 
 

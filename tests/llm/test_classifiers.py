@@ -120,6 +120,15 @@ def test_insults_are_found_in_disguise_and_deep_in_a_text(spark):
     assert_scores_odd_documents(with_toxicity_score(documents(spark, odd_documents()), model))
 
 
+def test_an_insult_is_learned_from_forms_that_each_occur_once(spark):
+    forms = [f"dunderhead{vowel}{last}" for vowel in "aeiou" for last in "klmnprst"]
+    texts = [f"{prose(n, 30)} {forms[n // 8] * (n % 8 == 0)}" for n in range(8 * len(forms))]
+    labels = table(spark, "labels", [(n, None, int(n % 8 == 0)) for n in range(280)])
+    docs = documents(spark, enumerate(texts))
+    unseen = with_toxicity_score(docs.where("doc_id >= 280"), fit_toxicity(docs, labels))
+    assert [row.doc_id for row in unseen.collect() if row.score >= 0.7] == list(range(280, 320, 8))
+
+
 @pytest.mark.parametrize("query", [queries.quality_scores, queries.toxicity_scores])
 def test_held_out_labels_are_never_learned_from(spark, tmp_path, query):
     held_out = [n for n in range(1000) if zlib.crc32(str(n).encode()) % 15 == 10]
