@@ -21,6 +21,7 @@ MAX_GAPS = 2
 # The normalised kernel is raised to this power, which keeps it a kernel and mutes chance overlaps.
 SHARPNESS = 3
 CHARACTERS_AT_A_TIME = 1 << 13
+CELLS_AT_A_TIME = 1 << 23
 
 
 class Landmarks:
@@ -41,7 +42,8 @@ class Landmarks:
         """The kernel between words and landmarks, some rows at a time."""
         n_landmarks = len(self.words)
         yield np.empty((0, n_landmarks), np.float32)
-        for part in slices(np.fromiter(map(len, words), np.int64) + 2, CHARACTERS_AT_A_TIME):
+        n_characters = min(CHARACTERS_AT_A_TIME, CELLS_AT_A_TIME // max(1, n_landmarks))
+        for part in slices(np.fromiter(map(len, words), np.int64) + 2, n_characters):
             owners, features, weights = _unit_vectors(words[part])
             lists = self.features.get_indexer(features)
             sizes = self.sizes.take(lists)
@@ -70,20 +72,33 @@ class KernelSvm:
 
 
 def fit_kernel_svm(
-    sentences: Sequence[Sequence[str]], labels: np.ndarray, costs: np.ndarray, landmarks: Landmarks
+    sentences: Sequence[Sequence[str]],
+    labels: np.ndarray,
+    costs: np.ndarray,
+    landmarks: Landmarks,
+    pools: np.ndarray,
 ) -> KernelSvm:
     """Fit sentences of at least one word, with a cost for each one's squared hinge loss.
 
     Whitened by the landmarks' own kernel matrix, kernel values are the Nyström features, on which
     a linear SVM is the kernel SVM restricted to the span of the landmarks.
+
+    `pools` numbers the landmark words in rising order from 0. Words of one number act as a single
+    landmark, the sentence made of them, so more words need not mean more features.
     """
     if not landmarks.words:
         return KernelSvm(landmarks, np.empty(0, np.float32), -1.0)
-    scales, axes = np.linalg.eigh(landmarks.kernel(landmarks.words))
+    firsts = run_starts(pools)
+
+    def pooled(words: Sequence[str]) -> np.ndarray:
+        rows = landmarks.kernel_rows(words)
+        return np.concatenate([np.add.reduceat(kernel, firsts, axis=1) for kernel in rows])
+
+    scales, axes = np.linalg.eigh(np.add.reduceat(pooled(landmarks.words), firsts))
     whitening = axes[:, scales > 1e-4] / np.sqrt(scales[scales > 1e-4])
 
     numbers, words = pd.factorize(np.array([word for each in sentences for word in each], object))
-    of_words = landmarks.kernel(words.tolist())
+    of_words = pooled(words.tolist())
     offsets = offsets_of(np.fromiter(map(len, sentences), np.int64))
     features = np.ones((len(sentences), whitening.shape[1] + 1), np.float32)
     for part in slices(np.diff(offsets), 1 << 12):
@@ -91,7 +106,8 @@ def fit_kernel_svm(
         sums = [of_words[numbers[start:end]].sum(axis=0) for start, end in spans]
         features[part, :-1] = np.array(sums) @ whitening
     weights = _squared_hinge(features, 2.0 * labels - 1, costs)
-    return KernelSvm(landmarks, (whitening @ weights[:-1]).astype(np.float32), float(weights[-1]))
+    coefficients = (whitening @ weights[:-1]).astype(np.float32)
+    return KernelSvm(landmarks, coefficients.take(pools), float(weights[-1]))
 
 
 def _squared_hinge(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:

@@ -2,8 +2,8 @@
 
 Labels come per document, and most sentences of a toxic document are harmless. So a sentence is
 labelled toxic if its document is and it holds a telling word, one that hardly occurs elsewhere.
-Every sentence of a clean document is clean. The landmarks are the telling words and the clean words
-most like them. A last logistic fit turns a document's sentence margins into a probability.
+Every sentence of a clean document is clean. The landmarks hold all telling words and the clean
+words most like them. A last logistic fit turns a document's sentence margins into a probability.
 """
 
 import math
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from casemart.llm.batches import list_array, map_slices
 from casemart.llm.columns import sigmoid, whole_text
+from casemart.llm.copy_weights import FULL_WEIGHT, with_copy_weight
 from casemart.llm.sentences import sentence_lists, split_sentences
 from casemart.llm.string_kernel import KernelSvm, Landmarks, fit_kernel_svm
 from casemart.llm.training import fit_logistic, labelled_sample
@@ -50,23 +51,33 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit on a `labelled_sample` of `max_documents`, which may be single sentences.
 
-    The SVM sees at most `max_sentences` of their sentences. If no word tells the classes apart, as
-    with one class or no labels, every document gets the base rate.
+    Exact and near copies share the weight of one document at every step. The SVM sees a draw of
+    `max_sentences`, and besides a sentence for every telling word. However many these words are,
+    each is in one of the `n_landmarks`. If no word tells the classes apart, as with one class or no
+    labels, every document gets the base rate.
     """
     sample = materialize(labelled_sample(docs, labels, label, max_documents))
+    sample = with_copy_weight(sample, within="label")
     split = map_slices(F.col("text"), sentence_lists, "array<array<string>>")
-    sentences = materialize(sample.select(F.explode(split).alias("words"), "label").distinct())
+    sentences = materialize(
+        sample.select(F.explode(split).alias("words"), "label", "weight")
+        .groupBy("words", "label")
+        .agg(F.least(F.sum("weight") / FULL_WEIGHT, F.lit(1.0)).alias("weight"))
+    )
 
-    telling = _telling_words(sentences, 3 * n_landmarks // 4)
-    tells = F.exists("words", lambda word: word.isin(telling))
-    toxic = _some(sentences.where((F.col("label") == 1) & tells), max_sentences // 5)
-    clean = _some(sentences.where(F.col("label") == 0), max_sentences - len(toxic))
-    svm = _fit_sentences(toxic, clean, telling, n_landmarks)
+    telling = materialize(_telling_words(sentences))
+    toxic = _toxic_examples(sentences, telling, max_sentences // 5)
+    clean = sentences.where(F.col("label") == 0).orderBy(_lot())
+    clean = clean.limit(max_sentences - min(len(toxic), max_sentences // 5)).toArrow()
+    ranked = telling.toArrow().sort_by([("lean", "descending"), ("word", "ascending")])
+    svm = _fit_sentences(toxic, clean, ranked["word"].to_pylist(), n_landmarks)
 
-    table = sample.select("doc_id", "label", _evidence(svm).alias("evidence")).toArrow()
-    table = table.sort_by("doc_id")
+    key = F.xxhash64("text", "label").alias("key")
+    table = sample.select(key, "label", "weight", _evidence(svm).alias("evidence")).toArrow()
+    table = table.sort_by("key")
     evidence = table["evidence"].combine_chunks().flatten().to_numpy().reshape(-1, N_EVIDENCE)
-    return ToxicityModel(svm, fit_logistic(evidence, table["label"].to_numpy()))
+    counts = table["weight"].to_numpy() / FULL_WEIGHT
+    return ToxicityModel(svm, fit_logistic(evidence, table["label"].to_numpy(), counts=counts))
 
 
 def with_toxicity_score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -115,23 +126,25 @@ def _evidence(svm: KernelSvm) -> Column:
     return map_slices(whole_text(), of_texts, "array<double>")
 
 
-def _telling_words(sentences: DataFrame, limit: int) -> list[str]:
+def _telling_words(sentences: DataFrame) -> DataFrame:
     """Words that lean to toxic documents further than chance would take any word of so many.
 
-    Distinct sentences are counted, so that the copies of one toxic document prove nothing. The
+    Sentences count by their weight, so that the copies of one toxic document prove nothing. The
     forms of an inflected word may each be too rare to tell, so their stem is tested as well.
+    Each `word` comes with its `lean`, the toxic share of its sentences.
     """
     toxic, total = F.col("toxic"), F.col("total")
+    lean = (toxic / total).alias("lean")
     counts = materialize(
-        sentences.select(F.explode(F.array_distinct("words")).alias("word"), "label")
+        sentences.select(F.explode(F.array_distinct("words")).alias("word"), "label", "weight")
         .groupBy("word")
-        .agg(F.sum("label").alias("toxic"), F.count("*").alias("total"))
+        .agg(F.sum(F.col("label") * F.col("weight")).alias("toxic"), F.sum("weight").alias("total"))
     )
     share = counts.agg(F.sum(toxic) / F.sum(total)).first()[0]
     if share in (None, 0, 1):
-        return []
+        return counts.select("word", lean).limit(0)
     surprise = sum(
-        count * F.log(F.greatest(count, F.lit(1)) / (total * chance))
+        count * F.log(F.greatest(count, F.lit(1 / FULL_WEIGHT)) / (total * chance))
         for count, chance in ((toxic, share), (total - toxic, 1 - share))
     )
     leaning = toxic >= max(MIN_TOXIC_SHARE, (1 + share) / 2) * total
@@ -143,25 +156,42 @@ def _telling_words(sentences: DataFrame, limit: int) -> list[str]:
     forms = counts.withColumn("stem", F.explode(F.array_compact(F.array(*stems))))
     pooled = forms.groupBy("stem").agg(F.sum(toxic).alias("toxic"), F.sum(total).alias("total"))
     inflected = forms.where(leaning).join(significant(pooled), "stem", "left_semi").drop("stem")
-    chosen = significant(counts).unionByName(inflected).distinct()
-    return [row.word for row in chosen.orderBy(F.desc(surprise), "word").take(limit)]
+    return significant(counts).unionByName(inflected).select("word", lean).distinct()
+
+
+def _lot() -> Column:
+    """A fixed random order of sentences, in which the chance to come early goes by weight."""
+    return F.shiftrightunsigned(F.xxhash64("words"), 11) / F.col("weight")
 
 
-def _some(sentences: DataFrame, limit: int) -> list[list[str]]:
-    return sentences.orderBy(F.xxhash64("words")).limit(limit).toArrow()["words"].to_pylist()
+def _toxic_examples(sentences: DataFrame, telling: DataFrame, n_drawn: int) -> pa.Table:
+    """A draw of the toxic sentences, and the first one of each telling word."""
+    toxic = sentences.where(F.col("label") == 1).select(_lot().alias("lot"), "words", "weight")
+    told = toxic.withColumn("word", F.explode("words")).join(F.broadcast(telling), "word")
+    drawn = told.select(toxic.columns).distinct().orderBy("lot").limit(n_drawn)
+    firsts = told.groupBy("word").agg(F.min(F.struct(toxic.columns)).alias("first"))
+    return drawn.union(firsts.select("first.*")).distinct().toArrow().sort_by("lot")
 
 
 def _fit_sentences(
-    toxic: list[list[str]], clean: list[list[str]], telling: list[str], n_landmarks: int
+    toxic_rows: pa.Table, clean_rows: pa.Table, telling: list[str], n_landmarks: int
 ) -> KernelSvm:
-    """Learn too that a telling word stays one with a letter put in, but not if cut in halves."""
+    """Learn too that a telling word stays one with a letter put in, but not if cut in halves.
+
+    Telling words get up to three quarters of the landmarks. If they are more, neighbours share one.
+    """
+    toxic, clean = toxic_rows["words"].to_pylist(), clean_rows["words"].to_pylist()
     clean_words = Counter(word for sentence in clean for word in sentence)
     others = sorted(set(clean_words).difference(telling))
     rows = Landmarks(telling).kernel_rows(others)
     likeness = np.concatenate([kernel.sum(axis=1) for kernel in rows])
     likeness *= np.sqrt([clean_words[word] for word in others])
-    look_alikes = np.argsort(-likeness, kind="stable")[: n_landmarks - len(telling)]
-    landmarks = Landmarks(telling + [others[at] for at in look_alikes if likeness[at]])
+    n_pools = min(len(telling), max(1, 3 * n_landmarks // 4))
+    closest = np.argsort(-likeness, kind="stable")[: n_landmarks - n_pools]
+    look_alikes = [others[at] for at in closest if likeness[at]]
+    landmarks = Landmarks(telling + look_alikes)
+    pools = np.arange(len(telling)) * n_pools // max(1, len(telling))
+    pools = np.append(pools, n_pools + np.arange(len(look_alikes)))
 
     choices, tells = random.Random(0), set(telling)
 
@@ -178,4 +208,5 @@ def _fit_sentences(
     ]
     sizes = [len(clean + halves), len(toxic), len(misspelled)]
     labels, costs = np.repeat([0, 1, 1], sizes), np.repeat([COST, COST, MISSPELLED_COST], sizes)
-    return fit_kernel_svm(clean + halves + toxic + misspelled, labels, costs, landmarks)
+    costs *= np.concatenate([clean_rows["weight"], [1] * len(halves), *[toxic_rows["weight"]] * 2])
+    return fit_kernel_svm(clean + halves + toxic + misspelled, labels, costs, landmarks, pools)

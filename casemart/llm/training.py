@@ -57,25 +57,31 @@ def expit(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
 
 
-def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1.0) -> np.ndarray:
+def fit_logistic(
+    features: np.ndarray, labels: np.ndarray, ridge: float = 1.0, counts: np.ndarray | float = 1.0
+) -> np.ndarray:
     """The intercept and the weights of a logistic regression, by damped Newton steps.
 
     The intercept's prior is one example of each class, so one class or no rows give a finite fit.
+    `counts` says for how many examples each row stands.
     """
     design = np.column_stack([np.ones(len(labels)), features])
     design = np.vstack([design, np.eye(1, design.shape[1]).repeat(2, axis=0)])
+    counts = np.append(np.broadcast_to(counts, len(labels)), [1, 1])
     labels = np.append(labels, [0, 1])
     penalty = np.diag([0] + [ridge] * features.shape[1])
 
     def loss(weights: np.ndarray) -> float:
         scores = design @ weights
-        return (np.logaddexp(0, scores) - labels * scores).sum() + weights @ penalty @ weights / 2
+        losses = counts * (np.logaddexp(0, scores) - labels * scores)
+        return losses.sum() + weights @ penalty @ weights / 2
 
     weights = np.zeros(design.shape[1])
     while True:
         chances = expit(design @ weights)
-        gradient = design.T @ (chances - labels) + penalty @ weights
-        step = np.linalg.solve((design.T * chances * (1 - chances)) @ design + penalty, gradient)
+        gradient = design.T @ (counts * (chances - labels)) + penalty @ weights
+        curvature = (design.T * (counts * chances) * (1 - chances)) @ design
+        step = np.linalg.solve(curvature + penalty, gradient)
         if gradient @ step < 1e-8:
             return weights
         while loss(weights - step) > loss(weights):

@@ -1,6 +1,7 @@
 """The quality and toxicity scores. The insults and their disguises are made up for the tests."""
 
 import random
+import string
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -129,6 +130,48 @@ def test_an_insult_is_learned_from_forms_that_each_occur_once(spark):
     assert [row.doc_id for row in unseen.collect() if row.score >= 0.7] == list(range(280, 320, 8))
 
 
+def made_up_words(count):
+    choices = random.Random(count)
+    return ["".join(choices.choices(string.ascii_lowercase, k=8)) for _ in range(count)]
+
+
+def fit_on(spark, toxic, clean):
+    texts = toxic + clean
+    labels = table(spark, "labels", [(n, None, int(n < len(toxic))) for n in range(len(texts))])
+    return fit_toxicity(documents(spark, enumerate(texts)), labels)
+
+
+def flagged(spark, model, texts):
+    scores = with_toxicity_score(documents(spark, enumerate(texts)), model).collect()
+    return [row.text for row in scores if row.score >= 0.7]
+
+
+def test_every_insult_is_learned_when_they_outnumber_the_landmarks(spark):
+    insults = made_up_words(300)
+    toxic = [f"{insult} {prose(n, 12)}" for n, insult in enumerate(insults * 8)]
+    model = fit_on(spark, toxic, [prose(n, 12) for n in range(3000, 10_000)])
+    unseen = [f"{insult} {prose(20_000 + n, 12)}" for n, insult in enumerate(insults)]
+    assert flagged(spark, model, unseen + [prose(30_000 + n, 12) for n in range(50)]) == unseen
+
+
+def test_toxic_near_copies_that_are_a_third_of_all_count_as_one_document(spark):
+    choices, harmless = random.Random(0), made_up_words(400)
+
+    def copy():
+        words = [INSULTS[0], *harmless]
+        for place in choices.sample(range(1, len(words)), 4):
+            words[place] = choices.choice(harmless)
+        return ". ".join(" ".join(words[at : at + 10]) for at in range(0, len(words), 10))
+
+    toxic = [f"{insult} {prose(n, 60)}" for n, insult in enumerate(INSULTS * 12)]
+    clean = [prose(n, 60) for n in range(len(toxic), 600)]
+    model = fit_on(spark, toxic + [copy() for _ in range(300)], clean)
+    assert not set(harmless) & set(model.svm.landmarks.words)
+    unseen = [f"{insult} {prose(1000, 60)}" for insult in INSULTS]
+    quoting = [f"{word} {prose(1001, 60)}" for word in harmless]
+    assert flagged(spark, model, unseen + quoting) == unseen
+
+
 @pytest.mark.parametrize("query", [queries.quality_scores, queries.toxicity_scores])
 def test_held_out_labels_are_never_learned_from(spark, tmp_path, query):
     held_out = [n for n in range(1000) if zlib.crc32(str(n).encode()) % 15 == 10]
