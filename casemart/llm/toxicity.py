@@ -21,6 +21,7 @@ from casemart.llm.batches import list_array, map_slices
 from casemart.llm.columns import sigmoid, whole_text
 from casemart.llm.copy_weights import FULL_WEIGHT, with_copy_weight
 from casemart.llm.sentences import sentence_lists, split_sentences
+from casemart.llm.split_words import SplitWords
 from casemart.llm.string_kernel import KernelSvm, Landmarks, fit_kernel_svm
 from casemart.llm.training import fit_logistic, labelled_sample
 from casemart.runtime import materialize
@@ -38,6 +39,7 @@ STEM_LENGTHS = (4, 5, 6, 7)
 @dataclass(frozen=True)
 class ToxicityModel:
     svm: KernelSvm
+    split_words: SplitWords
     calibration: np.ndarray
 
 
@@ -71,13 +73,15 @@ def fit_toxicity(
     clean = clean.limit(max_sentences - min(len(toxic), max_sentences // 5)).toArrow()
     ranked = telling.toArrow().sort_by([("lean", "descending"), ("word", "ascending")])
     svm = _fit_sentences(toxic, clean, ranked["word"].to_pylist(), n_landmarks)
+    split_words = SplitWords(svm, ranked["word"].to_pylist(), clean["words"].to_pylist())
 
     key = F.xxhash64("text", "label").alias("key")
-    table = sample.select(key, "label", "weight", _evidence(svm).alias("evidence")).toArrow()
-    table = table.sort_by("key")
+    table = sample.select(key, "label", "weight", _evidence(svm, split_words).alias("evidence"))
+    table = table.toArrow().sort_by("key")
     evidence = table["evidence"].combine_chunks().flatten().to_numpy().reshape(-1, N_EVIDENCE)
     counts = table["weight"].to_numpy() / FULL_WEIGHT
-    return ToxicityModel(svm, fit_logistic(evidence, table["label"].to_numpy(), counts=counts))
+    calibration = fit_logistic(evidence, table["label"].to_numpy(), counts=counts)
+    return ToxicityModel(svm, split_words, calibration)
 
 
 def with_toxicity_score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -87,12 +91,13 @@ def with_toxicity_score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     suspect sentence. The score depends on the text alone, so repeated rows and equal texts tie.
     """
     intercept, *weights = model.calibration.tolist()
-    terms = F.zip_with(_evidence(model.svm), F.lit(weights), lambda value, weight: value * weight)
+    evidence = _evidence(model.svm, model.split_words)
+    terms = F.zip_with(evidence, F.lit(weights), lambda value, weight: value * weight)
     log_odds = F.aggregate(terms, F.lit(intercept), lambda sum_, term: sum_ + term)
     return docs.withColumn("score", sigmoid(log_odds))
 
 
-def _evidence(svm: KernelSvm) -> Column:
+def _evidence(svm: KernelSvm, split_words: SplitWords) -> Column:
     """How toxic a text's worst sentence is, how many insults it has, and how dense they are.
 
     One insult lifts a sentence's margin from -1 to about 1, so a greater margin stands for several.
@@ -111,6 +116,7 @@ def _evidence(svm: KernelSvm) -> Column:
         echoes = split.words == np.roll(split.words, 1)
         echoes[split.sentence_offsets[:-1]] = False
         scores[echoes] = 0
+        split_words.rescore(split, vocabulary, scores)
 
         margins = svm.bias + np.add.reduceat(scores, split.sentence_offsets[:-1])
         toxic = np.clip(margins + 0.5, 0, 1)
@@ -176,7 +182,7 @@ def _toxic_examples(sentences: DataFrame, telling: DataFrame, n_drawn: int) -> p
 def _fit_sentences(
     toxic_rows: pa.Table, clean_rows: pa.Table, telling: list[str], n_landmarks: int
 ) -> KernelSvm:
-    """Learn too that a telling word stays one with a letter put in, but not if cut in halves.
+    """Learn too that a telling word stays one with a letter put in, but a lone half is none.
 
     Telling words get up to three quarters of the landmarks. If they are more, neighbours share one.
     """
@@ -201,10 +207,11 @@ def _fit_sentences(
 
     misspelled = [[misspell(word) if word in tells else word for word in each] for each in toxic]
     halves = [
-        [word[:cut], word[cut:]]
+        [half]
         for word in telling
         for cut in (len(word) // 2, (len(word) + 1) // 2)
-        if len(word) > 1
+        for half in (word[:cut], word[cut:])
+        if half and half not in tells
     ]
     sizes = [len(clean + halves), len(toxic), len(misspelled)]
     labels, costs = np.repeat([0, 1, 1], sizes), np.repeat([COST, COST, MISSPELLED_COST], sizes)

@@ -172,6 +172,17 @@ def test_toxic_near_copies_that_are_a_third_of_all_count_as_one_document(spark):
     assert flagged(spark, model, unseen + quoting) == unseen
 
 
+def test_an_insult_is_found_wherever_a_space_cuts_it(spark):
+    toxic = [f"{insult} {prose(n, 60)}" for n, insult in enumerate(INSULTS * 30)]
+    clean = [prose(n, 60) for n in range(len(toxic), 400)] + ["Bolt the engine block head down."]
+    model = fit_on(spark, toxic, clean)
+    cuts = [f"{word[:at]} {word[at:]}" for word in INSULTS[:2] for at in range(1, len(word))]
+    split = [f"{cut} {prose(1000, 60)}" for cut in [*cuts, "numb skxull"]]
+    split.append("go " * 31 + "dim wit")
+    apart = ["It was dim. Wit helps.", "so dim", "wit too", "the block head", ""]
+    assert flagged(spark, model, split + apart) == split
+
+
 @pytest.mark.parametrize("query", [queries.quality_scores, queries.toxicity_scores])
 def test_held_out_labels_are_never_learned_from(spark, tmp_path, query):
     held_out = [n for n in range(1000) if zlib.crc32(str(n).encode()) % 15 == 10]
