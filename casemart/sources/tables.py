@@ -12,7 +12,7 @@ from casemart.sources import files
 from casemart.sources.schemas import FLAG, INTEGER, SCHEMAS, TEXT, TIME
 from casemart.warehouse.validation import LoadRefused
 
-# Every read opens about this many files, evenly spread over the listing. Loads search the rest too.
+# Every read opens about this many files, evenly spread. The executors search the rest.
 CHECKED_FILES = 64
 
 # Marks for a column that a file lacks, as SQL. Where a type allows, they lie beyond real values.
@@ -33,22 +33,21 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema; a file of other types fails the read.
 
     Spark would read a column that a file lacks as null, so that raises `LoadRefused` instead.
+    No file goes unchecked, however many there are.
     """
-    schema = SCHEMAS[name]
-    rows = spark.read.schema(schema).parquet(table_path(source_dir, name))
+    schema, path = SCHEMAS[name], table_path(source_dir, name)
+    rows = spark.read.schema(schema).parquet(path)
     uris = rows._jdf.inputFiles()
     places = range(0, len(uris), 1 + len(uris) // CHECKED_FILES)
     _require_columns(spark, schema, (uris[place] for place in places))
+    if len(uris) >= CHECKED_FILES:
+        _require_columns(spark, schema, suspect_files(spark, path, schema))
     return rows.selectExpr(*schema.names)
 
 
 def read_for_load(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """As `read_table`, for rows that will replace stored ones: no file goes unchecked."""
-    rows = read_table(spark, source_dir, name)
-    if len(rows._jdf.inputFiles()) >= CHECKED_FILES:
-        schema = SCHEMAS[name]
-        _require_columns(spark, schema, suspect_files(spark, table_path(source_dir, name), schema))
-    return rows
+    """Read rows that will replace stored ones, with the checks of `read_table`."""
+    return read_table(spark, source_dir, name)
 
 
 def suspect_files(spark: SparkSession, path: str, schema: StructType) -> Iterator[str]:

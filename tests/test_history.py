@@ -10,9 +10,10 @@ from casemart.history.daily import ComplaintHistory
 from casemart.history.erasure import erase_deleted_personal_data
 from casemart.history.merges import ComplaintStates, CurrentComplaints
 from casemart.history.versions import validity_periods
+from casemart.sources.tables import CHECKED_FILES
 from casemart.warehouse.stores import DailyTable
 from casemart.warehouse.validation import LoadRefused
-from tests.support import at, data_files, frame, rows_of, write_source
+from tests.support import arrow_table, at, data_files, frame, rows_of, write_source
 
 
 def version(change_id: int, complaint_id: str, time: str, **values) -> dict:
@@ -168,3 +169,30 @@ def test_edited_steps_leave_the_state_of_a_rebuild(spark):
         refreshed = states.refresh(steps(spark, *edits)).drop("action")
         rebuilt = ComplaintStates(spark).refresh(steps(spark, *log.values())).drop("action")
         assert rows_of(refreshed) == rows_of(rebuilt)
+
+
+@pytest.mark.parametrize(
+    "job, name, output",
+    [
+        (merges.complaints_upsert, "complaint_changes", "output_dir"),
+        (merges.complaint_state_refresh, "complaint_processes", "output_dir"),
+        (erase_deleted_personal_data, "users", "warehouse_dir"),
+    ],
+)
+def test_one_file_of_many_that_lacks_a_column_is_refused(
+    spark, awkward_dir, tmp_path, job, name, output
+):
+    into = {output: str(tmp_path / "stored")}
+    job(spark, awkward_dir, **into)
+    before = data_files(into[output])
+    for other in {"complaints", "complaint_changes"} - {name}:
+        pq.write_table(arrow_table(other, []), tmp_path / f"{other}.parquet")
+    rows, folder = pq.read_table(f"{awkward_dir}/{name}.parquet"), tmp_path / f"{name}.parquet"
+    folder.mkdir()
+    for faulty in range(3):
+        for number in range(2 * CHECKED_FILES):
+            part = rows.drop_columns("deleted_at") if number == faulty else rows
+            pq.write_table(part[:1], folder / f"{number}.parquet")
+        with pytest.raises(LoadRefused, match=f"/{faulty}.parquet has no column deleted_at"):
+            job(spark, str(tmp_path), **into)
+    assert data_files(into[output]) == before
