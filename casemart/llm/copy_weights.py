@@ -1,8 +1,8 @@
 """Weights under which a crowd of copies counts about as much as one document.
 
 Statistics of a corpus that is not yet deduplicated would otherwise describe its most copied text.
-A text's marks are the least hashes of its sentences, so near copies share most of theirs. Only
-marks are shuffled, and each task adds its own up first.
+A text's marks are the least hashes of its sentences, so near copies share most of theirs. To
+count them only marks are shuffled, and each task adds its own up first.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from casemart.functions.columns import once
 from casemart.llm.columns import let, matches, run_of, whole_text
+from casemart.operators.joins import small_lookup_join
 from casemart.runtime import materialize
 
 SENTENCE = run_of(".!?\n", other_than=True)
@@ -29,24 +30,44 @@ def with_copy_weight(texts: DataFrame, within: str, max_common: int = 1 << 20) -
     most common mark, so one line of boilerplate makes no copy; with under four marks, it is that of
     the most common one. A null text is a copy of the empty one. Every row stays and has a weight.
 
-    Fewer than `max_common` marks are broadcast: those with over that part of all repeats. Copies
-    that are rarer still cannot sway a statistic, and keep their full weight.
+    Fewer than `max_common` marks are broadcast: those with over that part of all repeats. Rarer
+    ones are looked up by a join, so the weights depend neither on it nor on the corpus's size.
     """
     marked = texts.select("text", within, once(_marks(whole_text(), within)).alias("marks"))
     counts = marked.select(F.explode("marks").alias("mark")).groupBy("mark").count()
     repeated = materialize(counts.where(F.col("count") > 1))
     n_repeats = repeated.agg(F.sum("count")).first()[0] or 0
-    common = F.broadcast(repeated.where(F.col("count") > n_repeats // max_common))
+    floor = n_repeats // max_common
+    common = F.broadcast(repeated.where(F.col("count") > floor))
 
     sizes = [f"size_{place}" for place in range(N_MARKS)]
     for place, size in enumerate(sizes):
         marked = marked.withColumn("mark", F.get("marks", place))
         marked = marked.join(common.toDF("mark", size), "mark", "left")
+    if floor > 1:
+        marked = _with_rare_sizes(marked, sizes, repeated.where(F.col("count") <= floor))
     ranked = F.sort_array(F.array(*(F.coalesce(size, F.lit(1)) for size in sizes)), asc=False)
     n_copies = F.get(ranked, (F.size("marks") > 3).cast("int"))
     return marked.select("text", within, F.ceil(FULL_WEIGHT / n_copies).alias("weight"))
 
 
+def _with_rare_sizes(marked: DataFrame, sizes: list[str], rare: DataFrame) -> DataFrame:
+    """Fill the `sizes` that are still null from the counts of the `rare` marks.
+
+    Common marks stay out of that join, so it has no hot key. Texts with equal marks share a row of
+    its result, and are shuffled only if that is too large to broadcast.
+    """
+    keyed = marked.withColumns({"key": F.xxhash64("marks"), "origin": F.spark_partition_id()})
+    places = keyed.select("key", *sizes, F.posexplode("marks").alias("place", "mark"))
+    unknown = places.where(F.get(F.array(*sizes), "place").isNull()).drop(*sizes)
+    by_place = (F.max(F.when(F.col("place") == place, F.col("count"))) for place in range(N_MARKS))
+    found = unknown.join(rare, "mark").groupBy("key").agg(F.array(*by_place).alias("rare"))
+    joined = small_lookup_join(keyed, materialize(found), "key", "left", spread_by="origin")
+    return joined.withColumns(
+        {size: F.coalesce(size, F.get("rare", place)) for place, size in enumerate(sizes)}
+    )
+
+
 def _marks(text: Column, within: str) -> Column:
     """A text without a long sentence has one mark, the hash of all of it."""
 

@@ -67,10 +67,21 @@ def test_copies_share_one_weight_and_a_common_line_makes_no_copy(spark):
     texts = spark.createDataFrame([*rows, (prose(99), "b")], "text string, part string")
     weights = [row.weight / FULL_WEIGHT for row in with_copy_weight(texts, "part").collect()]
     assert weights == [*[1] * 20, *[0.25] * 4, 0.5, 0.5, 1, 1]
-    assert {row.weight for row in with_copy_weight(texts, "part", 1).collect()} == {FULL_WEIGHT}
+    joined = with_copy_weight(texts, "part", 1).collect()
+    assert [row.weight / FULL_WEIGHT for row in joined] == weights
     assert with_copy_weight(texts.limit(0), "part").collect() == []
 
 
+@pytest.mark.parametrize("max_common", [1, 16, 1 << 20])
+def test_weights_do_not_depend_on_how_many_marks_are_broadcast(spark, as_if_huge, max_common):
+    copies = {prose(1): 1, prose(2): 2, prose(3): 4, prose(4): 32, "short": 2, None: 2}
+    rows = [(text, "a") for text, count in copies.items() for _ in range(count)]
+    texts = spark.createDataFrame(rows, "text string, part string")
+    weighed = with_copy_weight(texts, "part", max_common).collect()
+    assert len(weighed) == len(rows)
+    assert {(row.text, FULL_WEIGHT / row.weight) for row in weighed} == set(copies.items())
+
+
 @pytest.mark.parametrize("n_edits", [0, 4])
 def test_a_good_text_stays_when_its_unlabelled_copies_are_a_third_of_all(spark, tmp_path, n_edits):
     docs = stored(data_dir("sf0.01"), "documents", "doc_id", "text")
