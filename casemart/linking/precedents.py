@@ -25,7 +25,8 @@ def suggest_precedents(complaints: DataFrame, threshold: float, suggestions: int
     wordings = materialize(worded.groupBy("tokens", "is_probe").agg(F.min("id").alias("set_id")))
 
     matches = most_similar(wordings, threshold, suggestions)
-    per_wording = matches.join(wordings.selectExpr("set_id AS probe_id", "tokens"), "probe_id")
+    probes = wordings.where("is_probe").selectExpr("set_id AS probe_id", "tokens")
+    per_wording = matches.join(probes, "probe_id")
     suggested = lookup_join(worded.where("is_probe"), per_wording, "tokens", spread_by="id")
     return suggested.selectExpr("id AS complaint_id", "target_id AS resolved_id", "similarity")
 

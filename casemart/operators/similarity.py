@@ -2,7 +2,7 @@
 
 This is an LSH forest (Bawa, Condie and Ganesan, 2005) laid out as sort orders. When all sets are
 sorted by a sequence of min-hashes, the target that agrees longest with a probe is the nearest one
-before or after it. So a window finds it, and a crowd of near-copies costs linear work where a join
+before or after it. So a sort finds it, and a crowd of near-copies costs linear work where a join
 on hash buckets would pair them all.
 
 If those neighbours agree with the probe on n min-hashes, a target of similarity s would have been
@@ -12,62 +12,68 @@ in all orders so far, and the probe stays in the search until that chance is sma
 
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.columns import once
-from casemart.operators.groups import top_per_key
+from casemart.operators.groups import top_per_key, union_all
 from casemart.operators.joins import lookup_join
-from casemart.operators.ordered import OrderedGroups, last_known, next_known
-from casemart.runtime import materialize, materialized
+from casemart.operators.minhash_orders import ORDERS_PER_PASS, neighbours, outlined
+from casemart.runtime import materialize
 
-# A sort key is a text: one character for the order's number, then one for each min-hash.
-ORDERS_PER_PASS = 32
+# The number of min-hashes by which an order is sorted, until that leaves too many ties.
 FIRST_KEY_LENGTH = 16
 
-# Sets that differ within this many first min-hashes are not compared.
-BRANCH_LENGTH = 2
-
 
 def most_similar(
     sets: DataFrame, threshold: float, keep: int, tolerance: float = 0.05, miss_chance: float = 0.03
 ) -> DataFrame:
     """Up to `keep` rows of `probe_id`, `target_id` and exact `similarity` per probe.
 
-    `sets` has `set_id`, `is_probe` and `tokens`, a non-empty sorted array of distinct hashes. It
-    is read in every pass. For each probe, a target that reaches `threshold` and beats the best one
-    found by over `tolerance` is missed with a probability of at most about `miss_chance`.
+    `sets` has `set_id`, `is_probe` and `tokens`, a non-empty sorted array of distinct hashes. Sets
+    without an id are left out. For each probe, a target that reaches `threshold` and beats the best
+    one found by over `tolerance` is missed with a probability of at most about `miss_chance`.
     """
-    targets = sets.where("NOT is_probe")
-    pending = sets.where("is_probe").withColumn("miss_chance", F.lit(1.0))
-    matches, key_length = None, FIRST_KEY_LENGTH
+    sets = outlined(sets.dropna(subset="set_id"))
+    probes, targets = sets.where("is_probe"), sets.where("NOT is_probe")
+    pending = probes.selectExpr("number", "1D AS miss_chance", "double(NULL) AS best")
+    matches, key_length = [], FIRST_KEY_LENGTH
     for seed in count():
-        searched = targets.unionByName(pending.select(*sets.columns))
-        seen = _neighbours(searched, threshold, key_length, seed)
-        found = _similarities(seen.join(pending, "set_id"), targets)
-        found = found.where(F.col("similarity") >= threshold)
-        found = found if matches is None else matches.union(found).distinct()
-        ranking = [F.desc("similarity"), F.asc("target_id")]
-        matches = materialize(top_per_key(found, ["probe_id"], ranking, keep).drop("place"))
-
-        best = matches.groupBy("probe_id").max("similarity").toDF("set_id", "best")
+        seen = neighbours(probes, targets, threshold, key_length, seed)
+        compared = _candidates_among(targets, seen) if matches else targets
+        found = _similarities(seen.join(probes, "number"), compared)
+        matches.append(_best_matches(found.where(F.col("similarity") >= threshold), keep))
+
+        newest = matches[-1].groupBy("number").agg(F.max("similarity").alias("newest"))
         sought = F.coalesce(F.col("best") + tolerance, F.lit(threshold))
         pending = materialize(
-            seen.join(pending.drop("agreements"), "set_id")
-            .join(best, "set_id", "left")
+            seen.join(pending.drop("agreements"), "number")
+            .join(newest, "number", "left")
+            .withColumn("best", F.greatest("best", "newest"))
             .withColumn("miss_chance", _still_missed(sought, key_length))
             .where((sought < 1) & (F.col("miss_chance") > miss_chance))
-            .select(*sets.columns, "miss_chance", "agreements")
+            .select("number", "miss_chance", "best", "agreements")
         )
         longest = pending.agg(F.max(F.sort_array("agreements")[ORDERS_PER_PASS // 2])).first()[0]
         if longest is None:
-            return matches
+            found = union_all(matches).drop("number").repartition("probe_id").distinct()
+            return _best_matches(found, keep)
+        probes = materialize(probes.join(pending, "number", "left_semi"))
         if longest == key_length:
             key_length *= 2
 
 
+def _candidates_among(targets: DataFrame, seen: DataFrame) -> DataFrame:
+    """Later passes need few targets. Stored, their numbers are broadcast if their size allows."""
+    numbers = materialize(seen.select(F.explode("candidates").alias("number")).distinct())
+    return targets.join(numbers, "number", "left_semi")
+
+
+def _best_matches(found: DataFrame, keep: int) -> DataFrame:
+    ranking = [F.desc("similarity"), F.asc("target_id")]
+    return materialize(top_per_key(found, ["probe_id"], ranking, keep).drop("place"))
+
+
 def _still_missed(similarity: Column, key_length: int) -> Column:
     """`miss_chance` after the orders of a pass. An order whose whole key was tied tells nothing."""
 
@@ -79,81 +85,12 @@ def _still_missed(similarity: Column, key_length: int) -> Column:
 
 
 def _similarities(probes: DataFrame, targets: DataFrame) -> DataFrame:
-    pairs = probes.selectExpr("set_id AS probe_id", "tokens", "explode(candidates) AS target_id")
-    targets = targets.selectExpr("set_id AS target_id", "tokens AS target")
+    pairs = probes.selectExpr(
+        "number", "set_id AS probe_id", "tokens", "explode(candidates) AS candidate"
+    )
+    targets = targets.selectExpr("number AS candidate", "set_id AS target_id", "tokens AS target")
     shared = F.array_size(F.array_intersect("tokens", "target"))
     similarity = shared / (F.array_size("tokens") + F.array_size("target") - shared)
-    return lookup_join(pairs, targets, "target_id", spread_by="probe_id").select(
-        "probe_id", "target_id", once(similarity).alias("similarity")
+    return lookup_join(pairs, targets, "candidate", spread_by="probe_id").select(
+        "number", "probe_id", "target_id", once(similarity).alias("similarity")
     )
-
-
-def _neighbours(sets: DataFrame, threshold: float, key_length: int, seed: int) -> DataFrame:
-    """Per probe, the `candidates` next to it in a pass, and each order's longest agreement.
-
-    In place of its tokens a set carries 64 bits, of which each token flips one. Two sets differ in
-    at least as many tokens as bits, which rules out most pairs and never one that would qualify.
-    """
-    parity = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, int(token & 63)))"
-    outlines = sets.select(
-        "set_id",
-        "is_probe",
-        F.array_size("tokens").alias("size"),
-        F.expr(parity).alias("bits"),
-        F.xxhash64("tokens").alias("content"),
-        _sort_keys(key_length, seed).alias("sort_key"),
-    )
-    target = F.when(~F.col("is_probe"), F.struct("set_id", "size", "bits", "sort_key"))
-    sides = F.array_compact(F.array("before", "after"))
-
-    def may_qualify(side: Column) -> Column:
-        sizes = F.col("size") + side["size"]
-        apart = F.bit_count(F.col("bits").bitwiseXOR(side["bits"]))
-        return (sizes - apart) / (sizes + apart) >= threshold
-
-    def extend(agreed: Column, stride: Column) -> Column:
-        longer = F.least(agreed + stride, F.lit(key_length))
-        prefix = F.left("sort_key", 1 + longer)
-        is_shared = F.exists(sides, lambda side: side["sort_key"].startswith(prefix))
-        return F.when(is_shared, longer).otherwise(agreed)
-
-    strides = F.lit([2**bit for bit in reversed(range(key_length.bit_length() - 1))])
-    with materialized(outlines) as stored:
-        entries = stored.withColumn("sort_key", F.explode("sort_key"))
-        entries = entries.withColumn("branch", F.substring("sort_key", 1, 1 + BRANCH_LENGTH))
-        # Among equal keys, `content` keeps identical sets next to each other.
-        orders = OrderedGroups.of(entries, ["branch"], ["sort_key", "bits", "content", "set_id"])
-        flanked = orders.with_columns(before=last_known(target), after=next_known(target)).rows
-        per_order = flanked.where("is_probe").select(
-            "set_id",
-            F.filter(sides, may_qualify)["set_id"].alias("candidates"),
-            F.aggregate(strides, F.lit(BRANCH_LENGTH), extend).alias("agreement"),
-        )
-        per_probe = per_order.groupBy("set_id").agg(
-            F.array_distinct(F.flatten(F.collect_list("candidates"))).alias("candidates"),
-            F.collect_list("agreement").alias("agreements"),
-        )
-        return materialize(per_probe)
-
-
-def _sort_keys(key_length: int, seed: int) -> Column:
-    """One sort key per order for the `tokens` column, computed on whole Arrow batches."""
-    shape = (ORDERS_PER_PASS, key_length)
-    multipliers = np.random.default_rng(seed).integers(2**64, size=shape, dtype=np.uint64) | 1
-
-    @F.arrow_udf("array<string>")
-    def sort_keys(sets: pa.Array) -> pa.Array:
-        tokens = sets.flatten().to_numpy().view(np.uint64)
-        sizes = sets.value_lengths().to_numpy()
-        starts = np.cumsum(sizes) - sizes
-        keys = np.empty((len(sets), ORDERS_PER_PASS, 1 + key_length), np.uint8)
-        keys[:, :, 0] = np.arange(ORDERS_PER_PASS)
-        for (order, place), multiplier in np.ndenumerate(multipliers):
-            # The top bits of a minimum are mostly zero; those in the middle are uniform.
-            keys[:, order, 1 + place] = np.minimum.reduceat(tokens * multiplier, starts) >> 24 & 63
-        spelled = (keys + ord("0")).view(f"S{1 + key_length}").ravel()
-        texts = pa.array(spelled, pa.binary(1 + key_length)).cast(pa.string())
-        offsets = np.arange(len(sets) + 1, dtype=np.int32) * ORDERS_PER_PASS
-        return pa.ListArray.from_arrays(offsets, texts)
-
-    return sort_keys("tokens")
