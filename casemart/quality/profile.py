@@ -11,24 +11,27 @@ from casemart.sources.tables import read_table
 
 
 def profile_table(rows: DataFrame) -> DataFrame:
-    """One row of exact statistics per column, from a single scan, even if the table is empty."""
-    statistics = ", ".join(_statistics(field) for field in rows.schema)
-    return rows.selectExpr(f"array({statistics}) AS columns").select(F.inline("columns"))
+    """One row of exact statistics per column, even if the table is empty.
 
+    Each column is scanned and counted on its own, so a task holds the values of only one. Columnar
+    files are still read once in all; store `rows` first if they are costly to compute.
+    """
+    return union_all(_profile_column(rows, field) for field in rows.schema)
 
-def _statistics(field: StructField) -> str:
-    column = f"`{field.name}`"
+
+def _profile_column(rows: DataFrame, field: StructField) -> DataFrame:
     is_text = field.dataType == TEXT
-    empty_count = f"count_if({column} = '')" if is_text else "NULL"
-    max_length = f"max(length({column}))" if is_text else "NULL"
-    return f"""struct(
-        '{field.name}' AS column_name,
-        count(*) AS row_count,
-        count(*) - count({column}) AS null_count,
-        count(DISTINCT {column}) AS distinct_count,
-        bigint({empty_count}) AS empty_count,
-        bigint({max_length}) AS max_length
-    )"""
+    empty_count = "coalesce(sum(count) FILTER (WHERE value = ''), 0)" if is_text else "NULL"
+    max_length = "max(length(value))" if is_text else "NULL"
+    frequencies = rows.groupBy(F.col(f"`{field.name}`").alias("value")).count()
+    return frequencies.selectExpr(
+        f"'{field.name}' AS column_name",
+        "coalesce(sum(count), 0) AS row_count",
+        "coalesce(sum(count) FILTER (WHERE value IS NULL), 0) AS null_count",
+        "count(value) AS distinct_count",
+        f"bigint({empty_count}) AS empty_count",
+        f"bigint({max_length}) AS max_length",
+    )
 
 
 @job

@@ -7,7 +7,9 @@ import pytest
 from casemart.catalog import find_jobs
 from casemart.defaults import RUN_DATE
 from casemart.plans.daily import DailyJob
+from casemart.quality.profile import source_profile
 from casemart.session import settings
+from casemart.sources.schemas import OPERATIONAL_SCHEMAS
 from casemart.warehouse.layouts import COMPLAINT_FACTS, DIMENSIONS, FACTS
 from tests.support import data_dir, plan_of
 
@@ -52,3 +54,10 @@ def test_reports_stay_in_the_jvm_and_pair_no_tables(spark, name):
 
 def test_the_facts_read_the_log_once_beside_its_stored_summary(daily, as_if_huge):
     assert plan_of(daily.build(COMPLAINT_FACTS, RUN_DATE)).count("complaint_processes.parquet") == 1
+
+
+def test_the_profile_reads_each_column_once_and_counts_it_on_its_own(spark, awkward_dir):
+    plan = plan_of(source_profile(spark, awkward_dir))
+    columns = [field.simpleString() for schema in OPERATIONAL_SCHEMAS.values() for field in schema]
+    assert "Expand" not in plan
+    assert sorted(re.findall("ReadSchema: struct<(.*)>", plan)) == sorted(columns)
